@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -14,6 +16,11 @@ def or_zero(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(0))
 
 
+def from_list(values: Sequence[float], element_type: str, index: Column) -> Column:
+    """``values[index]``. The list reaches the JVM as one text, not by a call per element."""
+    return F.get(F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>"), index)
+
+
 def money_total(amount: str = "amount", where: Column | None = None) -> Column:
     """The exact sum of the amounts that meet ``where``; 0 when there are none."""
     counted = F.col(amount) if where is None else F.when(where, F.col(amount))
@@ -29,6 +36,11 @@ def percentage(part: Column, whole: Column) -> Column:
     return quotient(part * 100, whole)
 
 
+def ceil_quotient(count: Column, divisor: int) -> Column:
+    """A whole number that is not negative, divided and rounded up."""
+    return F.call_function("div", count + (divisor - 1), F.lit(divisor))
+
+
 def truncated_quotient(numerator: Column, denominator: Column, places: int = 0) -> Column:
     """The exact quotient cut off toward zero after ``places`` decimals; null over zero."""
     units = F.call_function("div", numerator * 10**places, F.nullif(denominator, F.lit(0)))

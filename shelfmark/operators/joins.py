@@ -1,13 +1,14 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.frames import materialize
+from shelfmark.operators.frames import cached, materialize
 
 SAMPLE_ONE_IN = 100
 MAX_HOT_KEYS = 200
@@ -34,17 +35,22 @@ def hot_keys(rows: DataFrame, on: Sequence[str], spread_by: str) -> list[int]:
     return [row.key for row in frequent.take(MAX_HOT_KEYS)]
 
 
-def salted_join(
-    rows: DataFrame, parent: DataFrame, on: Sequence[str], how: str, spread_by: str, hot: Sequence[int]
-) -> DataFrame:
-    """Join with the rows of ``hot`` keys dealt over all partitions and only their parents repeated."""
-    if not hot:
-        return rows.join(parent, list(on), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(*hot), min(partitions * SALTS_PER_PARTITION, MAX_SALTS)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts_per_key(rows: DataFrame, on: Sequence[str], spread_by: str) -> Column:
+    """Enough salts to reach every partition for a hot key, and one for any other."""
+    many = min(_shuffle_partitions(rows) * SALTS_PER_PARTITION, MAX_SALTS)
+    return F.when(F.xxhash64(*on).isin(hot_keys(rows, on, spread_by)), many).otherwise(1)
+
+
+def _deal(rows: DataFrame, salts: Column, spread_by: str, name: str = "_salt") -> DataFrame:
+    return rows.withColumn(name, F.pmod(F.hash(spread_by), salts))
+
+
+def _repeat(rows: DataFrame, salts: Column, name: str = "_salt") -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def lookup(
@@ -53,12 +59,34 @@ def lookup(
     """Join ``rows`` to a ``parent`` that has one row, or a few, per key.
 
     If either side is small enough, Spark broadcasts it and the other side is not shuffled. Otherwise
-    the frequent keys are salted by ``spread_by``, a column that varies among the rows of one key.
+    the rows of frequent keys are dealt over all partitions by ``spread_by``, a column that varies among
+    the rows of one key, and only their parents are repeated.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    small = fits_broadcast(parent) or fits_broadcast(rows)
-    return salted_join(rows, parent, keys, how, spread_by, [] if small else hot_keys(rows, keys, spread_by))
+    if fits_broadcast(parent) or fits_broadcast(rows):
+        return rows.join(parent, keys, how)
+    salts = _salts_per_key(rows, keys, spread_by)
+    return _deal(rows, salts, spread_by).join(_repeat(parent, salts), [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, on: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` for loops that join the same ``rows`` to a new parent in every pass.
+
+    The rows are salted, shuffled, sorted and cached once, so a pass moves only its parent.
+    """
+    salts, keys = _salts_per_key(rows, [on], spread_by), [on, "_salt"]
+    arranged = _deal(rows, salts, spread_by).repartition(_shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
+    with cached(arranged):
+        yield lambda parent: arranged.join(_repeat(parent, salts).hint("merge"), keys).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str, tiles: Column, spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join for keys with many rows on both sides. Each key's work is cut into ``tiles`` squared pieces."""
+    left = _repeat(_deal(left, tiles, spread_by[0], "_row"), tiles, "_column")
+    right = _repeat(_deal(right, tiles, spread_by[1], "_column"), tiles, "_row")
+    return left.join(right, [on, "_row", "_column"]).drop("_row", "_column")
 
 
 def orphans(rows: DataFrame, parent: DataFrame, on: str, *, spread_by: str) -> DataFrame:

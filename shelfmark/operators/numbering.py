@@ -1,18 +1,22 @@
-"""Consecutive numbers for any number of rows, without a single-task window."""
+"""Consecutive numbers and neighbouring rows in a total order, without a single-task window."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.frames import checkpoint
+from shelfmark.functions.arithmetic import from_list
+from shelfmark.operators.frames import materialize
 
 # monotonically_increasing_id keeps the row's index in its low 33 bits and the partition above them.
 _INDEX_BITS = 33
 
+# ``with_next`` sorts blocks of 2**BLOCK_BITS rows.
+BLOCK_BITS = 12
+
 
 def index_in_partition(increasing_id: Column) -> Column:
     return increasing_id.bitwiseAND(2**_INDEX_BITS - 1)
@@ -26,15 +30,32 @@ def largest_key(rows: DataFrame, key: str) -> int:
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
     """Add the column ``name``, counting up from ``start`` in the order ``order_by``, which must be unique.
 
-    Rows are sorted into ranges and checkpointed, so that the sampled range bounds cannot move again.
+    Rows are sorted into ranges and written out, so that the sampled range bounds cannot move again.
     Each range then counts on from the ranges before it; only one count per range is collected.
     """
-    ordered = checkpoint(
+    ordered = materialize(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(name, F.monotonically_increasing_id())
     )
     partition = F.shiftright(name, _INDEX_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    return ordered.withColumn(name, F.get(F.lit(list(offsets)), partition) + index_in_partition(F.col(name)))
+    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
+    return ordered.withColumn(name, from_list(starts, "long", partition) + index_in_partition(F.col(name)))
+
+
+def with_next(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Every row but the last, with ``columns`` of the row after it as the struct ``next``.
+
+    The order is cut into blocks of equal size, whatever the keys. A block's first row also joins the
+    block before it, so that no pair of neighbours is lost at a cut.
+    """
+    place = F.col("_place")
+    blocks = F.array_distinct(F.array(F.shiftright(place, BLOCK_BITS), F.shiftright(place - 1, BLOCK_BITS)))
+    return (
+        number_rows(rows, "_place", order_by)
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("next", F.lead(F.struct(*columns)).over(Window.partitionBy("_block").orderBy(place)))
+        .where(F.col("next").isNotNull())
+        .drop("_place", "_block")
+    )

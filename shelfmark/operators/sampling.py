@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.arithmetic import ceil_quotient
 from shelfmark.functions.draws import Draws
 from shelfmark.operators.frames import materialize
 from shelfmark.operators.joins import lookup
@@ -41,7 +42,7 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, draws: Draws)
 
     whole = Window.partitionBy(stratum)
     size = F.sum("count").over(whole)
-    quota = F.call_function("div", size + (one_in - 1), F.lit(one_in))
+    quota = ceil_quotient(size, one_in)
     still_needed = quota - (running_sum("count", whole.orderBy("_bucket")) - F.col("count"))
     cutoffs = (
         drawn.groupBy(stratum, "_bucket")
