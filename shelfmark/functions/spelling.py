@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 LOOK_ALIKES = dict(zip("abcehkmoptxy", "авсенкмортху", strict=True))
 
 # Words that number the parts or printings of a work, the numbers spelled out, and other notes after a title.
-PART_WORDS = ("том", "т", "книга", "кн", "часть", "ч", "выпуск", "вып", "издание", "изд", "volume", "vol", "part", "book")
+PART_WORDS = ("том", "т", "книга", "кн", "часть", "ч", "выпуск", "вып", "издание", "изд", "volume", "vol", "part")
 ORDINAL_STEMS = ("перв", "втор", "трет", "четверт", "пят", "шест", "седьм", "восьм", "девят", "десят")
 ORDINAL_ENDINGS = ("ый", "ой", "ий", "ая", "ья", "ое", "ье")
 EDITION_NOTES = ("и другие", "и др", "черновик", "переиздание")

@@ -42,10 +42,14 @@ class OutcomeModel:
     records: tuple[str, ...] = ()
     measures: tuple[str, ...] = ()
 
-    def train(self, tx: Transaction, history: DataFrame) -> None:
-        """Learn from ``history`` and save the track records and the regression."""
+    @property
+    def columns(self) -> list[str]:
+        return [self.key, *self.records, *self.measures, self.outcome]
+
+    def train(self, tx: Transaction, history: DataFrame) -> float:
+        """Learn from ``history``, save the track records and the regression, and return the overall rate."""
         hit = F.col(self.outcome).cast("int")
-        overall = self.overall_rate(history)
+        overall = history.agg((F.count_if(self.outcome) + 1) / (F.count("*") + 2)).first()[0]
 
         def save_record(column: str) -> DataFrame:
             tally = history.dropna(subset=column).groupBy(column).agg(F.sum(hit), F.count("*"))
@@ -65,6 +69,7 @@ class OutcomeModel:
         regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=40, tol=1e-4, family="binomial")
         fitted = regression.fit(stack([examples, prior]).withColumn("features", array_to_vector("features")))
         fitted.save(tx.new_artifact(f"{self.name}_regression"))
+        return overall
 
     def score(self, saved: Snapshot, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and the track records, as given by the model that was saved in a store."""
@@ -74,12 +79,8 @@ class OutcomeModel:
         probability = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_PLACES)
         return scored.withColumn("probability", probability).drop("features", "rawPrediction", "prediction")
 
-    def overall_rate(self, history: DataFrame) -> float:
-        """The share of the history with the outcome, kept off 0 and 1."""
-        return history.agg((F.count_if(self.outcome) + 1) / (F.count("*") + 2)).first()[0]
-
     def record(self, column: str) -> Column:
-        """In scored rows, the ``hits``, ``cases`` and ``odds`` of the row's value of ``column``; null for a new value."""
+        """The ``hits``, ``cases`` and ``odds`` of a scored row's value of ``column``; null for a new value."""
         return F.col(f"{column}_record")
 
     def _record_table(self, column: str) -> str:

@@ -97,7 +97,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 def forecast_genre_demand(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = QUARTER_CUTOFF, months: int = 3
 ) -> DataFrame:
-    """Forecast each genre's monthly loans from ``cutoff`` on, and publish them as ``genre_forecasts`` with the error."""
+    """Forecast each genre's monthly loans from ``cutoff`` on, and publish ``genre_forecasts`` and their error."""
     counts = loans_per_genre_and_month(read_library(spark, source))
     with Store(spark, output).transaction() as tx:
         forecasts = tx.replace("genre_forecasts", forecast_months(counts, cutoff, months))

@@ -6,7 +6,7 @@ Each job saves its model in ``output``, scores from what it saved, and publishes
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from shelfmark.learning.evaluation import BASELINE, MODEL, probability_quality,
 from shelfmark.model import Library
 from shelfmark.operators.frames import materialize
 from shelfmark.operators.joins import lookup
-from shelfmark.reports.relations import with_book
+from shelfmark.reports.relations import with_book, with_loan
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Store
 
@@ -54,16 +54,19 @@ def _magnitude(value: Column) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
-def _with_tenure(rows: DataFrame, lib: Library, day: str, spread_by: str, how: str = "left") -> DataFrame:
-    registered = lookup(rows, lib.readers.select("reader_id", "registration_date"), "reader_id", how, spread_by=spread_by)
-    return registered.withColumn("tenure", _magnitude(F.datediff(day, "registration_date") / 365))
+def _tenure_on(day: str) -> Column:
+    return _magnitude(F.datediff(day, "registration_date") / 365)
+
+
+def _with_registration(rows: DataFrame, lib: Library, key: str) -> DataFrame:
+    return lookup(rows, lib.readers.select("reader_id", "registration_date"), "reader_id", "left", spread_by=key)
 
 
 def loan_cases(lib: Library) -> DataFrame:
     """Every loan with what was known when it was made, and ``was_late`` once it has come back."""
-    loans = _with_tenure(with_book(lib.loans, lib, "genre_id", how="left"), lib, "loan_date", "loan_id")
-    return loans.withColumns(
+    return _with_registration(with_book(lib.loans, lib, "genre_id", "left"), lib, "loan_id").withColumns(
         {
+            "tenure": _tenure_on("loan_date"),
             "month_of_year": F.month("loan_date"),
             "loan_period": _magnitude(F.datediff("due_date", "loan_date") / LOAN_DAYS),
             "was_late": F.when(is_returned() & ~is_out(), is_late()),
@@ -73,9 +76,8 @@ def loan_cases(lib: Library) -> DataFrame:
 
 def fine_cases(lib: Library) -> DataFrame:
     """Every fine with its reader, if known, and what was known when it was issued."""
-    fines = lookup(lib.fines, lib.loans.select("loan_id", "reader_id"), "loan_id", "left", spread_by="fine_id")
-    with_reader = _with_tenure(materialize(fines), lib, "issued_date", "fine_id")
-    return with_reader.withColumn("fine_size", _magnitude(F.col("amount")))
+    fines = _with_registration(with_loan(lib.fines, lib, "reader_id"), lib, "fine_id")
+    return fines.withColumns({"tenure": _tenure_on("issued_date"), "fine_size": _magnitude(F.col("amount"))})
 
 
 def reader_cases(lib: Library, cutoff: date) -> DataFrame:
@@ -94,8 +96,9 @@ def reader_cases(lib: Library, cutoff: date) -> DataFrame:
         .dropna(subset="days_idle")
     )
     idleness = F.col("days_idle") / ACTIVE_DAYS
-    return _with_tenure(materialize(activity), lib, "as_of", "as_of", "inner").withColumns(
+    return activity.join(lib.readers, "reader_id").withColumns(
         {
+            "tenure": _tenure_on("as_of"),
             "idleness": idleness,
             "missed_visits": _magnitude(idleness * F.col(f"loans_{ACTIVE_DAYS}")),
             **{f"loans_{days}": _magnitude(F.col(f"loans_{days}")) for days in ACTIVITY_WINDOWS},
@@ -104,46 +107,60 @@ def reader_cases(lib: Library, cutoff: date) -> DataFrame:
 
 
 def _train_and_score(
-    store: Store, model: OutcomeModel, history: DataFrame, cases: DataFrame, rivals: Mapping[str, Column], *shown: str
+    store: Store,
+    model: OutcomeModel,
+    cases: DataFrame,
+    *,
+    is_history: Column,
+    is_new: Column,
+    baseline: Column,
+    shown: Sequence[str] = (),
 ) -> DataFrame:
+    """Learn from the cases that are history, score the new ones, and judge that against two simple rules."""
+    cases = materialize(cases.where(is_history | is_new).select(*model.columns, *shown, is_new.alias("is_new")))
     with store.transaction() as tx:
-        model.train(tx, history)
-        predictors = {MODEL: F.col("probability"), **rivals}
-        scored = model.score(tx, cases).withColumns(predictors)
+        overall_rate = model.train(tx, cases.where(~F.col("is_new")))
+        predictors = {MODEL: F.col("probability"), BASELINE: baseline, "overall_rate": F.lit(overall_rate)}
+        scored = model.score(tx, cases.where("is_new")).withColumns(predictors)
         scores = tx.replace(f"{model.name}_scores", scored.select(model.key, *shown, *predictors, model.outcome))
         report_quality(tx, model.name, probability_quality(scores, model.outcome, *predictors))
-    return scores.drop(*rivals)
+    return scores.select(model.key, *shown, MODEL, model.outcome)
 
 
-def _track_record_rivals(model: OutcomeModel, history: DataFrame) -> dict[str, Column]:
-    """The reader's own rate by the rule of succession, and the same guess for everybody."""
+def _readers_own_rate(model: OutcomeModel) -> Column:
+    """The reader's track record by the rule of succession, which is one half for a new reader."""
     record = model.record("reader_id")
-    return {
-        BASELINE: (or_zero(record["hits"]) + 1) / (or_zero(record["cases"]) + 2),
-        "overall_rate": F.lit(model.overall_rate(history)),
-    }
+    return (or_zero(record["hits"]) + 1) / (or_zero(record["cases"]) + 2)
 
 
 def predict_late_return(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = HALF_YEAR_CUTOFF
 ) -> DataFrame:
     """The probability that each loan made from ``cutoff`` on comes back late, learned from the returns before it."""
-    loans, is_new = loan_cases(read_library(spark, source)), F.col("loan_date") >= F.lit(cutoff)
-    history = loans.where(is_returned() & ~is_new & (F.col("return_date") < F.lit(cutoff)))
-    rivals = _track_record_rivals(LATE_RETURN, history)
-    scores = _train_and_score(Store(spark, output), LATE_RETURN, history, loans.where(is_new), rivals)
-    return scores.withColumnRenamed(MODEL, "late_probability")
+    is_new = F.col("loan_date") >= F.lit(cutoff)
+    return _train_and_score(
+        Store(spark, output),
+        LATE_RETURN,
+        loan_cases(read_library(spark, source)),
+        is_history=is_returned() & ~is_new & (F.col("return_date") < F.lit(cutoff)),
+        is_new=is_new,
+        baseline=_readers_own_rate(LATE_RETURN),
+    ).withColumnRenamed(MODEL, "late_probability")
 
 
 def predict_fine_payment(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = HALF_YEAR_CUTOFF
 ) -> DataFrame:
     """The probability that each fine issued from ``cutoff`` on gets paid, learned from the fines before it."""
-    fines, is_new = fine_cases(read_library(spark, source)), F.col("issued_date") >= F.lit(cutoff)
-    history = fines.where(~is_new)
-    rivals = _track_record_rivals(FINE_PAYMENT, history)
-    scores = _train_and_score(Store(spark, output), FINE_PAYMENT, history, fines.where(is_new), rivals)
-    return scores.withColumnRenamed(MODEL, "pay_probability")
+    is_new = F.col("issued_date") >= F.lit(cutoff)
+    return _train_and_score(
+        Store(spark, output),
+        FINE_PAYMENT,
+        fine_cases(read_library(spark, source)),
+        is_history=~is_new,
+        is_new=is_new,
+        baseline=_readers_own_rate(FINE_PAYMENT),
+    ).withColumnRenamed(MODEL, "pay_probability")
 
 
 def predict_reader_lapse(
@@ -153,7 +170,13 @@ def predict_reader_lapse(
 
     The baseline takes the readers who have been idle longest as the likeliest to lapse.
     """
-    readers, is_new = reader_cases(read_library(spark, source), cutoff), F.col("as_of") == F.lit(cutoff)
-    history, rivals = readers.where(~is_new), {BASELINE: F.col("idleness")}
-    scores = _train_and_score(Store(spark, output), READER_LAPSE, history, readers.where(is_new), rivals, "days_idle")
-    return scores.withColumnRenamed(MODEL, "lapse_probability")
+    is_new = F.col("as_of") == F.lit(cutoff)
+    return _train_and_score(
+        Store(spark, output),
+        READER_LAPSE,
+        reader_cases(read_library(spark, source), cutoff),
+        is_history=~is_new,
+        is_new=is_new,
+        baseline=F.col("idleness"),
+        shown=["days_idle"],
+    ).withColumnRenamed(MODEL, "lapse_probability")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.defaults import EXTRACT_DAY, SEED
@@ -34,13 +35,10 @@ def reader_measures(lib: Library, day: date) -> DataFrame:
     )
 
 
-def _scaled(saved: Snapshot) -> list[Column]:
+def _scaled(scaling: list[Row]) -> list[Column]:
     """The measures at mean 0 and variance 1. One that does not vary becomes 0."""
-    scaling = {row.measure: row for row in saved.read(SCALING).collect()}
-    return [
-        (F.col(name) - scaling[name].mean) / scaling[name].deviation if scaling[name].deviation else F.lit(0.0)
-        for name in MEASURES
-    ]
+    scaled = {name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling}
+    return [scaled[name] for name in MEASURES]
 
 
 def learn_segments(tx: Transaction, measures: DataFrame, segments: int, seed: int) -> None:
@@ -49,21 +47,26 @@ def learn_segments(tx: Transaction, measures: DataFrame, segments: int, seed: in
         F.struct(F.lit(name).alias("measure"), F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"))
         for name in MEASURES
     ]
-    tx.replace(SCALING, measures.agg(F.array(*moments).alias("moments")).select(F.inline("moments")))
-    points = measures.select(array_to_vector(F.array(*_scaled(tx))).alias("features"))
-    found = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()
+    scaling = tx.replace(SCALING, measures.agg(F.array(*moments).alias("all")).select(F.inline("all"))).collect()
+    found = [np.zeros(len(MEASURES))]
+    # Spark's k-means fails on readers who are all alike.
+    if any(row.deviation for row in scaling):
+        points = measures.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
+        found = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()
     centres = F.posexplode(F.lit(sorted(centre.tolist() for centre in found))).alias("segment", "centre")
     tx.replace(CENTRES, tx.spark.range(0, 1, numPartitions=1).select(centres))
 
 
 def assign_segments(saved: Snapshot, measures: DataFrame) -> DataFrame:
     """Add ``segment``: the nearest of the saved centres. It works for readers who joined after the learning, too."""
-    point = _scaled(saved)
-    distances = [
-        F.struct(sum((value - mid) ** 2 for value, mid in zip(point, centre, strict=True)), F.lit(segment).alias("segment"))
-        for segment, centre in saved.read(CENTRES).collect()
-    ]
-    return measures.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    point = _scaled(saved.read(SCALING).collect())
+
+    def distance_to(centre: list[float]) -> Column:
+        return sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True))
+
+    centres = saved.read(CENTRES).collect()
+    choices = [F.struct(distance_to(centre), F.lit(segment).alias("id")) for segment, centre in centres]
+    return measures.withColumn("segment", F.array_min(F.array(*choices))["id"])
 
 
 def cluster_readers(

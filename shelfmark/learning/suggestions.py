@@ -22,6 +22,7 @@ from shelfmark.operators.joins import lookup
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.reports.relations import with_book
+from shelfmark.session import shuffle_partitions
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Snapshot, Store, Transaction
 
@@ -42,9 +43,17 @@ def learn_tastes(tx: Transaction, history: DataFrame) -> None:
     The rankings lie end to end, so each is one run of consecutive ``place`` numbers.
     """
     favourite = F.min(F.struct(-F.col("count"), "genre_id"))["genre_id"].cast("string")
-    per_genre = history.groupBy("reader_id", "genre_id").count()
-    tastes = tx.replace(TASTES, per_genre.groupBy("reader_id").agg(favourite.alias("taste"), F.sum("count").alias("had")))
-    audiences = _in_own_and_overall_group(history, tastes).groupBy("taste", "book_id").agg(F.count("*").alias("readers"))
+    tastes = (
+        history.groupBy("reader_id", "genre_id")
+        .count()
+        .groupBy("reader_id")
+        .agg(favourite.alias("taste"), F.sum("count").alias("had"))
+    )
+    audiences = (
+        _in_own_and_overall_group(history, tx.replace(TASTES, tastes))
+        .groupBy("taste", "book_id")
+        .agg(F.count("*").alias("readers"))
+    )
     tx.replace(RANKINGS, number_rows(audiences, "place", ["taste", F.desc("readers"), "book_id"]))
 
 
@@ -64,7 +73,7 @@ def first_new_books(saved: Snapshot, history: DataFrame, n: int) -> DataFrame:
         lookup(readers, runs, "taste", spread_by="reader_id")
         .withColumn("last", F.least("last", F.col("first") + F.col("had") + (n - 1)))
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(STRETCH))))
-        .repartition(int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")), "reader_id", "first")
+        .repartition(shuffle_partitions(saved.spark), "reader_id", "first")
         .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + (STRETCH - 1)))))
     )
     had = lookup(_in_own_and_overall_group(history, tastes), rankings, ["taste", "book_id"], spread_by="reader_id")

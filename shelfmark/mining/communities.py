@@ -13,14 +13,14 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import from_list
 from shelfmark.functions.draws import Draws
 from shelfmark.model import Library
-from shelfmark.operators.frames import materialize, stack
-from shelfmark.operators.joins import repeated_lookup
+from shelfmark.operators.frames import materialize
+from shelfmark.operators.joins import lookup, repeated_lookup
 from shelfmark.reports.relations import with_book
 
 logger = logging.getLogger(__name__)
@@ -33,19 +33,22 @@ MIN_GAIN = 0.005
 MAX_PASSES = 15
 
 
-def _best_communities(votes: DataFrame, member: str, chance: np.ndarray) -> DataFrame:
-    """Put each member where its links most exceed ``chance``, each community's share of the other side's links."""
-    tally = F.collect_list(F.struct("community", "count")).alias("tally")
+def _best_communities(linked: DataFrame, member: str, chance: np.ndarray) -> DataFrame:
+    """Put each member where its links most exceed ``chance``, each community's share of the other side's links.
 
-    def gain(vote):
-        surplus = vote["count"] - F.col("links") * from_list(chance.tolist(), "double", vote["community"])
-        return F.struct(surplus, vote["community"].alias("community"), vote["count"].alias("links_inside"))
+    ``linked`` has a row per link, with the ``community`` of its other end. The ``tally`` counts those.
+    """
+
+    def surplus(vote: Column) -> Column:
+        expected = F.col("links") * from_list(chance.tolist(), "double", vote["community"])
+        return F.struct(vote["count"] - expected, vote["community"].alias("community"))
 
     return (
-        votes.groupBy(member)
-        .agg(F.sum("count").alias("links"), tally)
-        .withColumn("best", F.array_max(F.transform("tally", gain)))
-        .select(member, "best.community", "links", "best.links_inside", "tally")
+        linked.groupBy(member, "community")
+        .count()
+        .groupBy(member)
+        .agg(F.sum("count").alias("links"), F.collect_list(F.struct("community", "count")).alias("tally"))
+        .withColumn("community", F.array_max(F.transform("tally", surplus))["community"])
     )
 
 
@@ -70,49 +73,55 @@ def merge_communities(shares: np.ndarray) -> tuple[np.ndarray, float]:
     return merged_into, float(np.trace(gains) / 2)
 
 
-def reading_communities(lib: Library, seed: int, max_communities: int = 512) -> DataFrame:
-    """The community of every lent book and every borrower, with how many of its ``links`` stay inside it.
+def _relabel(members: DataFrame, key: str, labels: np.ndarray) -> DataFrame:
+    return members.select(key, from_list(labels.tolist(), "int", F.col("community")).alias("community"))
 
-    A link is a reader and a stored book that the reader borrowed. Communities are numbered from 1, most
-    links first. ``max_communities`` also bounds a member's tally and all that is collected.
-    """
-    links = materialize(
-        with_book(lib.loans.select("reader_id", "book_id").distinct(), lib, "genre_id", spread_by="reader_id")
-    )
-    part = Draws("book_id", seed).integer("part", 0, PARTS_PER_GENRE - 1)
-    start = (F.pmod("genre_id", F.lit(max_communities)) * PARTS_PER_GENRE + part) % max_communities
-    books = materialize(links.groupBy("book_id", start.cast("int").alias("community")).agg(F.count("*").alias("links")))
-    book_shares, modularity = _link_shares(books, max_communities, "community"), -1.0
+
+def _search(links: DataFrame, books: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Improve the books' first communities until a pass gains little. Returns the readers' and the books' own."""
+    book_shares, modularity = _link_shares(books, size, "community"), -1.0
     with (
-        repeated_lookup(links.drop("genre_id"), "book_id", spread_by="reader_id") as with_books,
-        repeated_lookup(links.drop("genre_id"), "reader_id", spread_by="book_id") as with_readers,
+        repeated_lookup(links, "book_id", spread_by="reader_id") as with_books,
+        repeated_lookup(links, "reader_id", spread_by="book_id") as with_readers,
     ):
         for _ in range(MAX_PASSES):
-            votes = with_books(books.select("book_id", "community")).groupBy("reader_id", "community").count()
-            readers = materialize(_best_communities(votes, "reader_id", book_shares).drop("tally"))
-            votes = with_readers(readers.select("reader_id", "community")).groupBy("book_id", "community").count()
-            books = materialize(_best_communities(votes, "book_id", _link_shares(readers, max_communities, "community")))
+            readers = materialize(_best_communities(with_books(books), "reader_id", book_shares).drop("tally"))
+            reader_shares = _link_shares(readers, size, "community")
+            books = materialize(_best_communities(with_readers(readers), "book_id", reader_shares))
 
             flows = books.select("community", F.inline("tally")).toDF("of_book", "of_reader", "links")
-            shares = _link_shares(flows, max_communities, "of_book", "of_reader")
+            shares = _link_shares(flows, size, "of_book", "of_reader")
             before, (merged_into, modularity) = modularity, merge_communities(shares)
-            book_shares = np.bincount(merged_into, shares.sum(axis=1), max_communities)
-            merged = from_list(merged_into.tolist(), "int", F.col("community"))
-            readers, books = readers.withColumn("community", merged), books.withColumn("community", merged)
+            readers, books = _relabel(readers, "reader_id", merged_into), _relabel(books, "book_id", merged_into)
+            book_shares = np.bincount(merged_into, shares.sum(axis=1), size)
             if modularity - before < MIN_GAIN:
                 break
     logger.info("Found %d communities with a modularity of %.3f", np.count_nonzero(book_shares), modularity)
+    by_size = np.argsort(np.argsort(-book_shares, kind="stable")) + 1
+    return _relabel(readers, "reader_id", by_size), _relabel(books, "book_id", by_size)
 
-    numbers = np.argsort(np.argsort(-book_shares, kind="stable")) + 1
-    return stack(
-        members.select(
-            F.lit(kind).alias("member_type"),
-            F.col(f"{kind}_id").alias("member_id"),
-            from_list(numbers.tolist(), "int", F.col("community")).alias("community_id"),
-            "links",
-            "links_inside",
-        )
-        for kind, members in ((READER, readers), (BOOK, books))
+
+def reading_communities(lib: Library, seed: int, max_communities: int = 512) -> DataFrame:
+    """The community of every lent book and every borrower, with how many of its ``links`` stay inside it.
+
+    A link is a reader and a stored book that the reader borrowed. Communities are numbered from 1, most
+    links first. ``max_communities`` also bounds a member's tally and all that is collected.
+    """
+    borrowed = with_book(lib.loans, lib, "genre_id").select("reader_id", "book_id", "genre_id")
+    links = materialize(borrowed.distinct())
+    part = Draws("book_id", seed).integer("part", 0, PARTS_PER_GENRE - 1)
+    first = ((F.pmod("genre_id", F.lit(max_communities)) * PARTS_PER_GENRE + part) % max_communities).cast("int")
+    start = materialize(links.groupBy("book_id", first.alias("community")).agg(F.count("*").alias("links")))
+    readers, books = _search(links.drop("genre_id"), start, max_communities)
+
+    links = lookup(links, readers.toDF("reader_id", READER), "reader_id", spread_by="book_id")
+    links = lookup(links, books.toDF("book_id", BOOK), "book_id", spread_by="reader_id")
+    ends = F.stack(F.lit(2), F.lit(READER), "reader_id", READER, F.lit(BOOK), "book_id", BOOK)
+    member = ("member_type", "member_id", "community_id")
+    return (
+        links.select(ends.alias(*member), (F.col(READER) == F.col(BOOK)).alias("inside"))
+        .groupBy(*member)
+        .agg(F.count("*").alias("links"), F.count_if("inside").alias("links_inside"))
     )
 
 

@@ -8,6 +8,7 @@ WITH audiences AS (
     HAVING count(*) >= 3
 )
 SELECT *,
-    (row_number() OVER (PARTITION BY book_id ORDER BY similarity DESC, shared_readers DESC, other_book_id))::INTEGER AS position
+    (row_number() OVER best_first)::INTEGER AS position
 FROM pairs
+WINDOW best_first AS (PARTITION BY book_id ORDER BY similarity DESC, shared_readers DESC, other_book_id)
 QUALIFY position <= 10

@@ -1,4 +1,4 @@
-"""Cutting lineage, stacking frames and running independent Spark jobs side by side."""
+"""Keeping intermediate results, sizing and stacking frames, and running Spark jobs side by side."""
 
 from __future__ import annotations
 
@@ -18,6 +18,21 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
 
+# A Parquet table up to the larger size may be a single row group, which only one task can read.
+WORTH_SPREADING_BYTES, ROW_GROUP_BYTES = 2**19, 2**27
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size figure by which Spark plans ``rows``. It comes from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a modest table over all cores ahead of costly work per row. A large one has enough splits already."""
+    if WORTH_SPREADING_BYTES <= estimated_bytes(table) <= ROW_GROUP_BYTES:
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
+    return table
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
@@ -38,9 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Their lineage stays, so lost partitions are recomputed."""
+    """Keep ``rows`` on the executors during the block. Their lineage stays, so lost partitions are recomputed.
+
+    They are computed at once, which lets Spark plan the block's joins from their measured size.
+    """
     try:
-        yield rows.persist()
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfmark.functions.arithmetic import or_zero
 from shelfmark.operators.frames import checkpoint, materialize, stack
 from shelfmark.operators.joins import lookup, repeated_lookup
 
@@ -72,26 +73,20 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     outgoing edges, is what all nodes share evenly. Each pass measures that while it is being saved.
     """
     edges = materialize(edges)
-    nodes = materialize(edges.select(F.explode(F.array("node", "target")).alias("node")).distinct())
+    # An empty loop keeps a node in the result even if no edge leads to it, and carries its outflow along.
+    ends = stack([edges.select("node", "weight"), edges.select(F.col("target").alias("node"))])
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
     size = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    if size == 0:
-        return scores
-
-    outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    shares = lookup(edges, outflow, "node", spread_by="target").select(
-        "node", "target", (F.col("weight") / F.col("outflow")).alias("share")
-    )
-    # An empty loop keeps a node in the result even if no edge leads to it.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    with repeated_lookup(stack([shares, loops]), "node", spread_by="target") as with_source:
-        for _ in range(iterations):
+    loops = nodes.select("node", F.col("node").alias("target"), "outflow")
+    with repeated_lookup(stack([edges, loops]), "node", spread_by="target") as with_source:
+        for _ in range(iterations if size else 0):
             passed = Observation()
             received = checkpoint(
-                with_source(scores)
+                with_source(scores.select("node", (damping * F.col("score") / F.col("outflow")).alias("per_weight")))
                 .groupBy(F.col("target").alias("node"))
-                .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+                .agg(F.max("outflow").alias("outflow"), or_zero(F.sum(F.expr("per_weight * weight"))).alias("score"))
                 .observe(passed, F.sum("score").alias("total"))
             )
             scores = received.withColumn("score", F.col("score") + (1 - passed.get["total"]) / size)
-    return scores
+    return scores.select("node", "score")

@@ -4,53 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.frames import cached, materialize
+from shelfmark.operators.frames import cached, estimated_bytes, materialize
+from shelfmark.session import shuffle_partitions
 
 SAMPLE_ONE_IN = 100
-MAX_HOT_KEYS = 200
 MIN_SAMPLED_ROWS = 5
-SALTS_PER_PARTITION = 4
-MAX_SALTS = 4096
+MAX_HOT_KEYS = 1000
+
+# A key is hot if it has this share of the rows that one shuffle partition should get.
+HOT_SHARE_OF_PARTITION = 0.25
+SALTS_PER_PARTITION = 8
+MAX_SALTS = 16384
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size figure for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
-def hot_keys(rows: DataFrame, on: Sequence[str], spread_by: str) -> list[int]:
-    """Hashes of the most frequent keys in a sample of ``rows``. They steer salting and never a result."""
-    sample = rows.where(F.pmod(F.xxhash64(spread_by, *on), F.lit(SAMPLE_ONE_IN)) == 0)
-    frequent = (
-        sample.groupBy(F.xxhash64(*on).alias("key"))
-        .count()
-        .where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-    )
-    return [row.key for row in frequent.take(MAX_HOT_KEYS)]
 
+@dataclass(frozen=True)
+class Salting:
+    """Deals the rows of hot keys over all partitions, and repeats only those keys' parents to meet them.
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ``spread_by`` is a column that varies among the rows of one key. ``hot`` holds hashes of the hot keys;
+    they steer where rows go and never change a result. Without any, both sides stay as they are.
+    """
 
+    on: Sequence[str]
+    spread_by: str
+    hot: Sequence[int] = ()
 
-def _salts_per_key(rows: DataFrame, on: Sequence[str], spread_by: str) -> Column:
-    """Enough salts to reach every partition for a hot key, and one for any other."""
-    many = min(_shuffle_partitions(rows) * SALTS_PER_PARTITION, MAX_SALTS)
-    return F.when(F.xxhash64(*on).isin(hot_keys(rows, on, spread_by)), many).otherwise(1)
+    @classmethod
+    def sampled(cls, rows: DataFrame, on: Sequence[str], spread_by: str) -> Salting:
+        sample = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(SAMPLE_ONE_IN)) == 0)
+        # The rollup's grand total, which has no key, is among the largest counts.
+        counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        per_partition = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        limit = max(per_partition * HOT_SHARE_OF_PARTITION, MIN_SAMPLED_ROWS)
+        return cls(on, spread_by, [key for key, count in largest.items() if count >= limit])
 
+    @property
+    def keys(self) -> list[str]:
+        return [*self.on, "_salt"] if self.hot else list(self.on)
 
-def _deal(rows: DataFrame, salts: Column, spread_by: str, name: str = "_salt") -> DataFrame:
-    return rows.withColumn(name, F.pmod(F.hash(spread_by), salts))
+    def deal(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), self._salts(rows))) if self.hot else rows
 
+    def join(self, dealt: DataFrame, parent: DataFrame, how: str = "inner") -> DataFrame:
+        if self.hot:
+            parent = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts(parent) - 1)))
+        return dealt.join(parent, self.keys, how).drop("_salt")
 
-def _repeat(rows: DataFrame, salts: Column, name: str = "_salt") -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    def _salts(self, rows: DataFrame) -> Column:
+        many = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION, MAX_SALTS)
+        return F.when(F.xxhash64(*self.on).isin(list(self.hot)), many).otherwise(1)
 
 
 def lookup(
@@ -59,15 +72,13 @@ def lookup(
     """Join ``rows`` to a ``parent`` that has one row, or a few, per key.
 
     If either side is small enough, Spark broadcasts it and the other side is not shuffled. Otherwise
-    the rows of frequent keys are dealt over all partitions by ``spread_by``, a column that varies among
-    the rows of one key, and only their parents are repeated.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    a sample shows which keys need ``Salting``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parent) or fits_broadcast(rows):
         return rows.join(parent, keys, how)
-    salts = _salts_per_key(rows, keys, spread_by)
-    return _deal(rows, salts, spread_by).join(_repeat(parent, salts), [*keys, "_salt"], how).drop("_salt")
+    salting = Salting.sampled(rows, keys, spread_by)
+    return salting.join(salting.deal(rows), parent, how)
 
 
 @contextmanager
@@ -76,17 +87,19 @@ def repeated_lookup(rows: DataFrame, on: str, *, spread_by: str) -> Iterator[Cal
 
     The rows are salted, shuffled, sorted and cached once, so a pass moves only its parent.
     """
-    salts, keys = _salts_per_key(rows, [on], spread_by), [on, "_salt"]
-    arranged = _deal(rows, salts, spread_by).repartition(_shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
-    with cached(arranged):
-        yield lambda parent: arranged.join(_repeat(parent, salts).hint("merge"), keys).drop("_salt")
+    salting = Salting.sampled(rows, [on], spread_by)
+    dealt = salting.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *salting.keys)
+    with cached(dealt.sortWithinPartitions(*salting.keys)) as arranged:
+        yield lambda parent: salting.join(arranged.hint("merge"), parent)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, tiles: Column, spread_by: tuple[str, str]) -> DataFrame:
-    """An inner join for keys with many rows on both sides. Each key's work is cut into ``tiles`` squared pieces."""
-    left = _repeat(_deal(left, tiles, spread_by[0], "_row"), tiles, "_column")
-    right = _repeat(_deal(right, tiles, spread_by[1], "_column"), tiles, "_row")
-    return left.join(right, [on, "_row", "_column"]).drop("_row", "_column")
+def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in a small batch, which has each key once.
+
+    Keys are given out in order, so a filter on the batch's range lets Parquet skip most of the table.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(low, high)).join(batch, key, "left_semi")
 
 
 def orphans(rows: DataFrame, parent: DataFrame, on: str, *, spread_by: str) -> DataFrame:

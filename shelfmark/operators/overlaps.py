@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import ceil_quotient
 from shelfmark.operators.frames import materialize, stack
-from shelfmark.operators.joins import lookup, tiled_join
+from shelfmark.operators.joins import lookup
 from shelfmark.operators.ranking import top_per_group
 
 _AS_OTHER = {"set_id": "other_id", "size": "other_size", "common": "other_common"}
@@ -115,16 +115,15 @@ class OverlapSearch:
         if eligible.isEmpty():
             return eligible.select("set_id").limit(0)
         set_aside = top_per_group(eligible, ["set_id"], [F.desc("frequency"), "member"], self.min_shared - 1)
-        probes = materialize(eligible.join(set_aside, ["set_id", "member"], "left_anti"))
+        probes = materialize(eligible.join(set_aside, ["set_id", "member"], "left_anti").drop("frequency"))
         targets = probes
         if best is not None:
             targets = lookup(probes, _smallest_of_each_kind(eligible, best + 1), "set_id", spread_by="member")
 
         this = F.struct("size", "set_id", "common")
         other = F.struct(*(F.col(_AS_OTHER[name]).alias(name) for name in ("size", "set_id", "common")))
-        tiles = F.ceil(F.sqrt(F.col("frequency") / self.lane_members)).cast("int")
         return (
-            tiled_join(probes, targets.withColumnsRenamed(_AS_OTHER), "member", tiles, ("set_id", "other_id"))
+            lookup(probes, targets.withColumnsRenamed(_AS_OTHER), "member", spread_by="set_id")
             .where((this != other) & (F.least("common", "other_common") >= self._needed("size", "other_size")))
             .select(F.least(this, other).alias("smaller"), F.greatest(this, other)["set_id"].alias("other_id"))
             .select("smaller.*", "other_id")

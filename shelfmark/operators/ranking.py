@@ -7,35 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfmark.operators.frames import checkpoint, materialize
+from shelfmark.operators.frames import materialize
 from shelfmark.operators.joins import lookup
 
-BAND_WIDTH = 1000
-
 
 def running_sum(value: Column | str, window: WindowSpec) -> Column:
     """The sum of ``value`` over this row and the earlier ones. Meant for windows of bounded size."""
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def with_rank(rows: DataFrame, name: str, by: str, within: Sequence[str] = (), *, spread_by: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, name: str, by: str, within: Sequence[str] = (), *, spread_by: str, band_width: int | None = None
+) -> DataFrame:
     """Add ``name``: 1 plus the number of rows in the group with a larger ``by``, so ties share a rank.
 
-    ``by`` is a non-null count or amount of money. Ranks are worked out on its distinct values and
-    joined back. The values are cut into bands, so one window sees a band and the other a row per band.
+    Ranks are worked out on the distinct values of ``by``, which is never null, and joined back. Counts
+    that add up to n have at most ``sqrt(2n)`` distinct values, so their window stays small. For finer
+    values, such as money, give a ``band_width``: then one window sees a band and another a row per band.
     """
-    rows = checkpoint(rows)
-    values = rows.groupBy(*within, by).count().withColumn("band", F.floor(F.col(by) / BAND_WIDTH))
-    bands = values.groupBy(*within, "band").agg(F.sum("count").alias("count"))
 
     def rows_above(order: str, *group: str) -> Column:
         return running_sum("count", Window.partitionBy(*group).orderBy(F.desc(order))) - F.col("count")
 
-    band_offsets = bands.select(*within, "band", rows_above("band", *within).alias("offset"))
-    ranks = values.join(band_offsets, [*within, "band"]).select(
-        *within, by, (F.col("offset") + rows_above(by, *within, "band") + 1).alias(name)
-    )
-    return lookup(rows, materialize(ranks), [*within, by], spread_by=spread_by).select(*rows.columns, name)
+    rows = materialize(rows)
+    values, above = rows.groupBy(*within, by).count(), rows_above(by, *within)
+    if band_width:
+        values = values.withColumn("band", F.floor(F.col(by) / band_width))
+        bands = values.groupBy(*within, "band").agg(F.sum("count").alias("count"))
+        offsets = bands.select(*within, "band", rows_above("band", *within).alias("offset"))
+        values, above = values.join(offsets, [*within, "band"]), F.col("offset") + rows_above(by, *within, "band")
+    ranks = materialize(values.select(*within, by, (above + 1).alias(name)))
+    return lookup(rows, ranks, [*within, by], spread_by=spread_by).select(*rows.columns, name)
 
 
 def top_per_group(rows: DataFrame, within: Sequence[str], order_by: Sequence[Column | str], n: int) -> DataFrame:

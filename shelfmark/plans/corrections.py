@@ -41,7 +41,7 @@ def changed_rows(current: DataFrame, valid_lines: DataFrame, table: Table, day:
     )
 
 
-def upsert_table(
+def _upsert_table(
     spark: SparkSession, source: str, store: str | None, batch: str | None, day: date, table: Table
 ) -> DataFrame:
     """Merge an incoming table by key, and return the merged table with what this run did to each row.
@@ -70,11 +70,11 @@ def upsert_readers(
     spark: SparkSession, source: str, store: str | None = None, batch: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Merge corrected and transferred accounts into the readers."""
-    return upsert_table(spark, source, store, batch, day, INCOMING_READERS)
+    return _upsert_table(spark, source, store, batch, day, INCOMING_READERS)
 
 
 def upsert_books(
     spark: SparkSession, source: str, store: str | None = None, batch: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Merge corrected and transferred catalogue entries into the books."""
-    return upsert_table(spark, source, store, batch, day, INCOMING_BOOKS)
+    return _upsert_table(spark, source, store, batch, day, INCOMING_BOOKS)

@@ -69,30 +69,28 @@ def loan_changes(lib: Library, events: DataFrame, day: date) -> tuple[DataFrame,
     return changes, _require_parent(screened, RETURN, known_loans, "loan_id").where(is_rejected())
 
 
-def record_loan_events(work: Workspace, events: DataFrame, day: date) -> None:
+def record_loan_events(tx: Transaction, source: Library, events: DataFrame, day: date) -> None:
     """Merge checkouts and returns. Quarantined ones are tried again, as their checkout or parent may have come."""
-    if QUARANTINED_LOAN_EVENTS in work.store:
-        events = stack([events, work.store.read(QUARANTINED_LOAN_EVENTS).drop("reason")])
-    changes, rejected = loan_changes(work.library(), events, day)
-    with work.store.transaction() as tx:
-        tx.upsert(LOANS.name, changes, [LOANS.key])
-        tx.replace(QUARANTINED_LOAN_EVENTS, rejected)
+    if QUARANTINED_LOAN_EVENTS in tx:
+        events = stack([events, tx.read(QUARANTINED_LOAN_EVENTS).drop("reason")])
+    changes, rejected = loan_changes(tx.over(source), events, day)
+    tx.upsert(LOANS.name, changes, [LOANS.key])
+    tx.replace(QUARANTINED_LOAN_EVENTS, rejected)
 
 
-def record_payments(work: Workspace, events: DataFrame) -> DataFrame:
+def record_payments(tx: Transaction, events: DataFrame) -> DataFrame:
     """Merge payments and return ``paid_at`` for each fine that they settle.
 
     A quarantined payment is never tried again: its unknown id may since have gone to somebody else's fine.
     """
     payments = _screen(events, PAYMENT)
-    if QUARANTINED_PAYMENTS in work.store:
-        payments = payments.join(work.store.read(QUARANTINED_PAYMENTS), "event_id", "left_anti")
+    if QUARANTINED_PAYMENTS in tx:
+        payments = payments.join(tx.read(QUARANTINED_PAYMENTS), "event_id", "left_anti")
     first_payments = payments.where(is_payment()).groupBy("fine_id").agg(F.min("event_time").alias("paid_at"))
-    matched = materialize(work.library().fines.join(first_payments, "fine_id"))
+    matched = materialize(tx.read(FINES.name).join(first_payments, "fine_id"))
     rejected = _require_parent(payments, PAYMENT, matched, "fine_id").where(is_rejected())
-    with work.store.transaction() as tx:
-        tx.upsert(QUARANTINED_PAYMENTS, rejected, [DESK_EVENTS.key])
-        settled = tx.upsert(FINES.name, matched.where(is_unpaid()).withColumn("paid", F.lit(True)), [FINES.key])
+    tx.upsert(QUARANTINED_PAYMENTS, rejected, [DESK_EVENTS.key])
+    settled = tx.upsert(FINES.name, matched.where(is_unpaid()).withColumn("paid", F.lit(True)), [FINES.key])
     return settled.select("fine_id", "paid_at")
 
 
@@ -105,7 +103,8 @@ def merge_desk_loans(
     loan that is still out. Stored return dates are never altered.
     """
     work = Workspace(spark, source, store, changes=(LOANS,))
-    record_loan_events(work, read_library(spark, desk_log or source).desk_events, day)
+    with work.store.transaction() as tx:
+        record_loan_events(tx, work.source, read_library(spark, desk_log or source).desk_events, day)
     return work.library().loans
 
 
@@ -114,7 +113,8 @@ def merge_fine_payments(
 ) -> DataFrame:
     """Mark fines as paid from the desks' payments. Returns all fines, with ``paid_at`` on those just settled."""
     work = Workspace(spark, source, store, changes=(FINES,))
-    settled = record_payments(work, read_library(spark, desk_log or source).desk_events)
+    with work.store.transaction() as tx:
+        settled = record_payments(tx, read_library(spark, desk_log or source).desk_events)
     return work.library().fines.join(settled, "fine_id", "left")
 
 

@@ -3,40 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfmark.functions.lending import FINE_PER_DAY, days_late, fine_for, is_late_return
-from shelfmark.model import AMOUNT, FINES
-from shelfmark.operators.numbering import largest_key, number_rows
+from shelfmark.functions.lending import FINE_PER_DAY
+from shelfmark.model import FINES
+from shelfmark.operators.numbering import largest_key
 from shelfmark.plans.workspace import Workspace
+from shelfmark.rules import late_return_fines
+from shelfmark.sources.store import Transaction
 
 
-def late_return_fines(loans: DataFrame, first_id: int = 1, per_day: int = FINE_PER_DAY) -> DataFrame:
-    """One unpaid fine per late return, issued on the return date and numbered in the order of the loans.
-
-    A delay whose fine would not fit the amount column earns none.
-    """
-    due = loans.where(is_late_return()).select(
-        "loan_id",
-        fine_for(days_late(), per_day).try_cast(AMOUNT).alias("amount"),
-        F.col("return_date").alias("issued_date"),
-        F.lit(False).alias("paid"),
-    )
-    return number_rows(due.where(F.col("amount").isNotNull()), "fine_id", ["loan_id"], first_id).select(*FINES.columns)
-
-
-def charge_unfined_returns(work: Workspace, per_day: int = FINE_PER_DAY) -> DataFrame:
-    lib = work.library()
-    unfined = lib.loans.join(lib.fines.select("loan_id").distinct(), "loan_id", "left_anti")
-    fines = late_return_fines(unfined, largest_key(lib.fines, FINES.key) + 1, per_day)
-    if fines.isEmpty():
-        return fines
-    with work.store.transaction() as tx:
-        return tx.append(FINES.name, fines)
+def charge_unfined_returns(tx: Transaction, loans: DataFrame, per_day: int = FINE_PER_DAY) -> DataFrame:
+    """Append a fine for each late return that has none, paid or not, and return the new fines."""
+    charged = tx.read(FINES.name)
+    unfined = loans.join(charged.select("loan_id").distinct(), "loan_id", "left_anti")
+    fines = late_return_fines(unfined, largest_key(charged, FINES.key) + 1, per_day)
+    return fines if fines.isEmpty() else tx.append(FINES.name, fines)
 
 
 def assess_missing_fines(
     spark: SparkSession, source: str, store: str | None = None, per_day: int = FINE_PER_DAY
 ) -> DataFrame:
     """Fine the late returns that have no fine yet, append those fines and return them."""
-    return charge_unfined_returns(Workspace(spark, source, store, changes=(FINES,)), per_day)
+    work = Workspace(spark, source, store, changes=(FINES,))
+    with work.store.transaction() as tx:
+        return charge_unfined_returns(tx, work.library().loans, per_day)

@@ -19,9 +19,9 @@ from shelfmark.defaults import EXTRACT_DAY
 from shelfmark.model import FINES, INCOMING_BOOKS, INCOMING_LOANS, INCOMING_READERS, INCOMING_TABLES, LOANS, Table
 from shelfmark.operators.frames import concurrently, materialize, stack
 from shelfmark.operators.numbering import largest_key, number_rows
-from shelfmark.plans.fining import late_return_fines
 from shelfmark.plans.workspace import Workspace, fingerprint, quarantine_of
-from shelfmark.quality.screening import accepted, is_rejected, with_loan_dates, with_reason
+from shelfmark.quality.screening import accepted, is_rejected, with_reason
+from shelfmark.rules import late_return_fines, with_loan_dates
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Store, Transaction
 
@@ -80,7 +80,7 @@ def _load_table(tx: Transaction, table: Table, screened: DataFrame, batch_id: st
         _append(tx, FINES, late_return_fines(loaded, _next_key(tx, FINES)), LATE_RETURN_FINES, batch_id)
 
 
-def load_tables(
+def _load_tables(
     spark: SparkSession, source: str, store: str | None, batch: str | None, day: date, tables: Sequence[Table]
 ) -> LoadedBatch:
     """Load the given incoming tables, parents first. Foreign keys must match rows stored before the batch."""
@@ -110,21 +110,21 @@ def load_readers(
     spark: SparkSession, source: str, store: str | None = None, batch: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Register the batch's new readers and return them with their new keys."""
-    return load_tables(spark, source, store, batch, day, [INCOMING_READERS]).loaded(INCOMING_READERS)
+    return _load_tables(spark, source, store, batch, day, [INCOMING_READERS]).loaded(INCOMING_READERS)
 
 
 def load_books(
     spark: SparkSession, source: str, store: str | None = None, batch: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Add the batch's new catalogue entries and return them with their new keys."""
-    return load_tables(spark, source, store, batch, day, [INCOMING_BOOKS]).loaded(INCOMING_BOOKS)
+    return _load_tables(spark, source, store, batch, day, [INCOMING_BOOKS]).loaded(INCOMING_BOOKS)
 
 
 def load_loans_and_fines(
     spark: SparkSession, source: str, store: str | None = None, batch: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Store the batch's loan slips as loans, fine the late returns, and return each new loan with its fine."""
-    done = load_tables(spark, source, store, batch, day, [INCOMING_LOANS])
+    done = _load_tables(spark, source, store, batch, day, [INCOMING_LOANS])
     with_fines = done.loaded(INCOMING_LOANS).join(done.late_return_fines(), "loan_id", "left")
     return with_fines.select(*LOANS.columns, "line_id", "fine_id", "amount")
 
@@ -133,7 +133,7 @@ def load_incoming_batch(
     spark: SparkSession, source: str, store: str | None = None, batch: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Load readers, books, loans and fines together, and account for the lines of each."""
-    done = load_tables(spark, source, store, batch, day, INCOMING_TABLES)
+    done = _load_tables(spark, source, store, batch, day, INCOMING_TABLES)
 
     def tally(rows: DataFrame, stored: Table, *counted_as: str) -> DataFrame:
         return rows.select(F.lit(stored.name).alias("table_name"), *(F.lit(True).alias(name) for name in counted_as))

@@ -20,6 +20,7 @@ from shelfmark.quality.screening import accepted, with_reason
 from shelfmark.reports.demand import monthly_loans, with_running_total
 from shelfmark.reports.relations import fines_per_loan, loan_month
 from shelfmark.sources.extracts import read_library
+from shelfmark.sources.store import Transaction
 
 MONTHLY_TOTALS = "monthly_totals"
 PERIOD_FIGURES = "period_figures"
@@ -44,18 +45,17 @@ def refresh_monthly_totals(
     and ``added`` shows what the latest one brought.
     """
     work = Workspace(spark, source, store)
-    lib = work.library()
-    if MONTHLY_TOTALS not in work.store:
-        with work.store.transaction() as tx:
-            tx.replace(MONTHLY_TOTALS, _add_to_months(monthly_loans(lib), lib.loans.limit(0)))
-
-    slips = read_library(spark, batch or source).incoming_loans
-    mark = f"counted {INCOMING_LOANS.name} {fingerprint(slips)}"
-    if not work.store.mark(mark):
+    lib, slips = work.library(), read_library(spark, batch or source).incoming_loans
+
+    def count_history(tx: Transaction) -> None:
+        tx.replace(MONTHLY_TOTALS, _add_to_months(monthly_loans(lib), lib.loans.limit(0)))
+
+    def add_batch(tx: Transaction) -> None:
         new_loans = accepted(with_reason(slips, INCOMING_LOANS, lib), INCOMING_LOANS, day)
-        with work.store.transaction() as tx:
-            tx.replace(MONTHLY_TOTALS, _add_to_months(tx.read(MONTHLY_TOTALS), new_loans))
-            tx.set_mark(mark)
+        tx.replace(MONTHLY_TOTALS, _add_to_months(tx.read(MONTHLY_TOTALS), new_loans))
+
+    work.store.apply_once(f"counted {LOANS.name}", count_history)
+    work.store.apply_once(f"counted {INCOMING_LOANS.name} {fingerprint(slips)}", add_batch)
     return work.store.read(MONTHLY_TOTALS)
 
 
@@ -80,26 +80,17 @@ def close_period(
 ) -> DataFrame:
     """Close the period that ends on ``day``: record the desk log, charge late returns, publish monthly figures.
 
-    Finished stages are marked in the store, and a restart carries on with the first unmarked one.
-    Every stage is safe to repeat, which covers a stop between a stage and its mark.
+    Each stage is published together with a mark, and a restart carries on with the first unmarked one.
     """
     work = Workspace(spark, source, store, changes=(LOANS, FINES))
     events = read_library(spark, desk_log or source).desk_events
-
-    def publish() -> None:
-        with work.store.transaction() as tx:
-            tx.replace(PERIOD_FIGURES, period_figures(work.library()))
-
     stages = {
-        "loans": lambda: record_loan_events(work, events, day),
-        "payments": lambda: record_payments(work, events),
-        "fines": lambda: charge_unfined_returns(work),
-        "figures": publish,
+        "loans": lambda tx: record_loan_events(tx, work.source, events, day),
+        "payments": lambda tx: record_payments(tx, events),
+        "fines": lambda tx: charge_unfined_returns(tx, tx.read(LOANS.name)),
+        "figures": lambda tx: tx.replace(PERIOD_FIGURES, period_figures(tx.over(work.source))),
     }
     period = f"closed {day} {fingerprint(events)}"
-    for stage, run in stages.items():
-        if not work.store.mark(f"{period} {stage}"):
-            run()
-            with work.store.transaction() as tx:
-                tx.set_mark(f"{period} {stage}")
+    for stage, change in stages.items():
+        work.store.apply_once(f"{period} {stage}", change)
     return work.store.read(PERIOD_FIGURES).orderBy("loan_month")

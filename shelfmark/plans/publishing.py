@@ -16,10 +16,9 @@ from shelfmark.defaults import EXTRACT_DAY
 from shelfmark.functions.arithmetic import or_zero
 from shelfmark.functions.periods import month_label
 from shelfmark.model import Library
-from shelfmark.operators.frames import checkpoint, concurrently, stack
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.frames import checkpoint, concurrently, spread, stack
 from shelfmark.reports import dashboard, debt, demand, punctuality, readers, stock, wide
-from shelfmark.reports.relations import with_genre
+from shelfmark.reports.relations import with_genre, with_loan
 from shelfmark.sources.bi_csv import read_bi_csv, write_bi_csv
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Store, Transaction
@@ -73,6 +72,10 @@ def run_report_suite(
         return stack(concurrently(spark, publish, reports).values())
 
 
+def _wide_loans(lib: Library) -> DataFrame:
+    return wide.loans_full(lib.with_tables(loans=spread(lib.loans, "loan_id")))
+
+
 def _export(tx: Transaction, name: str, rows: DataFrame) -> DataFrame:
     """Write a CSV extract and return it as read back."""
     path = tx.new_artifact(name)
@@ -83,7 +86,7 @@ def _export(tx: Transaction, name: str, rows: DataFrame) -> DataFrame:
 def export_loans_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the wide loan table as the CSV extract ``loans_full`` and return the rows read back from it."""
     with Store(spark, output).transaction() as tx:
-        return _export(tx, "loans_full", wide.loans_full(read_library(spark, source)))
+        return _export(tx, "loans_full", _wide_loans(read_library(spark, source)))
 
 
 def _as_dataset(name: str, labelled_values: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def run_analysis_export(spark: SparkSession, source: str, output: str | None = N
             return tx.replace("summary", figures.unpivot([], figures.columns, "label", "value"))
 
         steps = {
-            "loans_full": lambda: write_bi_csv(wide.loans_full(lib), tx.new_artifact("loans_full")),
+            "loans_full": lambda: write_bi_csv(_wide_loans(lib), tx.new_artifact("loans_full")),
             **{name: partial(export_metric, name) for name in ANALYSIS_EXTRACTS},
             "summary": summarize,
             "punctuality": lambda: tx.replace("chart_return_punctuality", punctuality.return_punctuality(lib)),
@@ -123,7 +126,7 @@ def run_analysis_export(spark: SparkSession, source: str, output: str | None = N
 def _dashboard_extracts(lib: Library) -> dict[str, DataFrame]:
     """CSV cannot tell an empty name from a missing one, so flags say whether the book and the genre exist."""
     has_genre = F.col("genre_name").isNotNull().alias("has_genre")
-    loans = wide.loans_full(lib).select(
+    loans = _wide_loans(lib).select(
         "loan_id",
         month_label("loan_date").alias("loan_month"),
         "reader_name",
@@ -132,8 +135,7 @@ def _dashboard_extracts(lib: Library) -> dict[str, DataFrame]:
         F.col("title").isNotNull().alias("has_book"),
         has_genre,
     )
-    fined_books = lookup(lib.fines, lib.loans.select("loan_id", "book_id"), "loan_id", "left", spread_by="fine_id")
-    fines = with_genre(fined_books, lib, "left", spread_by="fine_id").select(
+    fines = with_genre(with_loan(lib.fines, lib, "book_id"), lib, "left", spread_by="fine_id").select(
         "fine_id", "loan_id", "amount", "paid", "genre_name", has_genre
     )
     return {"dashboard_loans": loans, "dashboard_fines": fines, "dashboard_genres": lib.genres.select("*", has_genre)}

@@ -1,5 +1,7 @@
 WITH charged AS (
-    SELECT loan_id, sum(amount) AS accrued, sum(if(paid, 0, amount)) AS unpaid FROM (${merge_fine_payments}) GROUP BY ALL
+    SELECT loan_id, sum(amount) AS accrued, sum(if(paid, 0, amount)) AS unpaid
+    FROM (${merge_fine_payments})
+    GROUP BY ALL
 ), closed AS (
     SELECT *, if(return_date - due_date BETWEEN 1 AND 99999, 10 * (return_date - due_date), 0) AS new_fine
     FROM (${merge_desk_loans}) LEFT JOIN charged USING (loan_id)

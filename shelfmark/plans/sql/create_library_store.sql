@@ -3,7 +3,8 @@ WITH kept_books AS (
     WHERE author_id IN (SELECT author_id FROM authors) AND genre_id IN (SELECT genre_id FROM genres)
         AND publisher_id IN (SELECT publisher_id FROM publishers)
 ), kept_loans AS (
-    SELECT * FROM loans WHERE book_id IN (SELECT book_id FROM kept_books) AND reader_id IN (SELECT reader_id FROM readers)
+    SELECT * FROM loans
+    WHERE book_id IN (SELECT book_id FROM kept_books) AND reader_id IN (SELECT reader_id FROM readers)
 ), kept_fines AS (
     SELECT * FROM fines WHERE loan_id IN (SELECT loan_id FROM kept_loans)
 ), measured (table_name, names, row_count, filled, different) AS (
@@ -19,7 +20,8 @@ WITH kept_books AS (
         count(*), [unpack(count(COLUMNS(*)))], [unpack(count(DISTINCT COLUMNS(*)))]
     FROM publishers
     UNION ALL
-    SELECT 'books', ['book_id', 'title', 'author_id', 'genre_id', 'publisher_id', 'publish_year', 'isbn', 'total_copies'],
+    SELECT 'books',
+        ['book_id', 'title', 'author_id', 'genre_id', 'publisher_id', 'publish_year', 'isbn', 'total_copies'],
         count(*), [unpack(count(COLUMNS(*)))], [unpack(count(DISTINCT COLUMNS(*)))]
     FROM kept_books
     UNION ALL

@@ -9,5 +9,6 @@ WITH all_loans AS (
 )
 SELECT loan_id, book_id, reader_id, loan_date, due_date,
     coalesce(stored_return, if(returned_on < loan_date, loan_date, returned_on)) AS return_date,
-    CASE WHEN return_date IS NOT NULL THEN 'returned' WHEN due_date < DATE '2026-03-31' THEN 'overdue' ELSE 'active' END AS status
+    CASE WHEN return_date IS NOT NULL THEN 'returned'
+        WHEN due_date < DATE '2026-03-31' THEN 'overdue' ELSE 'active' END AS status
 FROM all_loans LEFT JOIN (${first_returns}) USING (loan_id)

@@ -8,7 +8,9 @@ cells (genre_filter, panel, label, value) AS (
     UNION ALL SELECT genre_filter, 'genre_popularity', genre_name, count(*) FROM shown GROUP BY ALL
     UNION ALL SELECT genre_filter, 'monthly_loans', strftime(loan_date, '%Y-%m'), count(*) FROM shown GROUP BY ALL
     UNION ALL
-    SELECT genre_filter, 'kpi', 'total_loans', count(loan_id) FROM filters LEFT JOIN shown USING (genre_filter) GROUP BY ALL
+    SELECT genre_filter, 'kpi', 'total_loans', count(loan_id)
+    FROM filters LEFT JOIN shown USING (genre_filter)
+    GROUP BY ALL
     UNION ALL
     SELECT genre_filter, 'kpi', 'unpaid_amount', coalesce(sum(amount), 0)
     FROM filters LEFT JOIN owed ON genre_filter IN ('*', genre_name)

@@ -18,16 +18,15 @@ from shelfmark.reports.relations import fines_per_loan
 def double_entries(loans: DataFrame) -> DataFrame:
     """The ids of loans that equal a loan with a smaller id in every other column."""
     details = LOANS.columns[1:]
-    originals = (
+    originals = materialize(
         loans.groupBy(*details)
         .agg(F.min("loan_id").alias("original_id"), F.count("*").alias("entries"))
         .where(F.col("entries") > 1)
     )
     # Joining on a struct makes a null return date equal to another null.
     entry = F.struct(*details).alias("entry")
-    matched = lookup(
-        loans.select("loan_id", entry), materialize(originals).select("original_id", entry), "entry", spread_by="loan_id"
-    )
+    entries = loans.select("loan_id", entry)
+    matched = lookup(entries, originals.select("original_id", entry), "entry", spread_by="loan_id")
     return matched.where(F.col("loan_id") > F.col("original_id")).select("loan_id")
 
 

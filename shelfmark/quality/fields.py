@@ -6,6 +6,7 @@ explicit null and stays. Nothing is trimmed or recased.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -18,6 +19,9 @@ from shelfmark.model import Field
 NOT_NULL, LENGTH, RANGE, FORMAT = "not_null", "length", "range", "format"
 ALLOWED_VALUE, FOREIGN_KEY = "allowed_value", "foreign_key"
 
+# The rules that can be judged from a field alone.
+FIELD_RULES = (NOT_NULL, LENGTH, ALLOWED_VALUE, FORMAT, RANGE)
+
 
 def is_omitted(field: Field) -> Column:
     return F.col(field.name).eqNullSafe("")
@@ -43,19 +47,23 @@ def is_malformed(field: Field) -> Column:
     return supplied(field).isNotNull() & parse(F.col(field.name), field.type).isNull()
 
 
-def broken_rules(field: Field) -> dict[str, Column]:
-    """For each rule that can be judged from the field alone, the condition under which it is broken."""
-    raw, value = F.col(field.name), supplied(field)
-    broken = {}
-    if field.required:
-        broken[NOT_NULL] = (raw if field.default else value).isNull()
-    if field.max_length:
-        broken[LENGTH] = F.length(raw) > field.max_length
-    if field.allowed:
-        broken[ALLOWED_VALUE] = ~value.isin(*field.allowed)
-    if field.as_text and isinstance(field.type, T.NumericType):
-        broken[FORMAT] = ~is_well_formed(value, field.type)
-        broken[RANGE] = is_well_formed(raw, field.type) & is_malformed(field)
-    elif field.as_text and not isinstance(field.type, T.StringType):
-        broken[FORMAT] = is_malformed(field)
-    return broken
+def broken_rules(field: Field, rules: Sequence[str] = FIELD_RULES) -> dict[str, Column]:
+    """For each of ``rules`` that applies to the field, the condition under which it is broken."""
+    conditions = {rule: _broken_when(field, rule) for rule in rules}
+    return {rule: condition for rule, condition in conditions.items() if condition is not None}
+
+
+def _broken_when(field: Field, rule: str) -> Column | None:
+    is_converted = field.as_text and not isinstance(field.type, T.StringType)
+    is_number = is_converted and isinstance(field.type, T.NumericType)
+    if rule == NOT_NULL and field.required:
+        return F.isnull(field.name if field.default else supplied(field))
+    if rule == LENGTH and field.max_length:
+        return F.length(field.name) > field.max_length
+    if rule == ALLOWED_VALUE and field.allowed:
+        return ~supplied(field).isin(*field.allowed)
+    if rule == FORMAT and is_converted:
+        return ~is_well_formed(supplied(field), field.type) if is_number else is_malformed(field)
+    if rule == RANGE and is_number:
+        return is_well_formed(F.col(field.name), field.type) & is_malformed(field)
+    return None

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark import model
+from shelfmark import model, rules
 from shelfmark.defaults import EXTRACT_DAY
+from shelfmark.functions.lending import FINE_PER_DAY
 from shelfmark.operators.frames import stack
 from shelfmark.operators.numbering import largest_key, number_rows
-from shelfmark.quality import audits, checks, fields, screening
+from shelfmark.quality import audits, checks, fields, profiles, screening
 from shelfmark.sources.extracts import read_library
 
 
@@ -37,7 +38,17 @@ def derive_loan_dates(spark: SparkSession, source: str, day: date = EXTRACT_DAY)
     """Due date, return date and status of every slip that has a valid loan date."""
     loan_date = fields.stored_value(model.INCOMING_LOANS.field("loan_date"), day)
     slips = read_library(spark, source).incoming_loans.withColumn("loan_date", loan_date).dropna(subset="loan_date")
-    return screening.with_loan_dates(slips, day).select("line_id", "loan_date", "due_date", "return_date", "status")
+    return rules.with_loan_dates(slips, day).select("line_id", "loan_date", "due_date", "return_date", "status")
+
+
+def assess_fines(spark: SparkSession, source: str, per_day: int = FINE_PER_DAY) -> DataFrame:
+    """The fine that the rule gives every late return, whatever was charged. Another ``per_day`` tries out a tariff."""
+    return rules.assess_fines(read_library(spark, source).loans, per_day)
+
+
+def check_library_integrity(spark: SparkSession, source: str) -> DataFrame:
+    """Size, key range and number of unsound rows of each of the seven tables."""
+    return profiles.integrity_summary(read_library(spark, source))
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -10,7 +10,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.lending import due_after, not_before_loan, status_on
 from shelfmark.functions.parsing import parse
 from shelfmark.model import Library, Table
 from shelfmark.operators.frames import stack
@@ -18,14 +17,14 @@ from shelfmark.operators.joins import lookup
 from shelfmark.quality import fields
 
 
-def with_reason(rows: DataFrame, table: Table, lib: Library, rules: Iterable[str] | None = None) -> DataFrame:
+def with_reason(rows: DataFrame, table: Table, lib: Library, rules: Sequence[str] = fields.FIELD_RULES) -> DataFrame:
     """Add ``reason``: everything wrong with the row as ``column:rule`` entries, or null if it may load.
 
     Foreign keys are always checked against ``lib``. ``rules`` narrows the other checks.
     """
     columns, problems = rows.columns, []
     for field in table.fields:
-        broken = {rule: test for rule, test in fields.broken_rules(field).items() if rules is None or rule in rules}
+        broken = fields.broken_rules(field, rules)
         if field.parent:
             found = f"_found_{field.name}"
             parents = lib[field.parent].select(field.name, F.lit(True).alias(found))
@@ -69,12 +68,3 @@ def defaulted_fields(lib: Library, tables: Iterable[Table], day: date) -> DataFr
         return lib[table.name].select(F.lit(table.name).alias("table_name"), table.key, F.inline(F.array(*entries)))
 
     return stack(map(scan, tables))
-
-
-def with_loan_dates(slips: DataFrame, day: date) -> DataFrame:
-    """Derive ``due_date``, ``return_date`` and ``status`` from ``loan_date`` and ``delay_days``."""
-    return (
-        slips.withColumn("due_date", due_after("loan_date"))
-        .withColumn("return_date", not_before_loan(F.date_add("due_date", "delay_days")))
-        .withColumn("status", status_on(day))
-    )

@@ -1,5 +1,6 @@
 WITH links (table_name, row_key, column_name, target) AS (
-    SELECT 'books', book_id, unnest(['author_id', 'genre_id', 'publisher_id']), unnest([author_id, genre_id, publisher_id])
+    SELECT 'books', book_id, unnest(['author_id', 'genre_id', 'publisher_id']),
+        unnest([author_id, genre_id, publisher_id])
     FROM books
     UNION ALL
     SELECT 'incoming_books', line_id, unnest(['author_id', 'genre_id', 'publisher_id']),

@@ -5,5 +5,6 @@ WITH slips AS (
 )
 SELECT line_id, lent AS loan_date, lent + 14 AS due_date,
     lent + if(delay_days < -14, 0, delay_days::INTEGER + 14) AS return_date,
-    CASE WHEN delay_days IS NOT NULL THEN 'returned' WHEN due_date < DATE '2025-12-31' THEN 'overdue' ELSE 'active' END AS status
+    CASE WHEN delay_days IS NOT NULL THEN 'returned'
+        WHEN due_date < DATE '2025-12-31' THEN 'overdue' ELSE 'active' END AS status
 FROM slips

@@ -11,7 +11,7 @@ from shelfmark.functions.arithmetic import money_total
 from shelfmark.functions.lending import is_late_return, is_returned, is_unpaid
 from shelfmark.functions.periods import ALL, month_label, or_all
 from shelfmark.model import BOOKS, FINES, GENRES, LOANS, TABLES, Library
-from shelfmark.operators.frames import checkpoint, stack
+from shelfmark.operators.frames import materialize, stack
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.reports.relations import fines_per_loan, loan_month, with_genre
@@ -119,7 +119,7 @@ def panels(loans: DataFrame, fines: DataFrame, genres: DataFrame, n: int = 10) -
     blank_cards = stack([genres.select("genre_name"), no_genre]).select(
         "genre_name", F.inline(F.array(loans_card, debt_card)), F.lit(0).alias("value")
     )
-    cells = checkpoint(
+    cells = materialize(
         stack([loan_counts, debts, blank_cards])
         .withColumn("genre_filter", F.explode(F.array_distinct(F.array(F.lit(ALL), or_all("genre_name")))))
         .groupBy("genre_filter", "panel", "label")

@@ -91,4 +91,4 @@ def debtor_worklist(lib: Library, day: date) -> DataFrame:
         .withColumn("exposure", F.col("unpaid_amount") + F.col("pending_amount"))
     )
     debtors = reader_names(lib).join(balances, "reader_id")
-    return with_rank(debtors, "debt_rank", by="exposure", spread_by="reader_id").drop("exposure")
+    return with_rank(debtors, "debt_rank", by="exposure", spread_by="reader_id", band_width=1000).drop("exposure")

@@ -99,7 +99,7 @@ def author_popularity(lib: Library) -> DataFrame:
         .agg(F.sum("books").alias("books"), F.sum("loans").alias("loans"), best_title["title"].alias("top_title"))
     )
     reach = (
-        with_book(lib.loans, lib, "author_id", spread_by="reader_id")
+        with_book(lib.loans, lib, "author_id")
         .groupBy("author_id")
         .agg(F.count_distinct("reader_id").alias("readers"))
     )

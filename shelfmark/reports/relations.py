@@ -26,8 +26,13 @@ def reader_names(lib: Library) -> DataFrame:
     return lib.readers.select("reader_id", full_name().alias("reader_name"))
 
 
-def with_book(rows: DataFrame, lib: Library, *columns: str, how: str = "inner", spread_by: str = "loan_id") -> DataFrame:
-    return lookup(rows, lib.books.select("book_id", *columns), "book_id", how, spread_by=spread_by)
+def with_loan(fines: DataFrame, lib: Library, *columns: str) -> DataFrame:
+    """Add columns of each fine's loan; they are null where the loan is missing."""
+    return lookup(fines, lib.loans.select("loan_id", *columns), "loan_id", "left", spread_by="fine_id")
+
+
+def with_book(rows: DataFrame, lib: Library, column: str, how: str = "inner", spread_by: str = "loan_id") -> DataFrame:
+    return lookup(rows, lib.books.select("book_id", column), "book_id", how, spread_by=spread_by)
 
 
 def with_genre_name(rows: DataFrame, lib: Library, how: str = "inner", spread_by: str = "book_id") -> DataFrame:

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.model import TABLES, Library, Table
+from shelfmark.sources.database import Database
 from shelfmark.sources.files import Folder, escape_glob
 from shelfmark.sources.store import Store
 
+# A long backlog is worked off in batches of this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 2**38
+
 
 def read_library(spark: SparkSession, source: str) -> Library:
-    """The tables at ``source``: a store, or a folder with one ``NAME.parquet`` file or folder per table."""
+    """The tables at ``source``: a folder with one ``NAME.parquet`` per table, a store, or a database's JDBC url."""
+    if str(source).startswith("jdbc:"):
+        return Library(lambda name: Database(spark, source).read(TABLES[name]))
     store = Store(spark, source)
 
     def read_extract(name: str) -> DataFrame:
@@ -22,8 +28,7 @@ def read_library(spark: SparkSession, source: str) -> Library:
 def read_stream(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The extract ``NAME.parquet`` as a stream. If it is a folder, files added to it later arrive too."""
     folder, name = Folder(spark, source), f"{table.name}.parquet"
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(table.schema).options(**limit)
     # A file stream accepts a single file only when a glob pattern names it.
     return reader.parquet(f"{escape_glob(folder.location)}/{{{name}}}" if folder.is_file(name) else folder.path(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,8 +35,9 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def empty_files(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._glob(pattern) if status.getLen() == 0]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The size in bytes of each file that matches a glob pattern, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._glob(pattern)}
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -51,10 +53,16 @@ class Folder:
         finally:
             stream.close()
 
-    def promote(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name, so that the file appears whole or not at all."""
-        if self.exists(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
-            raise FileExistsError(self.path(name))
+    def rename(self, name: str, new_name: str) -> None:
+        """Raises ``FileExistsError`` rather than replace another file."""
+        if self.exists(new_name) or not self._fs.rename(self._resolve(name), self._resolve(new_name)):
+            raise FileExistsError(self.path(new_name))
+
+    def publish(self, name: str, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        self.rename(draft, name)
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,8 @@ from shelfmark.sources.files import Folder, escape_glob
 
 MANIFESTS = "_manifests"
 
-# A table is rewritten once it has more patches than this, which keeps reading it cheap.
-MAX_PATCHES = 16
+# A table is rewritten once it has more patches or appended folders than this, which keeps reading it cheap.
+MAX_PATCHES, MAX_PARTS = 16, 512
 
 
 class Snapshot:
@@ -49,6 +49,12 @@ class Snapshot:
         """The current folder of everything that is not a table, such as CSV extracts and models."""
         return {name: self.folder.path(part) for name, part in sorted(self._manifest["artifacts"].items())}
 
+    @property
+    def folders_in_use(self) -> list[str]:
+        """Every data folder that this state reads. Any other is left over from an earlier state or a stopped job."""
+        parts = [part for entry in self._manifest["tables"].values() for part in entry["parts"] + entry["patches"]]
+        return sorted([*map(self.folder.path, parts), *self.artifacts.values()])
+
     def mark(self, name: str) -> int | None:
         return self._manifest["marks"].get(name)
 
@@ -106,14 +112,15 @@ class Transaction(Snapshot):
         self._check_columns(name, rows)
         part = self._write(name, rows)
         self._manifest["tables"][name]["parts"].append(part)
+        self._keep_compact(name)
         return self._scan(rows.schema, part)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> DataFrame:
         """Insert or replace one row per key, and take out the keys whose row meets ``remove``.
 
-        Only these rows are written, as a patch. Columns that the table lacks are returned but not stored in it.
+        Only these rows are written, as a patch. Columns that the table lacks are returned but do not join it.
         """
-        remove = F.lit(False) if remove is None else remove
+        remove = F.lit(False) if remove is None else remove.eqNullSafe(True)
         if name not in self or not self._manifest["tables"][name]["parts"]:
             return self.append(name, rows.where(~remove))
         self._check_columns(name, rows)
@@ -123,14 +130,9 @@ class Transaction(Snapshot):
         if not written.isEmpty():
             entry = self._manifest["tables"][name]
             entry.update(key=list(key), patches=[*entry["patches"], part])
-            if len(entry["patches"]) > MAX_PATCHES:
-                self.compact(name)
+            self._keep_compact(name)
         return written.where(~F.col("_removed")).drop("_removed")
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table's appends and patches as one set of evenly sized files."""
-        self.replace(name, self.read(name).hint("rebalance"))
-
     def new_artifact(self, name: str) -> str:
         """An unused path to write to. It takes the place of the earlier artifact of that name."""
         self._manifest["artifacts"][name] = self._new_part(name)
@@ -139,6 +141,11 @@ class Transaction(Snapshot):
     def set_mark(self, name: str, value: int = 1) -> None:
         self._manifest["marks"][name] = value
 
+    def _keep_compact(self, name: str) -> None:
+        entry = self._manifest["tables"][name]
+        if len(entry["patches"]) > MAX_PATCHES or len(entry["parts"]) > MAX_PARTS:
+            self.replace(name, self.read(name))
+
     def _check_columns(self, name: str, rows: DataFrame) -> None:
         offered = dict(rows.dtypes)
         for field in T.StructType.fromJson(self._manifest["tables"][name]["schema"]):
@@ -175,7 +182,12 @@ class Store(Snapshot):
         yield Transaction(self.spark, self.folder, manifest)
         if manifest != self._manifest:
             manifest["version"] += 1
-            draft = f"{MANIFESTS}/{uuid.uuid4().hex}.draft"
-            self.folder.write_text(draft, json.dumps(manifest, ensure_ascii=False))
-            self.folder.promote(draft, f"{MANIFESTS}/{manifest['version']:012d}.json")
+            self.folder.publish(f"{MANIFESTS}/{manifest['version']:012d}.json", json.dumps(manifest))
             self._manifest = manifest
+
+    def apply_once(self, mark: str, change: Callable[[Transaction], object]) -> None:
+        """Make a change unless the store has its ``mark``. The two are published together."""
+        if not self.mark(mark):
+            with self.transaction() as tx:
+                change(tx)
+                tx.set_mark(mark)

@@ -17,8 +17,8 @@ from shelfmark.functions.arithmetic import money_total
 from shelfmark.functions.events import first_checkout, first_day_of, is_loan_event, is_payment
 from shelfmark.functions.lending import due_after, fine_for, is_out, is_past_due, is_unpaid
 from shelfmark.model import DESK_EVENTS, FINES, RETURN
-from shelfmark.operators.frames import materialize, stack
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.frames import cached, stack
+from shelfmark.operators.joins import lookup, matching
 from shelfmark.sources.extracts import read_library, read_stream
 from shelfmark.sources.store import Store, Transaction
 from shelfmark.streaming.sink import open_store, run_into_store
@@ -37,9 +37,7 @@ def _loan_actions(spark: SparkSession, source: str, files_per_batch: int | None)
 
 def _with_terms(actions: DataFrame, loans: DataFrame) -> DataFrame:
     """Add each loan's book, reader and dates: the stored ones, else those of its first checkout, else nulls."""
-    actions = materialize(actions)
-    stored = loans.join(actions, "loan_id", "left_semi")
-    return actions.join(stored, "loan_id", "left").withColumns(
+    return actions.join(matching(loans, actions, "loan_id"), "loan_id", "left").withColumns(
         {
             "book_id": F.coalesce("book_id", "checkout.book_id"),
             "reader_id": F.coalesce("reader_id", "checkout.reader_id"),
@@ -55,7 +53,10 @@ def stream_late_return_fines(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep one fine per late return in ``return_fines``; an earlier event that arrives late corrects or withdraws it."""
+    """Keep one fine per late return in the table ``return_fines``.
+
+    An earlier checkout or return that arrives late corrects the fine or withdraws it.
+    """
     loans = read_library(spark, source).loans
     target = open_store(
         spark, store, return_fines="loan_id long, due_date date, issued_date date, days_late int, amount decimal(18,2)"
@@ -103,6 +104,19 @@ def stream_overdue_loans(
     return overdue.withColumn("days_overdue", F.datediff(F.lit(day), "due_date"))
 
 
+def _balances_of(readers: DataFrame, open_fines: DataFrame) -> DataFrame:
+    """The balance of each of the readers, with no open fines for those who owe nothing any more."""
+    return (
+        stack([readers, lookup(open_fines, readers, "reader_id", spread_by="fine_id")])
+        .groupBy("reader_id")
+        .agg(
+            F.count("fine_id").alias("open_fines"),
+            money_total().alias("unpaid_amount"),
+            F.min("issued_date").alias("oldest_issued_date"),
+        )
+    )
+
+
 def stream_unpaid_balances(
     spark: SparkSession,
     source: str,
@@ -131,20 +145,10 @@ def stream_unpaid_balances(
     )
 
     def settle(fines: DataFrame, tx: Transaction) -> None:
-        issued = materialize(fines.where(F.col("loan_id").isNotNull()))
-        touched = materialize(lookup(issued, borrowers, "loan_id", spread_by="fine_id"))
-        tx.upsert("open_fines", touched, ["fine_id"], remove=F.col("paid"))
-        readers = touched.select("reader_id").distinct()
-        balances = (
-            stack([readers, lookup(tx.read("open_fines"), readers, "reader_id", spread_by="fine_id")])
-            .groupBy("reader_id")
-            .agg(
-                F.count("fine_id").alias("open_fines"),
-                money_total().alias("unpaid_amount"),
-                F.min("issued_date").alias("oldest_issued_date"),
-            )
-        )
-        tx.upsert("reader_balances", balances, ["reader_id"], remove=F.col("open_fines") == 0)
+        with cached(lookup(fines.dropna(subset="loan_id"), borrowers, "loan_id", spread_by="fine_id")) as touched:
+            tx.upsert("open_fines", touched, ["fine_id"], remove=F.col("paid"))
+            balances = _balances_of(touched.select("reader_id").distinct(), tx.read("open_fines"))
+            tx.upsert("reader_balances", balances, ["reader_id"], remove=F.col("open_fines") == 0)
 
     run_into_store(ledger, target, "reader_balances", settle, "update", every)
     return target.read("reader_balances")

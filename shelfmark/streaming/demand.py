@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.lending import is_late_return, is_returned
 from shelfmark.functions.periods import month_label
 from shelfmark.model import LOANS
-from shelfmark.operators.frames import materialize, stack
+from shelfmark.operators.frames import cached, stack
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.reports.demand import with_running_total
 from shelfmark.reports.relations import loan_month, with_genre_name
@@ -49,6 +49,21 @@ def stream_monthly_loans(
     return target.read("live_months")
 
 
+def _next_leaders(leaders: DataFrame, arrived: DataFrame, totals: DataFrame, n: int) -> DataFrame:
+    """The leaderboard after a batch, given the loans that ``arrived`` per title and those titles' new ``totals``.
+
+    Counts only grow, so a new leader is an old leader or a title of the batch. Only those are ranked.
+    """
+    latest_count = F.max("times_loaned").alias("times_loaned")
+    contenders = stack([leaders, totals]).groupBy("genre_name", "title").agg(latest_count)
+    genres = (
+        stack([leaders.where(F.col("position") == 1), arrived.withColumnRenamed("times_loaned", "genre_loans")])
+        .groupBy("genre_name")
+        .agg(F.sum("genre_loans").alias("genre_loans"))
+    )
+    return top_per_group(contenders, ["genre_name"], [F.desc("times_loaned"), "title"], n).join(genres, "genre_name")
+
+
 def stream_top_titles_by_genre(
     spark: SparkSession,
     source: str,
@@ -57,10 +72,7 @@ def stream_top_titles_by_genre(
     files_per_batch: int | None = None,
     n: int = 10,
 ) -> DataFrame:
-    """Keep each genre's loans and its ``n`` most borrowed titles in the table ``title_leaderboard``.
-
-    Counts only grow, so a new leader is an old leader or a title of the current batch. Only those are ranked.
-    """
+    """Keep each genre's loans and its ``n`` most borrowed titles in the table ``title_leaderboard``."""
     lib = read_library(spark, source)
     target = open_store(
         spark,
@@ -70,24 +82,15 @@ def stream_top_titles_by_genre(
     )
 
     def update(loans: DataFrame, tx: Transaction) -> None:
-        arrived = materialize(
+        per_title = (
             with_genre_name(loans.groupBy("book_id").count().join(lib.books, "book_id"), lib)
             .groupBy("genre_name", "title")
             .agg(F.sum("count").alias("times_loaned"))
         )
-        leaders = tx.read("title_leaderboard")
-        contenders = (
-            stack([leaders, add_counts(tx, "title_counts", arrived, ["genre_name", "title"])])
-            .groupBy("genre_name", "title")
-            .agg(F.max("times_loaned").alias("times_loaned"))
-        )
-        genres = (
-            stack([leaders.where(F.col("position") == 1), arrived.withColumnRenamed("times_loaned", "genre_loans")])
-            .groupBy("genre_name")
-            .agg(F.sum("genre_loans").alias("genre_loans"))
-        )
-        ranked = top_per_group(contenders, ["genre_name"], [F.desc("times_loaned"), "title"], n)
-        tx.replace("title_leaderboard", ranked.join(genres, "genre_name"))
+        with cached(per_title) as arrived:
+            totals = add_counts(tx, "title_counts", arrived, ["genre_name", "title"])
+            tx.replace("title_leaderboard", _next_leaders(tx.read("title_leaderboard"), arrived, totals, n))
 
-    run_into_store(read_stream(spark, source, LOANS, files_per_batch), target, "top_titles", update, every=every)
+    lent_books = read_stream(spark, source, LOANS, files_per_batch).select("book_id")
+    run_into_store(lent_books, target, "top_titles", update, every=every)
     return target.read("title_leaderboard")

@@ -12,22 +12,17 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.events import arrived_late, defect, is_kind
 from shelfmark.model import DESK_EVENTS, EVENT_KINDS
-from shelfmark.operators.frames import materialize
+from shelfmark.operators.frames import cached
+from shelfmark.operators.joins import matching
+from shelfmark.quality.screening import is_rejected
 from shelfmark.sources.extracts import read_stream
 from shelfmark.sources.store import Transaction
 from shelfmark.streaming.sink import add_counts, open_store, run_into_store
 
 
 def append_first_deliveries(tx: Transaction, name: str, events: DataFrame) -> DataFrame:
-    """Append one copy of each event that the table lacks, and return those.
-
-    The log numbers events as they come, so a filter on the batch's id range skips most of the table's files.
-    """
-    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
-    if low is None:
-        return events
-    taken = tx.read(name).where(F.col("event_id").between(low, high))
-    return tx.append(name, events.distinct().join(taken, "event_id", "left_anti"))
+    """Append those of the distinct ``events`` that the table lacks, and return them."""
+    return tx.append(name, events.join(matching(tx.read(name), events, "event_id"), "event_id", "left_anti"))
 
 
 def stream_desk_ingest(
@@ -46,11 +41,12 @@ def stream_desk_ingest(
         quarantined_desk_events=f"{event_columns}, reason string",
     )
 
-    def land(events: DataFrame, tx: Transaction) -> None:
+    def land(delivered: DataFrame, tx: Transaction) -> None:
         details = {"event_date": F.col("event_time").cast("date"), "is_late": arrived_late()}
-        append_first_deliveries(tx, "clean_desk_events", events.where(defect().isNull()).withColumns(details))
-        unusable = events.withColumn("reason", defect()).where(F.col("reason").isNotNull())
-        append_first_deliveries(tx, "quarantined_desk_events", unusable)
+        with cached(delivered.distinct().withColumn("reason", defect())) as events:
+            usable = events.where(~is_rejected()).drop("reason").withColumns(details)
+            append_first_deliveries(tx, "clean_desk_events", usable)
+            append_first_deliveries(tx, "quarantined_desk_events", events.where(is_rejected()))
 
     run_into_store(read_stream(spark, source, DESK_EVENTS, files_per_batch), target, "desk_ingest", land, every=every)
     return target.read("clean_desk_events")
@@ -76,16 +72,14 @@ def stream_desk_hourly(
         .select("event_id", "kind", "event_time", arrived_late().alias("is_late"))
     )
 
-    def count(events: DataFrame, tx: Transaction) -> None:
-        hours = (
-            append_first_deliveries(tx, "counted_desk_events", events)
-            .groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"))
-            .agg(
-                *(F.count_if(is_kind(kind) & ~F.col("is_late")).alias(f"{kind}s") for kind in EVENT_KINDS),
-                F.count_if("is_late").alias("late_events"),
-            )
+    def count(delivered: DataFrame, tx: Transaction) -> None:
+        with cached(delivered.distinct()) as events:
+            new_events = append_first_deliveries(tx, "counted_desk_events", events)
+        hours = new_events.groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start")).agg(
+            *(F.count_if(is_kind(kind) & ~F.col("is_late")).alias(f"{kind}s") for kind in EVENT_KINDS),
+            F.count_if("is_late").alias("late_events"),
         )
-        add_counts(tx, "desk_hours", materialize(hours), ["hour_start"])
+        add_counts(tx, "desk_hours", hours, ["hour_start"])
 
     run_into_store(countable, target, "desk_hourly", count, every=every)
     return target.read("desk_hours")

@@ -9,24 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.operators.frames import stack
+from shelfmark.operators.frames import cached, stack
+from shelfmark.session import shuffle_partitions
 from shelfmark.sources.store import Store, Transaction
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB state need not fit in memory, and with a changelog a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which need not fit in memory, unless the session has made its own choice."""
-    chosen = spark.conf.get(_STATE_PROVIDER, None)
-    if not chosen:
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    """Apply the state settings during the block, except where the session has made its own choice."""
+    unset = [key for key in _STATE_SETTINGS if not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        if not chosen:
-            spark.conf.unset(_STATE_PROVIDER)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def open_store(spark: SparkSession, location: str | None, **schemas: str) -> Store:
@@ -48,23 +54,25 @@ def run_into_store(
 ) -> None:
     """Run the stream, giving each micro-batch to ``apply`` within a transaction.
 
-    The batch number is published together with the batch's changes, so a batch that Spark replays after
-    a stop is recognised. The stream's checkpoint lies inside the store, so the two cannot part.
+    The count of batches is published together with each batch's changes, so a batch that Spark replays
+    after a stop is recognised. The stream's checkpoint lies inside the store, so the two cannot part.
     """
     mark = f"streamed {name}"
 
     def commit(batch: DataFrame, number: int) -> None:
-        last = store.mark(mark)
-        if last is not None and number <= last:
-            # A replayed batch must still be computed, or its streaming state would not be saved.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.transaction() as tx:
-            apply(batch, tx)
-            tx.set_mark(mark, number)
+        if number >= (store.mark(mark) or 0):
+            with store.transaction() as tx:
+                apply(batch, tx)
+                tx.set_mark(mark, number + 1)
+
+    def commit_with_state(batch: DataFrame, number: int) -> None:
+        # The batch must be computed exactly once, even a replayed one, for its state to be saved.
+        # Coalescing keeps its partitions but drops its sort order, with which Spark fails to cache it.
+        with cached(batch.coalesce(shuffle_partitions(batch.sparkSession))) as computed:
+            commit(computed, number)
 
     writer = (
-        stream.writeStream.foreachBatch(commit)
+        stream.writeStream.foreachBatch(commit if output_mode == "append" else commit_with_state)
         .outputMode(output_mode)
         .option("checkpointLocation", store.folder.path(f"_streams/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))

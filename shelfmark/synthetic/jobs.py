@@ -30,13 +30,9 @@ def _fill_once(store: Store, filled: Iterable[Table], recipe: list, fill: Callab
     """Fill the tables unless the same recipe already has. Test rows never replace any other rows."""
     names = [table.name for table in filled]
     mark = f"seeded {json.dumps([names, *recipe], sort_keys=True, default=str)}"
-    if store.mark(mark):
-        return
-    if any(name in store for name in names):
+    if not store.mark(mark) and any(name in store for name in names):
         raise ValueError(f"{store.folder.location} already holds library tables; test data needs an empty store")
-    with store.transaction() as tx:
-        fill(tx)
-        tx.set_mark(mark)
+    store.apply_once(mark, fill)
 
 
 def _write_dimensions(tx: Transaction, sizes: Mapping[str, int], seed: int, day: date) -> None:

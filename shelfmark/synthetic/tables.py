@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.draws import Draws
 from shelfmark.model import AUTHORS, BOOKS, GENRES, LOANS, PUBLISHERS, READERS, Table
 from shelfmark.operators.sampling import draw_parent_keys
-from shelfmark.plans.fining import late_return_fines
-from shelfmark.quality.screening import with_loan_dates
+from shelfmark.rules import late_return_fines, with_loan_dates
 from shelfmark.synthetic import text
 
 DIMENSIONS = (AUTHORS, GENRES, PUBLISHERS, BOOKS, READERS)
@@ -68,7 +67,7 @@ def dimensions(spark: SparkSession, sizes: Mapping[str, int], seed: int, day: da
 
 
 def loans(books: DataFrame, readers: DataFrame, size: int, seed: int, day: date) -> DataFrame:
-    """``size`` loans of the given books to the given readers in the two years up to ``day``; none if either is empty."""
+    """``size`` loans of these books to these readers in the two years up to ``day``; none if either is empty."""
     draws = Draws(LOANS.key, seed)
     rows = _keys(books.sparkSession, LOANS, size)
     for parents, key in ((books, BOOKS.key), (readers, READERS.key)):

@@ -85,7 +85,7 @@ def isbn(draws: Draws) -> Column:
 
 def email(draws: Draws) -> Column:
     """Unique, because it holds the row's key."""
-    return F.concat(F.lit("reader"), F.col(draws.row_id).cast("string"), F.lit("@"), draws.choice("mail", EMAIL_DOMAINS))
+    return F.format_string("reader%s@%s", draws.row_id, draws.choice("mail", EMAIL_DOMAINS))
 
 
 def phone(draws: Draws) -> Column:
