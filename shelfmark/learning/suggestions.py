@@ -1,10 +1,10 @@
-"""Book suggestions from what readers of the same taste have borrowed.
+"""Book suggestions from what a reader's peers have borrowed.
 
-Readers are grouped by the genre they borrow most. Each group ranks all the books, of any genre, that
-its readers borrowed, and one more ranking, ``*``, covers all readers. A reader gets the first books of
-their group's ranking that they have not had, topped up from the overall one. The rankings are complete
-and a reader is walked only as far down as their own history reaches, so the work grows with the loans
-and never with readers times books.
+Every reader has three groups of peers: all readers, those with the same favourite genre, and those who
+also have the same anchor, which is the most widely read book they borrowed in that genre. Each group
+ranks the books, of any genre, that its readers borrowed. A reader's candidates are the first books of
+each ranking that they have not had. A ranking is walked only as far down as the reader's own history
+can reach, so the work grows with the loans and never with readers times books.
 """
 
 from __future__ import annotations
@@ -15,78 +15,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.defaults import QUARTER_CUTOFF
-from shelfmark.functions.periods import ALL
 from shelfmark.learning.evaluation import BASELINE, MODEL, report_quality
 from shelfmark.operators.frames import materialize, stack
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
-from shelfmark.reports.relations import with_book
+from shelfmark.reports.relations import books_read
 from shelfmark.session import shuffle_partitions
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Snapshot, Store, Transaction
 
-TASTES, RANKINGS = "reader_tastes", "taste_rankings"
+GROUPS, RANKINGS = "peer_groups", "peer_rankings"
+EVERYBODY = "all"
+
+# Shares are taken as if a group had read this many more books, which makes small groups cautious.
+PRIOR_READS = 1000
 
 # A long walk down a ranking is cut into stretches of this many places, which different tasks can take.
 STRETCH = 10_000
 
 
-def _in_own_and_overall_group(history: DataFrame, tastes: DataFrame) -> DataFrame:
-    with_taste = lookup(history.select("reader_id", "book_id"), tastes, "reader_id", spread_by="book_id")
-    return with_taste.withColumn("taste", F.explode(F.array("taste", F.lit(ALL))))
+def peer_groups(history: DataFrame) -> DataFrame:
+    """Three rows per reader, one for each ``group``, with the number of books that the reader has ``had``."""
+    audiences = history.groupBy("book_id").agg(F.count("*").alias("audience"))
+    favourite = F.col("favourite")
+    groups = F.array(
+        F.lit(EVERYBODY),
+        F.concat(F.lit("genre "), favourite["genre_id"]),
+        F.concat(F.lit("book "), favourite["anchor"]["book_id"]),
+    )
+    return (
+        lookup(history, audiences, "book_id", spread_by="reader_id")
+        .groupBy("reader_id", "genre_id")
+        .agg(F.count("*").alias("had"), F.max(F.struct("audience", "book_id")).alias("anchor"))
+        .groupBy("reader_id")
+        .agg(F.sum("had").alias("had"), F.max(F.struct("had", "anchor", "genre_id")).alias("favourite"))
+        .select("reader_id", "had", F.explode(groups).alias("group"))
+    )
 
 
-def learn_tastes(tx: Transaction, history: DataFrame) -> None:
-    """Save each reader's ``taste`` and the rankings, from the distinct ``reader_id``, ``book_id`` and ``genre_id``.
+def learn_rankings(tx: Transaction, history: DataFrame) -> None:
+    """Save the peer groups and their rankings, which lie end to end as runs of consecutive ``place`` numbers.
 
-    The rankings lie end to end, so each is one run of consecutive ``place`` numbers.
+    One reader's choice says nothing about a group, so only the ranking of everybody holds such books.
     """
-    favourite = F.min(F.struct(-F.col("count"), "genre_id"))["genre_id"].cast("string")
-    tastes = (
-        history.groupBy("reader_id", "genre_id")
-        .count()
-        .groupBy("reader_id")
-        .agg(favourite.alias("taste"), F.sum("count").alias("had"))
-    )
+    groups = tx.replace(GROUPS, peer_groups(history))
     audiences = (
-        _in_own_and_overall_group(history, tx.replace(TASTES, tastes))
-        .groupBy("taste", "book_id")
+        lookup(history, groups, "reader_id", spread_by="book_id")
+        .groupBy("group", "book_id")
         .agg(F.count("*").alias("readers"))
+        .where((F.col("readers") > 1) | (F.col("group") == EVERYBODY))
     )
-    tx.replace(RANKINGS, number_rows(audiences, "place", ["taste", F.desc("readers"), "book_id"]))
+    tx.replace(RANKINGS, number_rows(audiences, "place", ["group", F.desc("readers"), "book_id"]))
 
 
 def first_new_books(saved: Snapshot, history: DataFrame, n: int) -> DataFrame:
-    """Per reader, the first ``n`` books not in their history, both of their own group's ranking and the overall one.
+    """Per reader and group, the ranking's first ``n`` books that are not in the reader's history.
 
-    They lie within the first ``n + had`` places. ``share`` is the book's part of all that the group borrowed.
+    They lie within its first ``n + had`` places. ``score`` is the book's share of what the group read.
     """
-    tastes, rankings = saved.read(TASTES), saved.read(RANKINGS)
+    groups, rankings = saved.read(GROUPS), saved.read(RANKINGS)
     runs = materialize(
-        rankings.groupBy("taste").agg(
-            F.min("place").alias("first"), F.max("place").alias("last"), F.sum("readers").alias("borrowed")
-        )
+        stack([rankings, groups])
+        .groupBy("group")
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("had").alias("reads"))
     )
-    readers = tastes.withColumn("taste", F.explode(F.array("taste", F.lit(ALL))))
     walked = (
-        lookup(readers, runs, "taste", spread_by="reader_id")
+        lookup(groups, runs, "group", spread_by="reader_id")
         .withColumn("last", F.least("last", F.col("first") + F.col("had") + (n - 1)))
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(STRETCH))))
         .repartition(shuffle_partitions(saved.spark), "reader_id", "first")
         .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + (STRETCH - 1)))))
     )
-    had = lookup(_in_own_and_overall_group(history, tastes), rankings, ["taste", "book_id"], spread_by="reader_id")
-    new_places = walked.join(had, ["reader_id", "place"], "left_anti").select("reader_id", "taste", "place", "borrowed")
-    chosen = materialize(top_per_group(new_places, ["reader_id", "taste"], ["place"], n))
-    return lookup(chosen, rankings.drop("taste"), "place", spread_by="reader_id").select(
-        "reader_id", "taste", "book_id", (F.col("readers") / F.col("borrowed")).alias("share")
-    )
+    read_in_groups = lookup(history, groups, "reader_id", spread_by="book_id")
+    places_had = lookup(read_in_groups, rankings, ["group", "book_id"], spread_by="reader_id")
+    new_places = walked.join(places_had, ["reader_id", "place"], "left_anti")
+    chosen = top_per_group(new_places, ["reader_id", "group"], ["place"], n).select("reader_id", "place", "reads")
+    score = (F.col("readers") - 1) / (F.col("reads") + PRIOR_READS)
+    return lookup(materialize(chosen), rankings, "place", spread_by="reader_id").withColumn("score", score)
 
 
 def rank_suggestions(candidates: DataFrame, n: int) -> DataFrame:
-    """A book's ``score`` is its share in the reader's group or overall, whichever is higher."""
-    scored = candidates.groupBy("reader_id", "book_id").agg(F.max("share").alias("score"))
+    """Each reader's ``n`` best candidates, a book counting with the best score that any of the groups gives it."""
+    scored = candidates.groupBy("reader_id", "book_id").agg(F.max("score").alias("score"))
     best = top_per_group(scored, ["reader_id"], [F.desc("score"), "book_id"], n)
     return best.select("reader_id", "position", "book_id", "score")
 
@@ -110,12 +121,11 @@ def recommend_books(
     The baseline gives every reader the most widely read books that they have not had.
     """
     lib, is_later = read_library(spark, source), F.col("loan_date") >= F.lit(cutoff)
-    borrowed = with_book(lib.loans.where(~is_later), lib, "genre_id")
-    history = materialize(borrowed.select("reader_id", "book_id", "genre_id").distinct())
+    history = materialize(books_read(lib.with_tables(loans=lib.loans.where(~is_later))))
     with Store(spark, output).transaction() as tx:
-        learn_tastes(tx, history)
+        learn_rankings(tx, history)
         candidates = first_new_books(tx, history, n)
         suggestions = tx.replace("book_suggestions", rank_suggestions(candidates, n))
-        compared = {MODEL: suggestions, BASELINE: candidates.where(F.col("taste") == ALL)}
+        compared = {MODEL: suggestions, BASELINE: candidates.where(F.col("group") == EVERYBODY)}
         report_quality(tx, "book_suggestions", count_hits(compared, lib.loans.where(is_later)))
     return suggestions

@@ -21,7 +21,7 @@ from shelfmark.functions.draws import Draws
 from shelfmark.model import Library
 from shelfmark.operators.frames import materialize
 from shelfmark.operators.joins import lookup, repeated_lookup
-from shelfmark.reports.relations import with_book
+from shelfmark.reports.relations import books_read
 
 logger = logging.getLogger(__name__)
 
@@ -107,8 +107,7 @@ def reading_communities(lib: Library, seed: int, max_communities: int = 512) ->
     A link is a reader and a stored book that the reader borrowed. Communities are numbered from 1, most
     links first. ``max_communities`` also bounds a member's tally and all that is collected.
     """
-    borrowed = with_book(lib.loans, lib, "genre_id").select("reader_id", "book_id", "genre_id")
-    links = materialize(borrowed.distinct())
+    links = materialize(books_read(lib))
     part = Draws("book_id", seed).integer("part", 0, PARTS_PER_GENRE - 1)
     first = ((F.pmod("genre_id", F.lit(max_communities)) * PARTS_PER_GENRE + part) % max_communities).cast("int")
     start = materialize(links.groupBy("book_id", first.alias("community")).agg(F.count("*").alias("links")))

@@ -21,6 +21,7 @@ from shelfmark.plans.workspace import Workspace, quarantine_of
 from shelfmark.quality.fields import FOREIGN_KEY
 from shelfmark.quality.screening import is_rejected
 from shelfmark.sources.extracts import read_library
+from shelfmark.sources.store import Transaction
 
 QUARANTINED_LOAN_EVENTS = quarantine_of("loan_events")
 QUARANTINED_PAYMENTS = quarantine_of("payments")
@@ -34,48 +35,54 @@ def _require_parent(events: DataFrame, kind: str, parents: DataFrame, key: str)
 
 
 def _screen(events: DataFrame, *kinds: str) -> DataFrame:
-    return events.where(is_kind(*kinds)).distinct().withColumn("reason", defect())
+    return events.where(is_kind(*kinds)).withColumn("reason", defect())
 
 
-def loan_changes(lib: Library, events: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The loans that the events or the passing of time add or alter, and the events that fit nowhere."""
-    screened = _screen(events, CHECKOUT, RETURN)
-    for parent in (BOOKS, READERS):
-        screened = _require_parent(screened, CHECKOUT, lib[parent.name], parent.key)
-    screened = materialize(screened)
-    actions = materialize(
-        screened.where(~is_rejected())
-        .groupBy("loan_id")
+def _actions_per_loan(usable_events: DataFrame, loans: DataFrame) -> DataFrame:
+    """The first checkout and the first return day of each loan that is stored or has a checkout."""
+    return (
+        usable_events.groupBy("loan_id")
         .agg(first_checkout().alias("checkout"), first_day_of(RETURN).alias("returned_on"))
+        .join(loans.select("loan_id", F.lit(True).alias("is_stored")), "loan_id", "left")
+        .fillna({"is_stored": False})
+        .where(F.col("is_stored") | F.col("checkout").isNotNull())
     )
-    has_checkout, has_return = F.col("checkout").isNotNull(), F.col("returned_on").isNotNull()
-    is_stale = F.col("status") != status_on(day)
 
-    touched = materialize(lib.loans.join(actions, "loan_id", "left").where(has_checkout | has_return | is_stale))
+
+def _changed_loans(loans: DataFrame, actions: DataFrame, day: date) -> DataFrame:
+    """The loans that the actions or the passing of time add or alter. Settled loans are dropped at the scan."""
+    is_stale = F.col("status") != status_on(day)
+    altered = (
+        loans.where(is_out() | is_stale)
+        .join(actions, "loan_id", "left")
+        .where(F.col("returned_on").isNotNull() | is_stale)
+    )
     opened = (
-        actions.where(has_checkout)
-        .join(touched, "loan_id", "left_anti")
+        actions.where(~F.col("is_stored"))
         .select("loan_id", "checkout.*", "returned_on")
         .withColumn("loan_date", F.col("event_time").cast("date"))
         .withColumn("due_date", due_after("loan_date"))
     )
-    changes = (
-        stack([touched.where((is_out() & has_return) | is_stale), opened])
+    return (
+        stack([altered, opened])
         .withColumn("return_date", F.coalesce("return_date", not_before_loan(F.col("returned_on"))))
         .withColumn("status", status_on(day))
         .select(*LOANS.columns)
     )
-    known_loans = stack([touched.select("loan_id"), opened.select("loan_id")])
-    return changes, _require_parent(screened, RETURN, known_loans, "loan_id").where(is_rejected())
 
 
 def record_loan_events(tx: Transaction, source: Library, events: DataFrame, day: date) -> None:
     """Merge checkouts and returns. Quarantined ones are tried again, as their checkout or parent may have come."""
     if QUARANTINED_LOAN_EVENTS in tx:
         events = stack([events, tx.read(QUARANTINED_LOAN_EVENTS).drop("reason")])
-    changes, rejected = loan_changes(tx.over(source), events, day)
-    tx.upsert(LOANS.name, changes, [LOANS.key])
-    tx.replace(QUARANTINED_LOAN_EVENTS, rejected)
+    lib, screened = tx.over(source), _screen(events, CHECKOUT, RETURN)
+    for parent in (BOOKS, READERS):
+        screened = _require_parent(screened, CHECKOUT, lib[parent.name], parent.key)
+    screened = materialize(screened)
+    actions = materialize(_actions_per_loan(screened.where(~is_rejected()), lib.loans))
+    tx.upsert(LOANS.name, _changed_loans(lib.loans, actions, day), [LOANS.key])
+    rejected = _require_parent(screened, RETURN, actions, "loan_id").where(is_rejected())
+    tx.replace(QUARANTINED_LOAN_EVENTS, rejected.distinct())
 
 
 def record_payments(tx: Transaction, events: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def record_payments(tx: Transaction, events: DataFrame) -> DataFrame:
     first_payments = payments.where(is_payment()).groupBy("fine_id").agg(F.min("event_time").alias("paid_at"))
     matched = materialize(tx.read(FINES.name).join(first_payments, "fine_id"))
     rejected = _require_parent(payments, PAYMENT, matched, "fine_id").where(is_rejected())
-    tx.upsert(QUARANTINED_PAYMENTS, rejected, [DESK_EVENTS.key])
+    tx.upsert(QUARANTINED_PAYMENTS, rejected.distinct(), [DESK_EVENTS.key])
     settled = tx.upsert(FINES.name, matched.where(is_unpaid()).withColumn("paid", F.lit(True)), [FINES.key])
     return settled.select("fine_id", "paid_at")
 

@@ -44,6 +44,11 @@ def with_genre(rows: DataFrame, lib: Library, how: str = "inner", spread_by: str
     return with_genre_name(with_book(rows, lib, "genre_id", how=how, spread_by=spread_by), lib, how, spread_by)
 
 
+def books_read(lib: Library) -> DataFrame:
+    """Each reader id with each stored book it ever borrowed, once, and that book's ``genre_id``."""
+    return with_book(lib.loans, lib, "genre_id").select("reader_id", "book_id", "genre_id").distinct()
+
+
 def book_totals_with_genre(totals: DataFrame, lib: Library) -> DataFrame:
     """Add ``genre_name`` to figures already summed per book, leaving out books without a stored genre."""
     return with_genre_name(totals.join(lib.books.select("book_id", "genre_id"), "book_id"), lib)
