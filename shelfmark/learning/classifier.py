@@ -5,19 +5,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.frames import concurrently, stack
+from shelfmark.operators.frames import cached, concurrently, spread, stack
 from shelfmark.operators.joins import lookup
 from shelfmark.sources.store import Snapshot, Transaction
 
 # A track record starts as if it had this many cases at the overall rate.
 PRIOR_CASES = 5
 
-# Probabilities are rounded, so that the order in which Spark adds up gradients does not show.
+# Probabilities are rounded, so that the order in which Spark adds up the rows does not show.
 PROBABILITY_PLACES = 8
 
 
@@ -62,27 +62,31 @@ class OutcomeModel:
             _odds_against_overall(self.record(column)["hits"] - hit, self.record(column)["cases"] - 1, overall)
             for column in self.records
         ]
-        examples = self._with_records(tx, history).select(self._features(odds), hit.alias("label"))
-        # One neutral example of each outcome keeps the fit finite for a history that is empty or one-sided.
-        neutral = F.array_repeat(F.lit(0.0), len(self.records) + len(self.measures)).alias("features")
-        prior = tx.spark.range(0, 2, numPartitions=1).select(neutral, F.col("id").alias("label"))
-        regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=40, tol=1e-4, family="binomial")
-        fitted = regression.fit(stack([examples, prior]).withColumn("features", array_to_vector("features")))
-        fitted.save(tx.new_artifact(f"{self.name}_regression"))
+        examples = self._with_records(tx, spread(history, self.key)).select(self._features(odds), hit.alias("label"))
+        self._fit(examples).save(tx.new_artifact(f"{self.name}_regression"))
         return overall
 
     def score(self, saved: Snapshot, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and the track records, as given by the model that was saved in a store."""
-        regression = LogisticRegressionModel.load(saved.artifacts[f"{self.name}_regression"])
+        regression = GeneralizedLinearRegressionModel.load(saved.artifacts[f"{self.name}_regression"])
         features = self._features([self.record(column)["odds"] for column in self.records])
         scored = regression.transform(self._with_records(saved, rows).withColumn("features", array_to_vector(features)))
-        probability = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_PLACES)
-        return scored.withColumn("probability", probability).drop("features", "rawPrediction", "prediction")
+        probability = F.round("prediction", PROBABILITY_PLACES)
+        return scored.withColumn("probability", probability).drop("features", "prediction")
 
     def record(self, column: str) -> Column:
         """The ``hits``, ``cases`` and ``odds`` of a scored row's value of ``column``; null for a new value."""
         return F.col(f"{column}_record")
 
+    def _fit(self, examples: DataFrame) -> GeneralizedLinearRegressionModel:
+        """With so few features, reweighted least squares needs far fewer passes than gradient descent."""
+        # One neutral example of each outcome keeps the fit finite for a history that is empty or one-sided.
+        neutral = F.array_repeat(F.lit(0.0), len(self.records) + len(self.measures)).alias("features")
+        prior = examples.sparkSession.range(0, 2, numPartitions=1).select(neutral, F.col("id").alias("label"))
+        with cached(stack([examples, prior])) as rows:
+            regression = GeneralizedLinearRegression(family="binomial", regParam=0.005, maxIter=15, tol=1e-3)
+            return regression.fit(rows.withColumn("features", array_to_vector("features")))
+
     def _record_table(self, column: str) -> str:
         return f"{self.name}_by_{column}"
 

@@ -1,9 +1,9 @@
 """Monthly demand per genre, forecast from season and trend.
 
-The trend is a yearly growth factor, from months that can be compared with the same month a year
-before. A month's forecast is the mean of that calendar month in earlier years, each carried forward by
-the trend, so every genre keeps its own peaks. Until that month has been seen once, the mean of all
-months stands in. After the first aggregation there is a row per genre and month, so windows stay small.
+A month's forecast is the same month of the last year, so that every genre keeps its own peaks, carried
+forward by the trend. The trend is the yearly growth of the recent months over the same months a year
+before. For a genre too young to have seen the month, the mean of its months stands in. After the first
+aggregation a genre has at most 24 rows, so windows stay small.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ MONTHLY_DECAY = 0.7
 
 
 def _history(counts: DataFrame) -> DataFrame:
-    """Every ``offset`` from a genre's first loan to the last month before the cutoff, quiet months included."""
+    """The last 24 months before the cutoff, or those since the genre's first loan, quiet months included."""
     past = counts.where(F.col("offset") < 0)
     return (
         past.groupBy("genre_name")
-        .agg(F.sequence(F.min("offset"), F.lit(-1)).alias("offsets"))
+        .agg(F.sequence(F.greatest(F.min("offset"), F.lit(-24)), F.lit(-1)).alias("offsets"))
         .select("genre_name", F.explode("offsets").alias("offset"))
         .join(past, ["genre_name", "offset"], "left")
         .withColumn("loans", or_zero("loans"))
@@ -46,7 +46,7 @@ def _history(counts: DataFrame) -> DataFrame:
 
 
 def _with_growth(history: DataFrame) -> DataFrame:
-    weight = F.when(F.col("year_before").isNotNull(), F.pow(F.lit(MONTHLY_DECAY), -1 - F.col("offset"))).otherwise(0)
+    weight = F.when(F.col("year_before") > 0, F.pow(F.lit(MONTHLY_DECAY), -1 - F.col("offset"))).otherwise(0)
     now, before = F.sum(weight * F.col("loans")), F.sum(weight * or_zero("year_before"))
     overall = history.agg((now + STEADY_PRIOR_LOANS) / (before + STEADY_PRIOR_LOANS)).scalar()
     genre = Window.partitionBy("genre_name")
@@ -66,11 +66,12 @@ def forecast_months(counts: DataFrame, cutoff: date, months: int) -> DataFrame:
     carried_forward = F.col("loans") * F.pow("growth", distance / 12)
     return (
         _with_growth(_history(counts))
+        .where(F.col("offset") >= -12)
         .withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy("genre_name", "target")
         .agg(
             F.coalesce(F.avg(F.when(distance % 12 == 0, carried_forward)), F.avg(carried_forward)).alias("forecast"),
-            (F.sum(F.when(F.col("offset") >= -12, F.col("loans"))) / 12).alias("baseline_loans"),
+            (F.sum("loans") / 12).alias("baseline_loans"),
         )
         .join(counts.withColumnRenamed("offset", "target"), ["genre_name", "target"], "left")
         .select(

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import or_zero
@@ -14,52 +12,61 @@ from shelfmark.operators.joins import lookup, repeated_lookup
 
 def link_by_key(keyed: DataFrame) -> DataFrame:
     """Edges that tie each ``node`` to the smallest node with the same ``key``: n - 1 edges for a key of n nodes."""
+    keyed = keyed.dropna(subset="key")
     shared = (
-        keyed.dropna(subset="key")
-        .groupBy("key")
+        keyed.groupBy("key")
         .agg(F.min("node").alias("other"), F.max("node").alias("last"))
         .where(F.col("other") < F.col("last"))
     )
-    linked = lookup(keyed.dropna(subset="key"), materialize(shared), "key", spread_by="node")
+    linked = lookup(keyed, materialize(shared), "key", spread_by="node")
     return linked.where(F.col("node") != F.col("other")).select("node", "other")
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    led = lookup(rows, leaders.toDF(column, "_leader"), column, "left", spread_by=spread_by)
-    return led.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+def _follow(rows: DataFrame, column: str, pointers: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the nodes in ``column`` by those that they point to, where they have a pointer."""
+    followed = lookup(rows, pointers.toDF(column, "_next"), column, "left", spread_by=spread_by)
+    return followed.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: two steps towards the neighbours that come first in a random order."""
-    ends = ("node", "other")
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ends))
-    step = (
-        edges.select(F.explode(F.array(*ends)).alias("node"), first_end.alias("candidate"))
+    """Each node's ``leader``: its first neighbour in a random order, or that one's first neighbour if it is earlier."""
+
+    def draw(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    firsts = (
+        edges.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "neighbour"))
         .groupBy("node")
-        .agg(F.min_by("candidate.id", "candidate.draw").alias("leader"))
+        .agg(F.min_by("neighbour", draw("neighbour")).alias("near"))
+    )
+    two_steps = _follow(firsts.withColumn("far", F.col("near")), "far", firsts, spread_by="node")
+    leader = F.when(draw("far") < draw("near"), F.col("far")).otherwise(F.col("near"))
+    return materialize(two_steps.select("node", leader.alias("leader")))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that are left between different leaders."""
+    edges = edges.withColumn("edge", F.xxhash64("node", "other"))
+    for end in ("node", "other"):
+        edges = _follow(edges, end, leaders, spread_by="edge")
+    return materialize(
+        edges.where(F.col("node") != F.col("other"))
+        .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+        .distinct()
     )
-    return materialize(_follow(step, "leader", step, spread_by="node"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node on an edge (``node``, ``other``), a ``component``: some one of the nodes it is connected to.
 
-    Nodes merge into leaders until no edge is left (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). A component shrinks by a constant factor per pass, even a long chain,
-    and a finished one takes no part in later passes.
+    Nodes merge into leaders until no edge is left (after Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). A star takes one pass, a long chain shrinks by a constant factor in each,
+    and a finished component takes no part in later passes.
     """
     edges, merges = materialize(edges), []
-    for seed in count():
-        merges.append(_elect_leaders(edges, seed))
-        merged = _follow(_follow(edges, "node", merges[-1], "other"), "other", merges[-1], "node")
-        edges = materialize(
-            merged.where(F.col("node") != F.col("other"))
-            .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
+    while not merges or not edges.isEmpty():
+        merges.append(_elect_leaders(edges, seed=len(merges)))
+        edges = _contract(edges, merges[-1])
     leaders = merges.pop()
     for earlier in reversed(merges):
         leaders = materialize(_follow(earlier, "leader", leaders, spread_by="node"))
@@ -73,11 +80,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     outgoing edges, is what all nodes share evenly. Each pass measures that while it is being saved.
     """
     edges = materialize(edges)
-    # An empty loop keeps a node in the result even if no edge leads to it, and carries its outflow along.
     ends = stack([edges.select("node", "weight"), edges.select(F.col("target").alias("node"))])
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
     size = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
+    # A loop without weight keeps a node in the result even if no edge leads to it, and carries its outflow along.
     loops = nodes.select("node", F.col("node").alias("target"), "outflow")
     with repeated_lookup(stack([edges, loops]), "node", spread_by="target") as with_source:
         for _ in range(iterations if size else 0):

@@ -35,7 +35,8 @@ def _require_parent(events: DataFrame, kind: str, parents: DataFrame, key: str)
 
 
 def _screen(events: DataFrame, *kinds: str) -> DataFrame:
-    return events.where(is_kind(*kinds)).withColumn("reason", defect())
+    """Each event of these kinds once, however often it was delivered, with the ``reason`` if it is incomplete."""
+    return events.where(is_kind(*kinds)).distinct().withColumn("reason", defect())
 
 
 def _actions_per_loan(usable_events: DataFrame, loans: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def record_loan_events(tx: Transaction, source: Library, events: DataFrame, day:
     actions = materialize(_actions_per_loan(screened.where(~is_rejected()), lib.loans))
     tx.upsert(LOANS.name, _changed_loans(lib.loans, actions, day), [LOANS.key])
     rejected = _require_parent(screened, RETURN, actions, "loan_id").where(is_rejected())
-    tx.replace(QUARANTINED_LOAN_EVENTS, rejected.distinct())
+    tx.replace(QUARANTINED_LOAN_EVENTS, rejected)
 
 
 def record_payments(tx: Transaction, events: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def record_payments(tx: Transaction, events: DataFrame) -> DataFrame:
     first_payments = payments.where(is_payment()).groupBy("fine_id").agg(F.min("event_time").alias("paid_at"))
     matched = materialize(tx.read(FINES.name).join(first_payments, "fine_id"))
     rejected = _require_parent(payments, PAYMENT, matched, "fine_id").where(is_rejected())
-    tx.upsert(QUARANTINED_PAYMENTS, rejected.distinct(), [DESK_EVENTS.key])
+    tx.upsert(QUARANTINED_PAYMENTS, rejected, [DESK_EVENTS.key])
     settled = tx.upsert(FINES.name, matched.where(is_unpaid()).withColumn("paid", F.lit(True)), [FINES.key])
     return settled.select("fine_id", "paid_at")
 

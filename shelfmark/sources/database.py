@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -37,15 +39,9 @@ class Database:
 
     def read(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
         """The table, or only the chosen columns, fetched in parallel ranges of its key."""
-        reader = self.spark.read.format("jdbc").options(
-            url=self.url, dbtable=table.name, fetchsize=ROWS_PER_ROUND_TRIP, **self.properties
-        )
-        low, high = self._key_range(table)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=table.key, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return reader.load().select(*(F.col(name).cast(table.field(name).type) for name in columns or table.columns))
+        properties = {"fetchsize": str(ROWS_PER_ROUND_TRIP), **self.properties}
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=self._key_ranges(table), properties=properties)
+        return rows.select(*(F.col(name).cast(table.field(name).type) for name in columns or table.columns))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert the rows whose key the table lacks, creating the table if need be.
@@ -53,10 +49,10 @@ class Database:
         Each partition is one database transaction. If an executor is lost just after its commit, the
         retried task runs into the primary key; the next attempt then sends only what is still missing.
         """
-        self._create(table)
+        is_new = self._create(table)
         for attempt in range(1, APPEND_ATTEMPTS + 1):
             missing = rows.select(*table.columns)
-            if self._key_range(table)[0] is not None:
+            if attempt > 1 or not is_new:
                 missing = materialize(missing.join(self.read(table, [table.key]), table.key, "left_anti"))
             try:
                 # Disjoint key ranges keep the writers off each other's index pages.
@@ -71,36 +67,51 @@ class Database:
     def _write(self, rows: DataFrame, table: Table, mode: str) -> None:
         rows.write.option("batchsize", ROWS_PER_ROUND_TRIP).jdbc(self.url, table.name, mode, dict(self.properties))
 
-    def _create(self, table: Table) -> None:
-        """Let Spark pick the database's own column types, then declare the primary key."""
+    def _create(self, table: Table) -> bool:
+        """Create the table in the database's own column types, with its primary key. False if it exists."""
         others = [F.lit(None).cast(column.type).alias(column.name) for column in table.fields[1:]]
         try:
             self._write(self.spark.range(0).select(F.col("id").alias(table.key), *others), table, "errorifexists")
         except AnalysisException as error:
-            if "already exists" not in str(error):
-                raise
-        else:
-            self._run(table, "ALTER TABLE {table} ADD PRIMARY KEY ({key})")
-
-    def _key_range(self, table: Table) -> list:
-        return self._run(table, "SELECT MIN({key}), MAX({key}) FROM {table}")
-
-    def _run(self, table: Table, statement: str) -> list:
-        """Run a statement about a table and its key, and return the first row of its result, if any."""
-        jdbc = self.spark.sparkContext._jvm.java
-        properties = jdbc.util.Properties()
+            if "already exists" in str(error):
+                return False
+            raise
+        with self._cursor(table) as (cursor, key):
+            cursor.execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({key})")
+        return True
+
+    def _key_ranges(self, table: Table) -> list[str] | None:
+        """Conditions that share all rows out among the connections; None if there is nothing to share.
+
+        The widest run of keys is halved and shrunk to the keys in use, so that a wide gap takes up no connection.
+        """
+        with self._cursor(table) as (cursor, key):
+
+            def keys_within(low: int, high: int) -> tuple[int, int]:
+                found = cursor.executeQuery(
+                    f"SELECT MIN({key}), MAX({key}) FROM {table.name} WHERE {key} BETWEEN {low} AND {high}"
+                )
+                found.next()
+                return found.getLong(1), found.getLong(2)
+
+            runs = [keys_within(1 - 2**63, 2**63 - 1)]
+            while len(runs) < self.connections and any(low < high for low, high in runs):
+                low, high = max(runs, key=lambda run: run[1] - run[0])
+                runs.remove((low, high))
+                runs += [keys_within(low, (low + high) // 2), keys_within((low + high) // 2 + 1, high)]
+        cuts = sorted(low for low, _ in runs)[1:]
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"] if cuts else None
+
+    @contextmanager
+    def _cursor(self, table: Table) -> Iterator[tuple]:
+        """A JDBC statement, and the table's key column as this database quotes it."""
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
         properties.update(self.properties)
-        connection = jdbc.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            cursor = connection.createStatement()
-            if not cursor.execute(statement.format(table=table.name, key=f"{quote}{table.key}{quote}")):
-                return []
-            result = cursor.getResultSet()
-            result.next()
-            return [result.getObject(index + 1) for index in range(result.getMetaData().getColumnCount())]
-        finally:
-            connection.close()
+            yield connection.createStatement(), f"{quote}{table.key}{quote}"
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -110,6 +121,7 @@ def embedded_database(spark: SparkSession) -> Database:
     """
     if not runs_in_one_process(spark):
         raise RuntimeError("Only one process can see the embedded database; on a cluster, pass a JDBC url.")
+    logger.warning("No database was given; using an embedded stand-in that only this process can see")
     location = urlparse(scratch_path(spark, "database"))
     if location.scheme != "file":
         return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

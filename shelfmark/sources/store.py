@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from shelfmark.operators.frames import stack
 from shelfmark.session import scratch_path
 from shelfmark.sources.files import Folder, escape_glob
 
+logger = logging.getLogger(__name__)
+
 MANIFESTS = "_manifests"
 
 # A table is rewritten once it has more patches or appended folders than this, which keeps reading it cheap.
@@ -136,6 +139,7 @@ class Transaction(Snapshot):
     def new_artifact(self, name: str) -> str:
         """An unused path to write to. It takes the place of the earlier artifact of that name."""
         self._manifest["artifacts"][name] = self._new_part(name)
+        logger.info("Writing %s to %s", name, self.artifacts[name])
         return self.artifacts[name]
 
     def set_mark(self, name: str, value: int = 1) -> None:
@@ -184,6 +188,7 @@ class Store(Snapshot):
             manifest["version"] += 1
             self.folder.publish(f"{MANIFESTS}/{manifest['version']:012d}.json", json.dumps(manifest))
             self._manifest = manifest
+            logger.info("Published version %d of %s", self.version, self.folder.location)
 
     def apply_once(self, mark: str, change: Callable[[Transaction], object]) -> None:
         """Make a change unless the store has its ``mark``. The two are published together."""

@@ -161,6 +161,13 @@ def test_later_loans_do_not_move_a_forecast(spark, awkward, other_future):
     assert first != second and [row[:4] for row in first] == [pytest.approx(row[:4]) for row in second]
 
 
+def test_a_forecast_keeps_the_season_despite_a_stray_ancient_loan(spark, tmp_path):
+    days = ["1900-10-01", *["2024-10-05"] * 30, *["2024-11-05"] * 6, "2025-09-01"]
+    loans = [loan(key, 1, 1, lent) for key, lent in enumerate(days)]
+    months = forecast.forecast_genre_demand(spark, write_tables(tmp_path, **{**VILLAGE, "loans": loans}))
+    assert [row.forecast_loans for row in months.orderBy("loan_month").collect()] == [30, 6, 0]
+
+
 def test_a_short_history_forecasts_its_mean(spark, village):
     months = forecast.forecast_genre_demand(spark, village, cutoff=date(2025, 6, 1), months=1)
     assert sorted(rows(months)) == [("Детектив", "2025-06", 3 / 5, 3 / 12, 1), ("Роман", "2025-06", 5 / 5, 5 / 12, 1)]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark import read_library
 from shelfmark.model import LOANS, STORED_TABLES
@@ -24,6 +25,13 @@ def test_an_append_that_stopped_halfway_is_completed_without_doubles(spark, vill
     assert bag(database.read(LOANS)) == bag(loans)
 
 
+def test_a_far_off_key_does_not_leave_one_connection_with_all_rows(spark, awkward):
+    database, loans = embedded_database(spark), read_library(spark, awkward).loans
+    database.append(LOANS, loans)
+    shares = [count for _, count in database.read(LOANS).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == loans.count() and max(shares) < sum(shares) / 3
+
+
 def test_the_stand_in_is_refused_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(database_module, "runs_in_one_process", lambda _: False)
     with pytest.raises(RuntimeError, match="Only one process"):
