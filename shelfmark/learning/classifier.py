@@ -52,7 +52,7 @@ class OutcomeModel:
         overall = history.agg((F.count_if(self.outcome) + 1) / (F.count("*") + 2)).first()[0]
 
         def save_record(column: str) -> DataFrame:
-            tally = history.dropna(subset=column).groupBy(column).agg(F.sum(hit), F.count("*"))
+            tally = history.where(F.isnotnull(column)).groupBy(column).agg(F.sum(hit), F.count("*"))
             odds = _odds_against_overall(F.col("hits"), F.col("cases"), overall)
             return tx.replace(self._record_table(column), tally.toDF(column, "hits", "cases").withColumn("odds", odds))
 

@@ -22,7 +22,7 @@ def probability_quality(scored: DataFrame, outcome: str, *predictors: str) -> Da
     """Per column of probabilities, over the rows whose outcome is known: area under the ROC curve and squared error."""
     probability, happened = F.col("probability"), F.col(outcome)
     steps = (
-        scored.dropna(subset=outcome)
+        scored.where(F.isnotnull(outcome))
         .unpivot(outcome, list(predictors), "predictor", "probability")
         .groupBy("predictor", F.floor(probability * SCORE_STEPS).alias("step"))
         .agg(

@@ -93,7 +93,7 @@ def reader_cases(lib: Library, cutoff: date) -> DataFrame:
             *(F.count_if(age.between(1, days)).alias(f"loans_{days}") for days in ACTIVITY_WINDOWS),
             F.every(age > 0).alias("lapsed"),
         )
-        .dropna(subset="days_idle")
+        .where(F.isnotnull("days_idle"))
     )
     idleness = F.col("days_idle") / ACTIVE_DAYS
     return activity.join(lib.readers, "reader_id").withColumns(

@@ -36,21 +36,28 @@ STRETCH = 10_000
 
 
 def peer_groups(history: DataFrame) -> DataFrame:
-    """Three rows per reader, one for each ``group``, with the number of books that the reader has ``had``."""
+    """Three rows per reader, one for each ``group``, with the number of books that the reader has ``had``.
+
+    A book counts towards the favourite genre by how rare its genre is, or the largest genre would be everyone's.
+    """
     audiences = history.groupBy("book_id").agg(F.count("*").alias("audience"))
-    favourite = F.col("favourite")
+    rarities = materialize(history.groupBy("genre_id").agg(F.log(history.count() / F.count("*")).alias("rarity")))
+    per_genre = (
+        lookup(history, audiences, "book_id", spread_by="reader_id")
+        .groupBy("reader_id", "genre_id")
+        .agg(F.count("*").alias("had"), F.max(F.struct("audience", "book_id")).alias("anchor"))
+    )
+    favourite = F.max(F.struct(F.col("had") * F.col("rarity"), "anchor", "genre_id"))
     groups = F.array(
         F.lit(EVERYBODY),
         F.concat(F.lit("genre "), favourite["genre_id"]),
         F.concat(F.lit("book "), favourite["anchor"]["book_id"]),
     )
     return (
-        lookup(history, audiences, "book_id", spread_by="reader_id")
-        .groupBy("reader_id", "genre_id")
-        .agg(F.count("*").alias("had"), F.max(F.struct("audience", "book_id")).alias("anchor"))
+        lookup(per_genre, rarities, "genre_id", spread_by="reader_id")
         .groupBy("reader_id")
-        .agg(F.sum("had").alias("had"), F.max(F.struct("had", "anchor", "genre_id")).alias("favourite"))
-        .select("reader_id", "had", F.explode(groups).alias("group"))
+        .agg(F.sum("had").alias("had"), groups.alias("groups"))
+        .select("reader_id", "had", F.explode("groups").alias("group"))
     )
 
 

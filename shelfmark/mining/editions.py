@@ -17,13 +17,13 @@ from shelfmark.functions.spelling import folded, isbn_key, title_key, typo_keys
 from shelfmark.model import Library
 from shelfmark.operators.frames import materialize, stack
 from shelfmark.operators.graphs import connected_components, link_by_key
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import lookup, with_group_figures
 from shelfmark.reports.relations import loans_per
 
 
 def _key(kind: str, first: str, second: str) -> Column:
-    """Null if either part is, so that a missing part matches nothing."""
-    return F.concat(F.lit(f"{kind}|"), first, F.lit("|"), second)
+    """A digest, which is cheaper to shuffle than the text. Null if either part is, so that it matches nothing."""
+    return F.unhex(F.md5(F.concat(F.lit(f"{kind}|"), first, F.lit("|"), second)))
 
 
 def _entries(lib: Library) -> DataFrame:
@@ -60,17 +60,15 @@ def match_catalogue_editions(lib: Library) -> DataFrame:
     """Every book with its work: ``work_id`` is the work's smallest book id, ``work_title`` its shortest spelling."""
     entries = materialize(_entries(lib))
     matched = connected_components(link_by_key(_match_keys(entries))).toDF("book_id", "work")
-    members = materialize(
-        entries.join(matched, "book_id", "left").select(
-            "book_id", "title", "author_name", F.coalesce("work", "book_id").alias("work")
-        )
-    )
-    works = members.groupBy("work").agg(
+    members = entries.join(matched, "book_id", "left").withColumn("work", F.coalesce("work", "book_id"))
+    return with_group_figures(
+        members.select("book_id", "title", "author_name", "work"),
+        ["work"],
         F.min("book_id").alias("work_id"),
         F.min(F.struct(F.length("title"), "book_id", "title"))["title"].alias("work_title"),
         F.count("*").alias("editions"),
-    )
-    return lookup(members, works, "work", spread_by="book_id").drop("work")
+        spread_by="book_id",
+    ).drop("work")
 
 
 def work_popularity(lib: Library) -> DataFrame:

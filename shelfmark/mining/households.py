@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import money_total
 from shelfmark.model import Library
-from shelfmark.operators.frames import materialize
 from shelfmark.operators.graphs import connected_components, link_by_key
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import with_group_figures
 from shelfmark.reports.relations import unpaid_per_reader
 
 MIN_PHONE_DIGITS = 7
@@ -32,14 +31,16 @@ def linked_reader_accounts(lib: Library) -> DataFrame:
     """Every reader with the smallest id, the size and the debt of the group that chains of contacts tie it to."""
     contacts = lib.readers.select("reader_id", F.explode(F.array(email_key(), phone_key()))).toDF("node", "key")
     linked = connected_components(link_by_key(contacts)).toDF("reader_id", "household")
-    members = materialize(
+    members = (
         lib.readers.join(linked, "reader_id", "left")
         .join(unpaid_per_reader(lib), "reader_id", "left")
         .select("reader_id", F.coalesce("household", "reader_id").alias("household"), "unpaid_amount")
     )
-    households = members.groupBy("household").agg(
+    return with_group_figures(
+        members,
+        ["household"],
         F.min("reader_id").alias("group_id"),
         F.count("*").alias("group_size"),
         money_total("unpaid_amount").alias("group_unpaid_amount"),
-    )
-    return lookup(members, households, "household", spread_by="reader_id").drop("household", "unpaid_amount")
+        spread_by="reader_id",
+    ).drop("household", "unpaid_amount")

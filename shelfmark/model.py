@@ -202,3 +202,8 @@ class Library:
     def with_tables(self, **tables: DataFrame) -> Library:
         """This library with some tables swapped for others."""
         return Library(lambda name: tables[name] if name in tables else self[name])
+
+    def register_views(self, prefix: str = "") -> None:
+        """Make the seven stored tables available to ``spark.sql`` under their names."""
+        for table in STORED_TABLES:
+            self[table.name].createOrReplaceTempView(prefix + table.name)

@@ -12,7 +12,7 @@ from shelfmark.operators.joins import lookup, repeated_lookup
 
 def link_by_key(keyed: DataFrame) -> DataFrame:
     """Edges that tie each ``node`` to the smallest node with the same ``key``: n - 1 edges for a key of n nodes."""
-    keyed = keyed.dropna(subset="key")
+    keyed = keyed.where(F.isnotnull("key"))
     shared = (
         keyed.groupBy("key")
         .agg(F.min("node").alias("other"), F.max("node").alias("last"))

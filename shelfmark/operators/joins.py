@@ -81,6 +81,12 @@ def lookup(
     return salting.join(salting.deal(rows), parent, how)
 
 
+def with_group_figures(rows: DataFrame, group: Sequence[str], *figures: Column, spread_by: str) -> DataFrame:
+    """Add aggregates of each row's group. A window would do the same, but with a whole group in one task."""
+    rows = materialize(rows)
+    return lookup(rows, rows.groupBy(*group).agg(*figures), group, spread_by=spread_by)
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, on: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner ``lookup`` for loops that join the same ``rows`` to a new parent in every pass.
@@ -102,14 +108,16 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.where(F.col(key).between(low, high)).join(batch, key, "left_semi")
 
 
-def orphans(rows: DataFrame, parent: DataFrame, on: str, *, spread_by: str) -> DataFrame:
-    """The rows whose key is set but matches no parent.
+def flag_orphans(rows: DataFrame, parent: DataFrame, on: str, flag: str, *, spread_by: str) -> DataFrame:
+    """Add the column ``flag``: whether the row's key is set but matches no parent.
 
     A large parent is compared with the distinct keys only. Few keys are left over as a rule, so the
-    rows themselves are filtered where they lie.
+    rows themselves are flagged where they lie.
     """
-    keyed, parent_keys = rows.where(F.col(on).isNotNull()), parent.select(on)
+    parent_keys = parent.select(on)
     if fits_broadcast(parent_keys):
-        return keyed.join(parent_keys, on, "left_anti")
-    unmatched = materialize(keyed.select(on).distinct().join(parent_keys, on, "left_anti"))
-    return lookup(keyed, unmatched, on, "left_semi", spread_by=spread_by)
+        marked = rows.join(parent_keys.withColumn(flag, F.lit(False)), on, "left")
+        return marked.select(*rows.columns, F.coalesce(flag, F.isnotnull(on)).alias(flag))
+    unmatched = materialize(rows.select(on).where(F.isnotnull(on)).distinct().join(parent_keys, on, "left_anti"))
+    marked = lookup(rows, unmatched.withColumn(flag, F.lit(True)), on, "left", spread_by=spread_by)
+    return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))

@@ -2,7 +2,8 @@
 
 Pairing up all the sets that hold a member would take quadratic time in its frequency. Members are
 therefore split. A *rare* member lies in a bounded number of sets, so counting overlaps through rare
-members is linear in the input. A *common* member is only looked up for pairs that are already known.
+members is linear in the input. *Common* members are only looked up for pairs that are already known,
+and sets with the same common members, which are of one *kind*, share that work.
 
 That leaves the pairs whose shared members are all common. Prefix filtering finds them (Chaudhuri,
 Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006): sets that share
@@ -17,12 +18,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arithmetic import ceil_quotient
+from shelfmark.functions.arithmetic import ceil_quotient, or_zero
 from shelfmark.operators.frames import materialize, stack
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import lookup, with_group_figures
 from shelfmark.operators.ranking import top_per_group
 
-_AS_OTHER = {"set_id": "other_id", "size": "other_size", "common": "other_common"}
+# The columns that describe a set, in the order by which sets compare, and their names for its partner.
+_SET = ("size", "set_id", "common", "kind")
+_AS_OTHER = dict(zip(_SET, ("other_size", "other_id", "other_common", "other_kind"), strict=True))
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class OverlapSearch:
 
     min_shared: int
     min_similarity: float = 0.0
-    max_rare: int = 300
+    max_rare: int = 500
     lane_members: int = 2000
 
     def pairs(self, rows: DataFrame) -> DataFrame:
@@ -45,44 +48,39 @@ class OverlapSearch:
 
     def nearest(self, rows: DataFrame, n: int) -> DataFrame:
         """Each set's ``n`` best partners, numbered in ``position`` by similarity, then overlap, then id."""
-        reverse = F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
-        both_ways = self._search(rows, n).select(
-            F.inline(F.array(F.struct("set_id", "other_id"), reverse)), "shared", "similarity"
-        )
-        return top_per_group(both_ways, ["set_id"], [F.desc("similarity"), F.desc("shared"), "other_id"], n)
+        both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("set_id", "other_id")
+        partners = self._search(rows, n).select(both_ways, "shared", "similarity")
+        return top_per_group(partners, ["set_id"], [F.desc("similarity"), F.desc("shared"), "other_id"], n)
 
-    def _needed(self, size: str, other_size: str) -> Column:
-        """The smallest overlap with which two sets of these sizes qualify."""
-        threshold = Fraction(str(self.min_similarity))
+    def _needed(self, other_size: str = "other_size") -> Column:
+        """The smallest overlap with which a set qualifies with another of this size."""
+        threshold = Fraction(self.min_similarity).limit_denominator()
         share = threshold / (1 + threshold)
-        for_similarity = ceil_quotient((F.col(size) + F.col(other_size)) * share.numerator, share.denominator)
+        for_similarity = ceil_quotient((F.col("size") + F.col(other_size)) * share.numerator, share.denominator)
         return F.greatest(for_similarity, F.lit(self.min_shared))
 
     def _search(self, rows: DataFrame, best: int | None = None) -> DataFrame:
+        """The qualifying pairs; with ``best``, at least those among the best of either set."""
         rows = materialize(rows.select("set_id", "member").distinct())
         frequencies = rows.groupBy("member").agg(F.count("*").alias("frequency"))
         common_members = materialize(frequencies.where(F.col("frequency") > self.max_rare))
         rows = lookup(rows, common_members, "member", "left", spread_by="set_id")
-        sets = materialize(
-            rows.groupBy("set_id")
-            .agg(F.count("*").alias("size"), F.count("frequency").alias("common"))
-            .where(F.col("size") >= self.min_shared)
-        )
+        sets = _describe_sets(rows, self.min_shared)
         rows = lookup(rows, sets, "set_id", spread_by="member")
-        rare, common = rows.where(F.col("frequency").isNull()), materialize(rows.dropna(subset="frequency"))
+        rare, common = rows.where(F.isnull("frequency")), materialize(rows.where(F.isnotnull("frequency")))
 
-        candidates = materialize(
+        met = (
             stack([self._meetings_through_rare(rare), self._meetings_through_common(common, best)])
-            .groupBy("set_id", "size", "common", "other_id")
-            .agg((F.count("skipped") + F.coalesce(F.max("skipped"), F.lit(0))).alias("shared_rare"))
-        )
-        hopeful = lookup(candidates, sets.withColumnsRenamed(_AS_OTHER), "other_id", spread_by="set_id").where(
-            F.col("shared_rare") + F.least("common", "other_common") >= self._needed("size", "other_size")
+            .groupBy(*_SET, "other_id")
+            .agg((F.count("skipped") + or_zero(F.max("skipped"))).alias("shared_rare"))
         )
+        could_qualify = F.col("shared_rare") + F.least("common", "other_common") >= self._needed()
+        pairs = lookup(met, sets.withColumnsRenamed(_AS_OTHER), "other_id", spread_by="set_id").where(could_qualify)
         union = F.col("size") + F.col("other_size") - F.col("shared")
         return (
-            _count_shared(hopeful, common)
-            .where(F.col("shared") >= self._needed("size", "other_size"))
+            _with_shared_common(materialize(pairs), common)
+            .withColumn("shared", F.col("shared_rare") + or_zero("shared_common"))
+            .where(F.col("shared") >= self._needed())
             .select("set_id", "other_id", "shared", (F.col("shared") / union).alias("similarity"))
         )
 
@@ -92,19 +90,19 @@ class OverlapSearch:
         A set gathers the larger holders of its rare members in one sorted array. It must meet a partner
         more than ``skipped`` times to qualify, so the many chance meetings never become rows.
         """
-        holders = rare.groupBy("member").agg(F.sort_array(F.collect_list(F.struct("size", "set_id", "common"))))
         lanes = ceil_quotient(F.col("size"), self.lane_members)
-        too_few = F.greatest(self._needed("size", "size") - F.col("common") - 1, F.lit(0))
+        too_few = F.greatest(self._needed(other_size="size") - F.col("common") - 1, F.lit(0))
         repeated = F.filter("met", lambda other, index: other == F.get("met", index + F.col("skipped")))
         return (
-            holders.toDF("member", "holders")
+            rare.groupBy("member")
+            .agg(F.sort_array(F.collect_list(F.struct(*_SET))).alias("holders"))
             .withColumn("ids", F.col("holders.set_id"))
             .select("member", "ids", F.posexplode("holders").alias("index", "holder"))
             .select("member", "holder.*", F.slice("ids", F.col("index") + 2, self.max_rare).alias("larger"))
-            .groupBy("set_id", "size", "common", F.pmod(F.hash("member"), lanes))
+            .groupBy(*_SET, F.pmod(F.hash("member"), lanes))
             .agg(F.sort_array(F.flatten(F.collect_list("larger"))).alias("met"))
             .withColumn("skipped", F.when(lanes == 1, too_few).otherwise(0).cast("int"))
-            .select("set_id", "size", "common", "skipped", F.explode(repeated).alias("other_id"))
+            .select(*_SET, "skipped", F.explode(repeated).alias("other_id"))
         )
 
     def _meetings_through_common(self, common: DataFrame, best: int | None) -> DataFrame:
@@ -113,39 +111,46 @@ class OverlapSearch:
             (F.col("common") >= self.min_shared) & (F.col("common") / F.col("size") >= self.min_similarity)
         )
         if eligible.isEmpty():
-            return eligible.select("set_id").limit(0)
+            return eligible.select(*_SET).limit(0)
         set_aside = top_per_group(eligible, ["set_id"], [F.desc("frequency"), "member"], self.min_shared - 1)
-        probes = materialize(eligible.join(set_aside, ["set_id", "member"], "left_anti").drop("frequency"))
-        targets = probes
+        probes = targets = materialize(eligible.join(set_aside, ["set_id", "member"], "left_anti").drop("frequency"))
         if best is not None:
-            targets = lookup(probes, _smallest_of_each_kind(eligible, best + 1), "set_id", spread_by="member")
+            # Sets of one kind all offer the same overlap here, so only the smallest can be among the best.
+            targets = materialize(top_per_group(probes, ["kind", "member"], ["size", "set_id"], best + 1))
 
-        this = F.struct("size", "set_id", "common")
-        other = F.struct(*(F.col(_AS_OTHER[name]).alias(name) for name in ("size", "set_id", "common")))
+        this = F.struct(*_SET)
+        other = F.struct(*(F.col(other_name).alias(name) for name, other_name in _AS_OTHER.items()))
         return (
             lookup(probes, targets.withColumnsRenamed(_AS_OTHER), "member", spread_by="set_id")
-            .where((this != other) & (F.least("common", "other_common") >= self._needed("size", "other_size")))
+            .where((this != other) & (F.least("common", "other_common") >= self._needed()))
             .select(F.least(this, other).alias("smaller"), F.greatest(this, other)["set_id"].alias("other_id"))
             .select("smaller.*", "other_id")
         )
 
 
-def _smallest_of_each_kind(common: DataFrame, n: int) -> DataFrame:
-    """The ``n`` smallest among the sets that have the same common members, told by a 128-bit digest.
+def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
+    """Each set's ``size`` and number of ``common`` members, and as its ``kind`` the first set with the same ones.
 
-    To a set that shares no rare member with them they all offer the same overlap, so the smallest rank best.
+    They are compared by a 128-bit digest, so that no set's members are ever gathered in one place.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("low", "high")]
-    kinds = common.groupBy("set_id", "size").agg(*digests)
-    return top_per_group(kinds, ["low", "high"], ["size", "set_id"], n).select("set_id")
-
-
-def _count_shared(pairs: DataFrame, common: DataFrame) -> DataFrame:
-    """Complete ``shared_rare`` to ``shared`` by looking for the smaller set's common members in the larger."""
-    held_by_other = common.select(F.col("set_id").alias("other_id"), "member", F.lit(True).alias("held"))
-    probes = lookup(pairs, common.select("set_id", "member"), "set_id", "left", spread_by="other_id")
-    return (
-        lookup(probes, held_by_other, ["other_id", "member"], "left", spread_by="set_id")
-        .groupBy("set_id", "other_id", "size", "other_size", "shared_rare")
-        .agg((F.col("shared_rare") + F.count("held")).alias("shared"))
+    digest = [
+        F.bit_xor(F.when(F.isnotnull("frequency"), F.xxhash64(F.lit(half), "member")).otherwise(0)).alias(half)
+        for half in ("low", "high")
+    ]
+    sets = (
+        rows.groupBy("set_id")
+        .agg(F.count("*").alias("size"), F.count("frequency").alias("common"), *digest)
+        .where(F.col("size") >= min_size)
     )
+    sorted_into_kinds = with_group_figures(sets, ["low", "high"], F.min("set_id").alias("kind"), spread_by="set_id")
+    return materialize(sorted_into_kinds.select(*_SET))
+
+
+def _with_shared_common(pairs: DataFrame, common: DataFrame) -> DataFrame:
+    """Add ``shared_common``, null for none, by looking for one kind's common members in the other kind."""
+    kinds = ["kind", "other_kind"]
+    members = common.where(F.col("set_id") == F.col("kind")).select("kind", "member")
+    probes = lookup(pairs.select(*kinds).distinct(), members, "kind", spread_by="other_kind")
+    found = lookup(probes, members.toDF("other_kind", "member"), ["other_kind", "member"], spread_by="kind")
+    counts = materialize(found.groupBy(*kinds).agg(F.count("*").alias("shared_common")))
+    return lookup(pairs, counts, kinds, "left", spread_by="set_id")

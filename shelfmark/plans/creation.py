@@ -5,14 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.model import AUTHORS, BOOKS, FINES, GENRES, LOANS, PUBLISHERS, READERS, Library, Table
-from shelfmark.operators.frames import concurrently, stack
-from shelfmark.operators.joins import orphans
+from shelfmark.operators.frames import concurrently
 from shelfmark.plans.workspace import Workspace, quarantine_of
-from shelfmark.quality.fields import FOREIGN_KEY
 from shelfmark.quality.profiles import column_profile
+from shelfmark.quality.screening import is_rejected, with_reason
 from shelfmark.sources.store import Transaction
 
 # The tables of one stage load side by side; their parents are in earlier stages.
@@ -24,21 +22,12 @@ SORTED_BY = {LOANS.name: ("reader_id", "book_id"), BOOKS.name: ("genre_id",)}
 BLOOM_FILTER_ON = {LOANS.name: "book_id"}
 
 
-def _without_parent(rows: DataFrame, table: Table, tx: Transaction) -> DataFrame:
-    found = stack(
-        orphans(rows, tx.read(key.parent), key.name, spread_by=table.key).withColumn(
-            "reason", F.lit(f"{key.name}:{FOREIGN_KEY}")
-        )
-        for key in table.foreign_keys
-    )
-    return found.groupBy(*table.columns).agg(F.array_join(F.sort_array(F.collect_set("reason")), " ").alias("reason"))
-
-
 def _fill(tx: Transaction, extracts: Library, table: Table) -> None:
     rows, options = extracts[table.name], {}
     if table.foreign_keys:
-        rejected = tx.replace(quarantine_of(table.name), _without_parent(rows, table, tx))
-        rows = rows.join(rejected, table.key, "left_anti")
+        screened = with_reason(rows, table, Library(tx.read), rules=())
+        tx.replace(quarantine_of(table.name), screened.where(is_rejected()))
+        rows = screened.where(~is_rejected()).drop("reason")
     if table.name in SORTED_BY:
         # The key comes last, so that the rows of one very large reader or genre still spread over many files.
         order = [*SORTED_BY[table.name], table.key]

@@ -16,7 +16,7 @@ from shelfmark.functions.events import defect, first_checkout, first_day_of, is_
 from shelfmark.functions.lending import due_after, is_out, is_unpaid, not_before_loan, status_on
 from shelfmark.model import BOOKS, CHECKOUT, DESK_EVENTS, FINES, LOANS, PAYMENT, READERS, RETURN, Library
 from shelfmark.operators.frames import materialize, stack
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import flag_orphans
 from shelfmark.plans.workspace import Workspace, quarantine_of
 from shelfmark.quality.fields import FOREIGN_KEY
 from shelfmark.quality.screening import is_rejected
@@ -29,14 +29,14 @@ QUARANTINED_PAYMENTS = quarantine_of("payments")
 
 def _require_parent(events: DataFrame, kind: str, parents: DataFrame, key: str) -> DataFrame:
     """Give a ``reason`` to the events of one kind that have none yet and whose ``key`` is not among the parents."""
-    flagged = lookup(events, parents.select(key, F.lit(True).alias("found")), key, "left", spread_by="event_id")
-    unknown = F.when(is_kind(kind) & F.col("found").isNull(), f"{key}:{FOREIGN_KEY}")
+    flagged = flag_orphans(events, parents, key, "is_orphan", spread_by=DESK_EVENTS.key)
+    unknown = F.when(is_kind(kind) & F.col("is_orphan"), f"{key}:{FOREIGN_KEY}")
     return flagged.select(*DESK_EVENTS.columns, F.coalesce("reason", unknown).alias("reason"))
 
 
 def _screen(events: DataFrame, *kinds: str) -> DataFrame:
     """Each event of these kinds once, however often it was delivered, with the ``reason`` if it is incomplete."""
-    return events.where(is_kind(*kinds)).distinct().withColumn("reason", defect())
+    return materialize(events.where(is_kind(*kinds)).distinct().withColumn("reason", defect()))
 
 
 def _actions_per_loan(usable_events: DataFrame, loans: DataFrame) -> DataFrame:
@@ -79,7 +79,6 @@ def record_loan_events(tx: Transaction, source: Library, events: DataFrame, day:
     lib, screened = tx.over(source), _screen(events, CHECKOUT, RETURN)
     for parent in (BOOKS, READERS):
         screened = _require_parent(screened, CHECKOUT, lib[parent.name], parent.key)
-    screened = materialize(screened)
     actions = materialize(_actions_per_loan(screened.where(~is_rejected()), lib.loans))
     tx.upsert(LOANS.name, _changed_loans(lib.loans, actions, day), [LOANS.key])
     rejected = _require_parent(screened, RETURN, actions, "loan_id").where(is_rejected())

@@ -37,8 +37,9 @@ def assign_ids(spark: SparkSession, source: str, order_by: str = "loan_date") ->
 def derive_loan_dates(spark: SparkSession, source: str, day: date = EXTRACT_DAY) -> DataFrame:
     """Due date, return date and status of every slip that has a valid loan date."""
     loan_date = fields.stored_value(model.INCOMING_LOANS.field("loan_date"), day)
-    slips = read_library(spark, source).incoming_loans.withColumn("loan_date", loan_date).dropna(subset="loan_date")
-    return rules.with_loan_dates(slips, day).select("line_id", "loan_date", "due_date", "return_date", "status")
+    slips = read_library(spark, source).incoming_loans.withColumn("loan_date", loan_date)
+    dated = rules.with_loan_dates(slips.where(F.isnotnull("loan_date")), day)
+    return dated.select("line_id", "loan_date", "due_date", "return_date", "status")
 
 
 def assess_fines(spark: SparkSession, source: str, per_day: int = FINE_PER_DAY) -> DataFrame:

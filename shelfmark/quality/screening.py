@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.parsing import parse
 from shelfmark.model import Library, Table
 from shelfmark.operators.frames import stack
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import flag_orphans
 from shelfmark.quality import fields
 
 
@@ -26,10 +26,9 @@ def with_reason(rows: DataFrame, table: Table, lib: Library, rules: Sequence[str
     for field in table.fields:
         broken = fields.broken_rules(field, rules)
         if field.parent:
-            found = f"_found_{field.name}"
-            parents = lib[field.parent].select(field.name, F.lit(True).alias(found))
-            rows = lookup(rows, parents, field.name, "left", spread_by=table.key)
-            broken[fields.FOREIGN_KEY] = F.col(field.name).isNotNull() & F.col(found).isNull()
+            flag = f"_no_parent_{field.name}"
+            rows = flag_orphans(rows, lib[field.parent], field.name, flag, spread_by=table.key)
+            broken[fields.FOREIGN_KEY] = F.col(flag)
         problems += [F.when(test, f"{field.name}:{rule}") for rule, test in broken.items()]
     listed = rows.select(*columns, F.concat_ws(" ", *problems).alias("reason"))
     return listed.withColumn("reason", F.when(F.col("reason") != "", F.col("reason")))

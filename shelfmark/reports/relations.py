@@ -55,8 +55,7 @@ def book_totals_with_genre(totals: DataFrame, lib: Library) -> DataFrame:
 
 
 def loans_per_genre_and_month(lib: Library) -> DataFrame:
-    per_book = book_totals_with_genre(loans_per(lib, "book_id", loan_month()), lib)
-    return per_book.groupBy("genre_name", "month").agg(F.sum("loans").alias("loans"))
+    return with_genre(lib.loans, lib).groupBy("genre_name", loan_month()).agg(F.count("*").alias("loans"))
 
 
 def fines_per_loan(fines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def assess_fines(loans: DataFrame, per_day: int = FINE_PER_DAY) -> DataFrame:
     return (
         loans.where(lending.is_late_return())
         .select("loan_id", amount.alias("amount"), F.col("return_date").alias("issued_date"))
-        .dropna(subset="amount")
+        .where(F.isnotnull("amount"))
     )
 
 

@@ -145,7 +145,7 @@ def stream_unpaid_balances(
     )
 
     def settle(fines: DataFrame, tx: Transaction) -> None:
-        with cached(lookup(fines.dropna(subset="loan_id"), borrowers, "loan_id", spread_by="fine_id")) as touched:
+        with cached(lookup(fines.where(F.isnotnull("loan_id")), borrowers, "loan_id", spread_by="fine_id")) as touched:
             tx.upsert("open_fines", touched, ["fine_id"], remove=F.col("paid"))
             balances = _balances_of(touched.select("reader_id").distinct(), tx.read("open_fines"))
             tx.upsert("reader_balances", balances, ["reader_id"], remove=F.col("open_fines") == 0)

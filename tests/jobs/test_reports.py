@@ -61,6 +61,11 @@ def test_any_report_runs_on_a_genre_selection(spark, village):
     assert rows(demand.top_books(novels)) == [("Река", 4), ('Дом, "сад"', 2)]
 
 
+def test_a_genre_selection_can_be_queried_in_sql(spark, village):
+    dashboard.narrow_to_genres(read_library(spark, village), ["Детектив"]).register_views("crime_")
+    assert rows(spark.sql("SELECT sum(amount) FROM crime_fines JOIN crime_loans USING (loan_id)")) == [(150,)]
+
+
 @pytest.fixture
 def plan(capsys):
     def explain(result):

@@ -1,5 +1,7 @@
 """Streams must end in the same tables whatever the order of arrival, the batching and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from random import Random
 
@@ -35,7 +37,9 @@ class Feed:
 
     def deliver(self, name, records):
         self._files += 1
-        write_rows(self._folder / f"{name}.parquet" / f"{self._files}.parquet", name, records)
+        draft = self._folder / f"{self._files}.parquet"
+        write_rows(draft, name, records)
+        draft.rename(self._folder / f"{name}.parquet" / draft.name)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
@@ -78,6 +82,29 @@ def test_a_reader_leaves_the_balances_with_the_last_payment(spark, store, tmp_pa
     assert circulation.stream_unpaid_balances(spark, feed.source, store).isEmpty()
 
 
+def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, store, tmp_path):
+    feed = Feed(tmp_path / "feed", {}, ["loans"])
+
+    def loans_counted():
+        state = Store(spark, store)
+        return sum(row.loans_count for row in state.read("live_months").collect()) if "live_months" in state else 0
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(demand.stream_monthly_loans, spark, feed.source, store, every="1 second")
+        try:
+            for start, end in ((0, 4), (4, 10)):
+                feed.deliver("loans", VILLAGE["loans"][start:end])
+                deadline = time.monotonic() + 120
+                while loans_counted() != end:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.5)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 3
+
+
 def test_unusable_events_are_set_aside_once_with_the_reason(spark, store, tmp_path):
     feed = Feed(tmp_path / "feed", {}, ["desk_events"])
     for _ in range(2):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import Salting, fits_broadcast, lookup, matching, orphans, repeated_lookup
+from shelfmark.operators.joins import Salting, fits_broadcast, flag_orphans, lookup, matching, repeated_lookup
 from tests.support import bag, frame
 
 SIZE = 30_000
@@ -47,7 +47,8 @@ def test_repeated_lookup_serves_several_parents(split_spark):
 @pytest.mark.parametrize("session", ["spark", "split_spark"])
 def test_orphans_have_a_key_that_matches_nothing(request, session):
     rows, parent = skewed(request.getfixturevalue(session))
-    assert bag(orphans(rows, parent, "key", spread_by="id").select("id")) == bag(rows.where("key >= 900").select("id"))
+    expected = rows.withColumn("flag", F.expr("key >= 900 AND key IS NOT NULL"))
+    assert bag(flag_orphans(rows, parent, "key", "flag", spread_by="id")) == bag(expected)
 
 
 def test_matching_keeps_the_batchs_keys_only(spark):
