@@ -1,9 +1,14 @@
 """Catalogue entries that are editions, volumes or duplicates of one work.
 
-Two entries are the same work if they agree in two of author, title and ISBN, and so is anything that
-a chain of such matches reaches. One alone is not enough: titles such as "Poems" are shared by many
-authors, and an ISBN may have been copied from the wrong book. Matching goes by keys, so entries are
-never compared in pairs, however many an author or a title has.
+Two entries are the same work if they have
+
+- the same author, and the same title up to its spelling, a volume note or one typo;
+- the same title and ISBN; or
+- the same author and ISBN, and titles that open with the same word, as when a subtitle is added.
+
+So is anything that a chain of such matches reaches. One field alone is not enough: titles such as
+"Poems" are shared by many authors, and an ISBN may have been copied from the wrong book. Matching goes
+by keys, so entries are never compared in pairs, however many an author or a title has.
 """
 
 from __future__ import annotations
@@ -21,9 +26,9 @@ from shelfmark.operators.joins import lookup, with_group_figures
 from shelfmark.reports.relations import loans_per
 
 
-def _key(kind: str, first: str, second: str) -> Column:
-    """A digest, which is cheaper to shuffle than the text. Null if either part is, so that it matches nothing."""
-    return F.unhex(F.md5(F.concat(F.lit(f"{kind}|"), first, F.lit("|"), second)))
+def _key(kind: str, *parts: Column | str) -> Column:
+    """A digest, which is cheaper to shuffle than the text. Null if any part is, so that it matches nothing."""
+    return F.unhex(F.md5(F.concat(F.lit(kind), *(F.concat(F.lit("|"), part) for part in parts))))
 
 
 def _entries(lib: Library) -> DataFrame:
@@ -43,7 +48,7 @@ def _entries(lib: Library) -> DataFrame:
 def _match_keys(entries: DataFrame) -> DataFrame:
     exact = F.array(
         _key("title", "author_key", "title_key"),
-        _key("author and isbn", "author_key", "isbn_key"),
+        _key("author and isbn", "author_key", "isbn_key", F.substring_index("title_key", " ", 1)),
         _key("title and isbn", "title_key", "isbn_key"),
     )
     # One entry stands for all that spell a title the same way.

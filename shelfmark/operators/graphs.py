@@ -1,13 +1,13 @@
-"""Connected components and PageRank over edge lists. Every pass ends in the shared folder."""
+"""Connected components and PageRank over edge lists. Their loops save their progress in the shared folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arithmetic import or_zero
+from shelfmark.functions.arithmetic import from_list
 from shelfmark.operators.frames import checkpoint, materialize, stack
-from shelfmark.operators.joins import lookup, repeated_lookup
+from shelfmark.operators.joins import lookup, repeated_lookup, with_group_figures
 
 
 def link_by_key(keyed: DataFrame) -> DataFrame:
@@ -73,27 +73,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaders.toDF("node", "component")
 
 
+def _waves(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Where an ``amount`` of 1 on every node has flowed after each ``age`` from 0 to ``iterations`` passes."""
+    edges = with_group_figures(edges, ["node"], F.sum("weight").alias("outflow"), spread_by="target")
+    flows = materialize(edges.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")))
+    nodes = flows.select(F.explode(F.array("node", "target")).alias("node")).distinct()
+    waves = [materialize(nodes.withColumn("amount", F.lit(1.0)))]
+    arriving = F.sum(F.col("amount") * F.col("share")).alias("amount")
+    with repeated_lookup(flows, "node", spread_by="target") as with_source:
+        for _ in range(iterations):
+            waves.append(checkpoint(with_source(waves[-1]).groupBy(F.col("target").alias("node")).agg(arriving)))
+    return stack(wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves))
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each node of the weighted edges (``node``, ``target``, ``weight``), from an even start.
 
-    Scores sum to 1, so whatever does not arrive along an edge, be it damped or held by a node without
-    outgoing edges, is what all nodes share evenly. Each pass measures that while it is being saved.
+    Each pass hands every node an even share of what was damped or reached a dead end. That share flows
+    on in the same way whichever pass handed it out, so the scores are a weighted sum of ``_waves``. The
+    weights follow from the scores summing to 1 after every pass, and no pass has to wait for a total.
     """
-    edges = materialize(edges)
-    ends = stack([edges.select("node", "weight"), edges.select(F.col("target").alias("node"))])
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    size = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    # A loop without weight keeps a node in the result even if no edge leads to it, and carries its outflow along.
-    loops = nodes.select("node", F.col("node").alias("target"), "outflow")
-    with repeated_lookup(stack([edges, loops]), "node", spread_by="target") as with_source:
-        for _ in range(iterations if size else 0):
-            passed = Observation()
-            received = checkpoint(
-                with_source(scores.select("node", (damping * F.col("score") / F.col("outflow")).alias("per_weight")))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.max("outflow").alias("outflow"), or_zero(F.sum(F.expr("per_weight * weight"))).alias("score"))
-                .observe(passed, F.sum("score").alias("total"))
-            )
-            scores = received.withColumn("score", F.col("score") + (1 - passed.get["total"]) / size)
-    return scores.select("node", "score")
+    waves = _waves(edges, iterations, damping)
+    totals = dict(waves.groupBy("age").sum("amount").collect())
+    shares_by_age: list[float] = []
+    for _ in range(iterations + 1):
+        flowing = sum(share * totals.get(age, 0.0) for age, share in enumerate(shares_by_age, start=1))
+        shares_by_age.insert(0, (1 - flowing) / totals.get(0, 1.0))
+    score = F.sum(F.col("amount") * from_list(shares_by_age, "double", F.col("age")))
+    return waves.groupBy("node").agg(score.alias("score"))

@@ -1,4 +1,4 @@
-"""How books come back. Every figure covers the loans whose stored status is ``returned``.
+"""How books come back. All but the return curve cover the loans whose stored status is ``returned``.
 
 The standing reports and the dashboard state the same two figures differently: ``overdue_rate`` rounds
 halves up and ``avg_days_held`` drops the fraction, while ``headline_figures`` rounds halves to even.
@@ -6,12 +6,16 @@ halves up and ``avg_days_held`` drops the fraction, while ``headline_figures`` r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import percentage, quotient, truncated_quotient
-from shelfmark.functions.lending import days_held, is_late, is_returned
+from shelfmark.functions.lending import days_held, is_late, is_out, is_returned
 from shelfmark.model import Library
+from shelfmark.operators.ranking import running_sum
+from shelfmark.reports.relations import with_genre
 
 # The slices of the punctuality chart.
 ON_TIME_LABEL, LATE_LABEL = "Вовремя", "Просрочено"
@@ -59,3 +63,24 @@ def return_punctuality(lib: Library) -> DataFrame:
         .withColumn("share_pct", F.bround(percentage(F.col("loans_count"), total), 1).cast("double"))
         .drop("returned_total")
     )
+
+
+def return_curve(lib: Library, day: date) -> DataFrame:
+    """Per genre, the share of books that are still out after each number of days, by the Kaplan-Meier estimate.
+
+    A mean over returned books overlooks those that are kept longest. Here a book that is still out on
+    ``day`` counts for as long as it has been watched. Loans marked returned without a date are left out.
+    """
+    watched = F.greatest(F.datediff(F.least("return_date", F.lit(day)), "loan_date"), F.lit(0))
+    loans = lib.loans.where((F.col("loan_date") <= F.lit(day)) & ~(is_returned() & is_out()))
+    genre = Window.partitionBy("genre_name")
+    stayed_out = 1 - F.col("returns") / F.col("loans_out")
+    return (
+        with_genre(loans, lib)
+        .groupBy("genre_name", watched.alias("days_held"))
+        .agg(F.count("*").alias("loans"), F.count_if(F.col("return_date") <= F.lit(day)).alias("returns"))
+        .withColumn("loans_out", running_sum("loans", genre.orderBy(F.desc("days_held"))))
+        .where(F.col("returns") > 0)
+        .withColumn("still_out_share", F.product(stayed_out).over(genre.orderBy("days_held")))
+        .select("genre_name", "days_held", "loans_out", "returns", "still_out_share")
+    )

@@ -63,6 +63,11 @@ def copy_shortage(spark: SparkSession, source: str, day: date = EXTRACT_DAY) ->
     return stock.copy_shortage(read_library(spark, source), day)
 
 
+def purchase_plan(spark: SparkSession, source: str, day: date = EXTRACT_DAY, tolerated_days: int = 18) -> DataFrame:
+    """Copies to buy or withdraw, so that each book would have run short on only a few days of the last year."""
+    return stock.purchase_plan(read_library(spark, source), day, tolerated_days=tolerated_days)
+
+
 def daily_open_loans(spark: SparkSession, source: str, day: date = EXTRACT_DAY) -> DataFrame:
     """Loans made, returned, open and overdue on each calendar day."""
     return stock.daily_open_loans(read_library(spark, source), day)
@@ -133,6 +138,11 @@ def return_punctuality(spark: SparkSession, source: str) -> DataFrame:
     return punctuality.return_punctuality(read_library(spark, source))
 
 
+def return_curve(spark: SparkSession, source: str, day: date = EXTRACT_DAY) -> DataFrame:
+    """The share of each genre's books still out after any number of days, counting those not yet returned."""
+    return punctuality.return_curve(read_library(spark, source), day)
+
+
 def fine_totals(spark: SparkSession, source: str) -> DataFrame:
     """All fines charged and those still unpaid."""
     return debt.fine_totals(read_library(spark, source))

@@ -56,24 +56,29 @@ def _step(day: Column | str, **changes: int) -> Column:
     return F.struct(day.alias("day"), *(F.lit(change).alias(name) for name, change in changes.items()))
 
 
-def copy_shortage(lib: Library, day: date) -> DataFrame:
-    """Books whose copies were all out at once on some day up to ``day``, and what the peak needed.
+def _copies_out(lib: Library, until: date) -> DataFrame:
+    """Per book, the stretches through ``until`` with a steady number of loans ``out``: first ``day`` and ``days``.
 
     A loan is out from its loan date up to, but not including, its return date. Loans become steps of
     +1 and -1 that are netted per book and day, so a book's window has at most a row per calendar day.
     """
     timeline = Window.partitionBy("book_id").orderBy("day")
-    next_step = F.coalesce(F.lead("day").over(timeline), F.lit(day + timedelta(days=1)))
-    levels = (
+    next_step = F.coalesce(F.lead("day").over(timeline), F.lit(until + timedelta(days=1)))
+    return (
         lib.loans.where(is_out() | (F.col("return_date") > F.col("loan_date")))
         .select("book_id", F.inline(F.array(_step("loan_date", change=1), _step("return_date", change=-1))))
-        .where(F.col("day") <= F.lit(day))
+        .where(F.col("day") <= F.lit(until))
         .groupBy("book_id", "day")
         .agg(F.sum("change").alias("change"))
         .withColumns({"out": running_sum("change", timeline), "days": F.datediff(next_step, "day")})
     )
+
+
+def copy_shortage(lib: Library, day: date) -> DataFrame:
+    """Books whose copies were all out at once on some day up to ``day``, and what the peak needed."""
     return (
-        levels.join(lib.books, "book_id")
+        _copies_out(lib, day)
+        .join(lib.books, "book_id")
         .where(F.col("out") >= F.greatest(F.col("total_copies"), F.lit(1)))
         .groupBy("book_id", "total_copies")
         .agg(
@@ -85,6 +90,31 @@ def copy_shortage(lib: Library, day: date) -> DataFrame:
     )
 
 
+def purchase_plan(lib: Library, day: date, days: int = 365, tolerated_days: int = 18) -> DataFrame:
+    """Books with too few or too many copies. ``change`` is the number to buy, or to withdraw if it is negative.
+
+    A book needs the fewest copies, but at least one, with which its loans would have outrun the stock
+    on no more than ``tolerated_days`` of the ``days`` days up to ``day``.
+    """
+    first = F.lit(day - timedelta(days=days - 1))
+    recent = lib.with_tables(loans=lib.loans.where(is_out() | (F.col("return_date") > first)))
+    days_in_period = F.greatest(F.least("days", F.col("days") - F.datediff(first, "day")), F.lit(0))
+    busiest_first = Window.partitionBy("book_id").orderBy(F.desc("out"))
+    needs = (
+        _copies_out(recent, day)
+        .withColumn("days_this_busy", running_sum(days_in_period, busiest_first))
+        .where(F.col("days_this_busy") > tolerated_days)
+        .groupBy("book_id")
+        .agg(F.max("out").alias("needed"))
+    )
+    return (
+        lib.books.join(needs, "book_id", "left")
+        .select("book_id", "title", "total_copies", F.greatest("needed", F.lit(1)).alias("copies_needed"))
+        .withColumn("change", F.col("copies_needed") - F.col("total_copies"))
+        .where(F.col("change") != 0)
+    )
+
+
 def daily_open_loans(lib: Library, day: date) -> DataFrame:
     """Loans made, returned, open and overdue on every day from the first loan through ``day``.
 

@@ -3,4 +3,7 @@
 Desks go offline for weeks and no event may be lost, so no job sets a watermark. Each job works off
 the files that have arrived and then returns its table; with ``every``, such as ``"1 minute"``, it
 keeps running until it is stopped. Started again on the same ``store``, it carries on where it left off.
+
+Files arrive in the folders ``NAME.parquet`` of ``source``. A job that also reads fixed tables can take
+the arriving files from a separate ``feed``, so that ``source`` may be a store.
 """

@@ -26,9 +26,9 @@ from shelfmark.streaming.sink import open_store, run_into_store
 OPEN_LOAN_COLUMNS = ("loan_id", "book_id", "reader_id", "due_date")
 
 
-def _loan_actions(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+def _loan_actions(spark: SparkSession, feed: str, files_per_batch: int | None) -> DataFrame:
     return (
-        read_stream(spark, source, DESK_EVENTS, files_per_batch)
+        read_stream(spark, feed, DESK_EVENTS, files_per_batch)
         .where(is_loan_event())
         .groupBy("loan_id")
         .agg(first_checkout().alias("checkout"), first_day_of(RETURN).alias("returned_on"))
@@ -50,6 +50,7 @@ def stream_late_return_fines(
     spark: SparkSession,
     source: str,
     store: str | None = None,
+    feed: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -77,7 +78,8 @@ def stream_late_return_fines(
         )
         tx.upsert("return_fines", fines, ["loan_id"], remove=F.col("days_late") <= 0)
 
-    run_into_store(_loan_actions(spark, source, files_per_batch), target, "return_fines", charge, "update", every)
+    stream = _loan_actions(spark, feed or source, files_per_batch)
+    run_into_store(stream, target, "return_fines", charge, "update", every)
     return target.read("return_fines")
 
 
@@ -85,6 +87,7 @@ def stream_overdue_loans(
     spark: SparkSession,
     source: str,
     store: str | None = None,
+    feed: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
     day: date = PERIOD_END,
@@ -99,7 +102,8 @@ def stream_overdue_loans(
         touched = _with_terms(actions, loans).where(is_out()).select(*OPEN_LOAN_COLUMNS, "returned_on")
         tx.upsert("open_loans", touched, ["loan_id"], remove=F.col("returned_on").isNotNull())
 
-    run_into_store(_loan_actions(spark, source, files_per_batch), target, "open_loans", track, "update", every)
+    stream = _loan_actions(spark, feed or source, files_per_batch)
+    run_into_store(stream, target, "open_loans", track, "update", every)
     overdue = target.read("open_loans").where(is_past_due(day))
     return overdue.withColumn("days_overdue", F.datediff(F.lit(day), "due_date"))
 
@@ -121,6 +125,7 @@ def stream_unpaid_balances(
     spark: SparkSession,
     source: str,
     store: str | None = None,
+    feed: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -136,8 +141,8 @@ def stream_unpaid_balances(
         open_fines="fine_id long, reader_id long, amount decimal(8,2), issued_date date",
         reader_balances="reader_id long, open_fines long, unpaid_amount decimal(18,2), oldest_issued_date date",
     )
-    charges = read_stream(spark, source, FINES, files_per_batch).where(is_unpaid())
-    payments = read_stream(spark, source, DESK_EVENTS, files_per_batch).where(is_payment())
+    charges = read_stream(spark, feed or source, FINES, files_per_batch).where(is_unpaid())
+    payments = read_stream(spark, feed or source, DESK_EVENTS, files_per_batch).where(is_payment())
     ledger = (
         stack([charges, payments.select("fine_id", F.lit(True).alias("paid"))])
         .groupBy("fine_id")

@@ -68,6 +68,7 @@ def stream_top_titles_by_genre(
     spark: SparkSession,
     source: str,
     store: str | None = None,
+    feed: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
     n: int = 10,
@@ -91,6 +92,6 @@ def stream_top_titles_by_genre(
             totals = add_counts(tx, "title_counts", arrived, ["genre_name", "title"])
             tx.replace("title_leaderboard", _next_leaders(tx.read("title_leaderboard"), arrived, totals, n))
 
-    lent_books = read_stream(spark, source, LOANS, files_per_batch).select("book_id")
+    lent_books = read_stream(spark, feed or source, LOANS, files_per_batch).select("book_id")
     run_into_store(lent_books, target, "top_titles", update, every=every)
     return target.read("title_leaderboard")

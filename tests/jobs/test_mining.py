@@ -19,7 +19,8 @@ WORKS = [
     [("Мост", 1, None), ("Мост, том 2", 1, None), ("Мост\nкнига вторая", 1, None), ('#1;\t"Мост" и другие', 1, None)],
     [("Мост", 3, "б/н"), ("Мост. Часть IV (2-е изд.)", 3, None)],
     [("Пост", 3, "б/н")],
-    [("Северные рассказы", 1, "999-0-000-00001-1"), ("Сборник", 1, "9990000000011")],
+    [("Северные рассказы", 1, "999-0-000-00001-1"), ("Северные рассказы и очерки", 1, "9990000000011")],
+    [("Южные сказки", 1, "9990000000011")],
     [("Повесть о маяке", 3, None), ("Повесть о мяаке", 3, None), ("Повесть о маяк", 3, None)],
     [("Летопись 1984 года", 3, "999-0-000-00001-1")],
     [("Летопись 1985 года", 3, None)],

@@ -61,8 +61,8 @@ def test_shuffled_batches_and_stops_give_the_same_table(spark, awkward, store, t
     assert_as_expected(job(spark, feed.source, store, files_per_batch=1).toArrow(), job.__name__, awkward)
 
 
-def test_a_fine_is_corrected_and_then_withdrawn_by_earlier_events(spark, store, tmp_path):
-    feed = Feed(tmp_path / "feed", VILLAGE, ["desk_events"])
+def test_a_fine_is_corrected_and_then_withdrawn_by_earlier_events(spark, village, store, tmp_path):
+    feed = Feed(tmp_path / "feed", {}, ["desk_events"])
     steps = [
         (event(1, "return", "2026-01-30", loan_id=50), []),
         (event(2, "checkout", "2026-01-10", loan_id=50), [60]),
@@ -71,7 +71,7 @@ def test_a_fine_is_corrected_and_then_withdrawn_by_earlier_events(spark, store,
     ]
     for arrival, amounts in steps:
         feed.deliver("desk_events", [arrival])
-        fines = circulation.stream_late_return_fines(spark, feed.source, store)
+        fines = circulation.stream_late_return_fines(spark, village, store, feed.source)
         assert [fine.amount for fine in fines.collect()] == amounts
 
 

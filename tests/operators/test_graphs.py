@@ -51,8 +51,8 @@ def test_page_rank_with_a_hub_dead_ends_and_unreached_nodes(split_spark):
     random = Random(4)
     edges = [(0, target, 1 + target % 3) for target in range(1, 1500)]
     edges += [(random.randrange(-20, 300), random.randrange(300), random.randrange(1, 9)) for _ in range(900)]
-    scores = dict(rows(page_rank(frame(split_spark, edges, "node long, target long, weight long"), 4, 0.85)))
-    assert scores == pytest.approx(page_rank_by_matrix(edges, 4), rel=1e-10)
+    scores = dict(rows(page_rank(frame(split_spark, edges, "node long, target long, weight long"), 7, 0.85)))
+    assert scores == pytest.approx(page_rank_by_matrix(edges, 7), rel=1e-10)
 
 
 def test_no_edges_give_no_rows(spark):
