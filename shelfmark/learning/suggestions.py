@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.defaults import QUARTER_CUTOFF
 from shelfmark.learning.evaluation import BASELINE, MODEL, report_quality
-from shelfmark.operators.frames import materialize, stack
+from shelfmark.operators.frames import materialize, partitions_for, stack
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.reports.relations import books_read
-from shelfmark.session import shuffle_partitions
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Snapshot, Store, Transaction
 
@@ -91,7 +90,7 @@ def first_new_books(saved: Snapshot, history: DataFrame, n: int) -> DataFrame:
         lookup(groups, runs, "group", spread_by="reader_id")
         .withColumn("last", F.least("last", F.col("first") + F.col("had") + (n - 1)))
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(STRETCH))))
-        .repartition(shuffle_partitions(saved.spark), "reader_id", "first")
+        .repartition(partitions_for(history), "reader_id", "first")
         .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + (STRETCH - 1)))))
     )
     read_in_groups = lookup(history, groups, "reader_id", spread_by="book_id")

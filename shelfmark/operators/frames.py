@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.session import scratch_path, shared_folder
+from shelfmark.session import scratch_path, shared_folder, shuffle_partitions
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
@@ -21,12 +21,21 @@ MAX_CONCURRENT_JOBS = 6
 # A Parquet table up to the larger size may be a single row group, which only one task can read.
 WORTH_SPREADING_BYTES, ROW_GROUP_BYTES = 2**19, 2**27
 
+# Compressed Parquet grows about tenfold as rows, so this much of it makes a partition.
+PARTITION_BYTES = 2**23
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size figure by which Spark plans ``rows``. It comes from file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def partitions_for(table: DataFrame) -> int:
+    """A partition count for a shuffle that Spark must not coalesce: by size, from the cores up to the setting."""
+    wanted = max(table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table) // PARTITION_BYTES)
+    return min(wanted, shuffle_partitions(table.sparkSession))
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal a modest table over all cores ahead of costly work per row. A large one has enough splits already."""
     if WORTH_SPREADING_BYTES <= estimated_bytes(table) <= ROW_GROUP_BYTES:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.frames import cached, estimated_bytes, materialize
+from shelfmark.operators.frames import cached, estimated_bytes, materialize, partitions_for
 from shelfmark.session import shuffle_partitions
 
 SAMPLE_ONE_IN = 100
@@ -94,7 +94,7 @@ def repeated_lookup(rows: DataFrame, on: str, *, spread_by: str) -> Iterator[Cal
     The rows are salted, shuffled, sorted and cached once, so a pass moves only its parent.
     """
     salting = Salting.sampled(rows, [on], spread_by)
-    dealt = salting.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *salting.keys)
+    dealt = salting.deal(rows).repartition(partitions_for(rows), *salting.keys)
     with cached(dealt.sortWithinPartitions(*salting.keys)) as arranged:
         yield lambda parent: salting.join(arranged.hint("merge"), parent)
 
