@@ -27,6 +27,15 @@ def money_total(amount: str = "amount", where: Column | None = None) -> Column:
     return or_zero(F.sum(counted)).cast(MONEY)
 
 
+def to_cents(amount: str) -> Column:
+    """Money as a whole number. Sums of sums outgrow Spark's fast decimals, but not its integers."""
+    return (F.col(amount) * 100).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def quotient(numerator: Column, denominator: Column) -> Column:
     """One whole number over another to 18 places, enough to tell a true half; null over zero."""
     return F.try_divide(numerator.cast("decimal(20,0)"), denominator.cast("decimal(20,0)"))

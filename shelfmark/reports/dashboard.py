@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arithmetic import money_total
+from shelfmark.functions.arithmetic import from_cents, money_total, or_zero, to_cents
 from shelfmark.functions.lending import is_late_return, is_returned, is_unpaid
 from shelfmark.functions.periods import ALL, month_label, or_all
 from shelfmark.model import BOOKS, FINES, GENRES, LOANS, TABLES, Library
@@ -52,28 +52,32 @@ def rows_in_genres(lib: Library, genres: Sequence[str]) -> DataFrame:
 def genre_month_cube(lib: Library) -> DataFrame:
     """The key measures by genre and month with all subtotals; ``active_readers`` is exact at every level.
 
-    Loans are first summed per reader and cell, so the cube multiplies those sums and not the loans.
+    Readers are marked as bits in words of 64 ids. Words combine like sums do, so loans are first
+    reduced per cell and word, and the cube multiplies only those rows.
     """
-    amounts = [money_total(name).alias(name) for name in ("accrued_amount", "unpaid_amount")]
-    per_reader = (
+    counts = {
+        "loans_count": F.count("*"),
+        "returned_total": F.count_if(is_returned()),
+        "overdue_count": F.count_if(is_late_return()),
+    }
+    amounts = {name: F.sum(to_cents(name)) for name in ("accrued_amount", "unpaid_amount")}
+    sums = {**counts, **amounts}
+    reader_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("reader_id", F.lit(64)).cast("int"))
+    levels = [["genre_name", "month", "word"], ["genre_name", "word"], ["month", "word"], ["word"]]
+    return (
         with_genre(lib.loans, lib)
         .join(fines_per_loan(lib.fines), "loan_id", "left")
-        .groupBy("genre_name", loan_month(), "reader_id")
-        .agg(
-            F.count("*").alias("loans"),
-            F.count_if(is_returned()).alias("returned"),
-            F.count_if(is_late_return()).alias("late"),
-            *amounts,
-        )
-    )
-    return (
-        per_reader.cube("genre_name", "month")
+        .groupBy("genre_name", loan_month(), F.shiftright("reader_id", 6).alias("word"))
+        .agg(F.bit_or(reader_bit).alias("readers"), *(total.alias(name) for name, total in sums.items()))
+        .groupingSets(levels, *levels[0])
+        .agg(F.bit_or("readers").alias("readers"), *(F.sum(name).alias(name) for name in sums))
+        .groupBy("genre_name", "month")
         .agg(
-            F.sum("loans").alias("loans_count"),
-            F.count_distinct("reader_id").alias("active_readers"),
-            F.sum("returned").alias("returned_total"),
-            F.sum("late").alias("overdue_count"),
-            *amounts,
+            F.sum("loans_count").alias("loans_count"),
+            F.sum(F.bit_count("readers")).alias("active_readers"),
+            F.sum("returned_total").alias("returned_total"),
+            F.sum("overdue_count").alias("overdue_count"),
+            *(from_cents(or_zero(F.sum(name))).alias(name) for name in amounts),
         )
         .transform(label_cells)
     )

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.operators.frames import cached, stack
-from shelfmark.session import shuffle_partitions
+from shelfmark.operators.frames import materialize, stack
 from shelfmark.sources.store import Store, Transaction
 
 # RocksDB state need not fit in memory, and with a changelog a batch saves only what it changed.
@@ -60,19 +59,16 @@ def run_into_store(
     mark = f"streamed {name}"
 
     def commit(batch: DataFrame, number: int) -> None:
+        if output_mode != "append":
+            # Computing a batch saves its state, so that must happen once, even for a batch that is then skipped.
+            batch = materialize(batch)
         if number >= (store.mark(mark) or 0):
             with store.transaction() as tx:
                 apply(batch, tx)
                 tx.set_mark(mark, number + 1)
 
-    def commit_with_state(batch: DataFrame, number: int) -> None:
-        # The batch must be computed exactly once, even a replayed one, for its state to be saved.
-        # Coalescing keeps its partitions but drops its sort order, with which Spark fails to cache it.
-        with cached(batch.coalesce(shuffle_partitions(batch.sparkSession))) as computed:
-            commit(computed, number)
-
     writer = (
-        stream.writeStream.foreachBatch(commit if output_mode == "append" else commit_with_state)
+        stream.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
         .option("checkpointLocation", store.folder.path(f"_streams/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
