@@ -52,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or write its result."""
     options = vars(build_parser().parse_args(arguments))
     name, show, to_parquet, to_csv = map(options.pop, ("job", "show", "to_parquet", "to_csv"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -17,5 +17,6 @@ def has_expected_sql(name: str) -> bool:
 
 
 def expected_sql(name: str) -> str:
+    """The statement of that name, with those that it builds on filled in."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
     return template.safe_substitute({part: expected_sql(part) for part in template.get_identifiers()})

@@ -44,6 +44,7 @@ def defect() -> Column:
 
 
 def arrived_late() -> Column:
+    """The log received the event more than ``LATE_AFTER_HOURS`` after the desk's clock says it happened."""
     return F.col("received_at") > F.col("event_time") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
 
 

@@ -3,7 +3,7 @@
 A partition is judged by its bipartite modularity: the share of reader-book links inside communities,
 less the share that chance would put there (Barber, "Modularity and community detection in bipartite
 networks", 2007). Given the books' communities, the best one for every reader is a join and an
-aggregation, and the other way round. The two steps alternate, and communities that gain by it merge.
+aggregation, and vice versa. The two steps alternate, and communities that gain by it merge.
 No step lowers the modularity. An account that borrows everything is no closer to one community than
 chance explains, so it does not pull them together.
 """

@@ -44,7 +44,7 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(two_steps.select("node", leader.alias("leader")))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that are left between different leaders."""
     edges = edges.withColumn("edge", F.xxhash64("node", "other"))
     for end in ("node", "other"):
@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(edges), []
     while not merges or not edges.isEmpty():
         merges.append(_elect_leaders(edges, seed=len(merges)))
-        edges = _contract(edges, merges[-1])
+        edges = _between_leaders(edges, merges[-1])
     leaders = merges.pop()
     for earlier in reversed(merges):
         leaders = materialize(_follow(earlier, "leader", leaders, spread_by="node"))

@@ -19,6 +19,7 @@ BLOCK_BITS = 12
 
 
 def index_in_partition(increasing_id: Column) -> Column:
+    """A row's place in its partition, from 0, read from its ``monotonically_increasing_id``."""
     return increasing_id.bitwiseAND(2**_INDEX_BITS - 1)
 
 

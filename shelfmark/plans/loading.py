@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.defaults import EXTRACT_DAY
-from shelfmark.model import FINES, INCOMING_BOOKS, INCOMING_LOANS, INCOMING_READERS, INCOMING_TABLES, LOANS, Table
+from shelfmark.model import (
+    FINES,
+    INCOMING_BOOKS,
+    INCOMING_LOANS,
+    INCOMING_READERS,
+    INCOMING_TABLES,
+    LOANS,
+    Library,
+    Table,
+)
 from shelfmark.operators.frames import concurrently, materialize, stack
 from shelfmark.operators.numbering import largest_key, number_rows
 from shelfmark.plans.workspace import Workspace, fingerprint, quarantine_of
@@ -58,28 +67,25 @@ def _new_lines(lines: DataFrame, table: Table) -> DataFrame:
     return lines.where(F.col(key).isNull()) if key in table.columns else lines
 
 
+def _prepare(tx: Transaction, table: Table, lines: DataFrame, parents: Library, batch_id: str, day: date) -> DataFrame:
+    """Quarantine the lines that cannot load. Return the others as rows to store, with keys counted from 1."""
+    screened, stored = materialize(with_reason(lines, table, parents)), table.feeds
+    tx.append(quarantine_of(table.name), screened.where(is_rejected()).withColumn("batch_id", F.lit(batch_id)))
+    rows = accepted(screened, table, day)
+    if stored is LOANS:
+        rows = with_loan_dates(rows, day)
+    return number_rows(rows, stored.key, [table.key]).select(stored.key, table.key, *stored.columns[1:])
+
+
 def _append(tx: Transaction, stored: Table, rows: DataFrame, origin: str, batch_id: str) -> DataFrame:
-    receipts = tx.append(_receipts_of(origin), rows.withColumn("batch_id", F.lit(batch_id)))
+    """Move keys that count from 1 behind the table's largest, append the rows and return their receipts."""
+    key = F.col(stored.key) + largest_key(tx.read(stored.name), stored.key)
+    receipts = tx.append(_receipts_of(origin), rows.withColumns({stored.key: key, "batch_id": F.lit(batch_id)}))
     if not receipts.isEmpty():
         tx.append(stored.name, receipts.select(*stored.columns))
     return receipts
 
 
-def _next_key(tx: Transaction, stored: Table) -> int:
-    return largest_key(tx.read(stored.name), stored.key) + 1
-
-
-def _load_table(tx: Transaction, table: Table, screened: DataFrame, batch_id: str, day: date) -> None:
-    stored = table.feeds
-    rows = accepted(screened, table, day)
-    if stored is LOANS:
-        rows = with_loan_dates(rows, day)
-    keyed = number_rows(rows, stored.key, [table.key], _next_key(tx, stored))
-    loaded = _append(tx, stored, keyed.select(stored.key, table.key, *stored.columns[1:]), table.name, batch_id)
-    if stored is LOANS:
-        _append(tx, FINES, late_return_fines(loaded, _next_key(tx, FINES)), LATE_RETURN_FINES, batch_id)
-
-
 def _load_tables(
     spark: SparkSession, source: str, store: str | None, batch: str | None, day: date, tables: Sequence[Table]
 ) -> LoadedBatch:
@@ -94,14 +100,13 @@ def _load_tables(
 
     with work.store.transaction() as tx:
 
-        def screen(table: Table) -> DataFrame:
-            screened = materialize(with_reason(lines[table], table, before))
-            rejected = screened.where(is_rejected()).withColumn("batch_id", F.lit(batch_ids[table]))
-            tx.append(quarantine_of(table.name), rejected)
-            return screened
+        def prepare(table: Table) -> DataFrame:
+            return _prepare(tx, table, lines[table], before, batch_ids[table], day)
 
-        for table, screened in concurrently(spark, screen, pending).items():
-            _load_table(tx, table, screened, batch_ids[table], day)
+        for table, rows in concurrently(spark, prepare, pending).items():
+            loaded = _append(tx, table.feeds, rows, table.name, batch_ids[table])
+            if table.feeds is LOANS:
+                _append(tx, FINES, late_return_fines(loaded), LATE_RETURN_FINES, batch_ids[table])
             tx.set_mark(marks[table])
     return LoadedBatch(work.store, batch_ids)
 

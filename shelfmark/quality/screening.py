@@ -35,6 +35,7 @@ def with_reason(rows: DataFrame, table: Table, lib: Library, rules: Sequence[str
 
 
 def is_rejected() -> Column:
+    """The row was given a ``reason`` why it cannot be stored."""
     return F.col("reason").isNotNull()
 
 

@@ -57,6 +57,7 @@ def with_running_total(months: DataFrame) -> DataFrame:
 
 
 def monthly_running_total(lib: Library) -> DataFrame:
+    """Loans per month with the total up to that month, which does not restart with the year."""
     return with_running_total(monthly_loans(lib))
 
 

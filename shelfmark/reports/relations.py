@@ -32,6 +32,7 @@ def with_loan(fines: DataFrame, lib: Library, *columns: str) -> DataFrame:
 
 
 def with_book(rows: DataFrame, lib: Library, column: str, how: str = "inner", spread_by: str = "loan_id") -> DataFrame:
+    """Add a column of the book to rows that may name the same book any number of times."""
     return lookup(rows, lib.books.select("book_id", column), "book_id", how, spread_by=spread_by)
 
 
@@ -55,6 +56,7 @@ def book_totals_with_genre(totals: DataFrame, lib: Library) -> DataFrame:
 
 
 def loans_per_genre_and_month(lib: Library) -> DataFrame:
+    """The number of ``loans`` per ``genre_name`` and ``month``, without those that lack a stored book or genre."""
     return with_genre(lib.loans, lib).groupBy("genre_name", loan_month()).agg(F.count("*").alias("loans"))
 
 

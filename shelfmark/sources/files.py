@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
+    """The path with its wildcard characters escaped, since Spark's readers take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 

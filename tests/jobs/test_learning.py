@@ -48,7 +48,7 @@ def quality(spark, store, name):
 
 @pytest.fixture(scope="module")
 def other_future(tmp_path_factory):
-    """The awkward library with everything that the models are judged on turned round."""
+    """The awkward library with different outcomes for everything that the models are judged on."""
     tables = libraries.awkward()
 
     def altered(loan_id, book_id, reader_id, lent, due, returned, status):
