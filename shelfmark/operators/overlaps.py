@@ -5,9 +5,10 @@ therefore split. A *rare* member lies in a bounded number of sets, so counting o
 members is linear in the input. *Common* members are only looked up for pairs that are already known,
 and sets with the same common members, which are of one *kind*, share that work.
 
-That leaves the pairs whose shared members are all common. Prefix filtering finds them (Chaudhuri,
-Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006): sets that share
-k members still share one after each has set aside its k - 1 most frequent. No pair is missed.
+That leaves the pairs whose shared members are all common. They are sought between kinds, by prefix
+filtering (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning",
+2006): kinds that share k members still share one after each has set aside its k - 1 most frequent.
+No pair is missed.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from shelfmark.operators.ranking import top_per_group
 # The columns that describe a set, in the order by which sets compare, and their names for its partner.
 _SET = ("size", "set_id", "common", "kind")
 _AS_OTHER = dict(zip(_SET, ("other_size", "other_id", "other_common", "other_kind"), strict=True))
+_KINDS = ("kind", "other_kind")
 
 
 @dataclass(frozen=True)
@@ -67,18 +69,20 @@ class OverlapSearch:
         rows = lookup(rows, common_members, "member", "left", spread_by="set_id")
         sets = _describe_sets(rows, self.min_shared)
         rows = lookup(rows, sets, "set_id", spread_by="member")
-        rare, common = rows.where(F.isnull("frequency")), materialize(rows.where(F.isnotnull("frequency")))
+        is_rare, stands_for_kind = F.isnull("frequency"), F.col("set_id") == F.col("kind")
+        common = materialize(rows.where(~is_rare & stands_for_kind).select("kind", "member", "frequency"))
 
         met = (
-            stack([self._meetings_through_rare(rare), self._meetings_through_common(common, best)])
+            stack([self._meetings_through_rare(rows.where(is_rare)), self._meetings_through_common(sets, common, best)])
             .groupBy(*_SET, "other_id")
             .agg((F.count("skipped") + or_zero(F.max("skipped"))).alias("shared_rare"))
         )
         could_qualify = F.col("shared_rare") + F.least("common", "other_common") >= self._needed()
-        pairs = lookup(met, sets.withColumnsRenamed(_AS_OTHER), "other_id", spread_by="set_id").where(could_qualify)
+        pairs = lookup(met, sets.withColumnsRenamed(_AS_OTHER), "other_id", spread_by="set_id")
+        pairs = materialize(pairs.where(could_qualify))
         union = F.col("size") + F.col("other_size") - F.col("shared")
         return (
-            _with_shared_common(materialize(pairs), common)
+            lookup(pairs, _count_shared_common(pairs, common), _KINDS, "left", spread_by="set_id")
             .withColumn("shared", F.col("shared_rare") + or_zero("shared_common"))
             .where(F.col("shared") >= self._needed())
             .select("set_id", "other_id", "shared", (F.col("shared") / union).alias("similarity"))
@@ -105,28 +109,46 @@ class OverlapSearch:
             .select(*_SET, "skipped", F.explode(repeated).alias("other_id"))
         )
 
-    def _meetings_through_common(self, common: DataFrame, best: int | None) -> DataFrame:
-        """The pairs, smaller set first, that could qualify through their common members alone."""
-        eligible = common.where(
-            (F.col("common") >= self.min_shared) & (F.col("common") / F.col("size") >= self.min_similarity)
-        )
+    def _meetings_through_common(self, sets: DataFrame, common: DataFrame, best: int | None) -> DataFrame:
+        """The pairs, smaller set first, that qualify through their common members alone.
+
+        Of the partners that offer a kind the same overlap, only the smallest can be among a set's ``best``.
+        """
+
+        def suffices(shared: str, size: str) -> Column:
+            return (F.col(shared) >= self.min_shared) & (F.col(shared) / F.col(size) >= self.min_similarity)
+
+        def smallest(partners: DataFrame, *group: str) -> DataFrame:
+            if best is None:
+                return partners
+            # One more than needed, since a set is offered to itself too.
+            return top_per_group(partners, group, ["other_size", "other_id"], best + 1).drop("position")
+
+        eligible = sets.where(suffices("common", "size"))
         if eligible.isEmpty():
-            return eligible.select(*_SET).limit(0)
-        set_aside = top_per_group(eligible, ["set_id"], [F.desc("frequency"), "member"], self.min_shared - 1)
-        probes = targets = materialize(eligible.join(set_aside, ["set_id", "member"], "left_anti").drop("frequency"))
-        if best is not None:
-            # Sets of one kind all offer the same overlap here, so only the smallest can be among the best.
-            targets = materialize(top_per_group(probes, ["kind", "member"], ["size", "set_id"], best + 1))
+            return eligible.limit(0)
+        eligible_kinds = eligible.select("kind").distinct()
+        overlaps = self._overlapping_kinds(lookup(common, eligible_kinds, "kind", spread_by="member"))
+        partners = smallest(eligible.withColumnsRenamed(_AS_OTHER), "other_kind")
+        offers = lookup(partners, overlaps, "other_kind", spread_by="other_id")
+        offers = materialize(smallest(offers.where(suffices("shared_common", "other_size")), "kind", "shared_common"))
 
         this = F.struct(*_SET)
         other = F.struct(*(F.col(other_name).alias(name) for name, other_name in _AS_OTHER.items()))
         return (
-            lookup(probes, targets.withColumnsRenamed(_AS_OTHER), "member", spread_by="set_id")
-            .where((this != other) & (F.least("common", "other_common") >= self._needed()))
+            lookup(eligible, offers, "kind", spread_by="set_id")
+            .where((this != other) & (F.col("shared_common") >= self._needed()))
             .select(F.least(this, other).alias("smaller"), F.greatest(this, other)["set_id"].alias("other_id"))
             .select("smaller.*", "other_id")
         )
 
+    def _overlapping_kinds(self, common: DataFrame) -> DataFrame:
+        """``shared_common`` for at least those pairs of kinds that reach ``min_shared``, found by prefix filtering."""
+        set_aside = top_per_group(common, ["kind"], [F.desc("frequency"), "member"], self.min_shared - 1)
+        prefixes = materialize(common.join(set_aside, ["kind", "member"], "left_anti").select("kind", "member"))
+        met = lookup(prefixes, prefixes.toDF("other_kind", "member"), "member", spread_by="kind")
+        return _count_shared_common(met, common)
+
 
 def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
     """Each set's ``size`` and number of ``common`` members, and as its ``kind`` the first set with the same ones.
@@ -146,11 +168,9 @@ def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
     return materialize(sorted_into_kinds.select(*_SET))
 
 
-def _with_shared_common(pairs: DataFrame, common: DataFrame) -> DataFrame:
-    """Add ``shared_common``, null for none, by looking for one kind's common members in the other kind."""
-    kinds = ["kind", "other_kind"]
-    members = common.where(F.col("set_id") == F.col("kind")).select("kind", "member")
-    probes = lookup(pairs.select(*kinds).distinct(), members, "kind", spread_by="other_kind")
+def _count_shared_common(pairs: DataFrame, common: DataFrame) -> DataFrame:
+    """For each pair of kinds among ``pairs`` that shares common members, their number as ``shared_common``."""
+    members = common.select("kind", "member")
+    probes = lookup(pairs.select(*_KINDS).distinct(), members, "kind", spread_by="other_kind")
     found = lookup(probes, members.toDF("other_kind", "member"), ["other_kind", "member"], spread_by="kind")
-    counts = materialize(found.groupBy(*kinds).agg(F.count("*").alias("shared_common")))
-    return lookup(pairs, counts, kinds, "left", spread_by="set_id")
+    return materialize(found.groupBy(*_KINDS).agg(F.count("*").alias("shared_common")))
