@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from contextvars import ContextVar, copy_context
+from functools import reduce, wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.session import scratch_path, shared_folder, shuffle_partitions
+from shelfmark.session import scratch_path, setting, shared_folder, shuffle_partitions
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
@@ -24,6 +25,11 @@ WORTH_SPREADING_BYTES, ROW_GROUP_BYTES = 2**19, 2**27
 # Compressed Parquet grows about tenfold as rows, so this much of it makes a partition.
 PARTITION_BYTES = 2**23
 
+# Without this setting, shuffle files stay on disk until a garbage collection happens to notice them.
+PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_temporary: ContextVar[list[ScratchTable] | None] = ContextVar("temporary_tables", default=None)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size figure by which Spark plans ``rows``. It comes from file sizes and runs no job."""
@@ -49,15 +55,55 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class ScratchTable:
+    """A new Parquet table in the shared folder. It names its own path, so it can remove nothing but itself."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self.path = spark, scratch_path(spark, "step")
+        if (tables := _temporary.get()) is not None:
+            tables.append(self)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     Later steps can prune its columns, and Spark plans their joins from its measured size instead of
     an estimate, which in a loop would grow without bound.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows.sparkSession).write(rows)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends. No frame that reads them may outlive it."""
+    tables: list[ScratchTable] = []
+    outer = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for table in tables:
+            table.remove()
+
+
+def settled(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame ``materialize`` its result and free the tables and shuffles that led to it."""
+
+    @wraps(build)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        result = ScratchTable(rows.sparkSession)
+        with temporary_tables(), setting(rows.sparkSession, PROMPT_SHUFFLE_CLEANUP, "true"):
+            return result.write(build(rows, *arguments, **options))
+
+    return run
 
 
 @contextmanager
@@ -81,5 +127,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run an action for each item at the same time, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
         return {item: future.result() for item, future in running.items()}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmark.operators.frames import cached, estimated_bytes, materialize, partitions_for
@@ -14,7 +15,6 @@ from shelfmark.session import shuffle_partitions
 
 SAMPLE_ONE_IN = 100
 MIN_SAMPLED_ROWS = 5
-MAX_HOT_KEYS = 1000
 
 # A key is hot if it has this share of the rows that one shuffle partition should get.
 HOT_SHARE_OF_PARTITION = 0.25
@@ -27,57 +27,94 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _key_columns(on: str | Sequence[str]) -> tuple[str, ...]:
+    return (on,) if isinstance(on, str) else tuple(on)
+
+
+class HotKeys:
+    """The hot values of one or more keys of ``table``. One sample finds them all, when they are first needed.
+
+    A key has at most ``1 / HOT_SHARE_OF_PARTITION`` hot values per shuffle partition. They are known by
+    their hashes, which steer where rows go and never change a result.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str | Sequence[str]):
+        self.table, self._keys = table, [_key_columns(key) for key in keys]
+
+    def hashes(self, on: str | Sequence[str]) -> list[int]:
+        which = self._keys.index(_key_columns(on))
+        return sorted(row.hash for row in self._found if row.which == which)
+
+    def is_hot(self, on: str | Sequence[str]) -> Column:
+        """Whether the row's key is hot. The list reaches the JVM as one text, not by a call per element."""
+        columns, hashes = ", ".join(f"`{name}`" for name in _key_columns(on)), self.hashes(on)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+
+    @cached_property
+    def _found(self) -> list[Row]:
+        sample = self.table.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes"))
+        sample = sample.sample(1 / SAMPLE_ONE_IN, seed=0)
+        counts = sample.select(F.posexplode("hashes").alias("which", "hash")).groupBy("which", "hash").count()
+        sampled_rows = counts.agg(F.sum("count")).scalar() / len(self._keys)
+        limit = sampled_rows * HOT_SHARE_OF_PARTITION / shuffle_partitions(self.table.sparkSession)
+        return counts.where(F.col("count") >= F.greatest(limit, F.lit(MIN_SAMPLED_ROWS))).collect()
+
+
 @dataclass(frozen=True)
 class Salting:
     """Deals the rows of hot keys over all partitions, and repeats only those keys' parents to meet them.
 
-    ``spread_by`` is a column that varies among the rows of one key. ``hot`` holds hashes of the hot keys;
-    they steer where rows go and never change a result. Without any, both sides stay as they are.
+    ``spread_by`` is a column that varies among the rows of one key. Without hot keys, both sides stay as they are.
     """
 
     on: Sequence[str]
     spread_by: str
-    hot: Sequence[int] = ()
-
-    @classmethod
-    def sampled(cls, rows: DataFrame, on: Sequence[str], spread_by: str) -> Salting:
-        sample = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(SAMPLE_ONE_IN)) == 0)
-        # The rollup's grand total, which has no key, is among the largest counts.
-        counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        per_partition = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-        limit = max(per_partition * HOT_SHARE_OF_PARTITION, MIN_SAMPLED_ROWS)
-        return cls(on, spread_by, [key for key, count in largest.items() if count >= limit])
+    hot: HotKeys
+
+    @property
+    def needed(self) -> bool:
+        return bool(self.hot.hashes(self.on))
 
     @property
     def keys(self) -> list[str]:
-        return [*self.on, "_salt"] if self.hot else list(self.on)
+        return [*self.on, "_salt"] if self.needed else list(self.on)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), self._salts(rows))) if self.hot else rows
+        return rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), self._salts(rows))) if self.needed else rows
 
     def join(self, dealt: DataFrame, parent: DataFrame, how: str = "inner") -> DataFrame:
-        if self.hot:
+        if self.needed:
             parent = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts(parent) - 1)))
         return dealt.join(parent, self.keys, how).drop("_salt")
 
     def _salts(self, rows: DataFrame) -> Column:
         many = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION, MAX_SALTS)
-        return F.when(F.xxhash64(*self.on).isin(list(self.hot)), many).otherwise(1)
+        return F.when(self.hot.is_hot(self.on), many).otherwise(1)
 
 
 def lookup(
-    rows: DataFrame, parent: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    parent: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``parent`` that has one row, or a few, per key.
 
-    If either side is small enough, Spark broadcasts it and the other side is not shuffled. Otherwise
-    a sample shows which keys need ``Salting``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A small parent is broadcast, and few rows first pick their parents out, so the large side is not
+    shuffled. Otherwise a sample shows which keys need ``Salting``. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``. A chain of lookups passes the ``hot`` keys of the table that it starts
+    from; that table is then sized and sampled in place of ``rows``, and no earlier join runs twice.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(parent) or fits_broadcast(rows):
+    keys = list(_key_columns(on))
+    if fits_broadcast(parent) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(parent, keys, how)
-    salting = Salting.sampled(rows, keys, spread_by)
+    hot = hot or HotKeys(rows, keys)
+    if fits_broadcast(hot.table):
+        return rows.join(parent.join(hot.table.select(*keys), keys, "left_semi"), keys, how)
+    salting = Salting(keys, spread_by, hot)
     return salting.join(salting.deal(rows), parent, how)
 
 
@@ -93,7 +130,7 @@ def repeated_lookup(rows: DataFrame, on: str, *, spread_by: str) -> Iterator[Cal
 
     The rows are salted, shuffled, sorted and cached once, so a pass moves only its parent.
     """
-    salting = Salting.sampled(rows, [on], spread_by)
+    salting = Salting([on], spread_by, HotKeys(rows, on))
     dealt = salting.deal(rows).repartition(partitions_for(rows), *salting.keys)
     with cached(dealt.sortWithinPartitions(*salting.keys)) as arranged:
         yield lambda parent: salting.join(arranged.hint("merge"), parent)

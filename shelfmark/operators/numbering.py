@@ -1,4 +1,4 @@
-"""Consecutive numbers and neighbouring rows in a total order, without a single-task window."""
+"""Consecutive numbers, running totals and neighbouring rows in a total order, without a single-task window."""
 
 from __future__ import annotations
 
@@ -45,6 +45,19 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], st
     return ordered.withColumn(name, from_list(starts, "long", partition) + index_in_partition(F.col(name)))
 
 
+def with_running_total(rows: DataFrame, name: str, value: str, order_by: Sequence[str]) -> DataFrame:
+    """Add ``name``: the sum of the whole numbers ``value`` up to this row, in the unique order ``order_by``.
+
+    As in ``number_rows``, each range of the order is summed on its own, from the total of those before it.
+    """
+    ranged = materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranged.groupBy("_range").sum(value).collect())
+    starts = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0))
+    so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = from_list(starts, "long", F.col("_range")) + F.sum(value).over(so_far)
+    return ranged.withColumn(name, total).drop("_range")
+
+
 def with_next(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every row but the last, with ``columns`` of the row after it as the struct ``next``.
 

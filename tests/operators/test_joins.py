@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import Salting, fits_broadcast, flag_orphans, lookup, matching, repeated_lookup
+from shelfmark.operators.joins import HotKeys, fits_broadcast, flag_orphans, lookup, matching, repeated_lookup
 from tests.support import bag, frame
 
 SIZE = 30_000
@@ -21,8 +21,25 @@ def test_salted_lookup_equals_a_plain_join(split_spark, how):
 
 def test_only_keys_that_would_swamp_a_partition_are_hot(split_spark):
     rows, _ = skewed(split_spark)
-    assert len(Salting.sampled(rows, ["key"], "id").hot) == 2
-    assert not Salting.sampled(rows.where("key <> 7"), ["key"], "id").hot
+    assert len(HotKeys(rows, "key").hashes("key")) == 2
+    assert not HotKeys(rows.where("key <> 7"), "key").hashes("key")
+
+
+def test_every_key_over_the_threshold_is_hot_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(6_000_000, numPartitions=2).selectExpr("id % 1500 AS key")
+    assert len(HotKeys(rows, "key").hashes("key")) == 1500
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_few_rows_pick_their_parents_out_before_any_shuffle(spark, how):
+    rows, parent = frame(spark, [(1, 5), (2, -1), (3, None)], "id long, key long"), spark.range(10**7).toDF("key")
+    joined = lookup(rows, parent, "key", how, spread_by="id")
+    assert sorted(row.id for row in joined.collect()) == {"left": [1, 2, 3], "left_semi": [1], "left_anti": [2, 3]}[how]
+    plan = joined._jdf.queryExecution().executedPlan().toString().splitlines()
+    above_parent = [plan[line - 2 : line] for line, step in enumerate(plan) if "Range (0, 10000000" in step]
+    assert above_parent and all("BroadcastHashJoin" in "".join(steps) for steps in above_parent)
 
 
 def test_a_hot_key_is_spread_over_all_partitions(split_spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.numbering import largest_key, number_rows, with_next
+from shelfmark.operators.numbering import largest_key, number_rows, with_next, with_running_total
 from shelfmark.operators.ranking import top_per_group, with_rank
 from tests.support import bag
 
@@ -29,6 +29,12 @@ def test_no_rows_get_no_numbers(values):
     assert largest_key(nothing, "id") == 0
 
 
+def test_running_totals_carry_on_across_ranges(values):
+    expected = values.withColumn("total", F.sum("id").over(Window.orderBy("team", "value", "id")))
+    assert bag(with_running_total(values, "total", "id", ["team", "value", "id"])) == bag(expected)
+    assert with_running_total(values.limit(0), "total", "id", ["id"]).isEmpty()
+
+
 def test_neighbours_are_found_across_blocks_and_partitions(values):
     expected = values.withColumn("next", F.lead(F.struct("id")).over(Window.orderBy("team", "value", "id")))
     assert bag(with_next(values, ["team", "value", "id"], ["id"])) == bag(expected.where("next IS NOT NULL"))

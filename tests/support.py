@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmark.expected import expected_sql
 from shelfmark.model import TABLES
+from shelfmark.session import shared_folder
 from shelfmark.sources.files import Folder
 
 
@@ -46,6 +48,11 @@ def bag(result):
     return Counter(rows(result))
 
 
+def scratch_tables(spark):
+    """The names of the intermediate tables that now lie in the shared folder."""
+    return {path.name for path in Path(urlparse(shared_folder(spark)).path).glob("step-*")}
+
+
 def query(source, statement):
     """The result of a DuckDB statement over a folder of extracts, as an Arrow table."""
     with duckdb.connect() as database:

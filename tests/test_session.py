@@ -2,8 +2,9 @@ from unittest import mock
 
 import pytest
 
-from shelfmark.operators.frames import materialize
+from shelfmark.operators.frames import concurrently, materialize, settled, temporary_tables
 from shelfmark.session import shared_folder
+from tests.support import scratch_tables
 
 
 def cluster_session(configured, current=None):
@@ -28,3 +29,19 @@ def test_the_setting_wins_over_an_earlier_folder():
     session = cluster_session("hdfs:///shared/", current="file:/tmp/earlier")
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
+def test_a_block_removes_its_own_tables_even_if_it_fails_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    before = scratch_tables(spark)
+    with pytest.raises(ZeroDivisionError), temporary_tables():
+        concurrently(spark, lambda size: materialize(spark.range(size)), [1, 2])
+        assert len(scratch_tables(spark) - before) == 2
+        raise ZeroDivisionError
+    assert scratch_tables(spark) == before and earlier.count() == 3
+
+
+def test_a_settled_function_leaves_only_its_result(spark):
+    before = scratch_tables(spark)
+    result = settled(lambda rows: materialize(materialize(rows).where("id > 0")))(spark.range(3))
+    assert len(scratch_tables(spark) - before) == 1 and result.count() == 2
