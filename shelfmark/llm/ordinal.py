@@ -40,28 +40,28 @@ def _gradients(scores: np.ndarray, free: np.ndarray, ranks: np.ndarray) -> tuple
 
 
 def fit(
-    examples: np.ndarray, features: np.ndarray, ranks: np.ndarray, n_features: int, sparsity: float
+    examples: np.ndarray, features: np.ndarray, ranks: np.ndarray, lasso: np.ndarray, ridge: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of highest likelihood, less ``sparsity`` times the sum of the absolute weights.
+    """The weights and thresholds of highest likelihood, less each feature's ``lasso`` and ``ridge`` penalty.
 
     Example ``examples[i]`` has feature ``features[i]``. ``ranks`` holds each example's grade, counted from 0
     without gaps; there are at least two. The method is proximal Adam on the whole sample, so it is repeatable.
     """
-    shares = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
+    n_features, shares = len(lasso), np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     start = np.log(shares / (1 - shares))
     parameters = np.concatenate((np.zeros(n_features), start[:1], np.log(np.diff(start))))
-    penalties = np.concatenate((np.full(n_features, sparsity), np.zeros(len(start))))
+    lasso, ridge = (np.pad(penalty, (0, len(start))) for penalty in (lasso, ridge))
     # A gap is a logarithm, so it takes smaller steps.
     paces = np.concatenate((np.ones(n_features + 1), np.full(len(start) - 1, 0.1))) * STEP_SIZE
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         scores = np.bincount(examples, parameters[features], len(ranks))
         by_score, by_free = _gradients(scores, parameters[n_features:], ranks)
-        gradient = np.concatenate((np.bincount(features, by_score[examples], n_features), by_free))
+        gradient = np.concatenate((np.bincount(features, by_score[examples], n_features), by_free)) + ridge * parameters
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
         warm_up_and_down = min(step / 60, 1 - (step - 1) / STEPS)
-        rates = paces * warm_up_and_down / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + sparsity + 1e-8)
+        rates = paces * warm_up_and_down / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + lasso + 1e-3)
         moved = parameters - rates * mean / (1 - _MEAN_DECAY**step)
-        parameters = np.sign(moved) * np.maximum(np.abs(moved) - rates * penalties, 0)
+        parameters = np.sign(moved) * np.maximum(np.abs(moved) - rates * lasso, 0)
     return parameters[:n_features], _ascending(parameters[n_features:])

@@ -25,11 +25,13 @@ from shelfmark.llm.documents import text_bytes, whole_text, with_fields
 from shelfmark.operators.frames import materialize, spread, temporary_tables
 
 MAX_EXAMPLES, MAX_WORDS = 40_000, 20_000
-SPARSITY = 0.3
 
 # A word is a feature if its documents' mean grade is this many standard errors from that of all documents.
 MIN_EVIDENCE = 3.0
 
+# The penalties on the weight of a word with just that evidence. They fall with the square of the evidence.
+LASSO, RIDGE = 0.5, 0.25
+
 # A word marks abuse if this share of the documents that hold it are flagged, with one clean document added.
 ABUSIVE_SHARE = 0.8
 
@@ -109,7 +111,7 @@ def grade_flagged(examples: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     return materialize(_with_features(examples, vocabulary).select("example", grade.alias("grade"), "words"))
 
 
-def fit_severity(examples: DataFrame, max_words: int = MAX_WORDS, sparsity: float = SPARSITY) -> SeverityModel:
+def fit_severity(examples: DataFrame, max_words: int = MAX_WORDS) -> SeverityModel:
     """Fit a model with at most ``max_words`` weights to ``labelled_examples``.
 
     With examples of a single grade, the model gives every text that grade; without any, grade 0.
@@ -118,19 +120,22 @@ def fit_severity(examples: DataFrame, max_words: int = MAX_WORDS, sparsity: floa
     if not deviation:
         return SeverityModel({}, (), (round(mean or 0),))
     evidence = F.round(F.abs(F.col("total") - mean * F.col("holders")) / (deviation * F.sqrt("holders")), 6)
-    telling = _word_figures(examples).where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "word")
-    vocabulary = [row.word for row in telling.take(max_words)]
+    telling = _word_figures(examples).select("word", evidence.alias("evidence"))
+    chosen = dict(telling.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "word").take(max_words))
+    vocabulary, doubt = list(chosen), (MIN_EVIDENCE / np.array(list(chosen.values()))) ** 2
 
     table = _with_features(examples, vocabulary).drop("words").toArrow().sort_by("example")
     features = table["features"].combine_chunks()
     grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
     holders = pc.list_parent_indices(features).to_numpy()
-    weights, thresholds = ordinal.fit(holders, features.flatten().to_numpy(), ranks, len(vocabulary), sparsity)
+    weights, thresholds = ordinal.fit(holders, features.flatten().to_numpy(), ranks, LASSO * doubt, RIDGE * doubt)
     used = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight}
     return SeverityModel(used, thresholds.tolist(), grades.tolist())
 
 
-def fit_from_flags(docs: DataFrame, labels: DataFrame, flag: str = "toxic", max_examples: int = MAX_EXAMPLES) -> SeverityModel:
+def fit_from_flags(
+    docs: DataFrame, labels: DataFrame, flag: str = "toxic", max_examples: int = MAX_EXAMPLES
+) -> SeverityModel:
     """A model of four grades from labels that only say whether a document is toxic."""
     with temporary_tables():
         flags = labels.select("doc_id", (F.col(flag).cast("int") > 0).alias("flagged"))
