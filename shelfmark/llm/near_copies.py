@@ -152,7 +152,9 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 @settled
-def _pairs_across_groups(members: DataFrame, candidates: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_across_groups(
+    members: DataFrame, candidates: DataFrame, groups: DataFrame, threshold: Fraction
+) -> DataFrame:
     """Among the members of buckets that span groups, every pair from two groups that can reach the threshold."""
 
     def with_component(nodes: DataFrame) -> DataFrame:
@@ -205,7 +207,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @settled
 def _components(links: DataFrame) -> DataFrame:
-    """The ``component`` of each linked ``node``. Tasks of bounded size contract their links before they are joined up."""
+    """The ``component`` of each linked ``node``. Tasks of bounded size first contract their own links."""
     tasks = links.count() // LINKS_PER_TASK + 1
     stars = links.repartition(tasks).mapInArrow(_union_find, "node long, other long")
     return connected_components(stars) if tasks > 1 else stars.toDF("node", "component")

@@ -41,7 +41,9 @@ def test_only_conflicting_content_is_escaped():
     assert spans == [(34, 54)]
 
 
-@pytest.mark.parametrize("text", ["", "x<s>", "<s>x", "<s>[INST]a", "<s>[INST]a</s>", "<s>[/INST]", "<s>[ROLE]a[/ROLE]"])
+@pytest.mark.parametrize(
+    "text", ["", "x<s>", "<s>x", "<s>[INST]a", "<s>[INST]a</s>", "<s>[/INST]", "<s>[ROLE]a[/ROLE]"]
+)
 def test_the_parser_refuses_what_breaks_the_grammar(text):
     with pytest.raises(ValueError):
         INSTRUCT.parse(text)

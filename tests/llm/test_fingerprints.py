@@ -54,7 +54,8 @@ def test_an_excerpt_is_found_wherever_it_stands(rarity):
 
 
 def test_columns_with_null_empty_short_and_repeated_texts(spark, rarity):
-    docs = documents(spark, [None, "", "short", "short", prose(300, 6)]).withColumn("digest", fingerprint("text", rarity))
+    docs = documents(spark, [None, "", "short", "short", prose(300, 6)])
+    docs = docs.withColumn("digest", fingerprint("text", rarity))
     compared = docs.withColumn("near", likeness("digest", F.lit(digests([b"short"], rarity)[0])))
     compared = compared.withColumn("blank", likeness("digest", F.lit(None).cast("binary")))
     assert by_id(compared, "near", "blank") == [(0, 1), (0, 1), (1, 0), (1, 0), (0, 0)]

@@ -47,7 +47,8 @@ def test_sketches_merge_into_the_sketch_of_the_union(size):
 def test_the_joint_estimate_is_centred_on_the_similarity(size, other_size, common):
     starts, truth = range(0, 200_000, 1000), common / (size + other_size - common)
     some = np.array([setsketch.sketch(elements(at, at + size)) for at in starts])
-    others = np.array([setsketch.sketch(elements(at + size - common, at + size - common + other_size)) for at in starts])
+    later = (at + size - common for at in starts)
+    others = np.array([setsketch.sketch(elements(at, at + other_size)) for at in later])
     joint = setsketch.JointLikelihood(some, others, np.full(200, size), np.full(200, other_size))
     assert joint.estimate().mean() == pytest.approx(truth, abs=0.01) and joint.estimate().std() < 0.04
     assert set(joint.may_reach(0.8, 1e-9)) == {truth >= 0.8}

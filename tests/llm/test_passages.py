@@ -27,7 +27,8 @@ def by_counting_every_window(texts, length):
 
 
 def found(docs, *options):
-    return [([*map(tuple, runs)], kept) for runs, kept in by_id(drop_repeated_passages(docs, *options), "removed", "kept_bytes")]
+    shortened = by_id(drop_repeated_passages(docs, *options), "removed", "kept_bytes")
+    return [([*map(tuple, runs)], kept) for runs, kept in shortened]
 
 
 @pytest.fixture(scope="module")
