@@ -31,7 +31,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take widely shared lines out of the texts and bring ``n_chars`` up to date. All rows stay, and null stays null."""
+    """Take widely shared lines out of the texts and bring ``n_chars`` up to date. All rows and nulls stay."""
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))
     cleaned = _restored(lines.drop_shared_lines(_set_aside(docs)).withColumn("text", text))
     if "n_chars" not in docs.columns:
