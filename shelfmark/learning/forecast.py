@@ -1,9 +1,10 @@
 """Monthly demand per genre, forecast from season and trend.
 
-A month's forecast is the same month of the last year, so that every genre keeps its own peaks, carried
-forward by the trend. The trend is the yearly growth of the recent months over the same months a year
-before. For a genre too young to have seen the month, the mean of its months stands in. After the first
-aggregation a genre has at most 24 rows, so windows stay small.
+A month's forecast is a mean of the same month in all earlier years, so that every genre keeps its own peaks.
+Each year is scaled to the level of the last and carried forward by the trend, and recent years weigh most.
+The trend is the yearly growth of each month over the same month a year before, again weighted towards the
+recent ones. For a genre too young to have seen the month, the mean of its months stands in. After the first
+aggregation a genre has one row per month, so windows stay small.
 """
 
 from __future__ import annotations
@@ -31,13 +32,16 @@ STEADY_PRIOR_LOANS = 20
 # In the trend, a month weighs this much of the month after it.
 MONTHLY_DECAY = 0.7
 
+# In the season, a loan weighs this much of one made a year later.
+YEARLY_DECAY = 0.5
+
 
 def _history(counts: DataFrame) -> DataFrame:
-    """The last 24 months before the cutoff, or those since the genre's first loan, quiet months included."""
+    """Every month from the genre's first loan up to the cutoff, quiet months included."""
     past = counts.where(F.col("offset") < 0)
     return (
         past.groupBy("genre_name")
-        .agg(F.sequence(F.greatest(F.min("offset"), F.lit(-24)), F.lit(-1)).alias("offsets"))
+        .agg(F.sequence(F.min("offset"), F.lit(-1)).alias("offsets"))
         .select("genre_name", F.explode("offsets").alias("offset"))
         .join(past, ["genre_name", "offset"], "left")
         .withColumn("loans", or_zero("loans"))
@@ -54,6 +58,20 @@ def _with_growth(history: DataFrame) -> DataFrame:
     return history.withColumns({"now": now.over(genre), "before": before.over(genre)}).withColumn("growth", growth)
 
 
+def _levelled(history: DataFrame) -> DataFrame:
+    """Add ``years_ago``, that year's loans ``in_year``, and the month's loans ``levelled`` to the last year.
+
+    The genre's first year may be incomplete; it is compared with the same months of the last year.
+    """
+    history = history.withColumn("years_ago", F.floor((-1 - F.col("offset")) / 12))
+    same_month = Window.partitionBy("genre_name", F.pmod("offset", F.lit(12))).orderBy("years_ago")
+    same_year = Window.partitionBy("genre_name", "years_ago")
+    scale = F.try_divide(F.sum("last_year").over(same_year), F.col("in_year"))
+    levelled = F.when(F.col("years_ago") == 0, F.col("loans")).otherwise(F.col("loans") * scale)
+    figures = {"last_year": F.first("loans").over(same_month), "in_year": F.sum("loans").over(same_year)}
+    return history.withColumns(figures).withColumn("levelled", levelled)
+
+
 def forecast_months(counts: DataFrame, cutoff: date, months: int) -> DataFrame:
     """Forecast ``months`` months, starting with that of ``cutoff``, from ``loans`` per ``genre_name`` and ``month``.
 
@@ -63,15 +81,16 @@ def forecast_months(counts: DataFrame, cutoff: date, months: int) -> DataFrame:
         "genre_name", (month_number("month") - month_number(F.lit(cutoff))).alias("offset"), "loans"
     )
     distance = F.col("target") - F.col("offset")
-    carried_forward = F.col("loans") * F.pow("growth", distance / 12)
+    carried_forward = F.col("levelled") * F.pow("growth", distance / 12 - F.col("years_ago"))
+    weight = F.when(distance % 12 == 0, F.pow(F.lit(YEARLY_DECAY), "years_ago") * (F.col("in_year") + 1))
+    in_season = F.try_divide(F.sum(weight * carried_forward), F.sum(F.when(F.isnotnull("levelled"), weight)))
     return (
-        _with_growth(_history(counts))
-        .where(F.col("offset") >= -12)
+        _levelled(_with_growth(_history(counts)))
         .withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy("genre_name", "target")
         .agg(
-            F.coalesce(F.avg(F.when(distance % 12 == 0, carried_forward)), F.avg(carried_forward)).alias("forecast"),
-            (F.sum("loans") / 12).alias("baseline_loans"),
+            F.round(F.coalesce(in_season, F.avg(carried_forward)), 9).alias("forecast"),
+            (F.sum(F.when(F.col("years_ago") == 0, F.col("loans"))) / 12).alias("baseline_loans"),
         )
         .join(counts.withColumnRenamed("offset", "target"), ["genre_name", "target"], "left")
         .select(

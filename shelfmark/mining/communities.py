@@ -2,119 +2,185 @@
 
 A partition is judged by its bipartite modularity: the share of reader-book links inside communities,
 less the share that chance would put there (Barber, "Modularity and community detection in bipartite
-networks", 2007). Given the books' communities, the best one for every reader is a join and an
-aggregation, and vice versa. The two steps alternate, and communities that gain by it merge.
-No step lowers the modularity. An account that borrows everything is no closer to one community than
-chance explains, so it does not pull them together.
+networks", 2007). Every book starts as a community of its own. Given the books' communities, the best one
+for every reader is a join and an aggregation, and vice versa. The two steps alternate, and communities that
+gain by it merge, until none does and the modularity has settled. No step lowers it, and labels travel only
+along links, so unconnected circles never meet. An account that borrows everything is no closer to one
+community than chance explains, so it does not pull them together.
+
+There may be as many communities as books. Their weights are tables, and only totals are collected.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arithmetic import from_list
-from shelfmark.functions.draws import Draws
+from shelfmark.functions.arithmetic import or_zero
 from shelfmark.model import Library
-from shelfmark.operators.frames import materialize
-from shelfmark.operators.joins import lookup, repeated_lookup
+from shelfmark.operators.frames import ScratchTable, materialize, settled, stack, temporary_tables
+from shelfmark.operators.joins import lookup, repeated_lookup, with_group_figures
+from shelfmark.operators.numbering import number_rows
 from shelfmark.reports.relations import books_read
 
 logger = logging.getLogger(__name__)
 
 READER, BOOK = "reader", "book"
 
-# The search starts with each genre cut into this many random parts, which are free to regroup.
-PARTS_PER_GENRE = 8
-MIN_GAIN = 0.005
-MAX_PASSES = 15
+# The modularity counts as settled once a pass without merges raises it by less than this.
+TOLERANCE = 0.001
 
+Join = Callable[[DataFrame], DataFrame]
 
-def _best_communities(linked: DataFrame, member: str, chance: np.ndarray) -> DataFrame:
-    """Put each member where its links most exceed ``chance``, each community's share of the other side's links.
 
-    ``linked`` has a row per link, with the ``community`` of its other end. The ``tally`` counts those.
-    """
+def _with_shares(members: DataFrame, key: str, total: int) -> DataFrame:
+    """Each member's ``community``, and that community's ``share`` of all links on the members' side."""
+    shares = members.groupBy("community").agg((F.sum("links") / total).alias("share"))
+    return lookup(members, shares, "community", spread_by=key).select(key, "community", "share")
 
-    def surplus(vote: Column) -> Column:
-        expected = F.col("links") * from_list(chance.tolist(), "double", vote["community"])
-        return F.struct(vote["count"] - expected, vote["community"].alias("community"))
 
-    return (
-        linked.groupBy(member, "community")
-        .count()
-        .groupBy(member)
-        .agg(F.sum("count").alias("links"), F.collect_list(F.struct("community", "count")).alias("tally"))
-        .withColumn("community", F.array_max(F.transform("tally", surplus))["community"])
-    )
+def _tallies(linked: DataFrame, member: str) -> DataFrame:
+    """Per member and ``community`` at the other end, the ``count`` of links and their ``surplus`` over chance."""
+    counted = linked.groupBy(f"{member}_id", F.col(f"{member}_links").alias("links"), "community", "share").count()
+    return counted.withColumn("surplus", F.col("count") - F.col("links") * F.col("share"))
 
 
-def _link_shares(rows: DataFrame, size: int, *axes: str) -> np.ndarray:
-    """The share of all ``links`` per community, or per pair of communities."""
-    shares = np.zeros((size,) * len(axes))
-    for *cell, links in rows.groupBy(*axes).agg(F.sum("links")).collect():
-        shares[tuple(cell)] = links
-    return shares / max(shares.sum(), 1)
+def _best_communities(tallies: DataFrame, key: str, seed: int) -> DataFrame:
+    """Put each member where its surplus is largest. A fixed random order of the communities breaks ties."""
+    best = F.max(F.struct("surplus", F.xxhash64(F.lit(seed), "community"), "community"))["community"]
+    return tallies.groupBy(key, "links").agg(best.alias("community"))
 
 
-def merge_communities(shares: np.ndarray) -> tuple[np.ndarray, float]:
-    """Merge the best pair while that raises the modularity. Returns where each community went, and the modularity."""
-    surplus = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
-    gains, merged_into = surplus + surplus.T, np.arange(len(shares))
-    while (between := np.triu(gains, 1)).max() > 1e-12:
-        kept, absorbed = np.unravel_index(between.argmax(), between.shape)
-        gains[kept] += gains[absorbed]
-        gains[:, kept] += gains[:, absorbed]
-        gains[absorbed] = gains[:, absorbed] = 0
-        merged_into[merged_into == absorbed] = kept
-    return merged_into, float(np.trace(gains) / 2)
+def _merges(flows: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``target`` of each ``community`` that merges in this pass.
 
+    Each seeks the partner with which it gains most, and one that is sought stays put. The best suitor of a
+    target always joins it. Others do if their gain outweighs what they may lose with all the rest.
+    """
+    ends = F.stack(F.lit(2), "of_book", "of_reader", "of_reader", "of_book").alias("community", "target")
+    between = flows.where(F.col("of_book") != F.col("of_reader")).select(ends, "flow")
+    pairs = between.groupBy("community", "target").agg(F.sum("flow").alias("flow"))
+    pairs = lookup(pairs, weights, "community", spread_by="target")
+    pairs = lookup(pairs, weights.toDF("target", "its_books", "its_readers"), "target", spread_by="community")
+
+    def by_chance(books: Column, readers: Column) -> Column:
+        return F.col("readers") * books + F.col("books") * readers
+
+    gain = (F.col("flow") - by_chance(F.col("its_books"), F.col("its_readers"))).alias("gain")
+    pair = F.least("community", "target"), F.greatest("community", "target")
+    wishes = materialize(
+        pairs.where(gain > 0)
+        .groupBy("community", "books", "readers")
+        .agg(F.max(F.struct(gain, F.xxhash64(*pair), "target")).alias("best"))
+        .select("community", "books", "readers", "best.gain", "best.target")
+    )
+    # Of two that seek each other, the one with the smaller label stays.
+    returned = wishes.select(F.col("target").alias("community"), F.col("community").alias("target"))
+    yielding = wishes.join(returned, ["community", "target"], "left_semi").where(F.col("community") > F.col("target"))
+    unsought = wishes.join(returned.select("community").distinct(), "community", "left_anti")
+    leaving = yielding.select(F.col("community").alias("target"))
+    suitors = with_group_figures(
+        stack([yielding, lookup(unsought, leaving, "target", "left_anti", spread_by="community")]),
+        ["target"],
+        F.sum("books").alias("all_books"),
+        F.sum("readers").alias("all_readers"),
+        F.max(F.struct("gain", "community"))["community"].alias("favourite"),
+        spread_by="community",
+    )
+    at_risk = by_chance(F.col("all_books") - F.col("books"), F.col("all_readers") - F.col("readers"))
+    accepted = (F.col("community") == F.col("favourite")) | (F.col("gain") > F.round(at_risk, 15))
+    return materialize(suitors.where(accepted).select("community", "target"))
+
+
+def _weights(flows: DataFrame) -> DataFrame:
+    """Per community, the shares of all links that its ``books`` have, that its ``readers`` have, and ``inside`` it."""
+    inside = F.when(F.col("of_book") == F.col("of_reader"), F.col("links"))
+    sides = [
+        flows.select("of_book", "links", inside, "total").toDF("community", "books", "inside", "total"),
+        flows.select("of_reader", "links", "total").toDF("community", "readers", "total"),
+    ]
+    shares = ((or_zero(F.sum(name)) / F.max("total")).alias(name) for name in ("books", "readers", "inside"))
+    return materialize(stack(sides).groupBy("community").agg(*shares))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """``with_books`` and ``with_readers`` join a table of books or of readers to all ``total`` links."""
+
+    with_books: Join
+    with_readers: Join
+    total: int
+    seed: int
+
+    def readers_for(self, books: DataFrame) -> DataFrame:
+        tallies = _tallies(self.with_books(_with_shares(books, "book_id", self.total)), READER)
+        return materialize(_best_communities(tallies, "reader_id", self.seed))
+
+    def improve(self, books: DataFrame) -> tuple[DataFrame, float, bool]:
+        """One pass. Returns the books' new communities, the modularity before any merge, and whether there was one."""
+        readers = _with_shares(self.readers_for(books), "reader_id", self.total)
+        tallies = materialize(_tallies(self.with_readers(readers), BOOK))
+        books = materialize(_best_communities(tallies, "book_id", self.seed))
+
+        chosen = books.select("book_id", F.col("community").alias("of_book"))
+        flows = lookup(tallies.withColumnRenamed("community", "of_reader"), chosen, "book_id", spread_by="of_reader")
+        flows = materialize(flows.groupBy("of_book", "of_reader").agg(F.sum("count").alias("links")))
+        weights = _weights(flows.withColumn("total", F.lit(self.total)))
+        modularity = weights.agg(or_zero(F.sum(F.col("inside") - F.col("books") * F.col("readers")))).first()[0]
+
+        merges = _merges(flows.withColumn("flow", F.col("links") / self.total), weights.drop("inside"))
+        merged = lookup(books, merges, "community", "left", spread_by="book_id")
+        books = merged.select("book_id", "links", F.coalesce("target", "community").alias("community"))
+        return books, modularity, not merges.isEmpty()
+
+    def settle(self, books: DataFrame) -> DataFrame:
+        """Improve the books' communities until they have settled. Each pass frees the tables of the one before."""
+        modularity, stored = -1.0, ScratchTable(books.sparkSession)
+        books = stored.write(books)
+        while True:
+            before, spent, stored = modularity, stored, ScratchTable(books.sparkSession)
+            with temporary_tables():
+                books, modularity, merged = self.improve(books)
+                books = stored.write(books)
+            spent.remove()
+            logger.info("The communities have a modularity of %.4f", modularity)
+            if not merged and modularity - before < TOLERANCE:
+                return books
+
+
+@settled
+def _labelled_links(links: DataFrame, seed: int) -> DataFrame:
+    """Each link with the communities, ``reader`` and ``book``, of its two ends."""
+    links = with_group_figures(links, ["reader_id"], F.count("*").alias("reader_links"), spread_by="book_id")
+    links = materialize(with_group_figures(links, ["book_id"], F.count("*").alias("book_links"), spread_by="reader_id"))
+    alone = links.groupBy("book_id").agg(F.count("*").alias("links"), F.col("book_id").alias("community"))
+    with (
+        repeated_lookup(links.drop("book_links"), "book_id", spread_by="reader_id") as with_books,
+        repeated_lookup(links.drop("reader_links"), "reader_id", spread_by="book_id") as with_readers,
+    ):
+        search = _Search(with_books, with_readers, max(links.count(), 1), seed)
+        books = search.settle(alone)
+        readers = search.readers_for(books)
 
-def _relabel(members: DataFrame, key: str, labels: np.ndarray) -> DataFrame:
-    return members.select(key, from_list(labels.tolist(), "int", F.col("community")).alias("community"))
+    sizes = books.groupBy("community").agg(F.sum("links").alias("links"))
+    numbers = number_rows(sizes, "number", [F.desc("links"), "community"]).drop("links")
+    for members, member, other in ((readers, READER, BOOK), (books, BOOK, READER)):
+        numbered = lookup(members, numbers, "community", spread_by=f"{member}_id")
+        numbered = materialize(numbered.select(f"{member}_id", F.col("number").cast("int").alias(member)))
+        links = lookup(links, numbered, f"{member}_id", spread_by=f"{other}_id")
+    return links.select("reader_id", "book_id", READER, BOOK)
 
 
-def _search(links: DataFrame, books: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Improve the books' first communities until a pass gains little. Returns the readers' and the books' own."""
-    book_shares, modularity = _link_shares(books, size, "community"), -1.0
-    with (
-        repeated_lookup(links, "book_id", spread_by="reader_id") as with_books,
-        repeated_lookup(links, "reader_id", spread_by="book_id") as with_readers,
-    ):
-        for _ in range(MAX_PASSES):
-            readers = materialize(_best_communities(with_books(books), "reader_id", book_shares).drop("tally"))
-            reader_shares = _link_shares(readers, size, "community")
-            books = materialize(_best_communities(with_readers(readers), "book_id", reader_shares))
-
-            flows = books.select("community", F.inline("tally")).toDF("of_book", "of_reader", "links")
-            shares = _link_shares(flows, size, "of_book", "of_reader")
-            before, (merged_into, modularity) = modularity, merge_communities(shares)
-            readers, books = _relabel(readers, "reader_id", merged_into), _relabel(books, "book_id", merged_into)
-            book_shares = np.bincount(merged_into, shares.sum(axis=1), size)
-            if modularity - before < MIN_GAIN:
-                break
-    logger.info("Found %d communities with a modularity of %.3f", np.count_nonzero(book_shares), modularity)
-    by_size = np.argsort(np.argsort(-book_shares, kind="stable")) + 1
-    return _relabel(readers, "reader_id", by_size), _relabel(books, "book_id", by_size)
-
-
-def reading_communities(lib: Library, seed: int, max_communities: int = 512) -> DataFrame:
+def reading_communities(lib: Library, seed: int) -> DataFrame:
     """The community of every lent book and every borrower, with how many of its ``links`` stay inside it.
 
-    A link is a reader and a stored book that the reader borrowed. Communities are numbered from 1, most
-    links first. ``max_communities`` also bounds a member's tally and all that is collected.
+    A link is a reader and a stored book that the reader borrowed. Communities are numbered from 1, most links first.
     """
-    links = materialize(books_read(lib))
-    part = Draws("book_id", seed).integer("part", 0, PARTS_PER_GENRE - 1)
-    first = ((F.pmod("genre_id", F.lit(max_communities)) * PARTS_PER_GENRE + part) % max_communities).cast("int")
-    start = materialize(links.groupBy("book_id", first.alias("community")).agg(F.count("*").alias("links")))
-    readers, books = _search(links.drop("genre_id"), start, max_communities)
-
-    links = lookup(links, readers.toDF("reader_id", READER), "reader_id", spread_by="book_id")
-    links = lookup(links, books.toDF("book_id", BOOK), "book_id", spread_by="reader_id")
+    links = _labelled_links(books_read(lib).drop("genre_id"), seed)
     ends = F.stack(F.lit(2), F.lit(READER), "reader_id", READER, F.lit(BOOK), "book_id", BOOK)
     member = ("member_type", "member_id", "community_id")
     return (

@@ -168,6 +168,15 @@ def test_a_forecast_keeps_the_season_despite_a_stray_ancient_loan(spark, tmp_pat
     assert [row.forecast_loans for row in months.orderBy("loan_month").collect()] == [30, 6, 0]
 
 
+def test_three_years_of_history_all_shape_the_season(spark, tmp_path):
+    """Each year has 70 loans. Only the oldest has them in November, and it weighs a seventh."""
+    days = [day for day in ("2022-11-05", "2023-10-05", "2024-10-05") for _ in range(69)]
+    days += ["2022-10-01", "2023-10-01", "2024-10-01"]
+    loans = [loan(key, 1, 1, lent) for key, lent in enumerate(days)]
+    months = forecast.forecast_genre_demand(spark, write_tables(tmp_path, **{**VILLAGE, "loans": loans}))
+    assert [row.forecast_loans for row in months.orderBy("loan_month").collect()] == pytest.approx([60, 10, 0], abs=0.3)
+
+
 def test_a_short_history_forecasts_its_mean(spark, village):
     months = forecast.forecast_genre_demand(spark, village, cutoff=date(2025, 6, 1), months=1)
     assert sorted(rows(months)) == [("Детектив", "2025-06", 3 / 5, 3 / 12, 1), ("Роман", "2025-06", 5 / 5, 5 / 12, 1)]
