@@ -16,8 +16,7 @@ ORDINAL_STEMS = ("перв", "втор", "трет", "четверт", "пят",
 ORDINAL_ENDINGS = ("ый", "ой", "ий", "ая", "ья", "ое", "ье")
 EDITION_NOTES = ("и другие", "и др", "черновик", "переиздание")
 
-# One wrong letter in a shorter title too often makes another real title.
-MIN_LENGTH_FOR_TYPOS = 12
+ROMAN_DIGITS = ("i", "v", "x", "l", "c", "d", "m")
 
 
 def _plain_letters() -> dict[str, str]:
@@ -38,7 +37,8 @@ _NUMBER = f"(?:[0-9]+(?: е)?|{_any_of('i', 'v', 'x')}+|{_any_of(*ORDINAL_STEMS)
 _PART = _any_of(*PART_WORDS)
 _TRAILING_NOTES = f"(?: (?:{_PART} {_NUMBER}|{_NUMBER} {_PART}|{_any_of(*EDITION_NOTES)}))+$"
 _LIST_NUMBER = r"^\s*[#№]\s*[0-9]+[;.:)]"
-_PASTED_OVER_AND_OVER = r"^(.+?)(?: \1){3,}(?: .*)?$"
+_PASTED_OVER_AND_OVER = r"^(.+?)(?: \1){3,}(?: (.*))?$"
+_LABELS = f"[0-9]+|(?<![^ ])(?:{_any_of(*ROMAN_DIGITS)}+|[^ ]|{_NUMBER})(?![^ ])"
 
 
 def folded(text: Column | str) -> Column:
@@ -47,24 +47,48 @@ def folded(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{N}]+", " "))
 
 
+def _said_once(words: Column) -> Column:
+    """Collapse words that open the text four times in a row or more. The rest stays, unless it is a cut-off repeat."""
+    unit, tail = (F.regexp_extract(words, _PASTED_OVER_AND_OVER, group) for group in (1, 2))
+    return F.when(unit == "", words).when(unit.startswith(tail), unit).otherwise(F.concat_ws(" ", unit, tail))
+
+
 def title_key(title: Column | str) -> Column:
     """The folded title without a list number before it, or a volume, issue or other note after it."""
-    words = folded(F.regexp_replace(title, _LIST_NUMBER, ""))
-    return F.regexp_replace(F.regexp_replace(words, _PASTED_OVER_AND_OVER, "$1"), _TRAILING_NOTES, "")
+    # Passing the words through a one-element array folds them once, however often they are used.
+    words = F.transform(F.array(folded(F.regexp_replace(title, _LIST_NUMBER, ""))), _said_once)[0]
+    return F.regexp_replace(words, _TRAILING_NOTES, "")
+
+
+def labels_in(key: Column | str) -> Column:
+    """The numbers, Roman numerals, ordinals and single letters of a title key, in which a change is no slip."""
+    return F.concat_ws(" ", F.regexp_extract_all(key, F.lit(_LABELS), 0))
+
 
+def openings(key: Column) -> Column:
+    """The title keys to which this one only adds words: its first word, its first two, and so on."""
+    words = F.split(key, " ")
+    return F.array_remove(F.transform(words, lambda _, before: F.array_join(F.slice(words, 1, before), " ")), "")
 
-def typo_keys(key: Column) -> Column:
-    """A title key and, if it is long enough, all ways to drop one letter from it.
 
-    Two titles that differ by a wrong, missing or swapped letter have one of these in common. Digits
-    are never dropped, because a different number is no slip of the pen.
+def slips(key: Column) -> Column:
+    """Structs (``variant``, ``kind``) under which a title key meets those that are one slip away from it.
+
+    A key that is ``whole`` meets the variants of others with a letter ``dropped`` or two ``swapped``.
+    Keys that differ in one letter have a variant in common in which that letter is ``masked``.
     """
-    without_letter = F.transform(
-        F.sequence(F.lit(1), F.length(key)),
-        lambda place: F.when(~F.substring(key, place, 1).between("0", "9"), F.overlay(key, F.lit(""), place, 1)),
-    )
-    variants = F.when(F.length(key) >= MIN_LENGTH_FOR_TYPOS, F.array_compact(without_letter)).otherwise(F.array())
-    return F.array_append(variants, key)
+
+    def variant(text: Column, kind: str) -> Column:
+        return F.struct(text.alias("variant"), F.lit(kind).alias("kind"))
+
+    def at(place: Column) -> Column:
+        return F.array(
+            variant(F.overlay(key, F.lit(""), place, 1), "dropped"),
+            variant(F.overlay(key, F.reverse(F.substring(key, place, 2)), place, 2), "swapped"),
+            variant(F.overlay(key, F.lit("?"), place, 1), "masked"),
+        )
+
+    return F.array_append(F.flatten(F.transform(F.sequence(F.lit(1), F.length(key)), at)), variant(key, "whole"))
 
 
 def isbn_key(isbn: Column | str) -> Column:

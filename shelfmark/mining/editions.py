@@ -2,13 +2,14 @@
 
 Two entries are the same work if they have
 
-- the same author, and the same title up to its spelling, a volume note or one typo;
+- the same author, and the same title up to its spelling or a volume note;
+- the same author, and titles one slip apart that agree in all their numbers, if the slip is small for their length;
 - the same title and ISBN; or
-- the same author and ISBN, and titles that open with the same word, as when a subtitle is added.
+- the same author and ISBN, and one whole title opens the other, as when a subtitle is added.
 
 So is anything that a chain of such matches reaches. One field alone is not enough: titles such as
 "Poems" are shared by many authors, and an ISBN may have been copied from the wrong book. Matching goes
-by keys, so entries are never compared in pairs, however many an author or a title has.
+by keys, and an entry is compared with at most one other per key, however many an author or a title has.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import or_zero
 from shelfmark.functions.lending import full_name
-from shelfmark.functions.spelling import folded, isbn_key, title_key, typo_keys
+from shelfmark.functions.spelling import folded, isbn_key, labels_in, openings, slips, title_key
 from shelfmark.model import Library
-from shelfmark.operators.frames import materialize, stack
+from shelfmark.operators.frames import materialize, spread, stack
 from shelfmark.operators.graphs import connected_components, link_by_key
 from shelfmark.operators.joins import lookup, with_group_figures
 from shelfmark.reports.relations import loans_per
 
+# One wrong letter among fewer than this too often makes another real title.
+LETTERS_PER_SLIP = 10
+
 
 def _key(kind: str, *parts: Column | str) -> Column:
     """A digest, which is cheaper to shuffle than the text. Null if any part is, so that it matches nothing."""
@@ -45,26 +49,59 @@ def _entries(lib: Library) -> DataFrame:
     )
 
 
-def _match_keys(entries: DataFrame) -> DataFrame:
-    exact = F.array(
-        _key("title", "author_key", "title_key"),
-        _key("author and isbn", "author_key", "isbn_key", F.substring_index("title_key", " ", 1)),
-        _key("title and isbn", "title_key", "isbn_key"),
+def _same_titles(entries: DataFrame) -> DataFrame:
+    keys = F.array(_key("author", "author_key", "title_key"), _key("isbn", "isbn_key", "title_key"))
+    return link_by_key(entries.select("book_id", F.explode(keys)).toDF("node", "key"))
+
+
+def _found_under_key(seekers: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each seeker with the ``other`` entry that is the first among the owners of its ``key``."""
+    firsts = owners.groupBy("key").agg(F.min("book_id").alias("other"))
+    return lookup(seekers, firsts, "key", spread_by="book_id").where(F.col("book_id") != F.col("other"))
+
+
+def _spellings(entries: DataFrame, *alike: str) -> DataFrame:
+    """One entry for all that spell a title the same way and agree in the columns ``alike``."""
+    columns = ["title_key", *alike]
+    return entries.dropna(subset=columns).groupBy(*columns).agg(F.min("book_id").alias("book_id"))
+
+
+def _added_subtitles(entries: DataFrame) -> DataFrame:
+    titles = _spellings(entries, "author_key", "isbn_key")
+    key = _key("opening", "author_key", "isbn_key", "opening")
+    longer = titles.withColumn("opening", F.explode(openings(F.col("title_key")))).withColumn("key", key)
+    return _found_under_key(longer, titles.withColumn("opening", F.col("title_key")).withColumn("key", key))
+
+
+def _misspellings(entries: DataFrame) -> DataFrame:
+    """Candidates come from the titles' variants, and each is confirmed by its edit distance."""
+    titles = _spellings(entries, "author_key").withColumn("labels", labels_in("title_key"))
+    titles = with_group_figures(titles, ["author_key", "labels"], F.count("*").alias("peers"), spread_by="book_id")
+    titles = materialize(titles.where(F.col("peers") > 1))
+    variants = materialize(
+        spread(titles, "book_id")
+        .select("*", F.inline(slips(F.col("title_key"))))
+        .select("book_id", "kind", F.xxhash64("author_key", "labels", "variant").alias("key"))
     )
-    # One entry stands for all that spell a title the same way.
-    near = (
-        entries.groupBy("author_key", "title_key")
-        .agg(F.min("book_id").alias("book_id"))
-        .withColumn("variant", F.explode(typo_keys(F.col("title_key"))))
-        .select("book_id", _key("typo", "author_key", "variant").alias("key"))
+    kind, spelled = F.col("kind"), titles.select("book_id", "title_key", "author_key", "labels")
+    met = _found_under_key(variants.where(kind != "whole"), variants.where(kind.isin("whole", "masked")))
+    both = met.join(spelled, "book_id").join(
+        spelled.toDF("other", "other_title", "author_key", "labels"), ["other", "author_key", "labels"]
     )
-    return stack([entries.select("book_id", F.explode(exact).alias("key")), near]).toDF("node", "key")
+    # Two neighbours that changed places are one slip, though two edits.
+    distance = F.levenshtein("title_key", "other_title") - (kind == "swapped").cast("int")
+    return both.where(distance * LETTERS_PER_SLIP <= F.greatest(F.length("title_key"), F.length("other_title")))
+
+
+def _matches(entries: DataFrame) -> DataFrame:
+    near = _added_subtitles(entries), _misspellings(entries)
+    return stack([_same_titles(entries), *(pairs.select(F.col("book_id").alias("node"), "other") for pairs in near)])
 
 
 def match_catalogue_editions(lib: Library) -> DataFrame:
     """Every book with its work: ``work_id`` is the work's smallest book id, ``work_title`` its shortest spelling."""
     entries = materialize(_entries(lib))
-    matched = connected_components(link_by_key(_match_keys(entries))).toDF("book_id", "work")
+    matched = connected_components(_matches(entries)).toDF("book_id", "work")
     members = entries.join(matched, "book_id", "left").withColumn("work", F.coalesce("work", "book_id"))
     return with_group_figures(
         members.select("book_id", "title", "author_name", "work"),

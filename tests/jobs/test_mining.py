@@ -26,6 +26,16 @@ WORKS = [
     [("Летопись 1985 года", 3, None)],
     [("Атлас", 3, "0-00-000002-X"), ("Атлас", 77, "978-0-00-000002-6")],
     [("Атлас", 78, None)],
+    [("Царствование Петра I", 1, None), ("Царствованье Петра I", 1, None)],
+    [("Царствование Петра II", 1, None)],
+    [("Царствование Петра III", 1, None)],
+    [("История XIX века", 1, None)],
+    [("История XX века", 1, None)],
+    [("Ку-ку, ку-ку: стихи о лесе", 1, None)],
+    [("Ку-ку, ку-ку: история часов", 1, None)],
+    [("Белая ночь", 1, None), ("Белая ночь " * 5 + "Бел", 1, None)],
+    [("Старый дом", 3, "9990000000035")],
+    [("Старый маяк", 3, "9990000000035")],
     [("?", 1, None)],
     [("!", 1, None)],
 ]
@@ -74,6 +84,17 @@ def test_circles_that_cut_across_genres_are_recovered(spark, store, tmp_path):
     assert set(rows(Store(spark, store).read("community_profiles").select("books", "genres"))) == {(40, 3)}
 
 
+@pytest.mark.parametrize("circles", [60, 600])
+def test_there_are_as_many_communities_as_unconnected_circles(spark, tmp_path, circles):
+    random = Random(circles)
+    books = [book(key, "Книга", genre_id=1 + key % 2) for key in range(6 * circles)]
+    links = [(key // 8 * 6 + offset, key) for key in range(8 * circles) for offset in random.sample(range(6), 4)]
+    source = write_tables(tmp_path, books=books, loans=[loan(key, *link) for key, link in enumerate(links)])
+    members = queries.reading_communities(spark, source).toPandas()
+    members["circle"] = members.member_id // members.member_type.map({"book": 6, "reader": 8})
+    assert len(members[["circle", "community_id"]].drop_duplicates()) == members.community_id.nunique() == circles
+
+
 def test_community_figures_equal_a_recount_and_beat_chance(shuffling_spark, awkward):
     members = queries.reading_communities(shuffling_spark, awkward).toPandas().set_index(["member_type", "member_id"])
     links = query(awkward, "SELECT DISTINCT reader_id, book_id FROM loans JOIN books USING (book_id)").to_pandas()
