@@ -10,18 +10,29 @@ from pyspark.sql import DataFrame
 
 from shelfmark.learning import forecast, risks, segments, suggestions
 from shelfmark.mining import queries as mining
-from shelfmark.plans import corrections, creation, desk, exchange, fining, loading, periods, publishing
+from shelfmark.plans import (
+    corrections,
+    creation,
+    desk,
+    exchange,
+    fining,
+    importing,
+    loading,
+    periods,
+    publishing,
+    repairs,
+)
 from shelfmark.quality import queries as quality
 from shelfmark.reports import queries as reports
-from shelfmark.streaming import circulation, demand, intake
+from shelfmark.streaming import circulation, demand, intake, visits
 from shelfmark.synthetic import jobs as synthetic
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(creation, loading, corrections, desk, fining, periods, publishing, exchange),
+    *(creation, importing, loading, corrections, repairs, desk, fining, periods, publishing, exchange),
     *(reports, quality, mining, synthetic),
-    *(intake, circulation, demand),
+    *(intake, circulation, demand, visits),
     *(risks, segments, suggestions, forecast),
 )
 

@@ -21,6 +21,7 @@ _OPTION_TYPES = {
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[str]": {"nargs": "+"},
     "Mapping[str, int]": {"type": json.loads, "metavar": "JSON"},
+    "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
 }
 
 

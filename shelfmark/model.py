@@ -34,6 +34,7 @@ class Field:
     parent: str | None = None
     allowed: tuple[str, ...] = ()
     as_text: bool = False
+    unique: bool = False
 
     def default_on(self, day: date) -> str | None:
         return day.isoformat() if self.default == TODAY else self.default
@@ -41,11 +42,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its key. An incoming table names the stored table it ``feeds``."""
+    """A table whose first field is its key. An incoming table names the stored table it ``feeds``.
+
+    Stores and databases are arranged so that rows can be found quickly by the columns in ``looked_up_by``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     feeds: Table | None = None
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -85,7 +90,7 @@ AUTHORS = Table(
         Field("birth_year", T.IntegerType(), required=False),
     ),
 )
-GENRES = Table("genres", (_id("genre_id"), _text("genre_name", 50)))
+GENRES = Table("genres", (_id("genre_id"), _text("genre_name", 50, unique=True)))
 PUBLISHERS = Table(
     "publishers",
     (_id("publisher_id"), _text("publisher_name", 100), _text("country", 50, required=False)),
@@ -102,6 +107,7 @@ BOOKS = Table(
         _text("isbn", 20, required=False),
         Field("total_copies", T.IntegerType(), default="1"),
     ),
+    looked_up_by=("genre_id",),
 )
 READERS = Table(
     "readers",
@@ -125,6 +131,7 @@ LOANS = Table(
         Field("return_date", T.DateType(), required=False),
         _text("status", 20, default=ACTIVE, allowed=STATUSES),
     ),
+    looked_up_by=("reader_id", "book_id"),
 )
 FINES = Table(
     "fines",
@@ -140,6 +147,9 @@ FINES = Table(
 # Parents come before their children, which is the order in which the tables load.
 STORED_TABLES = (AUTHORS, GENRES, PUBLISHERS, BOOKS, READERS, LOANS, FINES)
 
+# The tables of one stage can load side by side, since their parents are in earlier stages.
+LOAD_STAGES = ((AUTHORS, GENRES, PUBLISHERS, READERS), (BOOKS,), (LOANS,), (FINES,))
+
 
 def _as_sent(table: Table, *names: str) -> list[Field]:
     """Stored fields as a batch sends them: ids as numbers, all else as text, the key optional."""

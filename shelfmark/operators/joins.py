@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ HOT_SHARE_OF_PARTITION = 0.25
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 16384
 
+KEY_RANGES = 16
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size figure for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -136,13 +139,29 @@ def repeated_lookup(rows: DataFrame, on: str, *, spread_by: str) -> Iterator[Cal
         yield lambda parent: salting.join(arranged.hint("merge"), parent)
 
 
-def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in a small batch, which has each key once.
+def near_keys_of(batch: DataFrame, key: str) -> Column:
+    """A filter that every whole-number ``key`` of the batch passes, by which Parquet skips most of a sorted table.
+
+    It is about ``KEY_RANGES`` tight ranges, so that one old key among new ones does not pull in all between them.
+    """
+    keyed, bounds = batch.where(F.isnotnull(key)), (F.min(key), F.max(key))
+    low, high = keyed.agg(*bounds).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.call_function("div", F.col(key), F.lit((high - low) // KEY_RANGES + 1))
+    ranges = keyed.groupBy(stretch).agg(*bounds).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges))
+
+
+def matching(table: DataFrame, batch: DataFrame, key: str, spread_by: str | None = None) -> DataFrame:
+    """The rows of a large table whose whole-number ``key`` occurs in a small batch, which has each key once.
 
-    Keys are given out in order, so a filter on the batch's range lets Parquet skip most of the table.
+    If a key may have very many rows in the table, name a column that varies among them as ``spread_by``.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(low, high)).join(batch, key, "left_semi")
+    nearby = table.where(near_keys_of(batch, key))
+    if spread_by:
+        return lookup(nearby, batch.select(key), key, "left_semi", spread_by=spread_by)
+    return nearby.join(batch, key, "left_semi")
 
 
 def flag_orphans(rows: DataFrame, parent: DataFrame, on: str, flag: str, *, spread_by: str) -> DataFrame:

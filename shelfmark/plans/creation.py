@@ -6,36 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.model import AUTHORS, BOOKS, FINES, GENRES, LOANS, PUBLISHERS, READERS, Library, Table
+from shelfmark.model import LOAD_STAGES, Library, Table
 from shelfmark.operators.frames import concurrently
-from shelfmark.plans.workspace import Workspace, quarantine_of
+from shelfmark.plans.workspace import Workspace, declare_stored, quarantine_of
 from shelfmark.quality.profiles import column_profile
 from shelfmark.quality.screening import is_rejected, with_reason
 from shelfmark.sources.store import Transaction
 
-# The tables of one stage load side by side; their parents are in earlier stages.
-LOAD_STAGES = ((AUTHORS, GENRES, PUBLISHERS, READERS), (BOOKS,), (LOANS,), (FINES,))
-
-# Parquet has no indexes. Sorting lets a lookup skip files by their minimum and maximum,
-# and a Bloom filter lets it skip row groups by a second column.
-SORTED_BY = {LOANS.name: ("reader_id", "book_id"), BOOKS.name: ("genre_id",)}
-BLOOM_FILTER_ON = {LOANS.name: "book_id"}
-
 
 def _fill(tx: Transaction, extracts: Library, table: Table) -> None:
-    rows, options = extracts[table.name], {}
+    rows = extracts[table.name]
     if table.foreign_keys:
         screened = with_reason(rows, table, Library(tx.read), rules=())
         tx.replace(quarantine_of(table.name), screened.where(is_rejected()))
         rows = screened.where(~is_rejected()).drop("reason")
-    if table.name in SORTED_BY:
-        # The key comes last, so that the rows of one very large reader or genre still spread over many files.
-        order = [*SORTED_BY[table.name], table.key]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    if table.name in BLOOM_FILTER_ON:
-        options[f"parquet.bloom.filter.enabled#{BLOOM_FILTER_ON[table.name]}"] = "true"
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    tx.replace(table.name, rows, **options)
+    declare_stored(tx, table)
+    tx.replace(table.name, rows)
     tx.set_mark(f"created {table.name}")
 
 

@@ -1,7 +1,7 @@
 """Bringing loans and fines up to date with the desk log and the calendar.
 
-Each job writes only the rows it changes. Events are reduced to the earliest of their kind per loan or
-fine, so neither their order nor repeated deliveries matter.
+Each job rewrites only the files whose rows it changes. Events are reduced to the earliest of their kind per
+loan or fine, so neither their order nor repeated deliveries matter.
 """
 
 from __future__ import annotations
@@ -88,15 +88,14 @@ def record_loan_events(tx: Transaction, source: Library, events: DataFrame, day:
 def record_payments(tx: Transaction, events: DataFrame) -> DataFrame:
     """Merge payments and return ``paid_at`` for each fine that they settle.
 
-    A quarantined payment is never tried again: its unknown id may since have gone to somebody else's fine.
+    Each payment in ``events`` is judged against the fines as they stand, and leaves the quarantine if its fine
+    has come. Others stay there until they are sent again, since their id may have gone to somebody else's fine.
     """
     payments = _screen(events, PAYMENT)
-    if QUARANTINED_PAYMENTS in tx:
-        payments = payments.join(tx.read(QUARANTINED_PAYMENTS), "event_id", "left_anti")
     first_payments = payments.where(is_payment()).groupBy("fine_id").agg(F.min("event_time").alias("paid_at"))
     matched = materialize(tx.read(FINES.name).join(first_payments, "fine_id"))
-    rejected = _require_parent(payments, PAYMENT, matched, "fine_id").where(is_rejected())
-    tx.upsert(QUARANTINED_PAYMENTS, rejected, [DESK_EVENTS.key])
+    judged = _require_parent(payments, PAYMENT, matched, "fine_id")
+    tx.upsert(QUARANTINED_PAYMENTS, judged, [DESK_EVENTS.key], remove=~is_rejected())
     settled = tx.upsert(FINES.name, matched.where(is_unpaid()).withColumn("paid", F.lit(True)), [FINES.key])
     return settled.select("fine_id", "paid_at")
 

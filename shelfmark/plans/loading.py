@@ -26,7 +26,8 @@ from shelfmark.model import (
     Library,
     Table,
 )
-from shelfmark.operators.frames import concurrently, materialize, stack
+from shelfmark.operators.frames import concurrently, materialize, stack, temporary_tables
+from shelfmark.operators.joins import matching
 from shelfmark.operators.numbering import largest_key, number_rows
 from shelfmark.plans.workspace import Workspace, fingerprint, quarantine_of
 from shelfmark.quality.screening import accepted, is_rejected, with_reason
@@ -44,15 +45,27 @@ class LoadedBatch:
     store: Store
     batch_ids: dict[Table, str]
 
-    def loaded(self, table: Table) -> DataFrame:
+    def receipts(self, table: Table) -> DataFrame:
+        """The ``line_id`` and new key of each line that was loaded."""
         return self._own_rows(_receipts_of(table.name), table)
 
+    def loaded(self, table: Table) -> DataFrame:
+        """The stored rows that came from the lines, each with its ``line_id``."""
+        stored = table.feeds
+        return self._stored(stored, self.receipts(table)).select(stored.key, table.key, *stored.columns[1:])
+
     def rejected(self, table: Table) -> DataFrame:
         return self._own_rows(quarantine_of(table.name), table)
 
-    def late_return_fines(self) -> DataFrame:
+    def late_return_receipts(self) -> DataFrame:
         return self._own_rows(_receipts_of(LATE_RETURN_FINES), INCOMING_LOANS)
 
+    def late_return_fines(self) -> DataFrame:
+        return self._stored(FINES, self.late_return_receipts())
+
+    def _stored(self, stored: Table, receipts: DataFrame) -> DataFrame:
+        return matching(self.store.read(stored.name), receipts, stored.key).join(receipts, stored.key)
+
     def _own_rows(self, name: str, table: Table) -> DataFrame:
         return self.store.read(name).where(F.col("batch_id") == self.batch_ids[table]).drop("batch_id")
 
@@ -61,6 +74,15 @@ def _receipts_of(name: str) -> str:
     return f"loaded_{name}"
 
 
+def _mark(table: Table, batch_id: str = "") -> str:
+    return f"loaded {table.name} {batch_id}"
+
+
+def loaded_batches(store: Store, table: Table) -> list[str]:
+    """The ids of the batches of an incoming table that the store has taken in."""
+    return [mark.removeprefix(_mark(table)) for mark in store.marks if mark.startswith(_mark(table))]
+
+
 def _new_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Lines that bring a key of their own are corrections, which the upsert jobs take."""
     key = table.feeds.key
@@ -78,12 +100,12 @@ def _prepare(tx: Transaction, table: Table, lines: DataFrame, parents: Library,
 
 
 def _append(tx: Transaction, stored: Table, rows: DataFrame, origin: str, batch_id: str) -> DataFrame:
-    """Move keys that count from 1 behind the table's largest, append the rows and return their receipts."""
-    key = F.col(stored.key) + largest_key(tx.read(stored.name), stored.key)
-    receipts = tx.append(_receipts_of(origin), rows.withColumns({stored.key: key, "batch_id": F.lit(batch_id)}))
-    if not receipts.isEmpty():
-        tx.append(stored.name, receipts.select(*stored.columns))
-    return receipts
+    """Move keys that count from 1 behind the table's largest, append the rows and their receipts, and return them."""
+    rows = rows.withColumn(stored.key, F.col(stored.key) + largest_key(tx.read(stored.name), stored.key))
+    tx.append(_receipts_of(origin), rows.drop(*stored.columns[1:]).withColumn("batch_id", F.lit(batch_id)))
+    if not rows.isEmpty():
+        tx.append(stored.name, rows.select(*stored.columns))
+    return rows
 
 
 def _load_tables(
@@ -95,10 +117,10 @@ def _load_tables(
     before, incoming = work.library(), read_library(spark, batch or source)
     lines = {table: _new_lines(incoming[table.name], table) for table in tables}
     batch_ids = concurrently(spark, lambda table: fingerprint(lines[table]), tables)
-    marks = {table: f"loaded {table.name} {batch_ids[table]}" for table in tables}
+    marks = {table: _mark(table, batch_ids[table]) for table in tables}
     pending = [table for table in tables if not work.store.mark(marks[table])]
 
-    with work.store.transaction() as tx:
+    with temporary_tables(), work.store.transaction() as tx:
 
         def prepare(table: Table) -> DataFrame:
             return _prepare(tx, table, lines[table], before, batch_ids[table], day)
@@ -143,11 +165,11 @@ def load_incoming_batch(
     def tally(rows: DataFrame, stored: Table, *counted_as: str) -> DataFrame:
         return rows.select(F.lit(stored.name).alias("table_name"), *(F.lit(True).alias(name) for name in counted_as))
 
-    entries = [tally(done.late_return_fines(), FINES, "appended")]
+    entries = [tally(done.late_return_receipts(), FINES, "appended")]
     for table in INCOMING_TABLES:
         stored = table.feeds
         entries += [
-            tally(done.loaded(table), stored, "received", "appended"),
+            tally(done.receipts(table), stored, "received", "appended"),
             tally(done.rejected(table), stored, "received", "rejected"),
             done.store.read(stored.name).agg(
                 F.lit(stored.name).alias("table_name"),

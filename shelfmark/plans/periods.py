@@ -15,12 +15,14 @@ from shelfmark.model import ACTIVE, FINES, INCOMING_LOANS, LOANS, OVERDUE, RETUR
 from shelfmark.operators.frames import stack
 from shelfmark.plans.desk import record_loan_events, record_payments
 from shelfmark.plans.fining import charge_unfined_returns
+from shelfmark.plans.loading import LoadedBatch, loaded_batches
 from shelfmark.plans.workspace import Workspace, fingerprint
 from shelfmark.quality.screening import accepted, with_reason
 from shelfmark.reports.demand import monthly_loans, with_running_total
 from shelfmark.reports.relations import fines_per_loan, loan_month
+from shelfmark.sources.database import is_database
 from shelfmark.sources.extracts import read_library
-from shelfmark.sources.store import Transaction
+from shelfmark.sources.store import Store, Transaction
 
 MONTHLY_TOTALS = "monthly_totals"
 PERIOD_FIGURES = "period_figures"
@@ -36,26 +38,42 @@ def _add_to_months(totals: DataFrame, new_loans: DataFrame) -> DataFrame:
     )
 
 
+def _counted(batch_id: str) -> str:
+    return f"counted {INCOMING_LOANS.name} {batch_id}"
+
+
 def refresh_monthly_totals(
     spark: SparkSession, source: str, store: str | None = None, batch: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Add a batch's valid loan slips to the stored monthly totals, back-dated slips to their own month.
 
-    The loans are counted only when the table is first made. From then on each batch is added once,
-    and ``added`` shows what the latest one brought.
+    The loans are counted only when the table is first made. From then on each batch is added once, whether
+    the loader stored it before or stores it later, and ``added`` shows what the latest one brought.
     """
     work = Workspace(spark, source, store)
     lib, slips = work.library(), read_library(spark, batch or source).incoming_loans
+    holder = work.store if LOANS.name in work.store or is_database(source) else Store(spark, source)
+    batch_id = fingerprint(slips)
+    stored = LoadedBatch(holder, {INCOMING_LOANS: batch_id})
 
     def count_history(tx: Transaction) -> None:
-        tx.replace(MONTHLY_TOTALS, _add_to_months(monthly_loans(lib), lib.loans.limit(0)))
+        history = lib.loans
+        for loaded in loaded_batches(holder, INCOMING_LOANS):
+            if loaded == batch_id:
+                history = history.join(stored.receipts(INCOMING_LOANS), LOANS.key, "left_anti")
+            else:
+                tx.set_mark(_counted(loaded))
+        tx.replace(MONTHLY_TOTALS, _add_to_months(monthly_loans(Library.of(loans=history)), history.limit(0)))
 
     def add_batch(tx: Transaction) -> None:
         new_loans = accepted(with_reason(slips, INCOMING_LOANS, lib), INCOMING_LOANS, day)
+        if batch_id in loaded_batches(holder, INCOMING_LOANS):
+            # The loader judged the slips before it added the batch's own books and readers.
+            new_loans = new_loans.join(stored.receipts(INCOMING_LOANS), INCOMING_LOANS.key, "left_semi")
         tx.replace(MONTHLY_TOTALS, _add_to_months(tx.read(MONTHLY_TOTALS), new_loans))
 
     work.store.apply_once(f"counted {LOANS.name}", count_history)
-    work.store.apply_once(f"counted {INCOMING_LOANS.name} {fingerprint(slips)}", add_batch)
+    work.store.apply_once(_counted(batch_id), add_batch)
     return work.store.read(MONTHLY_TOTALS)
 
 

@@ -1,7 +1,7 @@
 """Jobs that publish reports and extracts.
 
-All the outputs of a run become current together and take the place of the previous run's.
-``Store(spark, output).artifacts`` gives the folder of each current CSV extract.
+The tables of a run become current together and take the place of the previous run's. A CSV extract lies in
+the folder ``output/NAME``, which is swapped for the new one once all of the run's extracts are complete.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from shelfmark.defaults import EXTRACT_DAY
 from shelfmark.functions.arithmetic import or_zero
 from shelfmark.functions.periods import month_label
 from shelfmark.model import Library
-from shelfmark.operators.frames import checkpoint, concurrently, spread, stack
+from shelfmark.operators.frames import checkpoint, concurrently, spread, stack, temporary_tables
 from shelfmark.reports import dashboard, debt, demand, punctuality, readers, stock, wide
 from shelfmark.reports.relations import with_genre, with_loan
-from shelfmark.sources.bi_csv import read_bi_csv, write_bi_csv
-from shelfmark.sources.extracts import read_library
-from shelfmark.sources.store import Store, Transaction
+from shelfmark.sources.bi_csv import read_bi_csv, replacing_extracts, write_bi_csv
+from shelfmark.sources.extracts import read_library, read_snapshot
+from shelfmark.sources.store import Store
 
 # The analysis extracts, each a label and a value, by the names that the dashboard knows them by.
 ANALYSIS_EXTRACTS = {
@@ -58,8 +58,8 @@ def run_report_suite(
     spark: SparkSession, source: str, output: str | None = None, day: date = EXTRACT_DAY
 ) -> DataFrame:
     """Publish the fourteen standing reports from one state of the tables, and return their control totals."""
-    lib, reports = read_library(spark, source), _standing_reports(day)
-    with Store(spark, output).transaction() as tx:
+    with temporary_tables(), Store(spark, output).transaction() as tx:
+        lib, reports = read_snapshot(spark, source), _standing_reports(day)
 
         def publish(name: str) -> DataFrame:
             report, control_column = reports[name]
@@ -76,17 +76,12 @@ def _wide_loans(lib: Library) -> DataFrame:
     return wide.loans_full(lib.with_tables(loans=spread(lib.loans, "loan_id")))
 
 
-def _export(tx: Transaction, name: str, rows: DataFrame) -> DataFrame:
-    """Write a CSV extract and return it as read back."""
-    path = tx.new_artifact(name)
-    write_bi_csv(rows, path)
-    return read_bi_csv(tx.spark, path, rows.schema)
-
-
 def export_loans_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the wide loan table as the CSV extract ``loans_full`` and return the rows read back from it."""
-    with Store(spark, output).transaction() as tx:
-        return _export(tx, "loans_full", _wide_loans(read_library(spark, source)))
+    folder, rows = Store(spark, output).folder, _wide_loans(read_library(spark, source))
+    with replacing_extracts(folder) as staged:
+        write_bi_csv(rows, staged.path("loans_full"))
+    return read_bi_csv(spark, folder.path("loans_full"), rows.schema)
 
 
 def _as_dataset(name: str, labelled_values: DataFrame) -> DataFrame:
@@ -99,12 +94,12 @@ def run_analysis_export(spark: SparkSession, source: str, output: str | None = N
 
     Returns the metrics as one row per dataset and label.
     """
-    lib = read_library(spark, source)
-    with Store(spark, output).transaction() as tx:
+    lib, store = read_snapshot(spark, source), Store(spark, output)
+    with replacing_extracts(store.folder) as staged, store.transaction() as tx:
 
         def export_metric(name: str) -> DataFrame:
             rows = checkpoint(ANALYSIS_EXTRACTS[name](lib))
-            write_bi_csv(rows, tx.new_artifact(name))
+            write_bi_csv(rows, staged.path(name))
             if name in CHARTED_EXTRACTS:
                 tx.replace(f"chart_{name}", rows)
             return rows
@@ -114,7 +109,7 @@ def run_analysis_export(spark: SparkSession, source: str, output: str | None = N
             return tx.replace("summary", figures.unpivot([], figures.columns, "label", "value"))
 
         steps = {
-            "loans_full": lambda: write_bi_csv(_wide_loans(lib), tx.new_artifact("loans_full")),
+            "loans_full": lambda: write_bi_csv(_wide_loans(lib), staged.path("loans_full")),
             **{name: partial(export_metric, name) for name in ANALYSIS_EXTRACTS},
             "summary": summarize,
             "punctuality": lambda: tx.replace("chart_return_punctuality", punctuality.return_punctuality(lib)),
@@ -147,9 +142,15 @@ def _text_if(flag: str, column: str) -> Column:
 
 def refresh_dashboard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the dashboard's CSV extracts, and publish every panel for every filter choice as built from them."""
-    extracts = _dashboard_extracts(read_library(spark, source))
-    with Store(spark, output).transaction() as tx:
-        read_back = concurrently(spark, lambda name: _export(tx, name, extracts[name]), extracts)
+    store = Store(spark, output)
+    with temporary_tables(), replacing_extracts(store.folder) as staged, store.transaction() as tx:
+        extracts = _dashboard_extracts(read_snapshot(spark, source))
+
+        def export(name: str) -> DataFrame:
+            write_bi_csv(extracts[name], staged.path(name))
+            return read_bi_csv(spark, staged.path(name), extracts[name].schema)
+
+        read_back = concurrently(spark, export, extracts)
         loans, fines, genres = (
             rows.withColumn("genre_name", _text_if("has_genre", "genre_name")) for rows in read_back.values()
         )

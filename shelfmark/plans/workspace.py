@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.model import Library, Table
 from shelfmark.operators.frames import concurrently
 from shelfmark.sources.extracts import read_library
-from shelfmark.sources.store import Store
+from shelfmark.sources.store import Store, Transaction
 
 
 class Workspace:
@@ -26,6 +26,12 @@ class Workspace:
         return self.store.over(self.source)
 
 
+def declare_stored(tx: Transaction, table: Table) -> None:
+    """Create a library table, laid out so that its first lookup column is sorted and its second has a Bloom filter."""
+    order = [*table.looked_up_by, table.key] if table.looked_up_by else []
+    tx.declare(table.name, table.schema, order, next(iter(table.looked_up_by[1:]), None))
+
+
 def quarantine_of(name: str) -> str:
     """The table that holds the rejected rows of an input, each with its ``reason``."""
     return f"quarantined_{name}"

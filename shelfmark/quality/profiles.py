@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import or_zero
@@ -12,6 +12,7 @@ from shelfmark.model import STORED_TABLES, Library, Table
 from shelfmark.operators.frames import stack
 from shelfmark.quality.fields import NOT_NULL
 from shelfmark.quality.screening import is_rejected, with_reason
+from shelfmark.quality.soundness import Audit
 
 
 def column_profile(lib: Library, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:
@@ -34,7 +35,17 @@ def column_profile(lib: Library, tables: Iterable[Table] = STORED_TABLES) -> Dat
     return stack(map(profile, tables))
 
 
-def integrity_summary(lib: Library, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:
+def _summary(rows: DataFrame, table: Table, size: Column, violations: Column) -> DataFrame:
+    return rows.agg(
+        F.lit(table.name).alias("table_name"),
+        or_zero(size).alias("row_count"),
+        F.min(table.key).alias("min_id"),
+        F.max(table.key).alias("max_id"),
+        or_zero(violations).alias("violations"),
+    )
+
+
+def key_summary(lib: Library, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:
     """Per table: its size, its key range and the rows with a repeated key, a missing value or no parent."""
 
     def summarize(table: Table) -> DataFrame:
@@ -44,12 +55,12 @@ def integrity_summary(lib: Library, tables: Iterable[Table] = STORED_TABLES) ->
             .agg(F.count("*").alias("rows"), F.count_if(is_rejected()).alias("broken"))
         )
         violations = F.when(F.col("rows") > 1, F.col("rows")).otherwise(F.col("broken"))
-        return per_key.agg(
-            F.lit(table.name).alias("table_name"),
-            or_zero(F.sum("rows")).alias("row_count"),
-            F.min(table.key).alias("min_id"),
-            F.max(table.key).alias("max_id"),
-            or_zero(F.sum(violations)).alias("violations"),
-        )
+        return _summary(per_key, table, F.sum("rows"), F.sum(violations))
 
     return stack(map(summarize, tables))
+
+
+def integrity_summary(lib: Library) -> DataFrame:
+    """Per table: its size, its key range and the rows that themselves break any declared constraint."""
+    audit, figures = Audit(lib), (F.count("*"), F.count_if("is_invalid"))
+    return stack(_summary(audit.judged(table), table, *figures) for table in STORED_TABLES)

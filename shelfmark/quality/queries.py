@@ -12,8 +12,8 @@ from shelfmark.defaults import EXTRACT_DAY
 from shelfmark.functions.lending import FINE_PER_DAY
 from shelfmark.operators.frames import stack
 from shelfmark.operators.numbering import largest_key, number_rows
-from shelfmark.quality import audits, checks, fields, profiles, screening
-from shelfmark.sources.extracts import read_library
+from shelfmark.quality import audits, checks, fields, profiles, screening, soundness
+from shelfmark.sources.extracts import read_library, read_snapshot
 
 
 def conform_types(spark: SparkSession, source: str, table: str = model.INCOMING_FINES.name) -> DataFrame:
@@ -48,8 +48,13 @@ def assess_fines(spark: SparkSession, source: str, per_day: int = FINE_PER_DAY)
 
 
 def check_library_integrity(spark: SparkSession, source: str) -> DataFrame:
-    """Size, key range and number of unsound rows of each of the seven tables."""
-    return profiles.integrity_summary(read_library(spark, source))
+    """Size, key range and number of rows that break a declared constraint, for each of the seven tables."""
+    return profiles.integrity_summary(read_snapshot(spark, source))
+
+
+def audit_stored_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Every stored row that breaks a declared constraint or depends on one that does, with the rule and the column."""
+    return soundness.Audit(read_snapshot(spark, source)).findings()
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:

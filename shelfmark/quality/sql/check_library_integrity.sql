@@ -7,7 +7,6 @@ WITH keys (table_name, row_count, min_id, max_id) AS (
     UNION ALL SELECT 'loans', count(*), min(loan_id), max(loan_id) FROM loans
     UNION ALL SELECT 'fines', count(*), min(fine_id), max(fine_id) FROM fines
 )
--- Extracts have unique keys and their required values, so only a parent can be missing.
-SELECT keys.*, count(DISTINCT row_key) AS violations
-FROM keys LEFT JOIN (${check_foreign_keys}) USING (table_name)
+SELECT keys.*, count(DISTINCT row_key) FILTER (rule <> 'unsound_parent') AS violations
+FROM keys LEFT JOIN (${audit_stored_rows}) USING (table_name)
 GROUP BY ALL

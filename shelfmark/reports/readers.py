@@ -44,9 +44,10 @@ def top_readers_by_name(lib: Library, n: int = 10) -> DataFrame:
 
 def monthly_reader_rank(lib: Library) -> DataFrame:
     """Every stored reader's rank by loans within each month; ties share a rank and leave a gap."""
-    activity = loans_per(lib, "reader_id", loan_month()).join(reader_names(lib), "reader_id")
+    activity = loans_per(lib, "reader_id", loan_month()).join(lib.readers, "reader_id", "left_semi")
     return (
         with_rank(activity, "rank_in_month", by="loans", within=["month"], spread_by="reader_id")
+        .join(reader_names(lib), "reader_id")
         # The id lets the sort split the many readers who share a month's last rank.
         .orderBy("month", "rank_in_month", "reader_id")
         .select(

@@ -94,22 +94,24 @@ def purchase_plan(lib: Library, day: date, days: int = 365, tolerated_days: int
     """Books with too few or too many copies. ``change`` is the number to buy, or to withdraw if it is negative.
 
     A book needs the fewest copies, but at least one, with which its loans would have outrun the stock
-    on no more than ``tolerated_days`` of the ``days`` days up to ``day``.
+    on no more than ``tolerated_days`` of the ``days`` days up to ``day``. A book that was not out in that
+    time keeps its last copy, but none is bought for it.
     """
     first = F.lit(day - timedelta(days=days - 1))
     recent = lib.with_tables(loans=lib.loans.where(is_out() | (F.col("return_date") > first)))
     days_in_period = F.greatest(F.least("days", F.col("days") - F.datediff(first, "day")), F.lit(0))
     busiest_first = Window.partitionBy("book_id").orderBy(F.desc("out"))
+    too_often = F.col("days_this_busy") > tolerated_days
     needs = (
         _copies_out(recent, day)
         .withColumn("days_this_busy", running_sum(days_in_period, busiest_first))
-        .where(F.col("days_this_busy") > tolerated_days)
         .groupBy("book_id")
-        .agg(F.max("out").alias("needed"))
+        .agg(F.greatest(F.max(F.when(too_often, F.col("out"))), F.lit(1)).alias("needed"))
     )
+    needed = F.coalesce("needed", F.least("total_copies", F.lit(1)))
     return (
         lib.books.join(needs, "book_id", "left")
-        .select("book_id", "title", "total_copies", F.greatest("needed", F.lit(1)).alias("copies_needed"))
+        .select("book_id", "title", "total_copies", needed.alias("copies_needed"))
         .withColumn("change", F.col("copies_needed") - F.col("total_copies"))
         .where(F.col("change") != 0)
     )

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.model import Table
+from shelfmark.model import TABLES, Library, Table
 from shelfmark.operators.frames import materialize
 from shelfmark.session import runs_in_one_process, scratch_path
 
@@ -23,6 +23,14 @@ logger = logging.getLogger(__name__)
 
 ROWS_PER_ROUND_TRIP = 10_000
 APPEND_ATTEMPTS = 3
+CONNECTIONS = 8
+
+# Session settings for databases that are named by their url alone. Spark hides passwords in its logs.
+CONNECTIONS_SETTING, PROPERTY_SETTINGS = "spark.shelfmark.jdbc.connections", "spark.shelfmark.jdbc.properties."
+
+
+def is_database(source: str) -> bool:
+    return str(source).startswith("jdbc:")
 
 
 @dataclass(frozen=True)
@@ -35,7 +43,24 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int | None = None
+    ) -> Database:
+        """The database at ``url``, with the session's ``spark.shelfmark.jdbc.*`` settings for what is not given."""
+        settings = spark.conf.getAll
+        configured = {
+            name.removeprefix(PROPERTY_SETTINGS): value
+            for name, value in settings.items()
+            if name.startswith(PROPERTY_SETTINGS)
+        }
+        connections = connections or int(settings.get(CONNECTIONS_SETTING, CONNECTIONS))
+        return cls(spark, url, {**configured, **(properties or {})}, connections)
+
+    def library(self) -> Library:
+        return Library(lambda name: self.read(TABLES[name]))
 
     def read(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
         """The table, or only the chosen columns, fetched in parallel ranges of its key."""
@@ -64,6 +89,21 @@ class Database:
                     raise
                 logger.warning("Attempt %d to append to %s failed; sending the missing rows again", attempt, table.name)
 
+    def create_library(self, tables: Sequence[Table]) -> None:
+        """Create whatever is missing of the tables, parents first, with their foreign keys and lookup indexes."""
+        for table in tables:
+            self._create(table)
+            with self._cursor() as (cursor, quoted):
+                indexes = self._catalogue(cursor, table, "getIndexInfo", "INDEX_NAME", False, True)
+                for column in table.looked_up_by:
+                    if (index := f"{table.name}_by_{column}") not in indexes:
+                        cursor.execute(f"CREATE INDEX {index} ON {table.name} ({quoted(column)})")
+                constrained = self._catalogue(cursor, table, "getImportedKeys", "FKCOLUMN_NAME")
+                for key in table.foreign_keys:
+                    if key.name not in constrained:
+                        reference = f"FOREIGN KEY ({quoted(key.name)}) REFERENCES {key.parent} ({quoted(key.name)})"
+                        cursor.execute(f"ALTER TABLE {table.name} ADD {reference}")
+
     def _write(self, rows: DataFrame, table: Table, mode: str) -> None:
         rows.write.option("batchsize", ROWS_PER_ROUND_TRIP).jdbc(self.url, table.name, mode, dict(self.properties))
 
@@ -72,20 +112,33 @@ class Database:
         others = [F.lit(None).cast(column.type).alias(column.name) for column in table.fields[1:]]
         try:
             self._write(self.spark.range(0).select(F.col("id").alias(table.key), *others), table, "errorifexists")
+            is_new = True
         except AnalysisException as error:
-            if "already exists" in str(error):
-                return False
-            raise
-        with self._cursor(table) as (cursor, key):
-            cursor.execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({key})")
-        return True
+            if "already exists" not in str(error):
+                raise
+            is_new = False
+        with self._cursor() as (cursor, quoted):
+            if not self._catalogue(cursor, table, "getPrimaryKeys", "COLUMN_NAME"):
+                cursor.execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({quoted(table.key)})")
+        return is_new
+
+    @staticmethod
+    def _catalogue(cursor, table: Table, question: str, answer: str, *options) -> set[str]:
+        """One column, in lower case, of what a method of JDBC's ``DatabaseMetaData`` says about the table."""
+        catalogue, names = cursor.getConnection().getMetaData(), set()
+        name = table.name.upper() if catalogue.storesUpperCaseIdentifiers() else table.name
+        found = getattr(catalogue, question)(None, None, name, *options)
+        while found.next():
+            names.add((found.getString(answer) or "").lower())
+        return names
 
     def _key_ranges(self, table: Table) -> list[str] | None:
         """Conditions that share all rows out among the connections; None if there is nothing to share.
 
         The widest run of keys is halved and shrunk to the keys in use, so that a wide gap takes up no connection.
         """
-        with self._cursor(table) as (cursor, key):
+        with self._cursor() as (cursor, quoted):
+            key = quoted(table.key)
 
             def keys_within(low: int, high: int) -> tuple[int, int]:
                 found = cursor.executeQuery(
@@ -104,14 +157,14 @@ class Database:
         return [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"] if cuts else None
 
     @contextmanager
-    def _cursor(self, table: Table) -> Iterator[tuple]:
-        """A JDBC statement, and the table's key column as this database quotes it."""
+    def _cursor(self) -> Iterator[tuple]:
+        """A JDBC statement, and a function that quotes a column name as this database wants it."""
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            yield connection.createStatement(), f"{quote}{table.key}{quote}"
+            yield connection.createStatement(), lambda column: f"{quote}{column}{quote}"
 
 
 def embedded_database(spark: SparkSession) -> Database:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.model import TABLES, Library, Table
-from shelfmark.sources.database import Database
+from shelfmark.model import STORED_TABLES, TABLES, Library, Table
+from shelfmark.operators.frames import materialize
+from shelfmark.sources.database import Database, is_database
 from shelfmark.sources.files import Folder, escape_glob
 from shelfmark.sources.store import Store
 
@@ -15,8 +16,8 @@ MAX_BATCH_BYTES = 2**38
 
 def read_library(spark: SparkSession, source: str) -> Library:
     """The tables at ``source``: a folder with one ``NAME.parquet`` per table, a store, or a database's JDBC url."""
-    if str(source).startswith("jdbc:"):
-        return Library(lambda name: Database(spark, source).read(TABLES[name]))
+    if is_database(source):
+        return Database.at(spark, source).library()
     store = Store(spark, source)
 
     def read_extract(name: str) -> DataFrame:
@@ -25,6 +26,17 @@ def read_library(spark: SparkSession, source: str) -> Library:
     return store.over(Library(read_extract))
 
 
+def read_snapshot(spark: SparkSession, source: str) -> Library:
+    """Like ``read_library``, but the tables stay the same however often they are read.
+
+    Files do that anyway. A live database is copied once, children first, so that no copied row lacks its parent.
+    """
+    lib = read_library(spark, source)
+    if not is_database(source):
+        return lib
+    return Library.of(**{table.name: materialize(lib[table.name]) for table in reversed(STORED_TABLES)})
+
+
 def read_stream(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The extract ``NAME.parquet`` as a stream. If it is a folder, files added to it later arrive too."""
     folder, name = Folder(spark, source), f"{table.name}.parquet"

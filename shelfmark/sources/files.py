@@ -17,6 +17,7 @@ class Folder:
     """A folder, with its files named by paths relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(str(location))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -25,6 +26,9 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def below(self, name: str) -> Folder:
+        return Folder(self._spark, self.path(name))
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
@@ -36,9 +40,8 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The size in bytes of each file that matches a glob pattern, by name."""
-        return {status.getPath().getName(): status.getLen() for status in self._glob(pattern)}
+    def names(self) -> list[str]:
+        return [status.getPath().getName() for status in self._glob("*")]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -56,6 +59,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Raises ``FileExistsError`` rather than replace another file."""
+        self._fs.mkdirs(self._resolve(new_name).getParent())
         if self.exists(new_name) or not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise FileExistsError(self.path(new_name))
 

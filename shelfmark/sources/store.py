@@ -1,9 +1,9 @@
 """Named Parquet tables that change together or not at all.
 
-Spark writes every change to a new folder. A small JSON manifest then lists the folders that make up
-each table, and readers follow the newest manifest. So a job that stops halfway leaves the old state,
-and nothing is ever overwritten or deleted. The manifest also holds marks, which record the batches
-that have been applied, so that a rerun can skip them. A store takes one writer at a time.
+Spark writes every change to new files. A small JSON manifest then lists the files that make up each table,
+and readers follow the newest manifest. So a job that stops halfway leaves the old state, and nothing is ever
+overwritten or deleted. The manifest also holds marks, which record the batches that have been applied, so
+that a rerun can skip them. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.model import Library
-from shelfmark.operators.frames import stack
+from shelfmark.operators.frames import materialize, stack, temporary_tables
+from shelfmark.operators.joins import near_keys_of
 from shelfmark.session import scratch_path
 from shelfmark.sources.files import Folder, escape_glob
 
@@ -28,9 +30,6 @@ logger = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
 
-# A table is rewritten once it has more patches or appended folders than this, which keeps reading it cheap.
-MAX_PATCHES, MAX_PARTS = 16, 512
-
 
 class Snapshot:
     """One state of a store's tables."""
@@ -49,33 +48,24 @@ class Snapshot:
 
     @property
     def artifacts(self) -> dict[str, str]:
-        """The current folder of everything that is not a table, such as CSV extracts and models."""
+        """The current folder of everything that is not a table, such as a model."""
         return {name: self.folder.path(part) for name, part in sorted(self._manifest["artifacts"].items())}
 
     @property
-    def folders_in_use(self) -> list[str]:
-        """Every data folder that this state reads. Any other is left over from an earlier state or a stopped job."""
-        parts = [part for entry in self._manifest["tables"].values() for part in entry["parts"] + entry["patches"]]
+    def paths_in_use(self) -> list[str]:
+        """Every folder or file that this state reads. Any other is left over from an earlier state or a stopped job."""
+        parts = [part for entry in self._manifest["tables"].values() for part in entry["parts"]]
         return sorted([*map(self.folder.path, parts), *self.artifacts.values()])
 
+    @property
+    def marks(self) -> list[str]:
+        return sorted(self._manifest["marks"])
+
     def mark(self, name: str) -> int | None:
         return self._manifest["marks"].get(name)
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows, with the latest patch of each key in place of what it replaces."""
-        entry = self._manifest["tables"][name]
-        schema = T.StructType.fromJson(entry["schema"])
-        rows = self._scan(schema, *entry["parts"])
-        if not entry["patches"]:
-            return rows
-        key, flagged = entry["key"], T.StructType([*schema, T.StructField("_removed", T.BooleanType())])
-        patches = [self._scan(flagged, patch) for patch in entry["patches"]]
-        latest = patched = stack(patch.withColumn("_order", F.lit(order)) for order, patch in enumerate(patches))
-        if len(patches) > 1:
-            latest = patched.groupBy(*key).agg(F.max_by(F.struct(*flagged.names), "_order").alias("row"))
-            latest = latest.select("row.*")
-        untouched = rows.join(patched.select(*key), key, "left_anti")
-        return stack([untouched, latest.where(~F.col("_removed"))]).select(*schema.names)
+        return self._scan(self._schema(name), *self._manifest["tables"][name]["parts"])
 
     def over(self, other: Library) -> Library:
         """A library of this state's tables, with ``other`` supplying those it lacks."""
@@ -87,6 +77,9 @@ class Snapshot:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(prefix + name)
 
+    def _schema(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(self._manifest["tables"][name]["schema"])
+
     def _scan(self, schema: T.StructType, *parts: str) -> DataFrame:
         if not parts:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -99,42 +92,49 @@ class Transaction(Snapshot):
     Each write returns its rows as read back from the new files, so later steps do not recompute them.
     """
 
-    def declare(self, name: str, schema: T.StructType) -> None:
-        """Create an empty table, unless one of that name exists."""
-        self._manifest["tables"].setdefault(name, {"schema": schema.jsonValue(), "parts": [], "patches": []})
+    def declare(
+        self, name: str, schema: T.StructType, sorted_by: Sequence[str] = (), bloom_filter_on: str | None = None
+    ) -> None:
+        """Create an empty table, unless one of that name exists. Every later write keeps the layout given here.
 
-    def replace(self, name: str, rows: DataFrame, **parquet_options: str) -> DataFrame:
-        part = self._write(name, rows, **parquet_options)
-        self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "parts": [part], "patches": []}
+        Sorting lets a lookup skip files by their minimum and maximum, and a Bloom filter lets it skip row
+        groups by a second column. A unique last sort column spreads even a very large group over many files.
+        """
+        layout = {"sorted_by": list(sorted_by), "bloom_filter_on": bloom_filter_on}
+        self._manifest["tables"].setdefault(name, {"schema": schema.jsonValue(), "parts": [], **layout})
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        self.declare(name, rows.schema)
+        part = self._write(name, rows)
+        self._manifest["tables"][name].update(schema=rows.schema.jsonValue(), parts=[part])
         return self._scan(rows.schema, part)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows under keys that the table has never held."""
-        if name not in self:
-            return self.replace(name, rows)
+        """Add rows under keys that the table does not hold."""
+        self.declare(name, rows.schema)
         self._check_columns(name, rows)
         part = self._write(name, rows)
         self._manifest["tables"][name]["parts"].append(part)
-        self._keep_compact(name)
         return self._scan(rows.schema, part)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> DataFrame:
         """Insert or replace one row per key, and take out the keys whose row meets ``remove``.
 
-        Only these rows are written, as a patch. Columns that the table lacks are returned but do not join it.
+        Only the files that hold one of the keys are rewritten. Returns the rows that were not removed,
+        even with columns that the table lacks.
         """
-        remove = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        if name not in self or not self._manifest["tables"][name]["parts"]:
-            return self.append(name, rows.where(~remove))
+        self.declare(name, rows.schema)
         self._check_columns(name, rows)
-        patch = rows.withColumn("_removed", remove)
-        part = self._write(name, patch)
-        written = self._scan(patch.schema, part)
-        if not written.isEmpty():
-            entry = self._manifest["tables"][name]
-            entry.update(key=list(key), patches=[*entry["patches"], part])
-            self._keep_compact(name)
-        return written.where(~F.col("_removed")).drop("_removed")
+        changes, schema, entry = materialize(rows), self._schema(name), self._manifest["tables"][name]
+        staying = changes if remove is None else changes.where(~remove.eqNullSafe(True))
+        if changes.isEmpty():
+            return staying
+        touched, untouched = self._split_files(name, changes, list(key))
+        unchanged = self._scan(schema, *touched).join(changes, list(key), "left_anti")
+        rewritten = stack([unchanged, staying]).select(*schema.names)
+        in_few_files = rewritten if entry["sorted_by"] else rewritten.hint("rebalance")
+        entry["parts"] = [*untouched, self._write(name, in_few_files)]
+        return staying
 
     def new_artifact(self, name: str) -> str:
         """An unused path to write to. It takes the place of the earlier artifact of that name."""
@@ -145,20 +145,30 @@ class Transaction(Snapshot):
     def set_mark(self, name: str, value: int = 1) -> None:
         self._manifest["marks"][name] = value
 
-    def _keep_compact(self, name: str) -> None:
-        entry = self._manifest["tables"][name]
-        if len(entry["patches"]) > MAX_PATCHES or len(entry["parts"]) > MAX_PARTS:
-            self.replace(name, self.read(name))
+    def _split_files(self, name: str, changes: DataFrame, key: list[str]) -> tuple[list[str], list[str]]:
+        """The table's files that hold a key of ``changes``, and the others. Spark gives every file a unique name."""
+        if not self._manifest["tables"][name]["parts"]:
+            return [], []
+        rows = self.read(name)
+        nearby = rows.where(near_keys_of(changes, key[0])) if dict(rows.dtypes)[key[0]] == "bigint" else rows
+        holders = nearby.select(*key, "_metadata.file_name").join(changes, key, "left_semi").select("file_name")
+        touched = {row.file_name for row in holders.distinct().collect()}
+        files = sorted("/".join(path.split("/")[-3:]) for path in rows.inputFiles())
+        return [f for f in files if basename(f) in touched], [f for f in files if basename(f) not in touched]
 
     def _check_columns(self, name: str, rows: DataFrame) -> None:
         offered = dict(rows.dtypes)
-        for field in T.StructType.fromJson(self._manifest["tables"][name]["schema"]):
+        for field in self._schema(name):
             if offered.get(field.name) != field.dataType.simpleString():
                 raise ValueError(f"{name} needs the column {field.simpleString()}, but got {offered}")
 
-    def _write(self, name: str, rows: DataFrame, **parquet_options: str) -> str:
-        part = self._new_part(name)
-        rows.write.options(**parquet_options).parquet(self.folder.path(part))
+    def _write(self, name: str, rows: DataFrame) -> str:
+        entry, part, options = self._manifest["tables"][name], self._new_part(name), {}
+        if order := entry["sorted_by"]:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if column := entry["bloom_filter_on"]:
+            options = {f"parquet.bloom.filter.enabled#{column}": True, "parquet.bloom.filter.adaptive.enabled": True}
+        rows.write.options(**options).parquet(self.folder.path(part))
         return part
 
     def _new_part(self, name: str) -> str:
@@ -191,8 +201,11 @@ class Store(Snapshot):
             logger.info("Published version %d of %s", self.version, self.folder.location)
 
     def apply_once(self, mark: str, change: Callable[[Transaction], object]) -> None:
-        """Make a change unless the store has its ``mark``. The two are published together."""
+        """Make a change unless the store has its ``mark``. The two are published together.
+
+        Scratch tables that the change makes are removed afterwards.
+        """
         if not self.mark(mark):
-            with self.transaction() as tx:
+            with temporary_tables(), self.transaction() as tx:
                 change(tx)
                 tx.set_mark(mark)

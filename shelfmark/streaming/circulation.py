@@ -60,7 +60,10 @@ def stream_late_return_fines(
     """
     loans = read_library(spark, source).loans
     target = open_store(
-        spark, store, return_fines="loan_id long, due_date date, issued_date date, days_late int, amount decimal(18,2)"
+        spark,
+        store,
+        sorted_by={"return_fines": ["loan_id"]},
+        return_fines="loan_id long, due_date date, issued_date date, days_late int, amount decimal(18,2)",
     )
 
     def charge(actions: DataFrame, tx: Transaction) -> None:
@@ -96,7 +99,9 @@ def stream_overdue_loans(
     loans, target = read_library(spark, source).loans, Store(spark, store)
     if "open_loans" not in target:
         with target.transaction() as tx:
-            tx.replace("open_loans", loans.where(is_out()).select(*OPEN_LOAN_COLUMNS))
+            still_out = loans.where(is_out()).select(*OPEN_LOAN_COLUMNS)
+            tx.declare("open_loans", still_out.schema, sorted_by=["loan_id"])
+            tx.replace("open_loans", still_out)
 
     def track(actions: DataFrame, tx: Transaction) -> None:
         touched = _with_terms(actions, loans).where(is_out()).select(*OPEN_LOAN_COLUMNS, "returned_on")
@@ -111,7 +116,7 @@ def stream_overdue_loans(
 def _balances_of(readers: DataFrame, open_fines: DataFrame) -> DataFrame:
     """The balance of each of the readers, with no open fines for those who owe nothing any more."""
     return (
-        stack([readers, lookup(open_fines, readers, "reader_id", spread_by="fine_id")])
+        stack([readers, matching(open_fines, readers, "reader_id", spread_by="fine_id")])
         .groupBy("reader_id")
         .agg(
             F.count("fine_id").alias("open_fines"),
@@ -138,6 +143,7 @@ def stream_unpaid_balances(
     target = open_store(
         spark,
         store,
+        sorted_by={"open_fines": ["reader_id", "fine_id"], "reader_balances": ["reader_id"]},
         open_fines="fine_id long, reader_id long, amount decimal(8,2), issued_date date",
         reader_balances="reader_id long, open_fines long, unpaid_amount decimal(18,2), oldest_issued_date date",
     )
@@ -150,8 +156,10 @@ def stream_unpaid_balances(
     )
 
     def settle(fines: DataFrame, tx: Transaction) -> None:
-        with cached(lookup(fines.where(F.isnotnull("loan_id")), borrowers, "loan_id", spread_by="fine_id")) as touched:
-            tx.upsert("open_fines", touched, ["fine_id"], remove=F.col("paid"))
+        charged = fines.where(F.isnotnull("loan_id"))
+        fined_loans = matching(borrowers, charged.select("loan_id").distinct(), "loan_id")
+        with cached(lookup(charged, fined_loans, "loan_id", spread_by="fine_id")) as touched:
+            tx.upsert("open_fines", touched, ["reader_id", "fine_id"], remove=F.col("paid"))
             balances = _balances_of(touched.select("reader_id").distinct(), tx.read("open_fines"))
             tx.upsert("reader_balances", balances, ["reader_id"], remove=F.col("open_fines") == 0)
 

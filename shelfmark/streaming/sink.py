@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.operators.frames import materialize, stack
+from shelfmark.operators.frames import materialize, stack, temporary_tables
 from shelfmark.sources.store import Store, Transaction
 
 # RocksDB state need not fit in memory, and with a changelog a batch saves only what it changed.
@@ -34,12 +34,17 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def open_store(spark: SparkSession, location: str | None, **schemas: str) -> Store:
-    """The store, with the tables it lacks declared, so that they can be read before anything has arrived."""
+def open_store(
+    spark: SparkSession, location: str | None, sorted_by: Mapping[str, Sequence[str]] | None = None, **schemas: str
+) -> Store:
+    """The store, with the tables it lacks declared, so that they can be read before anything has arrived.
+
+    A table that batches update is best ``sorted_by`` their key, so that a batch reads and rewrites few files.
+    """
     store = Store(spark, location)
     with store.transaction() as tx:
         for name, schema in schemas.items():
-            tx.declare(name, T.StructType.fromDDL(schema))
+            tx.declare(name, T.StructType.fromDDL(schema), (sorted_by or {}).get(name, ()))
     return store
 
 
@@ -55,9 +60,11 @@ def run_into_store(
 
     The count of batches is published together with each batch's changes, so a batch that Spark replays
     after a stop is recognised. The stream's checkpoint lies inside the store, so the two cannot part.
+    A batch's scratch tables are removed when it ends.
     """
     mark = f"streamed {name}"
 
+    @temporary_tables()
     def commit(batch: DataFrame, number: int) -> None:
         if output_mode != "append":
             # Computing a batch saves its state, so that must happen once, even for a batch that is then skipped.

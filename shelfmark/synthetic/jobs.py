@@ -13,7 +13,7 @@ from shelfmark.functions.draws import Draws
 from shelfmark.model import FINES, LOANS, READERS, STORED_TABLES, Library, Table
 from shelfmark.operators.frames import concurrently
 from shelfmark.operators.sampling import draw_parent_keys
-from shelfmark.quality.profiles import integrity_summary
+from shelfmark.quality.profiles import key_summary
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Store, Transaction
 from shelfmark.synthetic import tables
@@ -92,7 +92,7 @@ def seed_test_library(
         _write_facts(tx, Library(tx.read), sizes[LOANS.name], seed, day)
 
     _fill_once(target, STORED_TABLES, [sizes, seed, day], fill)
-    return integrity_summary(Library(target.read))
+    return key_summary(Library(target.read))
 
 
 def sample_foreign_keys(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from datetime import date
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from shelfmark import Store
-from shelfmark.plans import corrections, creation, desk, fining, loading, periods, publishing
-from tests.libraries import VILLAGE, event
+from shelfmark.plans import corrections, creation, desk, fining, importing, loading, periods, publishing, repairs
+from tests.libraries import VILLAGE, event, fine, loan
 from tests.support import Stopped, assert_as_expected, bag, rows, stopping_at_commit, write_tables
 
 
@@ -29,7 +28,13 @@ def run_with_stops(job, spark, source, store):
 
 @pytest.mark.parametrize(
     "job",
-    [creation.create_library_store, loading.load_incoming_batch, periods.refresh_monthly_totals, periods.close_period],
+    [
+        creation.create_library_store,
+        importing.import_library,
+        loading.load_incoming_batch,
+        periods.refresh_monthly_totals,
+        periods.close_period,
+    ],
 )
 def test_a_job_that_is_stopped_at_every_stage_ends_with_the_same_result(spark, awkward, store, job):
     assert_as_expected(run_with_stops(job, spark, awkward, store).toArrow(), job.__name__, awkward)
@@ -127,9 +132,87 @@ def test_reports_are_replaced_together_or_not_at_all(spark, village, empty, stor
 def test_the_analysis_export_replaces_the_earlier_extracts(spark, sample, village, store):
     for source in (sample, village):
         publishing.run_analysis_export(spark, source, store)
+    assert {path.parent.name for path in Path(store).glob("*/*.csv")} == {*publishing.ANALYSIS_EXTRACTS, "loans_full"}
     published = Store(spark, store)
-    assert set(published.artifacts) == {*publishing.ANALYSIS_EXTRACTS, "loans_full"}
     assert {"chart_genre_popularity", "chart_monthly_loans", "chart_return_punctuality"} < set(published.tables)
-    (extract,) = Path(urlparse(published.artifacts["unpaid_fines"]).path).glob("*.csv")
+    (extract,) = (Path(store) / "unpaid_fines").iterdir()
     expected = "reader_name,unpaid_amount\r\nАнна Мария Ли,140.00\r\nИван Петров,30.00\r\n"
     assert extract.read_bytes() == expected.encode("utf-8-sig")
+
+
+@pytest.mark.parametrize(
+    ("job", "extract"), [(publishing.export_loans_csv, "loans_full"), (publishing.refresh_dashboard, "dashboard_loans")]
+)
+def test_a_plain_csv_read_of_an_extracts_path_sees_the_last_run_only(spark, awkward, village, store, job, extract):
+    for source in (awkward, village):
+        job(spark, source, store)
+    seen = spark.read.csv(f"{store}/{extract}", header=True, recursiveFileLookup=True)
+    assert sorted(int(row.loan_id) for row in seen.collect()) == list(range(1, 11))
+
+
+@pytest.mark.parametrize("job", [desk.merge_fine_payments, periods.close_period])
+def test_a_payment_settles_a_fine_that_is_loaded_before_or_after_it(spark, village, tmp_path, job):
+    batch = write_tables(tmp_path / "batch", incoming_fines=[(1, 2, "55", "", "")])
+    log = write_tables(tmp_path / "log", desk_events=[event(1, "payment", "2026-01-05", fine_id=6)])
+    early, late = str(tmp_path / "early"), str(tmp_path / "late")
+    job(spark, village, early, log, *([date(2026, 1, 31)] if job is periods.close_period else []))
+    assert table(spark, early, desk.QUARANTINED_PAYMENTS).count() == 1
+    for store in (early, late):
+        loading.load_incoming_batch(spark, village, store, batch)
+        job(spark, village, store, log)
+        assert rows(table(spark, store, "fines").where("fine_id = 6").select("amount", "paid")) == [(55, True)]
+        assert table(spark, store, desk.QUARANTINED_PAYMENTS).isEmpty()
+    assert bag(table(spark, early, "fines")) == bag(table(spark, late, "fines"))
+
+
+@pytest.mark.parametrize("order", ["load a, load b, count a, count b", "count a, load a, load b, count b, count a"])
+def test_monthly_totals_equal_a_recount_whenever_the_loader_runs(spark, village, store, tmp_path, order):
+    batches = {
+        name: write_tables(tmp_path / name, incoming_loans=[(1, 1, 1, lent, None, ""), (2, 1, 99, lent, None, "")])
+        for name, lent in (("a", "2025-01-20"), ("b", "2025-07-01"))
+    }
+    jobs = {"load": loading.load_loans_and_fines, "count": periods.refresh_monthly_totals}
+    for job, name in map(str.split, order.split(", ")):
+        totals = jobs[job](spark, village, store, batches[name])
+    expected = [("2025-01", 6, 6), ("2025-03", 3, 9), ("2025-06", 2, 11), ("2025-07", 1, 12)]
+    assert sorted(rows(totals.drop("added"))) == expected and table(spark, store, "loans").count() == 12
+
+
+def test_an_import_brings_new_authors_and_matches_genres_by_name(spark, village, store, tmp_path):
+    branch = {
+        "authors": [(70, "Лев", "Новый", None, None)],
+        "genres": [(8, "Сказка"), (9, "Поэзия")],
+        "publishers": [(60, "Восток", None)],
+        "books": [(50, "Снег", 70, 9, 60, None, None, 1), (51, "Без автора", 71, 8, 60, None, None, 1)],
+    }
+    creation.create_library_store(spark, village, store)
+    for _ in range(2):
+        outcome = importing.import_library(spark, write_tables(tmp_path / "branch", **branch), store, [7])
+    assert sorted(rows(outcome.select("table_name", "source_id", "action", "new_id"))) == [
+        ("authors", 70, "appended", 2),
+        ("books", 50, "appended", 5),
+        ("books", 51, "rejected", None),
+        ("genres", 8, "appended", 4),
+        ("genres", 9, "matched", 3),
+        ("publishers", 60, "appended", 5),
+    ]
+    assert sorted(rows(table(spark, store, "books"))) == [*VILLAGE["books"], (5, "Снег", 2, 3, 5, None, None, 1)]
+    assert rows(table(spark, store, "quarantined_imported_books").select("reason")) == [("author_id:foreign_key",)]
+
+
+def test_doubles_go_without_orphaning_or_reopening_a_fine(spark, store, tmp_path):
+    loans = [loan(1, 1, 1), loan(2, 1, 1), loan(3, 1, 2)]
+    fines = [fine(1, 1, "10"), fine(2, 2, "10", paid=True), fine(3, 2, "25"), fine(4, 9, "5"), fine(5, 9, "5")]
+    source = write_tables(tmp_path / "doubled", loans=loans, fines=fines)
+    with pytest.raises(Stopped), stopping_at_commit(2):
+        repairs.remove_double_entries(spark, source, store)
+    assert [table(spark, store, name).count() for name in ("loans", "fines")] == [3, 5]
+
+    repaired = repairs.remove_double_entries(spark, source, store)
+    assert sorted(rows(repaired)) == [(1, 1, 1, 2, 35, 25), (3, 0, 0, 0, 0, 0)]
+    remaining = [fine(1, 1, "10", paid=True), fine(3, 1, "25"), fine(4, 9, "5")]
+    assert sorted(rows(table(spark, store, "fines"))) == remaining
+    assert sorted(rows(table(spark, store, "removed_fines").select("fine_id", "kept_id"))) == [(2, 1), (5, 4)]
+    version = Store(spark, store).version
+    repairs.remove_double_entries(spark, source, store)
+    assert Store(spark, store).version == version

@@ -5,8 +5,10 @@ from decimal import Decimal
 import pytest
 
 from shelfmark import read_library
+from shelfmark.operators.joins import HotKeys
+from shelfmark.plans.publishing import refresh_dashboard
 from shelfmark.reports import dashboard, demand, queries
-from tests.libraries import VILLAGE_DAY, loan
+from tests.libraries import VILLAGE_DAY, book, loan
 from tests.support import rows, write_tables
 
 IVAN, ANNA, OLEG = "Иван Петров", "Анна Мария Ли", "Олег Сомов"
@@ -55,6 +57,43 @@ def test_the_standing_report_rounds_halves_up_and_the_dashboard_to_even(spark, t
     assert rows(queries.mean_days_held(spark, source)) == [(14.2,)]
 
 
+def test_copies_are_bought_for_lasting_demand_only(spark, tmp_path):
+    stock = {1: 1, 2: 1, 3: 0, 4: 0, 5: 4}
+    nineteen_days, eighteen_days = ("2025-03-01", "2025-03-20"), ("2025-03-01", "2025-03-19")
+    lent = [(1, *nineteen_days)] * 3 + [(2, *eighteen_days)] * 3 + [(3, *eighteen_days)]
+    books = [book(key, "Книга", copies=copies) for key, copies in stock.items()]
+    source = write_tables(tmp_path, books=books, loans=[loan(n, key, 1, *days) for n, (key, *days) in enumerate(lent)])
+    assert dict(rows(queries.purchase_plan(spark, source).select("book_id", "change"))) == {1: 2, 3: 1, 5: -3}
+
+
+def test_books_that_are_still_out_count_in_the_return_curve_while_they_are_watched(spark, village):
+    crime = queries.return_curve(spark, village, VILLAGE_DAY).where("genre_name = 'Детектив'").drop("genre_name")
+    assert sorted(rows(crime)) == [(17, 3, 1, pytest.approx(2 / 3)), (26, 2, 1, pytest.approx(1 / 3))]
+
+
+def test_the_dashboard_of_one_genre(spark, village):
+    crime = refresh_dashboard(spark, village).where("genre_filter = 'Детектив'").drop("genre_filter")
+    assert sorted(rows(crime)) == [
+        ("genre_popularity", "Детектив", 4),
+        ("kpi", "total_loans", 4),
+        ("kpi", "unpaid_amount", 120),
+        ("monthly_loans", "2025-01", 1),
+        ("monthly_loans", "2025-03", 2),
+        ("monthly_loans", "2025-06", 1),
+        ("top_books", "Река", 4),
+        ("top_readers", ANNA, 2),
+        ("top_readers", IVAN, 2),
+    ]
+
+
+def test_the_wide_loan_table_samples_the_loans_once(spark, larger_sample, monkeypatch):
+    session, sampled, find = spark.newSession(), [], HotKeys._found.func
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    monkeypatch.setattr(HotKeys._found, "func", lambda hot: sampled.append(hot.table.columns) or find(hot))
+    queries.loans_full(session, larger_sample)
+    assert sampled == [read_library(spark, larger_sample).loans.columns]
+
+
 def test_any_report_runs_on_a_genre_selection(spark, village):
     novels = dashboard.narrow_to_genres(read_library(spark, village), ["Роман", "роман"])
     assert rows(dashboard.dashboard_kpis(novels)) == [(6, 50)]

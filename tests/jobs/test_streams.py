@@ -9,10 +9,10 @@ import pytest
 
 from shelfmark import Store
 from shelfmark.model import TABLES
-from shelfmark.streaming import circulation, demand, intake
+from shelfmark.streaming import circulation, demand, intake, visits
 from tests import libraries
 from tests.libraries import VILLAGE, event
-from tests.support import Stopped, assert_as_expected, rows, stopping_at_commit, write_rows
+from tests.support import Stopped, assert_as_expected, rows, scratch_tables, stopping_at_commit, write_rows
 
 STREAMED_TABLES = {
     demand.stream_monthly_loans: ["loans"],
@@ -22,6 +22,7 @@ STREAMED_TABLES = {
     circulation.stream_late_return_fines: ["desk_events"],
     circulation.stream_overdue_loans: ["desk_events"],
     circulation.stream_unpaid_balances: ["desk_events", "fines"],
+    visits.stream_reader_visits: ["desk_events"],
 }
 
 
@@ -51,6 +52,7 @@ def test_shuffled_batches_and_stops_give_the_same_table(spark, awkward, store, t
         for name in STREAMED_TABLES[job]:
             feed.deliver(name, Random(7).sample(tables[name], len(tables[name]))[third::3])
 
+    scratch = scratch_tables(spark)
     deliver(0)
     with pytest.raises(Exception, match=Stopped.__name__), stopping_at_commit(2, after=True):
         job(spark, feed.source, store, files_per_batch=1)
@@ -59,6 +61,16 @@ def test_shuffled_batches_and_stops_give_the_same_table(spark, awkward, store, t
         job(spark, feed.source, store, files_per_batch=1)
     deliver(2)
     assert_as_expected(job(spark, feed.source, store, files_per_batch=1).toArrow(), job.__name__, awkward)
+    assert scratch_tables(spark) == scratch
+
+
+def test_a_late_event_joins_two_visits_into_one(spark, store, tmp_path):
+    feed = Feed(tmp_path / "feed", {}, ["desk_events"])
+    steps = [({1: "10:00", 2: "11:00", 3: "11:30:01"}, [(10, 1), (11, 1), (11, 1)]), ({4: "10:30"}, [(10, 3), (11, 1)])]
+    for arrivals, expected in steps:
+        feed.deliver("desk_events", [event(n, "return", f"2026-01-05 {at}", reader_id=1) for n, at in arrivals.items()])
+        found = visits.stream_reader_visits(spark, feed.source, store).collect()
+        assert sorted((visit.started_at.hour, visit.returns) for visit in found) == expected
 
 
 def test_a_fine_is_corrected_and_then_withdrawn_by_earlier_events(spark, village, store, tmp_path):

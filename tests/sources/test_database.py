@@ -1,23 +1,57 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark import read_library
+from shelfmark import Store, read_library
 from shelfmark.model import LOANS, STORED_TABLES
-from shelfmark.plans.exchange import copy_to_database
+from shelfmark.plans.exchange import load_library_database
 from shelfmark.reports.queries import unpaid_fines
 from shelfmark.sources import database as database_module
 from shelfmark.sources.database import Database, embedded_database
-from tests.support import bag
+from shelfmark.sources.extracts import read_snapshot
+from tests.support import assert_as_expected, bag
 
 
 def test_a_library_copied_to_a_database_serves_as_a_source(spark, village):
     url = embedded_database(spark).url
-    assert {row.violations for row in copy_to_database(spark, village, url).collect()} == {0}
+    assert {(row.invalid, row.differing) for row in load_library_database(spark, village, url).collect()} == {(0, 0)}
     for table in STORED_TABLES:
         assert bag(read_library(spark, url)[table.name]) == bag(read_library(spark, village)[table.name])
     assert bag(unpaid_fines(spark, url)) == bag(unpaid_fines(spark, village))
 
 
+def test_unsound_rows_never_reach_the_database_and_a_rerun_doubles_nothing(spark, awkward, store):
+    database = embedded_database(spark)
+    database.append(STORED_TABLES[0], read_library(spark, awkward).authors.limit(3))
+    result = load_library_database(spark, awkward, database.url, store, connections=2)
+    assert_as_expected(result.toArrow(), "load_library_database", awkward)
+    loans = result.where("table_name = 'loans'").first()
+    assert Store(spark, store).read("quarantined_loans").count() == loans.invalid + loans.cascaded > 0
+
+    database.create_library(STORED_TABLES)
+    with database._cursor() as (cursor, _):
+        assert "loans_by_reader_id" in database._catalogue(cursor, LOANS, "getIndexInfo", "INDEX_NAME", False, True)
+        with pytest.raises(Exception, match="foreign key"):
+            cursor.execute('UPDATE loans SET "book_id" = -99')
+
+
+def test_a_snapshot_of_a_database_does_not_see_later_rows(spark, village):
+    database, lib = embedded_database(spark), read_library(spark, village)
+    database.create_library(STORED_TABLES)
+    snapshot = read_snapshot(spark, database.url)
+    database.append(STORED_TABLES[1], lib.genres)
+    assert snapshot.genres.isEmpty() and read_library(spark, database.url).genres.count() == 3
+
+
+def test_credentials_and_connections_come_from_the_session_unless_given(spark):
+    # The password is made up for the test.
+    session = spark.newSession()
+    session.conf.set("spark.shelfmark.jdbc.properties.password", "opensesame")
+    session.conf.set("spark.shelfmark.jdbc.connections", "64")
+    database = Database.at(session, "jdbc:x://host", {"user": "desk"})
+    assert (database.properties, database.connections) == ({"user": "desk", "password": "opensesame"}, 64)
+    assert Database.at(session, "jdbc:x://host", connections=3).connections == 3
+
+
 def test_an_append_that_stopped_halfway_is_completed_without_doubles(spark, village):
     database, loans = embedded_database(spark), read_library(spark, village).loans
     database.append(LOANS, loans.where("loan_id IN (2, 3, 9)"))

@@ -1,8 +1,12 @@
+from urllib.parse import urlparse
+
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import Store, read_library
-from shelfmark.sources import store as store_module
+from shelfmark.sources.files import escape_glob
 from tests.support import Stopped, frame, rows
 
 
@@ -36,7 +40,7 @@ def test_a_stop_leaves_tables_and_marks_as_they_were(spark, filled):
         tx.set_mark("done")
         raise Stopped
     assert current(filled) == [(1, "a"), (2, "b")]
-    assert filled.mark("done") is None and len(filled.folders_in_use) == 1
+    assert filled.mark("done") is None and len(filled.paths_in_use) == 1
 
 
 def test_a_second_writer_is_refused(spark, filled):
@@ -54,8 +58,7 @@ def test_a_library_keeps_the_state_in_which_it_was_opened(spark, filled):
     assert lib["notes"].count() == 2
 
 
-def test_the_latest_upsert_of_a_key_wins_before_and_after_a_rewrite(spark, filled, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+def test_the_latest_upsert_of_a_key_wins(spark, filled):
     steps = [
         ([(1, "gone"), (3, "c")], [(2, "b"), (3, "c")]),
         ([(1, "back"), (3, "gone")], [(1, "back"), (2, "b")]),
@@ -65,7 +68,26 @@ def test_the_latest_upsert_of_a_key_wins_before_and_after_a_rewrite(spark, fille
         with filled.transaction() as tx:
             tx.upsert("notes", notes(spark, *patch), ["id"], remove=F.col("note") == "gone")
         assert current(filled) == expected
-    assert len(filled.folders_in_use) == 1
+    assert sorted(rows(spark.read.parquet(*map(escape_glob, filled.paths_in_use)))) == expected
+
+
+def test_updates_rewrite_only_the_files_they_touch_and_keep_the_layout(split_spark, store):
+    target, table = Store(split_spark, store), split_spark.range(400).selectExpr("id", "id % 40 AS team", "-id AS code")
+    with target.transaction() as tx:
+        tx.declare("people", table.schema, sorted_by=["team", "id"], bloom_filter_on="code")
+        tx.replace("people", table)
+    for key in range(20):
+        before = set(target.read("people").inputFiles())
+        moved = frame(split_spark, [(key, 39 - key, 1000 + key)], "id long, team long, code long")
+        with target.transaction() as tx:
+            tx.upsert("people", moved, ["id"])
+        assert len(before - set(target.read("people").inputFiles())) == 1
+
+    assert target.read("people").count() == 400 and target.read("people").where("code >= 1000").count() == 20
+    for path in (urlparse(name).path for name in target.read("people").inputFiles()):
+        assert (stored := pq.read_table(path)) == stored.sort_by([("team", "ascending"), ("id", "ascending")])
+        filters = f"SELECT bloom_filter_offset FROM parquet_metadata('{path}') WHERE path_in_schema = 'code'"
+        assert all(offset for (offset,) in duckdb.sql(filters).fetchall())
 
 
 def test_rows_of_another_type_are_refused(spark, filled):
