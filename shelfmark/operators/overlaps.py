@@ -5,10 +5,8 @@ therefore split. A *rare* member lies in a bounded number of sets, so counting o
 members is linear in the input. *Common* members are only looked up for pairs that are already known,
 and sets with the same common members, which are of one *kind*, share that work.
 
-That leaves the pairs whose shared members are all common. They are sought between kinds, by prefix
-filtering (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning",
-2006): kinds that share k members still share one after each has set aside its k - 1 most frequent.
-No pair is missed.
+That leaves the pairs whose shared members are all common. They are sought between kinds, by splitting the
+kinds that hold a member by the next one that they share, and so on; see ``combinations.py``. No pair is missed.
 """
 
 from __future__ import annotations
@@ -20,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import ceil_quotient, or_zero
+from shelfmark.operators.combinations import CombinationSearch
 from shelfmark.operators.frames import materialize, stack
 from shelfmark.operators.joins import lookup, with_group_figures
+from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
 
 # The columns that describe a set, in the order by which sets compare, and their names for its partner.
@@ -34,14 +34,15 @@ _KINDS = ("kind", "other_kind")
 class OverlapSearch:
     """Finds sets with at least ``min_shared`` members in common and a Jaccard index of ``min_similarity``.
 
-    The other two settings bound the work of a task and never change a result: a member of more than
-    ``max_rare`` sets is common, and a set is counted in lanes of about ``lane_members`` members.
+    The other settings bound the work and never change a result: a member of more than ``max_rare`` sets
+    is common, a set is counted in lanes of about ``lane_members`` members, and ``combinations`` pairs kinds up.
     """
 
     min_shared: int
     min_similarity: float = 0.0
     max_rare: int = 500
     lane_members: int = 2000
+    combinations: CombinationSearch = CombinationSearch()
 
     def pairs(self, rows: DataFrame) -> DataFrame:
         """Every such pair once: ``set_id``, the larger ``other_id``, ``shared`` and ``similarity``."""
@@ -54,10 +55,13 @@ class OverlapSearch:
         partners = self._search(rows, n).select(both_ways, "shared", "similarity")
         return top_per_group(partners, ["set_id"], [F.desc("similarity"), F.desc("shared"), "other_id"], n)
 
+    @property
+    def _threshold(self) -> Fraction:
+        return Fraction(self.min_similarity).limit_denominator()
+
     def _needed(self, other_size: str = "other_size") -> Column:
         """The smallest overlap with which a set qualifies with another of this size."""
-        threshold = Fraction(self.min_similarity).limit_denominator()
-        share = threshold / (1 + threshold)
+        share = self._threshold / (1 + self._threshold)
         for_similarity = ceil_quotient((F.col("size") + F.col(other_size)) * share.numerator, share.denominator)
         return F.greatest(for_similarity, F.lit(self.min_shared))
 
@@ -65,12 +69,13 @@ class OverlapSearch:
         """The qualifying pairs; with ``best``, at least those among the best of either set."""
         rows = materialize(rows.select("set_id", "member").distinct())
         frequencies = rows.groupBy("member").agg(F.count("*").alias("frequency"))
-        common_members = materialize(frequencies.where(F.col("frequency") > self.max_rare))
+        frequent = frequencies.where(F.col("frequency") > self.max_rare)
+        common_members = number_rows(frequent, "rarity", ["frequency", "member"], start=0)
         rows = lookup(rows, common_members, "member", "left", spread_by="set_id")
         sets = _describe_sets(rows, self.min_shared)
         rows = lookup(rows, sets, "set_id", spread_by="member")
         is_rare, stands_for_kind = F.isnull("frequency"), F.col("set_id") == F.col("kind")
-        common = materialize(rows.where(~is_rare & stands_for_kind).select("kind", "member", "frequency"))
+        common = materialize(rows.where(~is_rare & stands_for_kind).select("kind", "rarity"))
 
         met = (
             stack([self._meetings_through_rare(rows.where(is_rare)), self._meetings_through_common(sets, common, best)])
@@ -124,11 +129,15 @@ class OverlapSearch:
             # One more than needed, since a set is offered to itself too.
             return top_per_group(partners, group, ["other_size", "other_id"], best + 1).drop("position")
 
-        eligible = sets.where(suffices("common", "size"))
+        least_size = sets.where(suffices("common", "size")).agg(F.min("size")).first()[0]
+        as_subset = ceil_quotient(F.col("size") * self._threshold.numerator, self._threshold.denominator)
+        needed = F.greatest(self._needed("least_size"), as_subset)
+        eligible = sets.withColumn("least_size", F.lit(least_size).cast("long")).withColumn("needed", needed)
+        eligible = eligible.where(F.col("common") >= F.col("needed"))
         if eligible.isEmpty():
-            return eligible.limit(0)
-        eligible_kinds = eligible.select("kind").distinct()
-        overlaps = self._overlapping_kinds(lookup(common, eligible_kinds, "kind", spread_by="member"))
+            return sets.limit(0)
+        overlaps = self._overlapping_kinds(eligible, common, best)
+        eligible = eligible.select(*_SET)
         partners = smallest(eligible.withColumnsRenamed(_AS_OTHER), "other_kind")
         offers = lookup(partners, overlaps, "other_kind", spread_by="other_id")
         offers = materialize(smallest(offers.where(suffices("shared_common", "other_size")), "kind", "shared_common"))
@@ -142,12 +151,14 @@ class OverlapSearch:
             .select("smaller.*", "other_id")
         )
 
-    def _overlapping_kinds(self, common: DataFrame) -> DataFrame:
-        """``shared_common`` for at least those pairs of kinds that reach ``min_shared``, found by prefix filtering."""
-        set_aside = top_per_group(common, ["kind"], [F.desc("frequency"), "member"], self.min_shared - 1)
-        prefixes = materialize(common.join(set_aside, ["kind", "member"], "left_anti").select("kind", "member"))
-        met = lookup(prefixes, prefixes.toDF("other_kind", "member"), "member", spread_by="kind")
-        return _count_shared_common(met, common)
+    def _overlapping_kinds(self, eligible: DataFrame, common: DataFrame, best: int | None) -> DataFrame:
+        """``shared_common`` for each kind with itself, and for at least those pairs of kinds that matter."""
+        kinds = eligible.groupBy("kind").agg(
+            F.min("needed").alias("needed"), F.min(F.struct("size", "set_id")).alias("smallest")
+        )
+        holdings = lookup(common, materialize(kinds), "kind", spread_by="rarity")
+        met = self.combinations.pairs(holdings.select("kind", "rarity", "needed", "smallest.*"), self._needed, best)
+        return _count_shared_common(stack([met, kinds.select("kind", F.col("kind").alias("other_kind"))]), common)
 
 
 def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
@@ -169,8 +180,14 @@ def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
 
 
 def _count_shared_common(pairs: DataFrame, common: DataFrame) -> DataFrame:
-    """For each pair of kinds among ``pairs`` that shares common members, their number as ``shared_common``."""
-    members = common.select("kind", "member")
-    probes = lookup(pairs.select(*_KINDS).distinct(), members, "kind", spread_by="other_kind")
-    found = lookup(probes, members.toDF("other_kind", "member"), ["other_kind", "member"], spread_by="kind")
-    return materialize(found.groupBy(*_KINDS).agg(F.count("*").alias("shared_common")))
+    """For at least each pair of kinds among ``pairs`` that shares common members, their number as ``shared_common``.
+
+    A kind's members are bits in words of 64, so the few that most sets hold cost one row per kind.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("rarity") % 64).cast("int"))
+    word = F.shiftright("rarity", 6).alias("word")
+    words = materialize(common.groupBy("kind", word).agg(F.bit_or(bit).alias("bits")))
+    probes = lookup(materialize(pairs.select(*_KINDS).distinct()), words, "kind", spread_by="other_kind")
+    found = lookup(probes, words.toDF("other_kind", "word", "other_bits"), ["other_kind", "word"], spread_by="kind")
+    shared = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
+    return materialize(found.groupBy(*_KINDS).agg(shared.alias("shared_common")))

@@ -4,11 +4,18 @@ from random import Random
 
 import pytest
 
+from shelfmark.operators.combinations import CombinationSearch
 from shelfmark.operators.overlaps import OverlapSearch
-from tests.support import bag, frame, rows
+from tests.support import Stopped, bag, frame, rows
 
 # Settings under which members are all rare, mixed, and all common, and sets take one lane or several.
-SPLITS = [{}, {"max_rare": 12, "lane_members": 6}, {"max_rare": 0}]
+# Under the last, even these few kinds are split by one member after another.
+SPLITS = [
+    {},
+    {"max_rare": 12, "lane_members": 6},
+    {"max_rare": 0},
+    {"max_rare": 12, "combinations": CombinationSearch(small_group=2, few_pairs=0)},
+]
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +65,21 @@ def test_members_of_every_set_do_not_pair_all_sets_up(spark):
     memberships = spark.range(300_000).selectExpr("id div 3 AS set_id", "id % 3 AS member")
     partners = OverlapSearch(3).nearest(memberships, 2).groupBy("other_id").count()
     assert sorted(rows(partners)) == [(0, 99_999), (1, 99_999), (2, 2)]
+
+
+@pytest.mark.parametrize("own_members", [0, 12], ids=["nearest", "above a threshold"])
+def test_candidates_grow_about_linearly_with_sets_that_combine_popular_members(spark, monkeypatch, own_members):
+    """Each set has 8 of 40 popular members, so pairing up their holders would cost 16 times as much the second time."""
+    candidates, search = [], CombinationSearch.pairs
+
+    def counting(*arguments):
+        candidates.append(search(*arguments).count())
+        raise Stopped
+
+    monkeypatch.setattr(CombinationSearch, "pairs", counting)
+    for size in (2000, 8000):
+        popular = {key: Random(key).sample(range(-40, 0), 8) for key in range(size)}
+        sets = as_rows(spark, {key: [*popular[key], *range(key * 12, key * 12 + own_members)] for key in popular})
+        with pytest.raises(Stopped):
+            OverlapSearch(3, 0.2, 100).pairs(sets) if own_members else OverlapSearch(3, 0, 100).nearest(sets, 10)
+    assert candidates[1] < 5 * candidates[0]
