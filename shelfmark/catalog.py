@@ -37,7 +37,7 @@ _MODULES = (
 )
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     return {
         name: function
         for name, function in vars(module).items()
@@ -48,4 +48,4 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+JOBS = {name: job for module in _MODULES for name, job in jobs_in(module).items()}

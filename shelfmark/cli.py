@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from shelfmark.catalog import JOBS, Job
@@ -42,24 +42,24 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     result.add_argument("--to-csv", metavar="FOLDER", help="write the whole result to a new folder, for a BI tool")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfmark", description="Circulation analytics for a lending library.")
+def build_parser(jobs: Mapping[str, Job] = JOBS, program: str = "shelfmark") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job, and print or write its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "shelfmark") -> None:
     """Run the job that the arguments name, and print or write its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, show, to_parquet, to_csv = map(options.pop, ("job", "show", "to_parquet", "to_csv"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"shelfmark {name}"), **options)
+    result = jobs[name](build_session(f"{program} {name}"), **options)
     if to_parquet:
         result.write.parquet(to_parquet)
     elif to_csv:
