@@ -6,7 +6,6 @@ became of each source row, so that the branch's old ids can still be resolved.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from shelfmark.sources.extracts import read_snapshot
 from shelfmark.sources.store import Store, Transaction
 
 IMPORTED_KEYS = "imported_keys"
+REHEARSAL, REHEARSING = (1, 2), "rehearsing an import"
 APPENDED, MATCHED, REJECTED = "appended", "matched", "rejected"
 REFERENCES = [key.name for table in STORED_TABLES for key in table.foreign_keys]
 
@@ -66,20 +66,21 @@ def _import_batch(audit: Audit, batch: int, tx: Transaction) -> None:
     tx.append(IMPORTED_KEYS, stack(outcomes.values()).select(*columns))
 
 
-def import_library(
-    spark: SparkSession, source: str, store: str | None = None, batches: Sequence[int] = (1, 2)
-) -> DataFrame:
+def import_library(spark: SparkSession, source: str, store: str | None = None, batch: int | None = None) -> DataFrame:
     """Append the source's seven tables to the store under new keys, and say what became of each row.
 
-    The source is taken in once for each number in ``batches`` that the store has not seen yet, so name one
-    new number for a real import. The default is a rehearsal whose second batch shows how a filled store
-    reacts. Unsound rows are quarantined, a genre whose name is stored takes that genre's key, and stored
-    rows never change.
+    Unsound rows are quarantined, a genre whose name is stored takes that genre's key, and stored rows never
+    change. A ``batch`` number is applied only once. Without one the job rehearses in an empty store: it takes
+    the source in as batch 1 and again as batch 2, which shows how a filled store reacts.
     """
-    target = Store(spark, store)
-    if pending := [batch for batch in batches if not target.mark(f"imported {batch}")]:
+    target, batches = Store(spark, store), REHEARSAL if batch is None else (batch,)
+    if batch is None and target.tables and not target.mark(REHEARSING):
+        raise ValueError(f"{target.folder.location} is in use, so the import needs a batch number")
+    if batch is None:
+        target.apply_once(REHEARSING, lambda _: None)
+    if pending := [number for number in batches if not target.mark(f"imported {number}")]:
         with temporary_tables():
             audit = Audit(read_snapshot(spark, source))
-            for batch in pending:
-                target.apply_once(f"imported {batch}", partial(_import_batch, audit, batch))
+            for number in pending:
+                target.apply_once(f"imported {number}", partial(_import_batch, audit, number))
     return target.read(IMPORTED_KEYS).where(F.col("batch").isin(*batches))

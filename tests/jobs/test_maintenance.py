@@ -186,8 +186,10 @@ def test_an_import_brings_new_authors_and_matches_genres_by_name(spark, village,
         "books": [(50, "Снег", 70, 9, 60, None, None, 1), (51, "Без автора", 71, 8, 60, None, None, 1)],
     }
     creation.create_library_store(spark, village, store)
+    with pytest.raises(ValueError, match="batch number"):
+        importing.import_library(spark, village, store)
     for _ in range(2):
-        outcome = importing.import_library(spark, write_tables(tmp_path / "branch", **branch), store, [7])
+        outcome = importing.import_library(spark, write_tables(tmp_path / "branch", **branch), store, 7)
     assert sorted(rows(outcome.select("table_name", "source_id", "action", "new_id"))) == [
         ("authors", 70, "appended", 2),
         ("books", 50, "appended", 5),
