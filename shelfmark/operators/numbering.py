@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import from_list
 from shelfmark.operators.frames import materialize
+from shelfmark.session import shuffle_partitions
 
 # monotonically_increasing_id keeps the row's index in its low 33 bits and the partition above them.
 _INDEX_BITS = 33
@@ -28,6 +29,11 @@ def largest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
 
 
+def _starts(sizes: dict[int, int], first: int = 0) -> list[int]:
+    """Where each range starts, given the sizes of those that are not empty."""
+    return list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first))
+
+
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
     """Add the column ``name``, counting up from ``start`` in the order ``order_by``, which must be unique.
 
@@ -40,19 +46,29 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], st
         .withColumn(name, F.monotonically_increasing_id())
     )
     partition = F.shiftright(name, _INDEX_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
+    starts = _starts(dict(ordered.groupBy(partition).count().collect()), start)
     return ordered.withColumn(name, from_list(starts, "long", partition) + index_in_partition(F.col(name)))
 
 
+def number_by_even_key(rows: DataFrame, name: str, key: str, largest: int) -> DataFrame:
+    """Like ``number_rows`` for a unique ``key`` that is spread evenly from 0 to ``largest``.
+
+    Ranges of fixed width then need no sample, and nothing has to be written out.
+    """
+    width = largest // shuffle_partitions(rows.sparkSession) + 1
+    stretch = F.call_function("div", F.col(key), F.lit(width)).cast("int")
+    starts = _starts(dict(rows.groupBy(stretch).count().collect()))
+    place = F.row_number().over(Window.partitionBy(stretch).orderBy(key))
+    return rows.withColumn(name, from_list(starts, "long", stretch) + place)
+
+
 def with_running_total(rows: DataFrame, name: str, value: str, order_by: Sequence[str]) -> DataFrame:
     """Add ``name``: the sum of the whole numbers ``value`` up to this row, in the unique order ``order_by``.
 
     As in ``number_rows``, each range of the order is summed on its own, from the total of those before it.
     """
     ranged = materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").sum(value).collect())
-    starts = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0))
+    starts = _starts(dict(ranged.groupBy("_range").sum(value).collect()))
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = from_list(starts, "long", F.col("_range")) + F.sum(value).over(so_far)
     return ranged.withColumn(name, total).drop("_range")

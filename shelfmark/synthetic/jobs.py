@@ -44,7 +44,7 @@ def _write_dimensions(tx: Transaction, sizes: Mapping[str, int], seed: int, day:
 
 def _write_facts(tx: Transaction, parents: Library, size: int, seed: int, day: date) -> None:
     loans = tx.replace(LOANS.name, tables.loans(parents.books, parents.readers, size, seed, day))
-    tx.replace(FINES.name, tables.fines(loans, seed))
+    tx.replace(FINES.name, tables.fines(loans, size, seed))
 
 
 def synth_dimensions(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.draws import Draws
-from shelfmark.model import AUTHORS, BOOKS, GENRES, LOANS, PUBLISHERS, READERS, Table
+from shelfmark.model import AUTHORS, BOOKS, FINES, GENRES, LOANS, PUBLISHERS, READERS, Table
+from shelfmark.operators.numbering import number_by_even_key
 from shelfmark.operators.sampling import draw_parent_keys
-from shelfmark.rules import late_return_fines, with_loan_dates
+from shelfmark.rules import assess_fines, with_loan_dates
 from shelfmark.synthetic import text
 
 DIMENSIONS = (AUTHORS, GENRES, PUBLISHERS, BOOKS, READERS)
@@ -81,6 +82,7 @@ def loans(books: DataFrame, readers: DataFrame, size: int, seed: int, day: date)
     return with_loan_dates(slips, day).select(*LOANS.columns)
 
 
-def fines(lent: DataFrame, seed: int) -> DataFrame:
-    """The fines that the loans earn, most of them paid."""
-    return late_return_fines(lent).withColumn("paid", Draws(LOANS.key, seed).chance("paid", PAID_RATE))
+def fines(lent: DataFrame, size: int, seed: int) -> DataFrame:
+    """The fines that ``size`` test loans earn, in the order of the loans and most of them paid."""
+    numbered = number_by_even_key(assess_fines(lent), FINES.key, LOANS.key, size)
+    return numbered.withColumn("paid", Draws(LOANS.key, seed).chance("paid", PAID_RATE)).select(*FINES.columns)
