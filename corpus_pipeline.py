@@ -7,9 +7,12 @@ last return the columns that they were given. Nulls, empty texts and repeated ro
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark import build_session
 from shelfmark.llm import bpe, lines, mixing, near_copies, recipe, toxicity
 from shelfmark.llm.documents import read_table
 from shelfmark.operators.frames import ScratchTable, temporary_tables
@@ -31,9 +34,13 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take widely shared lines out of the texts and bring ``n_chars`` up to date. All rows and nulls stay."""
-    text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    cleaned = _restored(lines.drop_shared_lines(_set_aside(docs)).withColumn("text", text))
+    """Take widely shared lines out of the texts and bring ``n_chars`` up to date.
+
+    A document that consisted of nothing else goes. One that loses no line stays as it is, even if null or empty.
+    """
+    untouched = F.col("n_dropped") == 0
+    remaining = lines.drop_shared_lines(_set_aside(docs)).where(untouched | F.col("kept_text").rlike(r"\S"))
+    cleaned = _restored(remaining.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
@@ -83,3 +90,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if spent:
             spent.remove()
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    folders = parser.parse_args()
+    run(build_session("corpus pipeline"), folders.corpus).write.parquet(folders.output)
