@@ -192,4 +192,4 @@ def round_trip(rows: DataFrame, vocabulary: Broadcast, text: str = "text") -> Da
         for ids in map(codec.encode, portions(values(batches), PORTION_BYTES)):
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
-    return with_fields(rows, there_and_back(text_bytes(text)))
+    return with_fields(rows, there_and_back, text_bytes(text))

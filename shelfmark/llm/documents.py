@@ -12,6 +12,7 @@ Such a table has a whole-number ``doc_id``, a string ``text`` and any other colu
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,9 @@ def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return attach(docs, chosen.select("doc", F.lit(True).alias(flag)), once=True).where(F.col(flag)).drop(flag)
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """``rows`` with each field of the struct ``record`` as a column."""
+def with_fields(rows: DataFrame, udf: Callable[..., Column], *arguments: Column | str) -> DataFrame:
+    """``rows`` with each field of the struct that the ``udf`` returns as a column."""
     name = private_name()
-    rows = rows.withColumn(name, record)
+    # Marked so that a filter on one of the fields does not make Spark compute them all a second time.
+    rows = rows.withColumn(name, udf.asNondeterministic()(*arguments))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)

@@ -20,6 +20,7 @@ from shelfmark.llm.documents import attach, document_key, private_name, text_byt
 from shelfmark.llm.runs import BATCHES, SortedRun, in_batches
 from shelfmark.operators.frames import materialize, settled, stack
 from shelfmark.operators.joins import lookup
+from shelfmark.sources.store import Store
 
 MIN_CHARACTERS, MIN_DOCUMENTS = 20, 3
 RUNS_PER_LEVEL = 3
@@ -96,16 +97,30 @@ class LineIndex:
         holders = stack([firsts, lookup(repeats, firsts.drop("doc"), "line", spread_by="doc")])
         return holders.where(F.col("doc") != F.col("keeper")).select("line", "doc")
 
+    def save(self, store: Store) -> None:
+        """Publish the index in a store, so that a later session can add the next batches."""
+        with store.transaction() as tx:
+            tx.replace("first_lines", stack(run.rows for run in self._runs()))
+            tx.replace("repeated_lines", stack(self._repeats))
+
+    @classmethod
+    def load(cls, store: Store, runs_per_level: int = RUNS_PER_LEVEL) -> LineIndex:
+        """The index that was saved in the store, compacted into one run."""
+        index = cls(runs_per_level)
+        index.levels.append([SortedRun.restored(store.read("first_lines"), "line")])
+        index._repeats.append(store.read("repeated_lines"))
+        return index
+
     def _runs(self) -> list[SortedRun]:
         return [run for level in self.levels for run in level]
 
 
 @settled
-def _lines_to_drop(docs: DataFrame, min_characters: int, min_documents: int, batches: int) -> DataFrame:
+def _surplus(docs: DataFrame, min_characters: int, min_documents: int, batches: int) -> DataFrame:
     index = LineIndex()
     for batch in in_batches(materialize(line_hashes(docs, min_characters)), batches):
         index.add(batch)
-    return index.surplus(min_documents).groupBy("doc").agg(F.collect_list("line").alias("lines"))
+    return index.surplus(min_documents)
 
 
 def _without_lines(text: bytes, unwanted: list[bytes] | None) -> tuple[int, int, str]:
@@ -115,6 +130,20 @@ def _without_lines(text: bytes, unwanted: list[bytes] | None) -> tuple[int, int,
     return len(lines), len(lines) - len(kept), b"\n".join(kept).decode(errors="replace")
 
 
+def drop_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Add ``n_lines``, ``n_dropped`` and ``kept_text``: each text without the lines of a ``LineIndex.surplus``."""
+
+    @F.arrow_udf("n_lines long, n_dropped long, kept_text string")
+    def rewritten(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        fields = pa.struct([("n_lines", pa.int64()), ("n_dropped", pa.int64()), ("kept_text", pa.string())])
+        rows = (_without_lines(text.as_py(), lines.as_py()) for batch in columns for text, lines in zip(*batch))
+        return (pa.array(portion, fields) for portion in portions(rows, PORTION_BYTES, lambda row: len(row[2])))
+
+    name = private_name()
+    marked = attach(docs, surplus.groupBy("doc").agg(F.collect_list("line").alias(name)))
+    return with_fields(marked, rewritten, text_bytes(), name).drop(name)
+
+
 def drop_shared_lines(
     docs: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES
 ) -> DataFrame:
@@ -128,13 +157,4 @@ def drop_shared_lines(
     A null or empty text is one empty line, and a text that loses all its lines becomes empty. Texts of any
     length are treated whole. Repeated rows count as one document and get the same result.
     """
-
-    @F.arrow_udf("n_lines long, n_dropped long, kept_text string")
-    def rewritten(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        fields = pa.struct([("n_lines", pa.int64()), ("n_dropped", pa.int64()), ("kept_text", pa.string())])
-        rows = (_without_lines(text.as_py(), lines.as_py()) for batch in columns for text, lines in zip(*batch))
-        return (pa.array(portion, fields) for portion in portions(rows, PORTION_BYTES, lambda row: len(row[2])))
-
-    name = private_name()
-    marked = attach(docs, _lines_to_drop(docs, min_characters, min_documents, batches).toDF("doc", name))
-    return with_fields(marked, rewritten(text_bytes(), name)).drop(name)
+    return drop_lines(docs, _surplus(docs, min_characters, min_documents, batches))

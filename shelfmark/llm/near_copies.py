@@ -65,7 +65,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
         return pa.array(map(summarise, values([texts])), fields)
 
     texts = docs.select(document_key(), text_bytes().alias("text"))
-    numbered = with_fields(texts, sketched("text")).withColumn("node", F.monotonically_increasing_id())
+    numbered = with_fields(texts, sketched, "text").withColumn("node", F.monotonically_increasing_id())
     return materialize(numbered.drop("text"))
 
 

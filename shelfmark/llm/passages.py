@@ -33,6 +33,7 @@ from shelfmark.llm.runs import BATCHES, SortedRun, in_batches
 from shelfmark.llm.suffixes import Windows, shared_with_ends
 from shelfmark.operators.frames import materialize, settled, stack
 from shelfmark.operators.joins import lookup
+from shelfmark.sources.store import Store
 
 MIN_BYTES = 200
 BLOCK_ROWS, PORTION_BYTES = 2**14, 2**22
@@ -104,6 +105,18 @@ class SuffixIndex:
             older.discard()
             newer.discard()
 
+    def save(self, store: Store) -> None:
+        """Publish the index in a store, so that a later session can add the next batches."""
+        with store.transaction() as tx:
+            tx.replace("suffixes", stack(level.rows.select("head", "site") for level in self.levels))
+
+    @classmethod
+    def load(cls, store: Store) -> SuffixIndex:
+        """The index that was saved in the store, merged into one level."""
+        index = cls()
+        index.levels.append(SortedRun(store.read("suffixes").groupBy("head").agg(F.min("site").alias("site")), "head"))
+        return index
+
 
 @settled
 def _matched_places(docs: DataFrame, windows: Windows, batches: int) -> DataFrame:
@@ -231,4 +244,4 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, batches:
 
     name = private_name()
     marked = attach(docs, _repeated_spans(docs, Windows(min_bytes), batches).toDF("doc", name))
-    return with_fields(marked, shortened(text_bytes(), name)).drop(name)
+    return with_fields(marked, shortened, text_bytes(), name).drop(name)

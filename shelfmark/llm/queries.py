@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, over a folder of ``NAME.parquet`` tables.
 
-Each reports on every document. Long results are reduced to sizes and SHA-256 digests, which are small enough
+Each reports on every document. Rewritten texts are reduced to sizes and SHA-256 digests, which are small enough
 to keep and let two runs be compared.
 """
 
@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import bpe, exact_copies, lines, mixing, near_copies, passages, recipe, secrets, toxicity
+from shelfmark.llm import (
+    bpe,
+    chat,
+    exact_copies,
+    fingerprints,
+    lines,
+    mixing,
+    near_copies,
+    passages,
+    recipe,
+    secrets,
+    toxicity,
+)
 from shelfmark.llm.documents import read_table, sha256, text_bytes, whole_text
 
 
@@ -32,6 +44,17 @@ def token_digests(spark: SparkSession, source: str, tokenizer: str | None = None
     )
 
 
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as training text, with the spans that the loss covers."""
+    return chat.format_chats(read_table(spark, source, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """The similarity digest of every document."""
+    docs = _documents(spark, source)
+    return docs.select("doc_id", fingerprints.fingerprint("text", fingerprints.entropy_rarity(docs)).alias("digest"))
+
+
 def toxicity_grades(spark: SparkSession, source: str, max_examples: int = toxicity.MAX_EXAMPLES) -> DataFrame:
     """The expected severity of every document and whether it is toxic, by a model fitted to ``labels``."""
     docs = _documents(spark, source)

@@ -31,6 +31,11 @@ class SortedRun:
         # The frame now knows the layout, and the files of an external table outlast its catalogue entry.
         spark.sql(f"DROP TABLE {name}")
 
+    @classmethod
+    def restored(cls, rows: DataFrame, key: str) -> SortedRun:
+        """A run made from the saved rows of another, with as many buckets as this session uses."""
+        return cls(rows.repartition(shuffle_partitions(rows.sparkSession), key), key)
+
     @cached_property
     def size(self) -> int:
         return self.rows.count()

@@ -2,7 +2,7 @@
 
 A *window* is a string of the length from which repeats count. Each window elects one of its positions by its
 content alone (a minimizer), so equal windows elect the same one. Only the suffixes at elected positions are
-sorted, about one in 85, and yet no repeat is missed. A suffix's *context* is the text of the windows that
+sorted, about one in 70, and yet no repeat is missed. A suffix's *context* is the text of the windows that
 elected it: ``right`` from the suffix's start on, and ``left`` before it, read backwards.
 """
 

@@ -160,5 +160,4 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, toxic_from: int = 1) -
         columns = (chances * grades).sum(axis=1), grades[(above > 0.5).sum(axis=1)], toxic_chance, toxic_chance > 0.5
         return pa.StructArray.from_arrays(columns, ["severity", "grade", "toxic_chance", "toxic"])
 
-    # Marked so that a filter on the result does not make Spark score each text a second time.
-    return with_fields(docs, graded.asNondeterministic()(text_bytes()))
+    return with_fields(docs, graded, text_bytes())

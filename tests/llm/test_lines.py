@@ -1,7 +1,8 @@
 import pytest
 
+from shelfmark import Store
 from shelfmark.llm import queries
-from shelfmark.llm.lines import LineIndex, drop_shared_lines, line_hashes
+from shelfmark.llm.lines import LineIndex, drop_lines, drop_shared_lines, line_hashes
 from tests.llm.support import DOCUMENT, assert_equals_its_sql, by_id, documents
 from tests.support import frame
 
@@ -47,5 +48,14 @@ def test_runs_are_compacted_hold_each_line_once_and_are_never_shuffled(split_spa
     assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
 
 
+def test_a_saved_index_takes_the_next_batch_in_another_session(spark, split_spark, store):
+    index = LineIndex()
+    index.add(line_hashes(documents(spark, [NOTICE, NOTICE])))
+    index.save(Store(spark, store))
+    docs, later = documents(split_spark, [NOTICE] * 3), LineIndex.load(Store(split_spark, store))
+    later.add(line_hashes(docs.where("doc_id = 2")))
+    assert by_id(drop_lines(docs, later.surplus()), "kept_text") == ["", "", NOTICE]
+
+
 def test_the_sample_equals_plain_sql(spark, larger_sample):
     assert_equals_its_sql(queries.shared_lines, spark, larger_sample)

@@ -4,6 +4,7 @@ from itertools import groupby
 
 import pytest
 
+from shelfmark import Store
 from shelfmark.llm import queries
 from shelfmark.llm.passages import SuffixIndex, drop_repeated_passages, elected_suffixes
 from shelfmark.llm.suffixes import Windows
@@ -77,7 +78,7 @@ def test_passages_that_most_documents_share_are_exact_across_blocks(small_blocks
     assert found(documents(small_blocks, texts), length, batches) == by_counting_every_window(texts, length)
 
 
-def test_levels_merge_geometrically_and_still_meet_new_batches(small_blocks):
+def test_levels_merge_geometrically_and_still_meet_new_batches(small_blocks, store):
     index, depths = SuffixIndex(), []
 
     def add(doc_id, text):
@@ -89,6 +90,9 @@ def test_levels_merge_geometrically_and_still_meet_new_batches(small_blocks):
         depths.append(len(index.levels))
     assert depths == [1, 1, 2, 1]
     assert {row.doc.id for row in add(9, prose(60, 1)).collect()} == {1, 9}
+    index.save(Store(small_blocks, store))
+    index = SuffixIndex.load(Store(small_blocks, store))
+    assert {row.doc.id for row in add(10, prose(60, 3)).collect()} == {3, 10}
 
 
 def test_digests_of_the_sample(spark, sample):

@@ -19,7 +19,8 @@ FOOTER = "Subscribe to the newsletter today"
 def stages(spark, tmp_path_factory):
     """The input and the rows after each stage. Texts are made up, and "grob snerk" stands in for abuse."""
     texts = {number: prose(40, number) + " grob snerk" * (number < 10) for number in range(60)}
-    texts |= {60: "unlabelled grob snerk", 61: texts[20] + " again", 62: None, 63: "", None: prose(40, 64)}
+    texts |= {60: "unlabelled grob snerk", 61: texts[20] + " again", None: prose(40, 64)}
+    texts |= {62: None, 63: "", 64: f"{FOOTER}\n"}
     texts |= {number: f"{prose(words, number)}\n{FOOTER}" for number, words in ((70, 40), (71, 40), (72, 50_000))}
     records = [(doc_id, text, (None, "a", "b")[(doc_id or 0) % 3]) for doc_id, text in texts.items()]
     docs = frame(spark, [*records, records[30]], "doc_id long, text string, source string")
@@ -45,7 +46,7 @@ def test_toxic_documents_go_whether_labelled_or_not(stages):
 
 def test_boilerplate_goes_and_lengths_follow(stages):
     cleaned = stages["line_dedup"]
-    assert ids(cleaned) == ids(stages["toxicity"])
+    assert ids(cleaned) == ids(stages["toxicity"]) - Counter([64])
     assert [row.doc_id for row in cleaned if FOOTER in (row.text or "")] == [72]
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in cleaned)
 
