@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -19,7 +20,7 @@ MIN_SAMPLED_ROWS = 5
 
 # A key is hot if it has this share of the rows that one shuffle partition should get.
 HOT_SHARE_OF_PARTITION = 0.25
-SALTS_PER_PARTITION = 8
+SALTS_PER_PARTITION = 16
 MAX_SALTS = 16384
 
 KEY_RANGES = 16
@@ -34,6 +35,12 @@ def _key_columns(on: str | Sequence[str]) -> tuple[str, ...]:
     return (on,) if isinstance(on, str) else tuple(on)
 
 
+def _hash_among(on: str | Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether the hash of the row's key is one of these. They reach the JVM as one text, not by a call each."""
+    columns = ", ".join(f"`{name}`" for name in _key_columns(on))
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+
+
 class HotKeys:
     """The hot values of one or more keys of ``table``. One sample finds them all, when they are first needed.
 
@@ -44,14 +51,13 @@ class HotKeys:
     def __init__(self, table: DataFrame, *keys: str | Sequence[str]):
         self.table, self._keys = table, [_key_columns(key) for key in keys]
 
-    def hashes(self, on: str | Sequence[str]) -> list[int]:
+    def hashes(self, on: str | Sequence[str]) -> dict[int, float]:
+        """For the hash of each hot value, how many shuffle partitions its rows would fill."""
         which = self._keys.index(_key_columns(on))
-        return sorted(row.hash for row in self._found if row.which == which)
+        return {row.hash: row.partitions for row in sorted(self._found) if row.which == which}
 
     def is_hot(self, on: str | Sequence[str]) -> Column:
-        """Whether the row's key is hot. The list reaches the JVM as one text, not by a call per element."""
-        columns, hashes = ", ".join(f"`{name}`" for name in _key_columns(on)), self.hashes(on)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+        return _hash_among(on, self.hashes(on))
 
     @cached_property
     def _found(self) -> list[Row]:
@@ -59,13 +65,14 @@ class HotKeys:
         sample = sample.sample(1 / SAMPLE_ONE_IN, seed=0)
         counts = sample.select(F.posexplode("hashes").alias("which", "hash")).groupBy("which", "hash").count()
         sampled_rows = counts.agg(F.sum("count")).scalar() / len(self._keys)
-        limit = sampled_rows * HOT_SHARE_OF_PARTITION / shuffle_partitions(self.table.sparkSession)
-        return counts.where(F.col("count") >= F.greatest(limit, F.lit(MIN_SAMPLED_ROWS))).collect()
+        partitions = F.col("count") / sampled_rows * shuffle_partitions(self.table.sparkSession)
+        sized = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).withColumn("partitions", partitions)
+        return sized.where(F.col("partitions") >= HOT_SHARE_OF_PARTITION).collect()
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Deals the rows of hot keys over all partitions, and repeats only those keys' parents to meet them.
+    """Deals the rows of hot keys over many partitions, and repeats only those keys' parents to meet them.
 
     ``spread_by`` is a column that varies among the rows of one key. Without hot keys, both sides stay as they are.
     """
@@ -83,16 +90,23 @@ class Salting:
         return [*self.on, "_salt"] if self.needed else list(self.on)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), self._salts(rows))) if self.needed else rows
+        return rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), self._salts())) if self.needed else rows
 
     def join(self, dealt: DataFrame, parent: DataFrame, how: str = "inner") -> DataFrame:
         if self.needed:
-            parent = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts(parent) - 1)))
+            parent = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
         return dealt.join(parent, self.keys, how).drop("_salt")
 
-    def _salts(self, rows: DataFrame) -> Column:
-        many = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION, MAX_SALTS)
-        return F.when(self.hot.is_hot(self.on), many).otherwise(1)
+    def _salts(self) -> Column:
+        """Salts in proportion to a key's rows, so all parents together are repeated a few times per partition.
+
+        They are rounded up to a power of four, which leaves few cases to tell apart.
+        """
+        tiers: dict[int, list[int]] = {}
+        for value, partitions in self.hot.hashes(self.on).items():
+            salts = 4 ** math.ceil(math.log(partitions * SALTS_PER_PARTITION, 4))
+            tiers.setdefault(min(salts, MAX_SALTS), []).append(value)
+        return F.coalesce(*(F.when(_hash_among(self.on, hashes), salts) for salts, hashes in tiers.items()), F.lit(1))
 
 
 def lookup(

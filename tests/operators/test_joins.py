@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import HotKeys, fits_broadcast, flag_orphans, lookup, matching, repeated_lookup
+from shelfmark.operators.joins import HotKeys, Salting, fits_broadcast, flag_orphans, lookup, matching, repeated_lookup
 from tests.support import bag, frame
 
 SIZE = 30_000
@@ -48,6 +48,15 @@ def test_a_hot_key_is_spread_over_all_partitions(split_spark):
     assert len(hot_rows) == 4 and 0 < min(hot_rows) and max(hot_rows) < sum(hot_rows) / 2
 
 
+def test_parents_are_repeated_in_proportion_to_their_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    rows = session.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id % 100) AS key")
+    salts = Salting(["key"], "id", HotKeys(rows, "key"))._salts()
+    repeats = dict(session.range(-1, 101).toDF("key").select("key", salts).collect())
+    assert repeats.pop(-1) == 1024 and repeats.pop(100) == 1 and set(repeats.values()) <= {4, 16, 64}
+
+
 def test_broadcast_follows_the_sessions_size_limit(spark, split_spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
