@@ -18,7 +18,7 @@ from shelfmark.defaults import QUARTER_CUTOFF
 from shelfmark.functions.arithmetic import or_zero
 from shelfmark.functions.periods import month_label, month_number
 from shelfmark.learning.evaluation import BASELINE, MODEL, report_quality
-from shelfmark.operators.frames import materialize
+from shelfmark.operators.frames import materialize, temporary_tables
 from shelfmark.reports.relations import loans_per_genre_and_month
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Store
@@ -114,6 +114,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def forecast_genre_demand(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = QUARTER_CUTOFF, months: int = 3
 ) -> DataFrame:

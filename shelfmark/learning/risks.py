@@ -18,7 +18,7 @@ from shelfmark.functions.lending import LOAN_DAYS, is_late, is_out, is_returned
 from shelfmark.learning.classifier import OutcomeModel
 from shelfmark.learning.evaluation import BASELINE, MODEL, probability_quality, report_quality
 from shelfmark.model import Library
-from shelfmark.operators.frames import materialize
+from shelfmark.operators.frames import materialize, temporary_tables
 from shelfmark.operators.joins import lookup
 from shelfmark.reports.relations import with_book, with_loan
 from shelfmark.sources.extracts import read_library
@@ -133,6 +133,7 @@ def _readers_own_rate(model: OutcomeModel) -> Column:
     return (or_zero(record["hits"]) + 1) / (or_zero(record["cases"]) + 2)
 
 
+@temporary_tables()
 def predict_late_return(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = HALF_YEAR_CUTOFF
 ) -> DataFrame:
@@ -148,6 +149,7 @@ def predict_late_return(
     ).withColumnRenamed(MODEL, "late_probability")
 
 
+@temporary_tables()
 def predict_fine_payment(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = HALF_YEAR_CUTOFF
 ) -> DataFrame:
@@ -163,6 +165,7 @@ def predict_fine_payment(
     ).withColumnRenamed(MODEL, "pay_probability")
 
 
+@temporary_tables()
 def predict_reader_lapse(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = QUARTER_CUTOFF
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.defaults import QUARTER_CUTOFF
 from shelfmark.learning.evaluation import BASELINE, MODEL, report_quality
-from shelfmark.operators.frames import materialize, partitions_for, stack
+from shelfmark.operators.frames import materialize, partitions_for, stack, temporary_tables
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
@@ -119,6 +119,7 @@ def count_hits(suggestions: dict[str, DataFrame], later_loans: DataFrame) -> Dat
     )
 
 
+@temporary_tables()
 def recommend_books(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = QUARTER_CUTOFF, n: int = 10
 ) -> DataFrame:

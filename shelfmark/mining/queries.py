@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.defaults import SEED
 from shelfmark.mining import affinity, communities, editions, households
+from shelfmark.operators.frames import temporary_tables
 from shelfmark.sources.extracts import read_library
 from shelfmark.sources.store import Store
 
@@ -40,6 +41,7 @@ def work_popularity(spark: SparkSession, source: str) -> DataFrame:
     return editions.work_popularity(read_library(spark, source))
 
 
+@temporary_tables()
 def reading_communities(spark: SparkSession, source: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Publish ``community_members`` and the ``community_profiles`` to plan shelves by, and return the members."""
     lib = read_library(spark, source)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import from_list
-from shelfmark.operators.frames import checkpoint, materialize, stack
+from shelfmark.operators.frames import checkpoint, materialize, settled, stack
 from shelfmark.operators.joins import lookup, repeated_lookup, with_group_figures
 
 
@@ -56,6 +56,7 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+@settled
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node on an edge (``node``, ``other``), a ``component``: some one of the nodes it is connected to.
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.model import LOAD_STAGES, Library, Table
-from shelfmark.operators.frames import concurrently
+from shelfmark.operators.frames import concurrently, temporary_tables
 from shelfmark.plans.workspace import Workspace, declare_stored, quarantine_of
 from shelfmark.quality.profiles import column_profile
 from shelfmark.quality.screening import is_rejected, with_reason
@@ -25,6 +25,7 @@ def _fill(tx: Transaction, extracts: Library, table: Table) -> None:
     tx.set_mark(f"created {table.name}")
 
 
+@temporary_tables()
 def create_library_store(
     spark: SparkSession, source: str, store: str | None = None, view_prefix: str = "library_"
 ) -> DataFrame:

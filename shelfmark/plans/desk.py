@@ -15,7 +15,7 @@ from shelfmark.defaults import EXTRACT_DAY, PERIOD_END
 from shelfmark.functions.events import defect, first_checkout, first_day_of, is_kind, is_payment
 from shelfmark.functions.lending import due_after, is_out, is_unpaid, not_before_loan, status_on
 from shelfmark.model import BOOKS, CHECKOUT, DESK_EVENTS, FINES, LOANS, PAYMENT, READERS, RETURN, Library
-from shelfmark.operators.frames import materialize, stack
+from shelfmark.operators.frames import materialize, stack, temporary_tables
 from shelfmark.operators.joins import flag_orphans
 from shelfmark.plans.workspace import Workspace, quarantine_of
 from shelfmark.quality.fields import FOREIGN_KEY
@@ -100,6 +100,7 @@ def record_payments(tx: Transaction, events: DataFrame) -> DataFrame:
     return settled.select("fine_id", "paid_at")
 
 
+@temporary_tables()
 def merge_desk_loans(
     spark: SparkSession, source: str, store: str | None = None, desk_log: str | None = None, day: date = PERIOD_END
 ) -> DataFrame:
