@@ -145,8 +145,9 @@ def fingerprint(text: Column | str, rarity: np.ndarray) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(digests(texts, rarity), pa.binary()) for texts in portions(values(batches), STEP_BYTES))
+    def digest(batch: pa.Array) -> pa.Array:
+        steps = portions(values([batch]), STEP_BYTES)
+        return pa.array([found for texts in steps for found in digests(texts, rarity)], pa.binary())
 
     return digest(text_bytes(text))
 
