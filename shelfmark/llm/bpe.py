@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids and back, with the results of the ``tokenizers`` library.
 
-Nothing is shuffled. The vocabulary is broadcast, and each Python worker remembers the ids of the pieces it
-has met, so the merge loop runs about once per distinct word and worker.
+Nothing is shuffled, and the vocabulary is broadcast. A portion of text is cut into words, of which only the
+distinct ones are encoded. Each Python worker remembers those it has met, so the merge loop runs about once
+per distinct word and worker.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import portions, values
 from shelfmark.llm.documents import text_bytes, with_fields
 
-PORTION_BYTES = 2**20
-REMEMBERED_PIECES, LONGEST_REMEMBERED_PIECE = 400_000, 48
+PORTION_BYTES = 2**21
+REMEMBERED_PIECES, LONGEST_REMEMBERED_PIECE = 1_000_000, 48
 
 # How byte-level tokenizers cut a text into pieces, with L for the letters and N for the numbers.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
@@ -38,6 +39,9 @@ _AFTER_UNICODE_16 = """
     1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 
+# The last but one byte of every white space character beyond ASCII, in UTF-8.
+_IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xC2)
+
 # Bytes that a vocabulary file spells as themselves. The others are spelled as U+0100 and up, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -105,6 +109,12 @@ def merge_symbols(symbols: Sequence[int], merges: dict[tuple[int, int], tuple[in
     return [symbol for symbol in chain if symbol is not None]
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Spaces that surely follow something other than white space. No piece reaches across their start."""
+    spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
+    return spaces[~np.isin(data[spaces - 2], _IN_WIDE_SPACES)]
+
+
 class _Codec:
     """One task's view of a broadcast vocabulary."""
 
@@ -122,9 +132,19 @@ class _Codec:
         self._later_script = re.compile(f"[{newer[0]}-\U0010ffff]")
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        packed = [self._packed_ids(text.decode(errors="replace")) for text in texts]
+        joined, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_edge = np.zeros(len(joined) + 1, bool)
+        is_edge[text_edges] = True
+        if not any(" " in token for token in self._special):
+            is_edge[_word_starts(np.frombuffer(joined, np.uint8))] = True
+        edges = np.flatnonzero(is_edge)
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, joined))])
+        words, recall = words.dictionary_encode(), self._remembered.get
+        packed = [recall(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
         ends = np.cumsum([0, *map(len, packed)]) // np.dtype(np.intc).itemsize
-        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.intc))
+        ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.intc))
+        in_order = ids.take(words.indices)
+        return pa.ListArray.from_arrays(in_order.offsets.take(np.searchsorted(edges, text_edges)), in_order.values)
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         unknown = len(self._spellings) - 1
@@ -134,21 +154,25 @@ class _Codec:
         joined = pc.binary_join(pa.ListArray.from_arrays(ends, spelled), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _packed_ids(self, text: str) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         packed, recall = [], self._remembered.get
-        for place, part in enumerate(self._special_tokens.split(text)):
+        for place, part in enumerate(self._special_tokens.split(word.decode(errors="replace"))):
             if place % 2:
                 packed.append(array("i", [self._special[part]]).tobytes())
             else:
-                packed.append(b"".join([recall(piece) or self._merge(piece) for piece in self._pieces(part)]))
-        return b"".join(packed)
+                packed += [recall(piece) or self._merge(piece) for piece in map(str.encode, self._pieces(part))]
+        # A word that spans lines is rarely met again.
+        return b"".join(packed) if b"\n" in word else self._remember(word, b"".join(packed))
 
     def _pieces(self, text: str) -> Sequence[str] | Iterator[str]:
         pattern = self._any_script if self._later_script.search(text) else self._early_scripts
         return pattern.findall(text) if len(text) <= PORTION_BYTES else (match[0] for match in pattern.finditer(text))
 
-    def _merge(self, piece: str) -> bytes:
-        packed = array("i", merge_symbols([self._byte_ids[byte] for byte in piece.encode()], self._merges)).tobytes()
+    def _merge(self, piece: bytes) -> bytes:
+        merged = merge_symbols([self._byte_ids[byte] for byte in piece], self._merges)
+        return self._remember(piece, array("i", merged).tobytes())
+
+    def _remember(self, piece: bytes, packed: bytes) -> bytes:
         if len(self._remembered) >= REMEMBERED_PIECES:
             self._remembered.clear()
         if len(piece) <= LONGEST_REMEMBERED_PIECE:

@@ -53,6 +53,13 @@ def test_awkward_texts_encode_as_in_the_library_and_come_back(spark, library, vo
     assert by_id(result, "token_ids", "decoded") == expected
 
 
+def test_every_kind_of_white_space_before_a_space_encodes_as_in_the_library(spark, library, vocabulary):
+    blanks = [letter for letter in map(chr, range(0x3001)) if letter.isspace()]
+    texts = [f"a{blank}{blank}  b{blank} 's {blank}" for blank in blanks]
+    expected = [coded.ids for coded in library.encode_batch(texts)]
+    assert by_id(bpe.encode(documents(spark, texts), vocabulary), "token_ids") == expected
+
+
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, library, vocabulary):
     half_a_character = library.encode("🙂").ids[:1]
     lists = [half_a_character + [64], [50256, 99_999, 65], []]
