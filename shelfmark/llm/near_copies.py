@@ -180,9 +180,10 @@ def _pairs_across_groups(
     seekers = entries.where(F.col("component") != F.col("largest")).select("shingle", F.struct("*").alias("seeker"))
     met_earlier = F.coalesce(F.col("previous") == seeker["previous"], F.lit(False))
     within_reach = _similar_enough(F.least("ahead", seeker["ahead"]), F.col("size"), seeker["size"], threshold)
+    one_way = (F.col("component") == F.col("largest")) | (F.col("node") < seeker["node"])
     return (
         entries.join(seekers, "shingle")
-        .where((F.col("component") != seeker["component"]) & ~met_earlier & within_reach)
+        .where((F.col("component") != seeker["component"]) & one_way & ~met_earlier & within_reach)
         .select(F.least("node", seeker["node"]).alias("node"), F.greatest("node", seeker["node"]).alias("other"))
         .distinct()
     )
