@@ -4,8 +4,8 @@
 2. Bands of SetSketch registers put similar documents into common buckets. Most documents share none.
 3. Each of the others is compared with one partner, the most central member of its buckets. That joins up
    a group of any size with one comparison per member.
-4. Where a bucket still holds members of different groups, an exact prefix filter finds the pairs across
-   groups that can reach the threshold. So no bucket is capped, and none is expanded into all its pairs.
+4. Where a bucket still holds members of different groups, ``prefix_filter`` finds the pairs across groups
+   that can reach the threshold, in widening passes between which linked groups merge. No bucket is capped.
 
 A comparison first estimates the similarity from the two sketches by maximum likelihood. Pairs that may reach
 the threshold are then verified on their full sets, so there are no false links.
@@ -20,10 +20,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm import setsketch
+from shelfmark.llm import prefix_filter, setsketch
 from shelfmark.llm.arrays import portions, scramble, values
 from shelfmark.llm.documents import attach, distinct_texts, document_key, keep_once, text_bytes, with_fields
 from shelfmark.operators.frames import materialize, settled, stack
@@ -38,6 +38,9 @@ BAND_MISS_CHANCE, ESTIMATE_MISS_CHANCE = 1e-6, 1e-9
 SHINGLES_PER_PORTION = 2**18
 LINKS_PER_TASK = 500_000
 
+# How many others a set meets per shingle in the first pass across groups, and the factor from pass to pass.
+FIRST_REACH, REACH_GROWTH = 64, 32
+
 
 def shingle_set(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of that many words. A shorter text is one run, an empty one none."""
@@ -95,11 +98,6 @@ def _candidates(docs: DataFrame, sketches: DataFrame, members: DataFrame, words:
     return chosen.select("node", "centrality", "size", "registers", shingles("text").alias("shingles"))
 
 
-def _similar_enough(common: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    """Whether sets of these sizes with so many common members reach the threshold, in whole numbers."""
-    return common.cast("long") * threshold.denominator >= (size + other_size - common) * threshold.numerator
-
-
 @settled
 def _confirmed(pairs: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs (``node``, ``other``) that reach the threshold: estimated from sketches, then verified on sets."""
@@ -119,7 +117,7 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, threshold: Fraction) ->
     hot = HotKeys(pairs, "node", "other")
     likely = with_both(pairs, "registers").where(may_reach("registers", "other_registers", "size", "other_size"))
     common = F.size(F.array_intersect("shingles", "other_shingles"))
-    verified = _similar_enough(common, F.col("size"), F.col("other_size"), threshold)
+    verified = prefix_filter.similar_enough(common, F.col("size"), F.col("other_size"), threshold)
     return with_both(likely, "shingles").where(verified).select("node", "other")
 
 
@@ -133,62 +131,6 @@ def _pairs_with_centres(members: DataFrame, candidates: DataFrame) -> DataFrame:
     return votes.groupBy("node", "centre").count().groupBy("node").agg(best.alias("other"))
 
 
-@settled
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shingles at which a set can first meet a similar one, when all sets are read rarest shingle first.
-
-    ``ahead`` counts the set's shingles from this one on, and so bounds the overlap. Shingles that no other
-    set has come first and need no row, so a set with enough text of its own has no rows at all.
-    """
-    held = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    shared = materialize(held.groupBy("shingle").count().where(F.col("count") > 1))
-    from_last = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-    return (
-        lookup(held, shared, "shingle", spread_by="node")
-        .withColumns({"ahead": F.row_number().over(from_last), "previous": F.lead("shingle").over(from_last)})
-        .where(_similar_enough(F.col("ahead"), F.col("size"), F.col("ahead"), threshold))
-        .drop("count")
-    )
-
-
-@settled
-def _pairs_across_groups(
-    members: DataFrame, candidates: DataFrame, groups: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """Among the members of buckets that span groups, every pair from two groups that can reach the threshold."""
-
-    def with_component(nodes: DataFrame) -> DataFrame:
-        return nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    spans_groups = (F.min("component") != F.max("component")).alias("mixed")
-    mixed = with_component(members).groupBy("bucket").agg(spans_groups).where("mixed")
-    unsettled = lookup(members, mixed, "bucket", "left_semi", spread_by="node")
-    sets = with_component(candidates.join(unsettled, "node", "left_semi"))
-    prefixes = _prefixes(materialize(sets.select("node", "component", "size", "shingles")), threshold)
-
-    # Of the sets that hold a shingle, those of its largest group never look for one another.
-    holders = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    contested = holders.groupBy("shingle").agg(
-        spans_groups, F.max(F.struct("count", "component"))["component"].alias("largest"), F.min("size").alias("least")
-    )
-    entries = materialize(
-        lookup(prefixes, contested.where("mixed"), "shingle", spread_by="node").where(
-            _similar_enough(F.col("ahead"), F.col("size"), F.col("least"), threshold)
-        )
-    )
-    seeker = F.col("seeker")
-    seekers = entries.where(F.col("component") != F.col("largest")).select("shingle", F.struct("*").alias("seeker"))
-    met_earlier = F.coalesce(F.col("previous") == seeker["previous"], F.lit(False))
-    within_reach = _similar_enough(F.least("ahead", seeker["ahead"]), F.col("size"), seeker["size"], threshold)
-    one_way = (F.col("component") == F.col("largest")) | (F.col("node") < seeker["node"])
-    return (
-        entries.join(seekers, "shingle")
-        .where((F.col("component") != seeker["component"]) & one_way & ~met_earlier & within_reach)
-        .select(F.least("node", seeker["node"]).alias("node"), F.greatest("node", seeker["node"]).alias("other"))
-        .distinct()
-    )
-
-
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the smallest that they connect it with."""
     parent: dict[int, int] = {}
@@ -214,6 +156,29 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(stars) if tasks > 1 else stars.toDF("node", "component")
 
 
+def _with_component(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Set each node's ``component``. A node in none of the ``groups`` is its own."""
+    return nodes.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+@settled
+def _completed(links: DataFrame, members: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """``links``, and enough further ones to connect all similar members of the buckets that span their groups."""
+    groups, reach = _components(links), FIRST_REACH
+    spans_groups = (F.min("component") != F.max("component")).alias("mixed")
+    mixed = _with_component(members, groups).groupBy("bucket").agg(spans_groups).where("mixed")
+    unsettled = lookup(members, mixed, "bucket", "left_semi", spread_by="node")
+    sets = candidates.join(unsettled, "node", "left_semi").select("node", "size", "shingles")
+    entries = prefix_filter.prefixes(sets, threshold)
+    while True:
+        entries = prefix_filter.contested(_with_component(entries, groups), threshold)
+        links = stack([links, _confirmed(prefix_filter.pairs(entries, reach, threshold), candidates, threshold)])
+        entries = prefix_filter.unfinished(entries, reach)
+        if entries.isEmpty():
+            return links
+        groups, reach = _components(links), reach * REACH_GROWTH
+
+
 @settled
 def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     if not 0 < threshold <= 1 or words < 1:
@@ -225,8 +190,7 @@ def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     members = _bucket_members(worded.join(copies, "node", "left_anti"), exact)
     candidates = _candidates(docs, sketches, members, words)
     first_links = _confirmed(_pairs_with_centres(members, candidates), candidates, exact)
-    remaining = _pairs_across_groups(members, candidates, _components(first_links), exact)
-    components = _components(stack([copies, first_links, _confirmed(remaining, candidates, exact)]))
+    components = _components(stack([copies, _completed(first_links, members, candidates, exact)]))
 
     keepers = components.join(sketches, "node").groupBy("component").agg(F.min("doc").alias("keeper"))
     keeper = F.coalesce("keeper", "doc")

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfmark.llm import near_copies, queries, setsketch
+from shelfmark.llm import near_copies, prefix_filter, queries, setsketch
 from shelfmark.llm.arrays import scramble
 from shelfmark.llm.near_copies import mark_near_copies
 from tests.llm.support import assert_equals_its_sql, by_id, documents, prose
@@ -36,6 +36,19 @@ def edited(text, edits, draw):
     return " ".join(words)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each call that compares sets."""
+    confirm, counts = near_copies._confirmed, []
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_copies, "_confirmed", counting)
+    return counts
+
+
 @pytest.mark.parametrize("size", [1, 7, 300, 50_000])
 def test_sketches_merge_into_the_sketch_of_the_union(size):
     parts = setsketch.sketch(elements(0, size)), setsketch.sketch(elements(size // 2, 2 * size))
@@ -74,19 +87,30 @@ def test_chains_crowds_and_shared_passages_equal_all_pairs(split_spark, monkeypa
     assert marked(split_spark, texts, 0.8) == by_comparing_all_pairs(texts, 80)
 
 
-def test_a_crowd_of_near_copies_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
-    draw, confirm, compared = random.Random(1), near_copies._confirmed, []
-
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(near_copies, "_confirmed", counting)
+def test_a_crowd_of_near_copies_and_a_common_passage_cost_few_comparisons(spark, compared):
+    draw = random.Random(1)
     crowd = [edited(prose(200, 7), 1, draw) for _ in range(1500)]
     quoting = [f"{prose(100, 8)} {prose(20, 1000 + seed)}" for seed in range(1500)]
     assert [group for _, group, _ in marked(spark, crowd + quoting, 0.8)] == [0] * 1500 + list(range(1500, 3000))
     assert sum(compared) <= 3000
 
 
+def test_variants_of_a_template_just_below_the_threshold_are_not_compared_pair_by_pair(spark, compared):
+    draw = random.Random(2)
+    texts = [edited(prose(150, 9), draw.randint(2, 4), draw) for _ in range(900)]
+    assert marked(spark, texts, 0.8) == by_comparing_all_pairs(texts, 80)
+    assert sum(compared) <= 5 * len(texts)
+
+
+def test_narrow_passes_and_small_tiles_lose_no_link(spark, monkeypatch, compared):
+    monkeypatch.setattr(near_copies, "FIRST_REACH", 2)
+    monkeypatch.setattr(near_copies, "REACH_GROWTH", 10)
+    monkeypatch.setattr(prefix_filter, "TILE_SIDE", 7)
+    draw = random.Random(3)
+    texts = [edited(prose(150, 10), draw.choice([2, 3, 3, 3]), draw) for _ in range(200)]
+    assert marked(spark, texts, 0.8) == by_comparing_all_pairs(texts, 80)
+    assert len(compared) == 4
+
+
 def test_the_sample_equals_plain_sql(spark, larger_sample):
     assert_equals_its_sql(queries.near_copy_groups, spark, larger_sample)
