@@ -210,12 +210,15 @@ def _repeated_spans(docs: DataFrame, windows: Windows, batches: int) -> DataFram
     return stack([forward, backward, across_blocks]).groupBy("doc").agg(spans.alias("spans"))
 
 
-def _without_spans(text: bytes, edges: Iterable[int] | None) -> tuple[list[tuple[int, int]], bytes]:
-    """The maximal runs that sorted spans cover, and the bytes outside them. ``edges`` is start, end, start, end..."""
+def _without_spans(text: bytes, edges: Iterable[int] | None, windows: Windows) -> tuple[list[tuple[int, int]], bytes]:
+    """The maximal runs that sorted spans and the periodic stretches between them cover, and the bytes outside them.
+
+    ``edges`` is start, end, start, end and so on.
+    """
     runs: list[tuple[int, int]] = []
     edges = iter(edges or ())
     for start, end in zip(edges, edges):
-        if runs and start <= runs[-1][1]:
+        if runs and (start <= runs[-1][1] or windows.periodic_across(text, runs[-1][1], start)):
             runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
             runs.append((start, end))
@@ -239,9 +242,10 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, batches:
     def shortened(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         fields = pa.struct([("removed", pa.list_(run)), ("kept_bytes", pa.binary())])
-        rows = (_without_spans(text.as_py(), spans.as_py()) for batch in columns for text, spans in zip(*batch))
+        pairs = (pair for batch in columns for pair in zip(*batch))
+        rows = (_without_spans(text.as_py(), spans.as_py(), windows) for text, spans in pairs)
         return (pa.array(portion, fields) for portion in portions(rows, PORTION_BYTES, lambda row: len(row[1])))
 
-    name = private_name()
-    marked = attach(docs, _repeated_spans(docs, Windows(min_bytes), batches).toDF("doc", name))
+    name, windows = private_name(), Windows(min_bytes)
+    marked = attach(docs, _repeated_spans(docs, windows, batches).toDF("doc", name))
     return with_fields(marked, shortened, text_bytes(), name).drop(name)

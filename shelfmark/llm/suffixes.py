@@ -4,6 +4,9 @@ A *window* is a string of the length from which repeats count. Each window elect
 content alone (a minimizer), so equal windows elect the same one. Only the suffixes at elected positions are
 sorted, about one in 70, and yet no repeat is missed. A suffix's *context* is the text of the windows that
 elected it: ``right`` from the suffix's start on, and ``left`` before it, read backwards.
+
+In a periodic stretch, such as a long rule of dashes, the same context recurs every few bytes. Only the first and
+the last are sorted. They match each other, and ``periodic_across`` recognises the text between them.
 """
 
 from __future__ import annotations
@@ -51,7 +54,30 @@ class Windows:
             first, end = runs_of_equals(winners)
             chosen = (winners[first] & _LOW_HALF).astype(np.int64)
             places = (start + chosen) << 32 | (chosen - first) << 16 | (end - 1 + self.length - chosen)
-            yield [text[offset : offset + self.head] for offset in (start + chosen).tolist()], places
+            places = self._without_echoes(text, places, winners[first] & ~_LOW_HALF)
+            yield [text[offset : offset + self.head] for offset in (places >> 32).tolist()], places
+
+    def _without_echoes(self, text: bytes, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The places, but only the two ends of each run whose contexts are all the same."""
+        if not (hashes[2:] == hashes[:-2]).any():
+            return places
+        firsts, ends = runs_of_equals(hashes | places.view(np.uint64) & _LOW_HALF)
+        needed, long = np.ones(len(places), bool), ends - firsts > 2
+        for first, last in zip(firsts[long].tolist(), (ends[long] - 1).tolist()):
+            offset, left, right = self.context(text, int(places[first]))
+            second, final = (places[[first + 1, last]] >> 32).tolist()
+            if _has_period(text[offset - len(left) : final + len(right)], second - offset):
+                needed[first + 1 : last] = False
+        return places[needed]
+
+    def periodic_across(self, text: bytes, start: int, end: int) -> bool:
+        """Whether one short period runs from the window before ``start`` through the window after ``end``.
+
+        All bytes between the two then lie in windows that recur one period later.
+        """
+        low = start - self.length
+        period = text.find(text[low:start], low + 1, start + self.length) - low
+        return period > 0 and _has_period(text[low : end + self.length], period)
 
     @staticmethod
     def context(text: bytes, place: int) -> tuple[int, bytes, bytes]:
@@ -78,6 +104,10 @@ class Windows:
         return before, after
 
 
+def _has_period(stretch: bytes, period: int) -> bool:
+    return stretch.startswith(memoryview(stretch)[period:])
+
+
 def _letters(strings: Sequence[bytes] | np.ndarray, width: int) -> np.ndarray:
     """One row of bytes per string, filled up with zeros."""
     return np.asarray(strings, f"S{width}").view(np.uint8).reshape(len(strings), width)

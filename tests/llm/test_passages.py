@@ -78,6 +78,22 @@ def test_passages_that_most_documents_share_are_exact_across_blocks(small_blocks
     assert found(documents(small_blocks, texts), length, batches) == by_counting_every_window(texts, length)
 
 
+@pytest.mark.parametrize("length", [20, 200])
+def test_periodic_stretches_with_flaws_and_excerpts_are_exact(spark, length):
+    draw, texts = random.Random(length), ["<" + "-" * 140_000 + ">"]
+    for seed in range(300):
+        unit = prose(60, seed)[: draw.choice([1, 2, 3, 7, length // 2, length - 35, length - 5, length + 1])]
+        stretches = [(unit * 9 * length)[: draw.randint(0, 9 * length)] for _ in range(3)]
+        texts += [f"{seed}#".join(stretches), f"{seed}{stretches[0][5 : length + 9]}{seed}"]
+    texts.append("".join(f"{'a fixed-width record':<40}{number:04}\n" for number in range(200)))
+    assert found(documents(spark, texts), length, 1) == by_counting_every_window(texts, length)
+
+
+@pytest.mark.parametrize("unit", [b"-", b"word ", b"one line after another\n"])
+def test_a_periodic_text_has_few_suffixes_to_sort(unit):
+    assert sum(len(places) for _, places in Windows(200).elected(unit * (1_000_000 // len(unit)))) < 100
+
+
 def test_levels_merge_geometrically_and_still_meet_new_batches(small_blocks, store):
     index, depths = SuffixIndex(), []
 
