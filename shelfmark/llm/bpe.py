@@ -1,17 +1,16 @@
 """Byte-level BPE: texts to token ids and back, with the results of the ``tokenizers`` library.
 
 Nothing is shuffled, and the vocabulary is broadcast. A portion of text is cut into words, of which only the
-distinct ones are encoded. Each Python worker remembers those it has met, so the merge loop runs about once
-per distinct word and worker.
+distinct ones are encoded. Each Python worker remembers those it has met in a table of fixed size, so the merge
+loop runs about once per distinct word and worker.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,19 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import portions, values
 from shelfmark.llm.documents import text_bytes, with_fields
+from shelfmark.llm.word_cache import WordCache
 
-PORTION_BYTES = 2**21
-REMEMBERED_PIECES, LONGEST_REMEMBERED_PIECE = 1_000_000, 48
+PORTION_BYTES = 2**20
+
+# By left symbol, the rank of its merge with each right one; and by rank, the symbol that the merge makes.
+MergeTable = tuple[list[dict[int, int]], list[int]]
 
 # How byte-level tokenizers cut a text into pieces, with L for the letters and N for the numbers.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 
+# Most words are a single piece, which this finds out sooner.
+_ONE_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+
 # Letters and numbers that Unicode assigned after version 16, which the tokenizers library takes for symbols.
 _AFTER_UNICODE_16 = """
     558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
@@ -58,6 +63,15 @@ def _require_plain_byte_level(file: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
 
+def merge_table(merges: Mapping[tuple[int, int], tuple[int, int]], n_symbols: int) -> MergeTable:
+    """Arrange the rank and product of each pair for the merge loop. One more symbol, -1, merges with nothing."""
+    ranks: list[dict[int, int]] = [{} for _ in range(n_symbols + 1)]
+    products = [0] * (max((rank for rank, _ in merges.values()), default=0) + 1)
+    for (left, right), (rank, product) in merges.items():
+        ranks[left][right], products[rank] = rank, product
+    return ranks, products
+
+
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Read a tokenizer's JSON file and send it to the executors. Its size does not depend on the corpus."""
     with open(path, encoding="utf-8") as stream:
@@ -71,55 +85,69 @@ def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     spellings = [b""] * (max((ids | special).values()) + 1)
     for token, number in (ids | special).items():
         spellings[number] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+    merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
     return spark.sparkContext.broadcast(
         {
             "byte_ids": [ids[letter] for letter in sorted(byte_of, key=byte_of.get)],
-            "merges": {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
+            "merges": merge_table(merges, len(spellings)),
             "special": special,
             "spellings": spellings,
-            "remembered": {},
+            "worker_state": {},
         }
     )
 
 
-def merge_symbols(symbols: Sequence[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merge_symbols(symbols: Sequence[int], merges: MergeTable) -> list[int]:
     """Merge adjacent symbols, lowest rank first and leftmost among equals, in O(n log n).
 
-    ``merges`` maps a pair to its rank and its product. The symbols form a doubly linked list, and a heap
-    holds the pairs on offer. An entry is stale, and skipped, once the pair at its place has another rank.
+    The symbols form a doubly linked list, and a heap holds the rank and place of each pair on offer, packed into
+    one number. An entry is stale, and skipped, once the pair at its place has another rank.
     """
-    end = len(symbols)
-    # The closing None stands both after the last symbol and, as index -1, before the first.
-    chain: list[int | None] = [*symbols, None]
+    (ranks, products), end = merges, len(symbols)
+    # The closing -1 stands both after the last symbol and, as index -1, before the first.
+    chain = [*symbols, -1]
     following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    queue = [(merges[pair][0], left) for left, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
-    heapq.heapify(queue)
+    offers = [*map(dict.get, map(ranks.__getitem__, symbols), chain[1:]), None]
+    queue = [rank * end + left for left, rank in enumerate(offers) if rank is not None]
+    heapify(queue)
     while queue:
-        rank, left = heapq.heappop(queue)
-        right = following[left]
-        merge = merges.get((chain[left], chain[right]))
-        if merge is None or merge[0] != rank:
+        rank, left = divmod(heappop(queue), end)
+        if offers[left] != rank:
             continue
-        chain[left], chain[right] = merge[1], None
-        following[left] = following[right]
-        preceding[following[left]] = left
-        for first, second in ((preceding[left], left), (left, following[left])):
-            if offer := merges.get((chain[first], chain[second])):
-                heapq.heappush(queue, (offer[0], first))
-    return [symbol for symbol in chain if symbol is not None]
+        before, right = preceding[left], following[left]
+        following[left] = after = following[right]
+        chain[left] = product = products[rank]
+        preceding[after], chain[right], offers[right] = left, -1, None
+        offers[before] = rank = ranks[chain[before]].get(product)
+        if rank is not None:
+            heappush(queue, rank * end + before)
+        offers[left] = rank = ranks[product].get(chain[after])
+        if rank is not None:
+            heappush(queue, rank * end + left)
+    return [symbol for symbol in chain if symbol >= 0]
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Spaces that surely follow something other than white space. No piece reaches across their start."""
+    """Places that no piece reaches across.
+
+    They are the spaces that surely follow something other than white space, and any other ASCII character that
+    ends a run of ASCII letters. So a word is the same word whatever punctuation follows it.
+    """
     spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
-    return spaces[~np.isin(data[spaces - 2], _IN_WIDE_SPACES)]
+    letters = (data | 0x20) - np.uint8(ord("a")) < 26
+    others = ~letters & (data < 0x80) & (data != ord(" "))
+    after_letters = np.flatnonzero(letters[:-1] & others[1:]) + 1
+    return np.concatenate((spaces[~np.isin(data[spaces - 2], _IN_WIDE_SPACES)], after_letters))
 
 
 class _Codec:
-    """One task's view of a broadcast vocabulary."""
+    """One task's view of a broadcast vocabulary, whose ``worker_state`` lasts from task to task."""
 
-    def __init__(self, byte_ids: list[int], merges: dict, special: dict, spellings: list[bytes], remembered: dict):
-        self._byte_ids, self._merges, self._special, self._remembered = byte_ids, merges, special, remembered
+    def __init__(self, byte_ids: list, merges: MergeTable, special: dict, spellings: list[bytes], worker_state: dict):
+        if not worker_state:
+            worker_state["cache"] = WordCache(len(spellings))
+        self._byte_ids, self._merges, self._special, self._cache = byte_ids, merges, special, worker_state["cache"]
+        self._in_special_tokens = np.isin(np.arange(256), list("".join(special).encode()))
         self._spellings = pa.array([*spellings, b""], pa.binary())
         longest_first = sorted(special, key=len, reverse=True)
         self._special_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -135,15 +163,13 @@ class _Codec:
         joined, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
         is_edge = np.zeros(len(joined) + 1, bool)
         is_edge[text_edges] = True
-        if not any(" " in token for token in self._special):
-            is_edge[_word_starts(np.frombuffer(joined, np.uint8))] = True
+        data = np.frombuffer(joined, np.uint8)
+        starts = _word_starts(data)
+        is_edge[starts[~self._in_special_tokens[data[starts]]]] = True
         edges = np.flatnonzero(is_edge)
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, joined))])
-        words, recall = words.dictionary_encode(), self._remembered.get
-        packed = [recall(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        ends = np.cumsum([0, *map(len, packed)]) // np.dtype(np.intc).itemsize
-        ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.intc))
-        in_order = ids.take(words.indices)
+        words = words.dictionary_encode()
+        in_order = self._cache.ids(words.dictionary, self._encode_word).take(words.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(np.searchsorted(edges, text_edges)), in_order.values)
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
@@ -154,31 +180,22 @@ class _Codec:
         joined = pc.binary_join(pa.ListArray.from_arrays(ends, spelled), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_word(self, word: bytes) -> bytes:
-        packed, recall = [], self._remembered.get
+    def _encode_word(self, word: bytes) -> list[int]:
+        ids = []
         for place, part in enumerate(self._special_tokens.split(word.decode(errors="replace"))):
             if place % 2:
-                packed.append(array("i", [self._special[part]]).tobytes())
+                ids.append(self._special[part])
             else:
-                packed += [recall(piece) or self._merge(piece) for piece in map(str.encode, self._pieces(part))]
-        # A word that spans lines is rarely met again.
-        return b"".join(packed) if b"\n" in word else self._remember(word, b"".join(packed))
+                for piece in self._pieces(part):
+                    ids += merge_symbols([*map(self._byte_ids.__getitem__, piece.encode())], self._merges)
+        return ids
 
     def _pieces(self, text: str) -> Sequence[str] | Iterator[str]:
+        if _ONE_LATIN_WORD.fullmatch(text):
+            return [text]
         pattern = self._any_script if self._later_script.search(text) else self._early_scripts
         return pattern.findall(text) if len(text) <= PORTION_BYTES else (match[0] for match in pattern.finditer(text))
 
-    def _merge(self, piece: bytes) -> bytes:
-        merged = merge_symbols([self._byte_ids[byte] for byte in piece], self._merges)
-        return self._remember(piece, array("i", merged).tobytes())
-
-    def _remember(self, piece: bytes, packed: bytes) -> bytes:
-        if len(self._remembered) >= REMEMBERED_PIECES:
-            self._remembered.clear()
-        if len(piece) <= LONGEST_REMEMBERED_PIECE:
-            self._remembered[piece] = packed
-        return packed
-
 
 def encode(rows: DataFrame, vocabulary: Broadcast, text: str = "text") -> DataFrame:
     """Add ``token_ids``: the ids of the whole text, with no special tokens added, no truncation and no padding.

@@ -1,11 +1,14 @@
 import os
+import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfmark.llm import bpe, queries, recipe
+from shelfmark.llm.word_cache import WordCache
 from tests.llm.support import by_id, documents, prose, sample_texts, sha256
 from tests.support import frame, rows
 
@@ -44,7 +47,7 @@ def merged_by_rescanning(symbols, merges):
 @given(st.lists(st.integers(0, 2), max_size=40), st.lists(st.tuples(st.integers(0, 8), st.integers(0, 8)), unique=True))
 def test_the_queue_merges_like_rescanning_for_the_best_pair(symbols, pairs):
     merges = {pair: (rank, 3 + rank) for rank, pair in enumerate(pairs)}
-    assert bpe.merge_symbols(symbols, merges) == merged_by_rescanning(symbols, merges)
+    assert bpe.merge_symbols(symbols, bpe.merge_table(merges, 9 + len(pairs))) == merged_by_rescanning(symbols, merges)
 
 
 def test_awkward_texts_encode_as_in_the_library_and_come_back(spark, library, vocabulary):
@@ -60,6 +63,30 @@ def test_every_kind_of_white_space_before_a_space_encodes_as_in_the_library(spar
     assert by_id(bpe.encode(documents(spark, texts), vocabulary), "token_ids") == expected
 
 
+def test_random_mixtures_of_words_and_signs_encode_as_in_the_library(spark, library, vocabulary):
+    parts = [*map(chr, range(0x180)), *["<|endoftext|>", "'s", "'ll", " ", "\n", "word", "Z", "щ", "漢"] * 30]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(5000)]
+    expected = [coded.ids for coded in library.encode_batch(texts)]
+    assert by_id(bpe.encode(documents(spark, texts), vocabulary), "token_ids") == expected
+
+
+@pytest.mark.parametrize("slots", [1, 7, 4096])
+def test_a_crowded_cache_never_gives_the_ids_of_another_word(slots):
+    def encode(word):
+        return [70_000 + len(word), *word[:: -2 if b"a" in word else -4]]
+
+    cache, draw = WordCache(80_000, slots), random.Random(slots)
+    words = [stem * size + end for stem in (b"a", b"\0") for size in range(40) for end in (b"", b"b", b"\0")]
+    for batch in (draw.choices(words, k=size) for size in (0, 1, 300, 300, 300)):
+        assert cache.ids(pa.array(batch, pa.binary()), encode).to_pylist() == list(map(encode, batch))
+
+
+def test_a_remembered_word_is_not_encoded_again():
+    cache, words = WordCache(256, 4096), pa.array([b"one", b" two"])
+    assert cache.ids(words, list) == cache.ids(words, pytest.fail)
+
+
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, library, vocabulary):
     half_a_character = library.encode("🙂").ids[:1]
     lists = [half_a_character + [64], [50256, 99_999, 65], []]
