@@ -54,10 +54,13 @@ def fit(
     # A gap is a logarithm, so it takes smaller steps.
     paces = np.concatenate((np.ones(n_features + 1), np.full(len(start) - 1, 0.1))) * STEP_SIZE
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    # Native indexes and one buffer spare each step several copies of the sample. Only unchecked takes fill in place.
+    examples, features, terms = examples.astype(np.intp), features.astype(np.intp), np.empty(len(features))
     for step in range(1, STEPS + 1):
-        scores = np.bincount(examples, parameters[features], len(ranks))
+        scores = np.bincount(examples, parameters.take(features, out=terms, mode="clip"), len(ranks))
         by_score, by_free = _gradients(scores, parameters[n_features:], ranks)
-        gradient = np.concatenate((np.bincount(features, by_score[examples], n_features), by_free)) + ridge * parameters
+        by_weight = np.bincount(features, by_score.take(examples, out=terms, mode="clip"), n_features)
+        gradient = np.concatenate((by_weight, by_free)) + ridge * parameters
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
         warm_up_and_down = min(step / 60, 1 - (step - 1) / STEPS)
