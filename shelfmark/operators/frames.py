@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ WORTH_SPREADING_BYTES, ROW_GROUP_BYTES = 2**19, 2**27
 # Compressed Parquet grows about tenfold as rows, so this much of it makes a partition.
 PARTITION_BYTES = 2**23
 
+# So many narrow rows can be sorted or grouped in a small share of an executor's memory.
+TASK_ROWS = 500_000
+
 # Without this setting, shuffle files stay on disk until a garbage collection happens to notice them.
 PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -42,6 +46,14 @@ def partitions_for(table: DataFrame) -> int:
     return min(wanted, shuffle_partitions(table.sparkSession))
 
 
+def tasks_for(table: DataFrame, weight: float = 1.0) -> int:
+    """A partition count that keeps a task's share of the rows the same however the table grows. It counts the rows.
+
+    ``weight`` is the memory that a row takes, in narrow rows.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() * weight / TASK_ROWS))
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal a modest table over all cores ahead of costly work per row. A large one has enough splits already."""
     if WORTH_SPREADING_BYTES <= estimated_bytes(table) <= ROW_GROUP_BYTES:

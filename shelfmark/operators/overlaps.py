@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import ceil_quotient, or_zero
 from shelfmark.operators.combinations import CombinationSearch
-from shelfmark.operators.frames import materialize, stack
-from shelfmark.operators.joins import lookup, with_group_figures
+from shelfmark.operators.frames import materialize, stack, tasks_for
+from shelfmark.operators.joins import HotKeys, lookup, with_group_figures
+from shelfmark.operators.meetings import count_meetings, list_larger_holders
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
 
@@ -28,6 +30,7 @@ from shelfmark.operators.ranking import top_per_group
 _SET = ("size", "set_id", "common", "kind")
 _AS_OTHER = dict(zip(_SET, ("other_size", "other_id", "other_common", "other_kind"), strict=True))
 _KINDS = ("kind", "other_kind")
+_LARGER_HOLDERS = "place long, lane long, larger binary"
 
 
 @dataclass(frozen=True)
@@ -68,23 +71,31 @@ class OverlapSearch:
     def _search(self, rows: DataFrame, best: int | None = None) -> DataFrame:
         """The qualifying pairs; with ``best``, at least those among the best of either set."""
         rows = materialize(rows.select("set_id", "member").distinct())
+        tasks, large_sets = tasks_for(rows), HotKeys(rows, "set_id")
         frequencies = rows.groupBy("member").agg(F.count("*").alias("frequency"))
         frequent = frequencies.where(F.col("frequency") > self.max_rare)
         common_members = number_rows(frequent, "rarity", ["frequency", "member"], start=0)
         rows = lookup(rows, common_members, "member", "left", spread_by="set_id")
-        sets = _describe_sets(rows, self.min_shared)
-        rows = lookup(rows, sets, "set_id", spread_by="member")
-        is_rare, stands_for_kind = F.isnull("frequency"), F.col("set_id") == F.col("kind")
-        common = materialize(rows.where(~is_rare & stands_for_kind).select("kind", "rarity"))
-
-        met = (
-            stack([self._meetings_through_rare(rows.where(is_rare)), self._meetings_through_common(sets, common, best)])
-            .groupBy(*_SET, "other_id")
-            .agg((F.count("skipped") + or_zero(F.max("skipped"))).alias("shared_rare"))
-        )
+        placed = _describe_sets(rows, self.min_shared)
+        sets, others = placed.drop("place"), placed.withColumnsRenamed({**_AS_OTHER, "place": "other_place"})
+        is_rare, kinds = F.isnull("frequency"), sets.where(F.col("set_id") == F.col("kind")).select("set_id", "kind")
+        common = lookup(rows.where(~is_rare), kinds, "set_id", spread_by="member", hot=large_sets)
+        common = materialize(common.select("kind", "rarity"))
+
+        rare = lookup(rows.where(is_rare), placed, "set_id", spread_by="member", hot=large_sets)
+        counted = materialize(self._meetings_through_rare(rare, placed, tasks))
+        in_lanes = F.col("size") > self.lane_members
+        summed = counted.where(in_lanes).groupBy(*_SET, "other_place").agg(F.sum("shared_rare").alias("shared_rare"))
+        met = stack([counted.where(~in_lanes), summed])
+        met = lookup(met, others, "other_place", spread_by="set_id", hot=HotKeys(counted, "other_place"))
         could_qualify = F.col("shared_rare") + F.least("common", "other_common") >= self._needed()
-        pairs = lookup(met, sets.withColumnsRenamed(_AS_OTHER), "other_id", spread_by="set_id")
-        pairs = materialize(pairs.where(could_qualify))
+        pairs = materialize(met.where(could_qualify).drop("other_place"))
+
+        if (met := self._meetings_through_common(sets, common, best)) is not None:
+            known = pairs.where(F.least("common", "other_common") >= self._needed())
+            met = materialize(met.distinct().join(known, ["set_id", "other_id"], "left_anti"))
+            met = lookup(met, others.drop("other_place"), "other_id", spread_by="set_id")
+            pairs = stack([pairs, materialize(met.withColumn("shared_rare", F.lit(0)))])
         union = F.col("size") + F.col("other_size") - F.col("shared")
         return (
             lookup(pairs, _count_shared_common(pairs, common), _KINDS, "left", spread_by="set_id")
@@ -93,29 +104,33 @@ class OverlapSearch:
             .select("set_id", "other_id", "shared", (F.col("shared") / union).alias("similarity"))
         )
 
-    def _meetings_through_rare(self, rare: DataFrame) -> DataFrame:
-        """A row for each rare member that a set shares with a larger set, but for the first ``skipped`` ones.
+    def _meetings_through_rare(self, rare: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
+        """Per lane of a set, the number ``shared_rare`` of members that it shares with the set at ``other_place``.
 
-        A set gathers the larger holders of its rare members in one sorted array. It must meet a partner
-        more than ``skipped`` times to qualify, so the many chance meetings never become rows.
+        A set gathers the larger holders of its rare members, at about two bytes each, but none that is too large
+        to qualify. They are counted where they arrive, so the many chance meetings never become rows.
         """
-        lanes = ceil_quotient(F.col("size"), self.lane_members)
-        too_few = F.greatest(self._needed(other_size="size") - F.col("common") - 1, F.lit(0))
-        repeated = F.filter("met", lambda other, index: other == F.get("met", index + F.col("skipped")))
+        lanes, threshold = ceil_quotient(F.col("size"), self.lane_members), self._threshold
+        least = F.when(lanes == 1, self._needed(other_size="size") - F.col("common")).otherwise(1)
+        reach = ceil_quotient(F.col("size") * threshold.denominator, threshold.numerator) if threshold else F.lit(2**62)
+        columns = sets.select(*_SET, F.col("place").alias("other_place"), F.col("size").alias("shared_rare")).schema
         return (
-            rare.groupBy("member")
-            .agg(F.sort_array(F.collect_list(F.struct(*_SET))).alias("holders"))
-            .withColumn("ids", F.col("holders.set_id"))
-            .select("member", "ids", F.posexplode("holders").alias("index", "holder"))
-            .select("member", "holder.*", F.slice("ids", F.col("index") + 2, self.max_rare).alias("larger"))
-            .groupBy(*_SET, F.pmod(F.hash("member"), lanes))
-            .agg(F.sort_array(F.flatten(F.collect_list("larger"))).alias("met"))
-            .withColumn("skipped", F.when(lanes == 1, too_few).otherwise(0).cast("int"))
-            .select(*_SET, "skipped", F.explode(repeated).alias("other_id"))
+            rare.select("member", "place", "size")
+            .repartition(tasks, "member")
+            .groupBy("member")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "size", reach.alias("reach")))).alias("holders"))
+            .select(F.xxhash64("member").alias("draw"), "holders")
+            .mapInArrow(partial(list_larger_holders, lane_members=self.lane_members), _LARGER_HOLDERS)
+            .repartition(tasks, "place", "lane")
+            .groupBy("place", "lane")
+            .agg(F.collect_list("larger").alias("larger"))
+            .join(sets.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), ["place", "lane"])
+            .select(*_SET, "place", least.alias("least"), "larger")
+            .mapInArrow(count_meetings, columns)
         )
 
-    def _meetings_through_common(self, sets: DataFrame, common: DataFrame, best: int | None) -> DataFrame:
-        """The pairs, smaller set first, that qualify through their common members alone.
+    def _meetings_through_common(self, sets: DataFrame, common: DataFrame, best: int | None) -> DataFrame | None:
+        """The pairs, smaller set first, that qualify through their common members alone; None if no set can.
 
         Of the partners that offer a kind the same overlap, only the smallest can be among a set's ``best``.
         """
@@ -135,7 +150,7 @@ class OverlapSearch:
         eligible = sets.withColumn("least_size", F.lit(least_size).cast("long")).withColumn("needed", needed)
         eligible = eligible.where(F.col("common") >= F.col("needed"))
         if eligible.isEmpty():
-            return sets.limit(0)
+            return None
         overlaps = self._overlapping_kinds(eligible, common, best)
         eligible = eligible.select(*_SET)
         partners = smallest(eligible.withColumnsRenamed(_AS_OTHER), "other_kind")
@@ -165,6 +180,7 @@ def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
     """Each set's ``size`` and number of ``common`` members, and as its ``kind`` the first set with the same ones.
 
     They are compared by a 128-bit digest, so that no set's members are ever gathered in one place.
+    ``place`` numbers the sets by size.
     """
     digest = [
         F.bit_xor(F.when(F.isnotnull("frequency"), F.xxhash64(F.lit(half), "member")).otherwise(0)).alias(half)
@@ -176,7 +192,7 @@ def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
         .where(F.col("size") >= min_size)
     )
     sorted_into_kinds = with_group_figures(sets, ["low", "high"], F.min("set_id").alias("kind"), spread_by="set_id")
-    return materialize(sorted_into_kinds.select(*_SET))
+    return number_rows(sorted_into_kinds.select(*_SET), "place", ["size", "set_id"])
 
 
 def _count_shared_common(pairs: DataFrame, common: DataFrame) -> DataFrame:

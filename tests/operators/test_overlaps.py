@@ -2,9 +2,12 @@ from collections import Counter
 from itertools import permutations
 from random import Random
 
+import numpy as np
 import pytest
 
+from shelfmark.operators import overlaps
 from shelfmark.operators.combinations import CombinationSearch
+from shelfmark.operators.gaps import pack_slices, unpack_slices
 from shelfmark.operators.overlaps import OverlapSearch
 from tests.support import Stopped, bag, frame, rows
 
@@ -83,3 +86,30 @@ def test_candidates_grow_about_linearly_with_sets_that_combine_popular_members(s
         with pytest.raises(Stopped):
             OverlapSearch(3, 0.2, 100).pairs(sets) if own_members else OverlapSearch(3, 0, 100).nearest(sets, 10)
     assert candidates[1] < 5 * candidates[0]
+
+
+def test_packed_slices_keep_gaps_of_any_width():
+    values = np.array([-(2**63), 5, 132, 260, 2**40, 2**63 - 1, 3, 4])
+    heads, ends = np.array([6, 0, 5, 1, 6]), np.array([8, 6, 6, 4, 8])
+    unpacked, counts = unpack_slices(pack_slices(values, heads, ends)[1:], values[heads[1:]])
+    assert (list(unpacked), list(counts)) == ([*values[1:6], 132, 260, 4], [5, 0, 2, 1])
+
+
+@pytest.fixture
+def bytes_sent(spark, monkeypatch):
+    """Adds up the lists of larger holders that are shuffled."""
+    total, listing = spark.sparkContext.accumulator(0), overlaps.list_larger_holders
+
+    def counting(batches, **options):
+        for batch in listing(batches, **options):
+            total.add(sum(map(len, batch["larger"].to_pylist())))
+            yield batch
+
+    monkeypatch.setattr(overlaps, "list_larger_holders", counting)
+    return total
+
+
+def test_sets_meet_only_those_that_are_small_enough_to_qualify(shuffling_spark, bytes_sent):
+    sets = {1: range(3), 2: range(15), 3: [0, 1, 2, *range(100, 173)]}
+    assert rows(OverlapSearch(3, 0.2).pairs(as_rows(shuffling_spark, sets))) == [(1, 2, 3, 0.2)]
+    assert bytes_sent.value == 3
