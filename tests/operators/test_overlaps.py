@@ -113,3 +113,9 @@ def test_sets_meet_only_those_that_are_small_enough_to_qualify(shuffling_spark,
     sets = {1: range(3), 2: range(15), 3: [0, 1, 2, *range(100, 173)]}
     assert rows(OverlapSearch(3, 0.2).pairs(as_rows(shuffling_spark, sets))) == [(1, 2, 3, 0.2)]
     assert bytes_sent.value == 3
+
+
+def test_the_search_for_nearest_sets_sends_each_meeting_once_as_one_byte(shuffling_spark, bytes_sent):
+    sets = {key * 2**50: range(4) for key in range(50)}
+    assert OverlapSearch(3).nearest(as_rows(shuffling_spark, sets), 2).count() == 100
+    assert bytes_sent.value == 4 * (50 * 49 // 2)
