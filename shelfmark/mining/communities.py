@@ -8,7 +8,8 @@ gain by it merge, until none does and the modularity has settled. No step lowers
 along links, so unconnected circles never meet. An account that borrows everything is no closer to one
 community than chance explains, so it does not pull them together.
 
-There may be as many communities as books. Their weights are tables, and only totals are collected.
+There may be as many communities as books. Their weights are tables. Only totals are collected, and the ids of
+the few members and communities that have more links than a block should get.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arithmetic import or_zero
+from shelfmark.functions.arithmetic import ceil_quotient, or_zero
+from shelfmark.mining.tallies import BLOCK_LINKS, best_gains, tally_communities
 from shelfmark.model import Library
-from shelfmark.operators.frames import ScratchTable, materialize, settled, stack, temporary_tables
-from shelfmark.operators.joins import lookup, repeated_lookup, with_group_figures
+from shelfmark.operators.frames import COMPACT, ScratchTable, materialize, settled, stack, temporary_tables
+from shelfmark.operators.joins import fits_broadcast, lookup, repeated_lookup, with_group_figures
 from shelfmark.operators.numbering import number_rows
 from shelfmark.reports.relations import books_read
 
@@ -34,48 +36,50 @@ READER, BOOK = "reader", "book"
 # The modularity counts as settled once a pass without merges raises it by less than this.
 TOLERANCE = 0.001
 
+# A member's links are listed in rows of about this many.
+LANE_LINKS = 200
+
+# A member with more links than this is a hub, so there are at most about two hubs per block.
+HUB_LINKS = BLOCK_LINKS // 2
+
 Join = Callable[[DataFrame], DataFrame]
 
 
-def _with_shares(members: DataFrame, key: str, total: int) -> DataFrame:
-    """Each member's ``community``, and that community's ``share`` of all links on the members' side."""
-    shares = members.groupBy("community").agg((F.sum("links") / total).alias("share"))
-    return lookup(members, shares, "community", spread_by=key).select(key, "community", "share")
+def _neighbours(links: DataFrame, member: str, other: str) -> DataFrame:
+    """Each ``member`` with its number of ``links``, and lane by lane the ``members`` at their other end."""
+    ends = links.select(f"{member}_id", f"{other}_id").toDF("member", "other")
+    counts = materialize(ends.groupBy("member").agg(F.count("*").alias("links")))
+    lane = F.pmod(F.hash("other"), ceil_quotient(F.col("links"), LANE_LINKS)).alias("lane")
+    lanes = lookup(ends, counts, "member", spread_by="other").groupBy("member", "links", lane)
+    return materialize(lanes.agg(F.sort_array(F.collect_list("other")).alias("members")))
 
 
-def _tallies(linked: DataFrame, member: str) -> DataFrame:
-    """Per member and ``community`` at the other end, the ``count`` of links and their ``surplus`` over chance."""
-    counted = linked.groupBy(f"{member}_id", F.col(f"{member}_links").alias("links"), "community", "share").count()
-    return counted.withColumn("surplus", F.col("count") - F.col("links") * F.col("share"))
+def _with_shares(members: DataFrame, total: int) -> DataFrame:
+    """Each member's ``community``, and that community's ``share`` of all links on the members' side."""
+    shares = members.groupBy("community").agg((F.sum("links") / total).alias("share"))
+    shares = shares if fits_broadcast(shares) else materialize(shares)
+    return lookup(members, shares, "community", spread_by="member").select("member", "community", "share")
 
 
-def _best_communities(tallies: DataFrame, key: str, seed: int) -> DataFrame:
-    """Put each member where its surplus is largest. A fixed random order of the communities breaks ties."""
-    best = F.max(F.struct("surplus", F.xxhash64(F.lit(seed), "community"), "community"))["community"]
-    return tallies.groupBy(key, "links").agg(best.alias("community"))
+def _members(tallies: DataFrame) -> DataFrame:
+    return tallies.where(F.isnotnull("links")).select("member", "links", "community")
 
 
-def _merges(flows: DataFrame, weights: DataFrame) -> DataFrame:
+def _merges(gains: DataFrame, weights: DataFrame) -> DataFrame:
     """The ``target`` of each ``community`` that merges in this pass.
 
     Each seeks the partner with which it gains most, and one that is sought stays put. The best suitor of a
     target always joins it. Others do if their gain outweighs what they may lose with all the rest.
     """
-    ends = F.stack(F.lit(2), "of_book", "of_reader", "of_reader", "of_book").alias("community", "target")
-    between = flows.where(F.col("of_book") != F.col("of_reader")).select(ends, "flow")
-    pairs = between.groupBy("community", "target").agg(F.sum("flow").alias("flow"))
-    pairs = lookup(pairs, weights, "community", spread_by="target")
-    pairs = lookup(pairs, weights.toDF("target", "its_books", "its_readers"), "target", spread_by="community")
 
     def by_chance(books: Column, readers: Column) -> Column:
         return F.col("readers") * books + F.col("books") * readers
 
-    gain = (F.col("flow") - by_chance(F.col("its_books"), F.col("its_readers"))).alias("gain")
     pair = F.least("community", "target"), F.greatest("community", "target")
     wishes = materialize(
-        pairs.where(gain > 0)
-        .groupBy("community", "books", "readers")
-        .agg(F.max(F.struct(gain, F.xxhash64(*pair), "target")).alias("best"))
+        gains.groupBy("community")
+        .agg(F.max(F.struct("gain", F.xxhash64(*pair), "target")).alias("best"))
+        .join(weights, "community")
         .select("community", "books", "readers", "best.gain", "best.target")
     )
     # Of two that seek each other, the one with the smaller label stays.
@@ -96,45 +100,70 @@ def _merges(flows: DataFrame, weights: DataFrame) -> DataFrame:
     return materialize(suitors.where(accepted).select("community", "target"))
 
 
-def _weights(flows: DataFrame) -> DataFrame:
+def _weights(tallies: DataFrame, readers: DataFrame, total: int) -> DataFrame:
     """Per community, the shares of all links that its ``books`` have, that its ``readers`` have, and ``inside`` it."""
-    inside = F.when(F.col("of_book") == F.col("of_reader"), F.col("links"))
     sides = [
-        flows.select("of_book", "links", inside, "total").toDF("community", "books", "inside", "total"),
-        flows.select("of_reader", "links", "total").toDF("community", "readers", "total"),
+        tallies.select("community", F.col("links").alias("books"), "inside"),
+        readers.select("community", F.col("links").alias("readers")),
     ]
-    shares = ((or_zero(F.sum(name)) / F.max("total")).alias(name) for name in ("books", "readers", "inside"))
+    shares = ((or_zero(F.sum(name)) / total).alias(name) for name in ("books", "readers", "inside"))
     return materialize(stack(sides).groupBy("community").agg(*shares))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """``with_books`` and ``with_readers`` join a table of books or of readers to all ``total`` links."""
+    """``with_books`` and ``with_readers`` join a table of books or of readers to all ``total`` links.
+
+    ``hubs`` has, for either side, the links of the members that several of the ``blocks`` must share.
+    """
 
     with_books: Join
     with_readers: Join
+    hubs: dict[str, dict[int, int]]
+    blocks: int
     total: int
     seed: int
 
+    def _choose(self, side: str, offers: DataFrame, *details: str) -> DataFrame:
+        """Put each member where its surplus is largest. A fixed random order of the communities breaks ties.
+
+        A hub has several rows, of which only one has its ``links``.
+        """
+
+        def drawn(community: Column) -> Column:
+            return F.struct(F.xxhash64(F.lit(self.seed), community), community.alias("community"))
+
+        chosen = F.array_max(F.transform("tied", drawn))["community"].alias("community")
+        tallies = tally_communities(offers, self.hubs[side], self.blocks)
+        tallies = materialize(tallies.select("member", "links", "surplus", chosen, *details), COMPACT)
+        if not self.hubs[side]:
+            return tallies
+        is_hub = F.col("links") >= min(self.hubs[side].values())
+        best_first = Window.partitionBy("member").orderBy(F.desc("surplus"), drawn(F.col("community")).desc())
+        agreed = {
+            "community": F.first("community").over(best_first),
+            "links": F.when(F.row_number().over(best_first) == 1, F.col("links")),
+        }
+        return stack([tallies.where(~is_hub), materialize(tallies.where(is_hub).withColumns(agreed))])
+
     def readers_for(self, books: DataFrame) -> DataFrame:
-        tallies = _tallies(self.with_books(_with_shares(books, "book_id", self.total)), READER)
-        return materialize(_best_communities(tallies, "reader_id", self.seed))
+        return _members(self._choose(READER, self.with_books(_with_shares(books, self.total))))
 
     def improve(self, books: DataFrame) -> tuple[DataFrame, float, bool]:
         """One pass. Returns the books' new communities, the modularity before any merge, and whether there was one."""
-        readers = _with_shares(self.readers_for(books), "reader_id", self.total)
-        tallies = materialize(_tallies(self.with_readers(readers), BOOK))
-        books = materialize(_best_communities(tallies, "book_id", self.seed))
-
-        chosen = books.select("book_id", F.col("community").alias("of_book"))
-        flows = lookup(tallies.withColumnRenamed("community", "of_reader"), chosen, "book_id", spread_by="of_reader")
-        flows = materialize(flows.groupBy("of_book", "of_reader").agg(F.sum("count").alias("links")))
-        weights = _weights(flows.withColumn("total", F.lit(self.total)))
-        modularity = weights.agg(or_zero(F.sum(F.col("inside") - F.col("books") * F.col("readers")))).first()[0]
-
-        merges = _merges(flows.withColumn("flow", F.col("links") / self.total), weights.drop("inside"))
-        merged = lookup(books, merges, "community", "left", spread_by="book_id")
-        books = merged.select("book_id", "links", F.coalesce("target", "community").alias("community"))
+        readers = self.readers_for(books)
+        tallies = self._choose(BOOK, self.with_readers(_with_shares(readers, self.total)), "communities", "counts")
+        inside = F.get("counts", (F.array_position("communities", F.col("community")) - 1).cast("int"))
+        weights = _weights(tallies.withColumn("inside", inside), readers, self.total)
+        is_large = (F.col("books") + F.col("readers")) * self.blocks > 1
+        modularity, large = weights.agg(
+            or_zero(F.sum(F.col("inside") - F.col("books") * F.col("readers"))),
+            F.collect_list(F.when(is_large, F.col("community"))),
+        ).first()
+
+        merges = _merges(best_gains(tallies, weights, large, self.total, self.blocks), weights)
+        merged = lookup(_members(tallies), merges, "community", "left", spread_by="member")
+        books = merged.select("member", "links", F.coalesce("target", "community").alias("community"))
         return books, modularity, not merges.isEmpty()
 
     def settle(self, books: DataFrame) -> DataFrame:
@@ -155,22 +184,26 @@ class _Search:
 @settled
 def _labelled_links(links: DataFrame, seed: int) -> DataFrame:
     """Each link with the communities, ``reader`` and ``book``, of its two ends."""
-    links = with_group_figures(links, ["reader_id"], F.count("*").alias("reader_links"), spread_by="book_id")
-    links = materialize(with_group_figures(links, ["book_id"], F.count("*").alias("book_links"), spread_by="reader_id"))
-    alone = links.groupBy("book_id").agg(F.count("*").alias("links"), F.col("book_id").alias("community"))
+    links = materialize(links)
+    total = max(links.count(), 1)
+    blocks = max(links.sparkSession.sparkContext.defaultParallelism, total // BLOCK_LINKS)
+    sides = {BOOK: _neighbours(links, BOOK, READER), READER: _neighbours(links, READER, BOOK)}
+    counts = {side: rows.where(F.col("lane") == 0).select("member", "links") for side, rows in sides.items()}
+    hubs = {side: dict(rows.where(F.col("links") > HUB_LINKS).collect()) for side, rows in counts.items()}
+    alone = counts[BOOK].withColumn("community", F.col("member"))
     with (
-        repeated_lookup(links.drop("book_links"), "book_id", spread_by="reader_id") as with_books,
-        repeated_lookup(links.drop("reader_links"), "reader_id", spread_by="book_id") as with_readers,
+        repeated_lookup(sides[BOOK].drop("links"), "member", spread_by="lane") as with_books,
+        repeated_lookup(sides[READER].drop("links"), "member", spread_by="lane") as with_readers,
     ):
-        search = _Search(with_books, with_readers, max(links.count(), 1), seed)
+        search = _Search(with_books, with_readers, hubs, blocks, total, seed)
         books = search.settle(alone)
         readers = search.readers_for(books)
 
     sizes = books.groupBy("community").agg(F.sum("links").alias("links"))
     numbers = number_rows(sizes, "number", [F.desc("links"), "community"]).drop("links")
     for members, member, other in ((readers, READER, BOOK), (books, BOOK, READER)):
-        numbered = lookup(members, numbers, "community", spread_by=f"{member}_id")
-        numbered = materialize(numbered.select(f"{member}_id", F.col("number").cast("int").alias(member)))
+        numbered = lookup(members, numbers, "community", spread_by="member")
+        numbered = materialize(numbered.select("member", F.col("number").cast("int")).toDF(f"{member}_id", member))
         links = lookup(links, numbered, f"{member}_id", spread_by=f"{other}_id")
     return links.select("reader_id", "book_id", READER, BOOK)
 

@@ -29,6 +29,9 @@ PARTITION_BYTES = 2**23
 # So many narrow rows can be sorted or grouped in a small share of an executor's memory.
 TASK_ROWS = 500_000
 
+# Columns of ids take about half as much room with this codec as with Spark's usual one.
+COMPACT = "zstd"
+
 # Without this setting, shuffle files stay on disk until a garbage collection happens to notice them.
 PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -75,8 +78,8 @@ class ScratchTable:
         if (tables := _temporary.get()) is not None:
             tables.append(self)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self.path)
+    def write(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        rows.write.parquet(self.path, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
@@ -84,13 +87,13 @@ class ScratchTable:
         path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     Later steps can prune its columns, and Spark plans their joins from its measured size instead of
     an estimate, which in a loop would grow without bound.
     """
-    return ScratchTable(rows.sparkSession).write(rows)
+    return ScratchTable(rows.sparkSession).write(rows, compression)
 
 
 @contextmanager
