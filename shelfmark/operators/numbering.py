@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import from_list
-from shelfmark.operators.frames import materialize
+from shelfmark.operators.frames import COMPACT, materialize
+from shelfmark.operators.joins import HotKeys, lookup
 from shelfmark.session import shuffle_partitions
 
 # monotonically_increasing_id keeps the row's index in its low 33 bits and the partition above them.
@@ -74,6 +75,31 @@ def with_running_total(rows: DataFrame, name: str, value: str, order_by: Sequenc
     return ranged.withColumn(name, total).drop("_range")
 
 
+class KeyRanks:
+    """The rank, from 1, of each whole-number ``key`` of ``rows``, which any table can look up without being sorted.
+
+    Keys are bits in words of 64, each with the rank of its last key. Keys that lie close together thus make a
+    table that can be broadcast long after one with a row per key could not. Scattered keys take a word each.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key, self._word = key, F.shiftright(key, 6).alias("_word")
+        words = rows.where(F.isnotnull(key)).groupBy(self._word).agg(F.bit_or(self._shifted(1)).alias("_bits"))
+        words = with_running_total(words.withColumn("_keys", F.bit_count("_bits")), "_last", "_keys", ["_word"])
+        self.words = materialize(words.select("_word", "_bits", "_last"), COMPACT)
+
+    def _shifted(self, bits: int) -> Column:
+        return F.call_function("shiftleft", F.lit(bits).cast("long"), F.pmod(self._key, F.lit(64)).cast("int"))
+
+    def add(self, rows: DataFrame, name: str, *, spread_by: str, origin: DataFrame | None = None) -> DataFrame:
+        """Add the rank of each row's key, null for an unknown one. A chain of lookups names its ``origin`` table."""
+        hot = HotKeys((origin or rows).select("*", self._word), "_word")
+        found = lookup(rows.select("*", self._word), self.words, "_word", "left", spread_by=spread_by, hot=hot)
+        is_known = F.col("_bits").bitwiseAND(self._shifted(1)) != 0
+        rank = F.col("_last") - F.bit_count(F.col("_bits").bitwiseAND(self._shifted(-2)))
+        return found.select(*rows.columns, F.when(is_known, rank).alias(name))
+
+
 def with_next(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every row but the last, with ``columns`` of the row after it as the struct ``next``.
 

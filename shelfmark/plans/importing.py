@@ -2,20 +2,24 @@
 
 Every row gets a new key behind the store's largest, and references follow. ``imported_keys`` records what
 became of each source row, so that the branch's old ids can still be resolved.
+
+A new key is the store's largest plus the rank of the source key. Ranks do not depend on the store, so they are
+worked out beforehand, and taking the rows in only adds to them. Only genres are matched and numbered then.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.model import LOAD_STAGES, STORED_TABLES, Table
-from shelfmark.operators.frames import concurrently, materialize, stack, temporary_tables
-from shelfmark.operators.joins import HotKeys, lookup
-from shelfmark.operators.numbering import largest_key, number_rows
-from shelfmark.plans.workspace import declare_stored, quarantine_of
+from shelfmark.model import LOAD_STAGES, STORED_TABLES, TABLES, Library, Table
+from shelfmark.operators.frames import COMPACT, concurrently, materialize, stack, temporary_tables
+from shelfmark.operators.joins import lookup
+from shelfmark.operators.numbering import KeyRanks, largest_key, number_rows
+from shelfmark.plans.workspace import declare_stored, quarantine_of, stored_order
 from shelfmark.quality.soundness import Audit
 from shelfmark.sources.extracts import read_snapshot
 from shelfmark.sources.store import Store, Transaction
@@ -31,37 +35,89 @@ def _outcome(rows: DataFrame, table: Table, action: str, *columns: str) -> DataF
     return rows.select(name, source_id, F.lit(action).alias("action"), *columns)
 
 
-def _remapped(rows: DataFrame, table: Table, outcomes: dict[str, DataFrame]) -> DataFrame:
+def _is_matched(table: Table) -> bool:
+    return any(field.unique for field in table.fields)
+
+
+def _keeps_order(table: Table) -> bool:
+    """Whether the store sorts the table, and in the same way under the new keys as under the source's."""
+    parents = [TABLES[key.parent] for key in table.foreign_keys if key.name in table.looked_up_by]
+    return bool(stored_order(table)) and not any(map(_is_matched, parents))
+
+
+@dataclass(frozen=True)
+class _Ranked:
+    """A source table: its ``sound`` rows, with a ``rank`` and with ranks as references, and the ``rejected`` ones."""
+
+    sound: DataFrame
+    rejected: DataFrame
+
+
+def _rank_table(lib: Library, audit: Audit, ranks: dict[Table, KeyRanks], table: Table) -> _Ranked:
+    if _is_matched(table):
+        return _Ranked(audit.sound(table), audit.rejected(table))
+    source, is_sound = lib[table.name], F.isnotnull("rank")
+    rows = ranks[table].add(source, "rank", spread_by=table.columns[1])
+    for key in table.foreign_keys:
+        if parents := ranks.get(TABLES[key.parent]):
+            rows = parents.add(rows, "parent", spread_by=table.key, origin=source)
+            rows = rows.withColumn(key.name, F.when(is_sound, F.col("parent")).otherwise(F.col(key.name)))
+            rows = rows.drop("parent")
+    if _keeps_order(table):
+        rows = rows.repartitionByRange(*stored_order(table)).sortWithinPartitions(*stored_order(table))
+    rows = materialize(rows, COMPACT)
+    return _Ranked(rows.where(is_sound), materialize(audit.rejected(table, among=rows.where(~is_sound))))
+
+
+def _rank_source(spark: SparkSession, lib: Library) -> dict[Table, _Ranked]:
+    audit, numbered = Audit(lib), [table for table in STORED_TABLES if not _is_matched(table)]
+    ranks = concurrently(spark, lambda table: KeyRanks(audit.sound(table), table.key), numbered)
+    return concurrently(spark, partial(_rank_table, lib, audit, ranks), STORED_TABLES)
+
+
+def _remapped(rows: DataFrame, table: Table, largest: dict[Table, int], outcomes: dict[Table, DataFrame]) -> DataFrame:
     """Point the references at the keys that their parents got."""
-    hot = HotKeys(rows, *(key.name for key in table.foreign_keys))
     for key in table.foreign_keys:
-        new_keys = outcomes[key.parent].select(F.col("source_id").alias(key.name), "new_id")
-        rows = lookup(rows, new_keys, key.name, spread_by=table.key, hot=hot)
-        rows = rows.withColumn(key.name, F.col("new_id")).drop("new_id")
+        if _is_matched(parent := TABLES[key.parent]):
+            new_keys = outcomes[parent].select(F.col("source_id").alias(key.name), "new_id")
+            rows = lookup(rows, new_keys, key.name, spread_by=table.key)
+            rows = rows.withColumn(key.name, F.col("new_id")).drop("new_id")
+        else:
+            rows = rows.withColumn(key.name, F.col(key.name) + largest[parent])
     return rows
 
 
-def _import_table(tx: Transaction, audit: Audit, batch: int, outcomes: dict[str, DataFrame], table: Table) -> DataFrame:
-    """Append one table, given the ``outcomes`` of its parents, and return its own."""
-    declare_stored(tx, table)
-    rows, stored = audit.sound(table), tx.read(table.name)
-    set_aside = audit.rejected(table).withColumn("batch", F.lit(batch))
+def _import_table(
+    tx: Transaction,
+    source: dict[Table, _Ranked],
+    batch: int,
+    largest: dict[Table, int],
+    outcomes: dict[Table, DataFrame],
+    table: Table,
+) -> DataFrame:
+    """Append one table, given the ``largest`` keys before the batch and its parents' ``outcomes``; return its own."""
+    rows, set_aside = source[table].sound, source[table].rejected.withColumn("batch", F.lit(batch))
     found = [_outcome(tx.append(quarantine_of(f"imported_{table.name}"), set_aside), table, REJECTED)]
     for name in (field.name for field in table.fields if field.unique):
-        known = stored.groupBy(name).agg(F.min(table.key).alias("new_id"))
+        known = tx.read(table.name).groupBy(name).agg(F.min(table.key).alias("new_id"))
         found.append(_outcome(materialize(rows.join(known, name)), table, MATCHED, "new_id"))
         rows = rows.join(known, name, "left_anti")
-    numbered = number_rows(_remapped(rows, table, outcomes), "new_id", [table.key], largest_key(stored, table.key) + 1)
-    if not numbered.isEmpty():
-        tx.append(table.name, numbered.withColumn(table.key, F.col("new_id")).select(*table.columns))
+    if _is_matched(table):
+        rows = number_rows(rows, "rank", [table.key])
+    numbered = _remapped(rows, table, largest, outcomes).withColumn("new_id", F.col("rank") + largest[table])
+    if not rows.isEmpty():
+        appended = numbered.withColumn(table.key, F.col("new_id")).select(*table.columns)
+        tx.append(table.name, appended, in_order=_keeps_order(table))
     return stack([*found, _outcome(numbered, table, APPENDED, "new_id", *(key.name for key in table.foreign_keys))])
 
 
-def _import_batch(audit: Audit, batch: int, tx: Transaction) -> None:
-    outcomes: dict[str, DataFrame] = {}
+def _import_batch(source: dict[Table, _Ranked], batch: int, tx: Transaction) -> None:
+    for table in STORED_TABLES:
+        declare_stored(tx, table)
+    largest = concurrently(tx.spark, lambda table: largest_key(tx.read(table.name), table.key), STORED_TABLES)
+    outcomes: dict[Table, DataFrame] = {}
     for stage in LOAD_STAGES:
-        done = concurrently(tx.spark, partial(_import_table, tx, audit, batch, outcomes), stage)
-        outcomes |= {table.name: outcome for table, outcome in done.items()}
+        outcomes |= concurrently(tx.spark, partial(_import_table, tx, source, batch, largest, outcomes), stage)
     columns = F.lit(batch).alias("batch"), "table_name", "source_id", "action", "new_id", *REFERENCES
     tx.append(IMPORTED_KEYS, stack(outcomes.values()).select(*columns))
 
@@ -80,7 +136,7 @@ def import_library(spark: SparkSession, source: str, store: str | None = None, b
         target.apply_once(REHEARSING, lambda _: None)
     if pending := [number for number in batches if not target.mark(f"imported {number}")]:
         with temporary_tables():
-            audit = Audit(read_snapshot(spark, source))
+            ranked = _rank_source(spark, read_snapshot(spark, source))
             for number in pending:
-                target.apply_once(f"imported {number}", partial(_import_batch, audit, number))
+                target.apply_once(f"imported {number}", partial(_import_batch, ranked, number))
     return target.read(IMPORTED_KEYS).where(F.col("batch").isin(*batches))
