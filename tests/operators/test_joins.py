@@ -1,7 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import HotKeys, Salting, fits_broadcast, flag_orphans, lookup, matching, repeated_lookup
+from shelfmark.operators.joins import (
+    HotKeys,
+    Salting,
+    fits_broadcast,
+    flag_orphans,
+    lookup,
+    lookup_both,
+    matching,
+    repeated_lookup,
+)
 from tests.support import bag, frame
 
 SIZE = 30_000
@@ -81,3 +90,12 @@ def test_matching_keeps_the_batchs_keys_only(spark):
     table, batch = spark.range(100), frame(spark, [(3,), (50,), (400,)], "id long")
     assert sorted(bag(matching(table, batch, "id"))) == [(3,), (50,)]
     assert matching(table, batch.limit(0), "id").isEmpty()
+
+
+def test_two_lookups_in_one_shuffle_equal_two_plain_joins(split_spark):
+    rows, first = skewed(split_spark)
+    rows = rows.withColumn("other", F.expr("nullif(id % 37, 5)"))
+    second = split_spark.range(32).selectExpr("id % 30 AS other", "string(id) AS text")
+    expected = rows.join(first, "key", "left").join(second, "other", "left")
+    joined = lookup_both(rows, first, "key", second, "other", spread_by="id")
+    assert bag(joined.select(*expected.columns)) == bag(expected)

@@ -48,6 +48,16 @@ def bag(result):
     return Counter(rows(result))
 
 
+def shuffles(result):
+    """The steps of a DataFrame's plan that shuffle, each with the names of the columns that it moves."""
+    found, steps = [], [result._jdf.queryExecution().executedPlan().initialPlan()]
+    for step in steps:
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            found.append((step, set(step.schema().fieldNames())))
+    return found
+
+
 def scratch_tables(spark):
     """The names of the intermediate tables that now lie in the shared folder."""
     return {path.name for path in Path(urlparse(shared_folder(spark)).path).glob("step-*")}
