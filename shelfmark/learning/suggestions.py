@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.defaults import QUARTER_CUTOFF
 from shelfmark.learning.evaluation import BASELINE, MODEL, report_quality
-from shelfmark.operators.frames import materialize, partitions_for, stack, temporary_tables
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.frames import materialize, partitions_for, stack, tasks_for, temporary_tables
+from shelfmark.operators.joins import HotKeys, lookup
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
 from shelfmark.reports.relations import books_read
@@ -30,6 +30,9 @@ EVERYBODY = "all"
 # Shares are taken as if a group had read this many more books, which makes small groups cautious.
 PRIOR_READS = 1000
 
+# A history of up to this many books travels as one array.
+SHORT_HISTORY = 500
+
 # A long walk down a ranking is cut into stretches of this many places, which different tasks can take.
 STRETCH = 10_000
 
@@ -75,17 +78,31 @@ def learn_rankings(tx: Transaction, history: DataFrame) -> None:
     tx.replace(RANKINGS, number_rows(audiences, "place", ["group", F.desc("readers"), "book_id"]))
 
 
-def first_new_books(saved: Snapshot, history: DataFrame, n: int) -> DataFrame:
-    """Per reader and group, the ranking's first ``n`` books that are not in the reader's history.
-
-    They lie within its first ``n + had`` places. ``score`` is the book's share of what the group read.
-    """
-    groups, rankings = saved.read(GROUPS), saved.read(RANKINGS)
-    runs = materialize(
-        stack([rankings, groups])
+def _new_after_short_history(
+    groups: DataFrame, rankings: DataFrame, runs: DataFrame, history: DataFrame, n: int
+) -> DataFrame:
+    """Take the history, as an array, from the head of the ranking. Only the books that are left become rows."""
+    heads = (
+        top_per_group(rankings, ["group"], ["place"], SHORT_HISTORY + n)
         .groupBy("group")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("had").alias("reads"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "book_id", "readers"))).alias("head"))
+        .join(runs, "group")
+        .select("group", "reads", F.col("head.book_id").alias("ranked"), "head.readers")
     )
+    histories = history.groupBy("reader_id").agg(F.collect_list("book_id").alias("books"))
+    readers = groups.join(histories, "reader_id", "left")
+    return (
+        lookup(readers, materialize(heads), "group", spread_by="reader_id", hot=HotKeys(groups, "group"))
+        .withColumns({name: F.slice(name, 1, (F.col("had") + n).cast("int")) for name in ("ranked", "readers")})
+        .withColumn("book_id", F.explode(F.slice(F.array_except("ranked", F.coalesce("books", F.array())), 1, n)))
+        .withColumn("readers", F.element_at("readers", F.array_position("ranked", F.col("book_id")).cast("int")))
+    )
+
+
+def _new_after_long_history(
+    groups: DataFrame, rankings: DataFrame, runs: DataFrame, history: DataFrame, n: int
+) -> DataFrame:
+    """Walk the ranking place by place, so that many tasks can share one reader."""
     walked = (
         lookup(groups, runs, "group", spread_by="reader_id")
         .withColumn("last", F.least("last", F.col("first") + F.col("had") + (n - 1)))
@@ -97,13 +114,36 @@ def first_new_books(saved: Snapshot, history: DataFrame, n: int) -> DataFrame:
     places_had = lookup(read_in_groups, rankings, ["group", "book_id"], spread_by="reader_id")
     new_places = walked.join(places_had, ["reader_id", "place"], "left_anti")
     chosen = top_per_group(new_places, ["reader_id", "group"], ["place"], n).select("reader_id", "place", "reads")
-    score = (F.col("readers") - 1) / (F.col("reads") + PRIOR_READS)
-    return lookup(materialize(chosen), rankings, "place", spread_by="reader_id").withColumn("score", score)
+    return lookup(materialize(chosen), rankings, "place", spread_by="reader_id")
+
+
+def first_new_books(saved: Snapshot, history: DataFrame, n: int) -> DataFrame:
+    """Per reader and group, the ranking's first ``n`` books that are not in the reader's history.
+
+    They lie within its first ``n + had`` places. ``score`` is the book's share of what the group read.
+    """
+    groups, rankings, is_long = saved.read(GROUPS), saved.read(RANKINGS), F.col("had") > SHORT_HISTORY
+    runs = materialize(
+        stack([rankings, groups])
+        .groupBy("group")
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("had").alias("reads"))
+    )
+    avid, hot = materialize(groups.where(is_long)), HotKeys(history, "reader_id")
+    short, long = (
+        lookup(history.select("reader_id", "book_id"), avid, "reader_id", how, spread_by="book_id", hot=hot)
+        for how in ("left_anti", "left_semi")
+    )
+    short = short.repartition(tasks_for(history), "reader_id")
+    found = [_new_after_short_history(groups.where(~is_long), rankings, runs, short, n)]
+    if not avid.isEmpty():
+        found.append(_new_after_long_history(avid, rankings, runs, materialize(long), n))
+    score = ((F.col("readers") - 1) / (F.col("reads") + PRIOR_READS)).alias("score")
+    return materialize(stack(books.select("reader_id", "group", "book_id", score) for books in found))
 
 
 def rank_suggestions(candidates: DataFrame, n: int) -> DataFrame:
     """Each reader's ``n`` best candidates, a book counting with the best score that any of the groups gives it."""
-    scored = candidates.groupBy("reader_id", "book_id").agg(F.max("score").alias("score"))
+    scored = candidates.repartition("reader_id").groupBy("reader_id", "book_id").agg(F.max("score").alias("score"))
     best = top_per_group(scored, ["reader_id"], [F.desc("score"), "book_id"], n)
     return best.select("reader_id", "position", "book_id", "score")
 

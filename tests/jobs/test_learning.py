@@ -149,6 +149,14 @@ def test_every_reader_gets_ten_new_books_or_all_that_are_left(split_spark, awkwa
     assert sorted(rows(suggestions.recommend_books(split_spark, other_future))) == suggested
 
 
+def test_short_histories_get_the_same_books_without_a_walk(spark, village, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(suggestions, "SHORT_HISTORY", 0)
+        walked = sorted(rows(suggestions.recommend_books(spark, village)))
+    monkeypatch.delattr(suggestions, "_new_after_long_history")
+    assert walked and sorted(rows(suggestions.recommend_books(spark, village))) == walked
+
+
 def test_forecasts_beat_the_yearly_mean(spark, larger_sample, store):
     months = forecast.forecast_genre_demand(spark, larger_sample, store).toPandas()
     error = (months.forecast_loans - months.actual_loans).abs().sum()
