@@ -1,7 +1,9 @@
 """What the jobs over all loans shuffle once their tables are too large to broadcast."""
 
 from shelfmark import read_library
+from shelfmark.operators import frames
 from shelfmark.plans import publishing
+from shelfmark.reports import wide
 from tests.support import assert_as_expected, shuffles
 
 
@@ -14,3 +16,11 @@ def test_exported_loans_are_never_shuffled_with_their_details(split_spark, awkwa
     exported = publishing._wide_loans(read_library(split_spark, awkward))
     assert [columns & {"title", "genre_name", "email"} for columns in moving("due_date", exported)] == [set()]
     assert_as_expected(exported.toArrow(), "loans_full", awkward)
+
+
+def test_a_small_catalogue_is_joined_after_the_loans_have_met_their_many_readers(spark, village):
+    session = spark.newSession()
+    lib = read_library(session, village)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", frames.estimated_bytes(lib.books))
+    lib = lib.with_tables(loans=frames.stack([lib.loans] * 4), readers=frames.stack([lib.readers] * 4))
+    assert [columns & {"title", "email"} for columns in moving("due_date", wide.loans_full(lib))] == [set()]
