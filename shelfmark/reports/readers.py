@@ -11,8 +11,10 @@ from shelfmark.functions.arithmetic import or_zero
 from shelfmark.functions.lending import is_late, is_late_return, is_out, is_returned
 from shelfmark.functions.periods import month_label, month_number, month_start
 from shelfmark.model import Library
+from shelfmark.operators.frames import tasks_for
+from shelfmark.operators.joins import HotKeys, Salting, lookup
 from shelfmark.operators.ranking import with_rank
-from shelfmark.reports.relations import loan_month, loans_per, reader_names, unpaid_per_reader, with_genre
+from shelfmark.reports.relations import loan_month, loans_per, reader_names, unpaid_per_reader, with_genre_name
 
 # Tenure labels, each with the number of days since registration at which it ends.
 TENURE_SEGMENTS = (("до 6 мес", 180), ("6-12 мес", 365), ("1-2 года", 730))
@@ -87,10 +89,12 @@ def reader_summary(lib: Library) -> DataFrame:
     """One profile per reader: activity, punctuality, favourite genre and debt.
 
     Loans are rolled up by book, then by genre, then by reader, so each step's counts add up to the next.
+    There are nearly as many groups as loans, so rows are dealt to tasks of a fixed size before they are grouped.
     """
+    tasks, hot = tasks_for(lib.loans), HotKeys(lib.loans, "reader_id", "book_id")
     counts = ("total_loans", "distinct_books", "open_loans", "late_returns")
     roll_up = [*(F.sum(name).alias(name) for name in counts), F.max("last_loan_date").alias("last_loan_date")]
-    per_book = lib.loans.groupBy("reader_id", "book_id").agg(
+    per_book = lib.loans.repartition(tasks, "reader_id", "book_id").groupBy("reader_id", "book_id").agg(
         F.count("*").alias("total_loans"),
         F.lit(1).alias("distinct_books"),
         F.count_if(is_out()).alias("open_loans"),
@@ -99,8 +103,17 @@ def reader_summary(lib: Library) -> DataFrame:
     )
     genre_order = F.struct((-F.col("total_loans")).alias("order"), "genre_id", "genre_name")
     top_genre = F.min(F.when(F.col("genre_name").isNotNull(), genre_order))["genre_name"]
+    genres, salting = lib.books.select("book_id", "genre_id"), Salting(["reader_id"], "book_id", hot)
+    per_genre = (
+        salting.deal(lookup(per_book, genres, "book_id", "left", spread_by="reader_id", hot=hot))
+        .repartition(tasks, *salting.keys)
+        .groupBy(*salting.keys, "genre_id")
+        .agg(*roll_up)
+    )
+    if salting.needed:
+        per_genre = per_genre.repartition(tasks, "reader_id")
     activity = (
-        with_genre(per_book, lib, "left", spread_by="reader_id")
+        with_genre_name(per_genre, lib, "left", spread_by="reader_id")
         .groupBy("reader_id", "genre_id", "genre_name")
         .agg(*roll_up)
         .groupBy("reader_id")

@@ -3,7 +3,7 @@
 from shelfmark import read_library
 from shelfmark.operators import frames
 from shelfmark.plans import publishing
-from shelfmark.reports import wide
+from shelfmark.reports import queries, wide
 from tests.support import assert_as_expected, shuffles
 
 
@@ -24,3 +24,12 @@ def test_a_small_catalogue_is_joined_after_the_loans_have_met_their_many_readers
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", frames.estimated_bytes(lib.books))
     lib = lib.with_tables(loans=frames.stack([lib.loans] * 4), readers=frames.stack([lib.readers] * 4))
     assert [columns & {"title", "email"} for columns in moving("due_date", wide.loans_full(lib))] == [set()]
+
+
+def test_reader_profiles_are_grouped_in_tasks_of_a_fixed_size(spark, awkward, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(frames, "TASK_ROWS", read_library(spark, awkward).loans.count() // tasks)
+    summary = queries.reader_summary(spark, awkward)
+    steps = [step for step, columns in shuffles(summary) if columns & {"book_id", "genre_id"}]
+    assert steps and min(step.outputPartitioning().numPartitions() for step in steps) >= tasks
+    assert_as_expected(summary.toArrow(), "reader_summary", awkward)
