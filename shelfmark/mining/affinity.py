@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.model import Library
-from shelfmark.operators.frames import settled
+from shelfmark.operators.frames import settled, stack
 from shelfmark.operators.graphs import page_rank
+from shelfmark.operators.joins import HotKeys
 from shelfmark.operators.numbering import with_next
 from shelfmark.operators.overlaps import OverlapSearch
 
@@ -31,10 +32,16 @@ def similar_readers(lib: Library, min_similarity: float = 0.2, min_shared: int =
 
 
 def borrowing_paths(lib: Library) -> DataFrame:
-    """How many ``times`` a reader went on from ``book_id`` to a different ``next_book_id``."""
+    """How many ``times`` a reader went on from ``book_id`` to a different ``next_book_id``.
+
+    A window puts a reader's loans in order. Only the readers who would swamp a task take the costlier ``with_next``.
+    """
     order = ["reader_id", "loan_date", "loan_id"]
+    loans, is_hot = lib.loans.select(*order, "book_id"), HotKeys(lib.loans, "reader_id").is_hot("reader_id")
+    step = ["reader_id", "book_id"]
+    following = F.lead(F.struct(*step)).over(Window.partitionBy("reader_id").orderBy("loan_date", "loan_id"))
     return (
-        with_next(lib.loans.select(*order, "book_id"), order, ["reader_id", "book_id"])
+        stack([loans.where(~is_hot).withColumn("next", following), with_next(loans.where(is_hot), order, step)])
         .where((F.col("next.reader_id") == F.col("reader_id")) & (F.col("next.book_id") != F.col("book_id")))
         .groupBy("book_id", F.col("next.book_id").alias("next_book_id"))
         .agg(F.count("*").alias("times"))

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import from_list
-from shelfmark.operators.frames import checkpoint, materialize, settled, stack
-from shelfmark.operators.joins import lookup, repeated_lookup, with_group_figures
+from shelfmark.operators.frames import COMPACT, materialize, settled, stack, tasks_for
+from shelfmark.operators.joins import lookup, repeated_lookup
+from shelfmark.operators.sums import sum_by_key
+
+# Edges only stream through a task, and the more of them it takes, the fewer partial sums reach each node.
+EDGE_WEIGHT = 1 / 16
 
 
 def link_by_key(keyed: DataFrame) -> DataFrame:
@@ -76,23 +80,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _waves(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Where an ``amount`` of 1 on every node has flowed after each ``age`` from 0 to ``iterations`` passes."""
-    edges = with_group_figures(edges, ["node"], F.sum("weight").alias("outflow"), spread_by="target")
-    flows = materialize(edges.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")))
-    nodes = flows.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-    waves = [materialize(nodes.withColumn("amount", F.lit(1.0)))]
-    arriving = F.sum(F.col("amount") * F.col("share")).alias("amount")
-    with repeated_lookup(flows, "node", spread_by="target") as with_source:
+    edges = materialize(edges, COMPACT)
+    ends = stack([edges.select("node", "weight"), edges.select(F.col("target").alias("node"))])
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
+    waves, blocks = [nodes.select("node", F.lit(1.0).alias("amount"))], tasks_for(edges)
+    passed = F.col("amount") * (damping * F.col("weight") / F.col("outflow"))
+    senders = tasks_for(edges, EDGE_WEIGHT)
+    with repeated_lookup(edges, "node", spread_by="target", partitions=senders, fixed=nodes) as with_source:
         for _ in range(iterations):
-            waves.append(checkpoint(with_source(waves[-1]).groupBy(F.col("target").alias("node")).agg(arriving)))
+            arriving = with_source(waves[-1]).select(F.col("target").alias("node"), passed.alias("amount"))
+            waves.append(materialize(sum_by_key(arriving, "node", "amount", blocks), COMPACT))
     return stack(wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves))
 
 
+@settled
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each node of the weighted edges (``node``, ``target``, ``weight``), from an even start.
 
     Each pass hands every node an even share of what was damped or reached a dead end. That share flows
     on in the same way whichever pass handed it out, so the scores are a weighted sum of ``_waves``. The
     weights follow from the scores summing to 1 after every pass, and no pass has to wait for a total.
+    Nodes are whole numbers.
     """
     waves = _waves(edges, iterations, damping)
     totals = dict(waves.groupBy("age").sum("amount").collect())

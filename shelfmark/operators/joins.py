@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -174,14 +174,22 @@ def with_group_figures(rows: DataFrame, group: Sequence[str], *figures: Column,
 
 
 @contextmanager
-def repeated_lookup(rows: DataFrame, on: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(
+    rows: DataFrame, on: str, *, spread_by: str, partitions: int | None = None, fixed: DataFrame | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner ``lookup`` for loops that join the same ``rows`` to a new parent in every pass.
 
-    The rows are salted, shuffled, sorted and cached once, so a pass moves only its parent.
+    The rows are salted, shuffled, sorted and cached once, so a pass moves only its parent. A ``fixed`` parent,
+    which is the same in every pass, is joined to them on the way.
     """
     salting = Salting([on], spread_by, HotKeys(rows, on))
-    dealt = salting.deal(rows).repartition(partitions_for(rows), *salting.keys)
-    with cached(dealt.sortWithinPartitions(*salting.keys)) as arranged:
+    partitions = partitions or partitions_for(rows)
+    dealt = salting.deal(rows).repartition(partitions, *salting.keys).sortWithinPartitions(*salting.keys)
+    with ExitStack() as caches:
+        arranged = caches.enter_context(cached(dealt))
+        if fixed is not None:
+            arranged = caches.enter_context(cached(arranged.hint("merge").join(salting.repeat(fixed), salting.keys)))
+            dealt.unpersist()
         yield lambda parent: salting.join(arranged.hint("merge"), parent)
 
 

@@ -5,8 +5,9 @@ from random import Random
 import numpy as np
 import pytest
 
+from shelfmark.operators import sums
 from shelfmark.operators.graphs import connected_components, link_by_key, page_rank
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffles
 
 
 def components_by_merging(edges):
@@ -59,3 +60,13 @@ def test_no_edges_give_no_rows(spark):
     edges = spark.range(0).selectExpr("id AS node", "id AS target", "id AS weight")
     assert page_rank(edges, 20, 0.85).isEmpty()
     assert connected_components(edges.select("node", "target").toDF("node", "other")).isEmpty()
+
+
+def test_partial_sums_travel_by_block_and_add_up_however_often_a_task_hands_them_on(split_spark, monkeypatch):
+    monkeypatch.setattr(sums, "CHUNK_ROWS", 1)
+    monkeypatch.setattr(sums, "HELD_KEYS", 1)
+    keys = [-(2**63), 2**63 - 1, *range(-500, 500, 7)]
+    amounts = frame(split_spark, [(None, 1.0), (3, None), *((key, 0.25) for key in keys)], "node long, amount double")
+    summed = sums.sum_by_key(amounts.crossJoin(split_spark.range(200)).coalesce(2), "node", "amount", blocks=3)
+    assert not any("node" in columns for _, columns in shuffles(summed))
+    assert sorted(rows(summed)) == [(key, 50.0) for key in sorted(keys)]
