@@ -33,3 +33,8 @@ def test_reader_profiles_are_grouped_in_tasks_of_a_fixed_size(spark, awkward, mo
     steps = [step for step, columns in shuffles(summary) if columns & {"book_id", "genre_id"}]
     assert steps and min(step.outputPartitioning().numPartitions() for step in steps) >= tasks
     assert_as_expected(summary.toArrow(), "reader_summary", awkward)
+
+
+def test_loans_that_a_join_shuffles_are_not_spread_first(split_spark, awkward, monkeypatch):
+    monkeypatch.setattr(frames, "WORTH_SPREADING_BYTES", 0)
+    assert len(moving("due_date", publishing._wide_loans(read_library(split_spark, awkward)))) == 1
