@@ -12,9 +12,9 @@ from shelfmark.functions.lending import is_late_return, is_returned, is_unpaid
 from shelfmark.functions.periods import ALL, month_label, or_all
 from shelfmark.model import BOOKS, FINES, GENRES, LOANS, TABLES, Library
 from shelfmark.operators.frames import materialize, stack
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import HotKeys, lookup
 from shelfmark.operators.ranking import top_per_group
-from shelfmark.reports.relations import fines_per_loan, loan_month, with_genre
+from shelfmark.reports.relations import fines_per_loan, loan_month, with_genre_name
 
 RANKED_PANELS = ("top_books", "top_readers")
 PANEL_VALUE = "decimal(20,2)"
@@ -53,23 +53,33 @@ def genre_month_cube(lib: Library) -> DataFrame:
     """The key measures by genre and month with all subtotals; ``active_readers`` is exact at every level.
 
     Readers are marked as bits in words of 64 ids. Words combine like sums do, so loans are first
-    reduced per cell and word, and the cube multiplies only those rows.
+    reduced per cell and word, and the cube multiplies only those rows, inside the task that holds their word.
     """
-    counts = {
+    flags = is_returned().alias("returned"), is_late_return().alias("late")
+    loans = lib.loans.select("loan_id", "book_id", "reader_id", loan_month(), *flags)
+    amounts = ("accrued_amount", "unpaid_amount")
+    fines = fines_per_loan(lib.fines).select("loan_id", *(to_cents(name).alias(name) for name in amounts))
+    genres, hot = lib.books.select("book_id", "genre_id"), HotKeys(lib.loans, "book_id")
+    loans = lookup(loans.join(fines, "loan_id", "left"), genres, "book_id", spread_by="loan_id", hot=hot)
+    sums = {
         "loans_count": F.count("*"),
-        "returned_total": F.count_if(is_returned()),
-        "overdue_count": F.count_if(is_late_return()),
+        "returned_total": F.count_if("returned"),
+        "overdue_count": F.count_if("late"),
+        **{name: F.sum(name) for name in amounts},
     }
-    amounts = {name: F.sum(to_cents(name)) for name in ("accrued_amount", "unpaid_amount")}
-    sums = {**counts, **amounts}
     reader_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("reader_id", F.lit(64)).cast("int"))
-    levels = [["genre_name", "month", "word"], ["genre_name", "word"], ["month", "word"], ["word"]]
+    levels = [
+        F.struct(genre.alias("genre_name"), month.alias("month"))
+        for genre in (F.col("genre_name"), F.lit(None).cast("string"))
+        for month in (F.col("month"), F.lit(None).cast("date"))
+    ]
     return (
-        with_genre(lib.loans, lib)
-        .join(fines_per_loan(lib.fines), "loan_id", "left")
-        .groupBy("genre_name", loan_month(), F.shiftright("reader_id", 6).alias("word"))
+        with_genre_name(loans, lib, spread_by="loan_id")
+        .groupBy("genre_name", "month", F.shiftright("reader_id", 6).alias("word"))
         .agg(F.bit_or(reader_bit).alias("readers"), *(total.alias(name) for name, total in sums.items()))
-        .groupingSets(levels, *levels[0])
+        .repartition("word")
+        .select("word", "readers", *sums, F.inline(F.array(*levels)))
+        .groupBy("word", "genre_name", "month")
         .agg(F.bit_or("readers").alias("readers"), *(F.sum(name).alias(name) for name in sums))
         .groupBy("genre_name", "month")
         .agg(

@@ -38,3 +38,10 @@ def test_reader_profiles_are_grouped_in_tasks_of_a_fixed_size(spark, awkward, mo
 def test_loans_that_a_join_shuffles_are_not_spread_first(split_spark, awkward, monkeypatch):
     monkeypatch.setattr(frames, "WORTH_SPREADING_BYTES", 0)
     assert len(moving("due_date", publishing._wide_loans(read_library(split_spark, awkward)))) == 1
+
+
+def test_the_cube_shuffles_neither_whole_loans_nor_subtotals_per_word(split_spark, awkward):
+    cube = queries.genre_month_cube(split_spark, awkward)
+    by_word = [step.toString() for step, columns in shuffles(cube) if "word" in columns]
+    assert by_word and not any("Expand" in plan or "inline" in plan for plan in by_word)
+    assert not moving("due_date", cube)
