@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from shelfmark.model import Library
 from shelfmark.operators.frames import COMPACT, materialize, stack, temporary_tables
-from shelfmark.operators.joins import near_keys_of
+from shelfmark.operators.joins import fits_broadcast, near_keys_of
 from shelfmark.session import scratch_path, setting
 from shelfmark.sources.files import Folder, escape_glob
 
@@ -139,7 +139,9 @@ class Transaction(Snapshot):
         touched, untouched = self._split_files(name, changes, list(key))
         unchanged = self._scan(schema, *touched).join(changes, list(key), "left_anti")
         rewritten = stack([unchanged, staying]).select(*schema.names)
-        in_few_files = rewritten if entry["sorted_by"] else rewritten.hint("rebalance")
+        # A sort gathers the rows into few files by itself, and so does a join that has to shuffle them.
+        is_gathered = entry["sorted_by"] or (touched and not fits_broadcast(changes.select(*key)))
+        in_few_files = rewritten if is_gathered else rewritten.hint("rebalance")
         entry["parts"] = [*untouched, self._write(name, in_few_files)]
         return staying
 

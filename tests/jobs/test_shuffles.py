@@ -1,10 +1,13 @@
 """What the jobs over all loans shuffle once their tables are too large to broadcast."""
 
+from unittest import mock
+
 from shelfmark import read_library
 from shelfmark.operators import frames
 from shelfmark.plans import publishing
 from shelfmark.reports import queries, wide
-from tests.support import assert_as_expected, shuffles
+from shelfmark.sources.store import Store
+from tests.support import assert_as_expected, rows, shuffles
 
 
 def moving(column, result):
@@ -45,3 +48,12 @@ def test_the_cube_shuffles_neither_whole_loans_nor_subtotals_per_word(split_spar
     by_word = [step.toString() for step, columns in shuffles(cube) if "word" in columns]
     assert by_word and not any("Expand" in plan or "inline" in plan for plan in by_word)
     assert not moving("due_date", cube)
+
+
+def test_a_large_merge_shuffles_the_unchanged_rows_once(shuffling_spark, store):
+    with Store(shuffling_spark, store).transaction() as tx:
+        tx.replace("items", shuffling_spark.range(6).selectExpr("id", "'old' AS state"))
+        with mock.patch.object(tx, "_write", wraps=tx._write) as write:
+            tx.upsert("items", shuffling_spark.range(4, 8).selectExpr("id", "'new' AS state"), ["id"])
+        assert len(moving("state", write.call_args.args[1])) == 1
+        assert sorted(rows(tx.read("items"))) == [(key, "old" if key < 4 else "new") for key in range(8)]
