@@ -1,7 +1,12 @@
+import subprocess
+import sys
 from unittest import mock
 
 import pytest
+from pyspark import cloudpickle
 
+from shelfmark.mining import tallies
+from shelfmark.operators import meetings, sums
 from shelfmark.operators.frames import concurrently, materialize, settled, temporary_tables
 from shelfmark.session import shared_folder
 from tests.support import scratch_tables
@@ -45,3 +50,9 @@ def test_a_settled_function_leaves_only_its_result(spark):
     before = scratch_tables(spark)
     result = settled(lambda rows: materialize(materialize(rows).where("id > 0")))(spark.range(3))
     assert len(scratch_tables(spark) - before) == 1 and result.count() == 2
+
+
+def test_the_code_of_tasks_loads_where_the_package_is_not_installed():
+    code = cloudpickle.dumps([meetings.count_meetings, sums._by_block, tallies._parcels])
+    load = "import pickle, sys; sys.modules['shelfmark'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=code, check=True)
