@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.model import Library
-from shelfmark.operators.frames import settled, stack
+from shelfmark.operators.frames import bounded_tasks, settled, stack
 from shelfmark.operators.graphs import page_rank
 from shelfmark.operators.joins import HotKeys
 from shelfmark.operators.numbering import with_next
@@ -20,14 +20,16 @@ DAMPING = 0.85
 def co_borrowed_books(lib: Library, n: int = 10, min_shared: int = MIN_SHARED) -> DataFrame:
     """For each book, the ``n`` books whose readers overlap most with its own, relative to both audiences."""
     audiences = lib.loans.select("book_id", "reader_id").toDF("set_id", "member")
-    partners = settled(OverlapSearch(min_shared).nearest)(audiences, n)
+    with bounded_tasks(audiences):
+        partners = settled(OverlapSearch(min_shared).nearest)(audiences, n)
     return partners.toDF("book_id", "other_book_id", "shared_readers", "similarity", "position")
 
 
 def similar_readers(lib: Library, min_similarity: float = 0.2, min_shared: int = MIN_SHARED) -> DataFrame:
     """All pairs of readers who have both borrowed at least ``min_similarity`` of the books that either has."""
     histories = lib.loans.select("reader_id", "book_id").toDF("set_id", "member")
-    pairs = settled(OverlapSearch(min_shared, min_similarity).pairs)(histories)
+    with bounded_tasks(histories):
+        pairs = settled(OverlapSearch(min_shared, min_similarity).pairs)(histories)
     return pairs.toDF("reader_id", "other_reader_id", "shared_books", "similarity")
 
 

@@ -57,6 +57,21 @@ def tasks_for(table: DataFrame, weight: float = 1.0) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() * weight / TASK_ROWS))
 
 
+@contextmanager
+def bounded_tasks(table: DataFrame) -> Iterator[None]:
+    """During the block, scans and shuffles of about the table's size get more tasks as it grows, not larger ones.
+
+    Rows of ids compress so well that a split or a partition of Spark's usual size spills when it is sorted.
+    """
+    spark = table.sparkSession
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(max(shuffle_partitions(spark), tasks_for(table)))),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES)),
+        setting(spark, "spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES)),
+    ):
+        yield
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal a modest table over all cores ahead of costly work per row. A large one has enough splits already."""
     if WORTH_SPREADING_BYTES <= estimated_bytes(table) <= ROW_GROUP_BYTES:

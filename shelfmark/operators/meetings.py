@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,17 @@ from shelfmark.operators.gaps import pack_slices, unpack_slices
 PIECE = 2**17
 
 
+@dataclass(frozen=True)
+class SizeSteps:
+    """The ascending ``sizes`` that occur, and the place at which each ``starts``. n rows make at most ``sqrt(2n)``."""
+
+    sizes: np.ndarray
+    starts: np.ndarray
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return self.sizes[np.searchsorted(self.starts, places, side="right") - 1]
+
+
 def _pieces(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(np.diff(np.cumsum(weights) // PIECE, prepend=-1))
     return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
@@ -24,11 +37,15 @@ def _lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def list_larger_holders(batches: Iterator[pa.RecordBatch], lane_members: int) -> Iterator[pa.RecordBatch]:
-    """For each of a member's sorted ``holders``, the ``larger`` ones up to the size that it can ``reach``, packed."""
+def list_larger_holders(
+    batches: Iterator[pa.RecordBatch], steps: SizeSteps, threshold: Fraction, lane_members: int
+) -> Iterator[pa.RecordBatch]:
+    """For each of a member's sorted ``holders``, the ``larger`` ones with which it can reach ``threshold``, packed."""
     for batch in batches:
         for piece in _pieces(batch, _lengths(batch["holders"]) ** 2 // 2):
-            place, size, reach = (field.to_numpy() for field in piece["holders"].flatten().flatten())
+            place = piece["holders"].flatten().to_numpy()
+            size = steps.at(place)
+            reach = -(-size * threshold.denominator // threshold.numerator) if threshold else size.max()
             member = np.repeat(np.arange(len(piece)), _lengths(piece["holders"]))
             shift = member * (size.max() + 1)
             ends = np.searchsorted(shift + size, shift + np.minimum(reach, size.max()), side="right")
@@ -38,7 +55,7 @@ def list_larger_holders(batches: Iterator[pa.RecordBatch], lane_members: int) ->
             yield pa.record_batch({"place": place[heads], "lane": lane, "larger": larger})
 
 
-def count_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_meetings(batches: Iterator[pa.RecordBatch], steps: SizeSteps) -> Iterator[pa.RecordBatch]:
     """Each row once for every ``other_place`` that is on at ``least`` so many of its lists of ``larger`` sets."""
     for batch in batches:
         owners = np.repeat(np.arange(len(batch)), _lengths(batch["larger"]))
@@ -50,6 +67,7 @@ def count_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             pairs, shared = np.unique(np.repeat(row * places, counts) + others, return_counts=True)
             row = pairs // places
             enough = shared >= piece["least"].to_numpy()[row]
-            met = piece.drop_columns(["place", "least", "larger"]).take(row[enough])
+            met = piece.drop_columns(["least", "larger"]).take(row[enough])
             met = met.append_column("other_place", pa.array(pairs[enough] % places))
+            met = met.append_column("other_size", pa.array(steps.at(met["other_place"].to_numpy())))
             yield met.append_column("shared_rare", pa.array(shared[enough]))

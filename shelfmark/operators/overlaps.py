@@ -5,6 +5,10 @@ therefore split. A *rare* member lies in a bounded number of sets, so counting o
 members is linear in the input. *Common* members are only looked up for pairs that are already known,
 and sets with the same common members, which are of one *kind*, share that work.
 
+Far more pairs meet than end up in a result, so as few as possible are joined to anything. During the search a
+set is known by its *place*, a number that tells its size and which of the most common members it holds. Where
+that settles a pair's overlap, the task that counts it has the exact figure, and ids are looked up for the result only.
+
 That leaves the pairs whose shared members are all common. They are sought between kinds, by splitting the
 kinds that hold a member by the next one that they share, and so on; see ``combinations.py``. No pair is missed.
 """
@@ -15,14 +19,15 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arithmetic import ceil_quotient, or_zero
 from shelfmark.operators.combinations import CombinationSearch
-from shelfmark.operators.frames import materialize, stack, tasks_for
+from shelfmark.operators.frames import COMPACT, materialize, stack, tasks_for
 from shelfmark.operators.joins import HotKeys, lookup, with_group_figures
-from shelfmark.operators.meetings import count_meetings, list_larger_holders
+from shelfmark.operators.meetings import SizeSteps, count_meetings, list_larger_holders
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.ranking import top_per_group
 
@@ -32,6 +37,45 @@ _AS_OTHER = dict(zip(_SET, ("other_size", "other_id", "other_common", "other_kin
 _KINDS = ("kind", "other_kind")
 _LARGER_HOLDERS = "place long, lane long, larger binary"
 
+# Common members are sought in a sample that holds about this many rows of the rarest one.
+SAMPLED_HOLDERS = 50
+
+# So many common members are marked in a place. With the bit for the others, that adds at most a byte to a gap.
+MAX_MARKED = 6
+
+
+@dataclass(frozen=True)
+class _Marks:
+    """The low bits of a place: one for each of the most frequent among so many ``common_members``.
+
+    One more flags a set that holds others too, or enough to qualify through common members alone.
+    """
+
+    common_members: int
+    min_shared: int
+
+    @property
+    def _marked(self) -> int:
+        return min(self.common_members, MAX_MARKED)
+
+    @property
+    def _width(self) -> int:
+        return self._marked + (self.common_members > min(MAX_MARKED, self.min_shared - 1))
+
+    def of_member(self) -> Column:
+        bit = (F.col("rarity") - (self.common_members - self._marked)).cast("int")
+        return F.when(bit >= 0, F.call_function("shiftleft", F.lit(1), bit)).otherwise(0)
+
+    def added_to(self, number: Column) -> Column:
+        is_flagged = (F.col("common") > F.bit_count("marks")) | (F.col("common") >= self.min_shared)
+        bits = F.col("marks") + is_flagged.cast("int") * 2**self._marked
+        return number * 2**self._width + bits % 2**self._width
+
+    def shared(self, place: str, other_place: str) -> Column:
+        """How many common members two sets share; null if both are flagged."""
+        both = F.col(place).bitwiseAND(F.col(other_place)) % 2**self._width
+        return F.when(both < 2**self._marked, F.bit_count(both))
+
 
 @dataclass(frozen=True)
 class OverlapSearch:
@@ -49,14 +93,20 @@ class OverlapSearch:
 
     def pairs(self, rows: DataFrame) -> DataFrame:
         """Every such pair once: ``set_id``, the larger ``other_id``, ``shared`` and ``similarity``."""
-        ids = ("set_id", "other_id")
-        return self._search(rows).withColumns({"set_id": F.least(*ids), "other_id": F.greatest(*ids)})
+        pairs, ids = self._search(rows)
+        ends = ("set_id", "other_id")
+        pairs = _with_ids(_with_ids(pairs, ids, *ends), ids, *reversed(ends))
+        return pairs.withColumns({"set_id": F.least(*ends), "other_id": F.greatest(*ends)})
 
     def nearest(self, rows: DataFrame, n: int) -> DataFrame:
         """Each set's ``n`` best partners, numbered in ``position`` by similarity, then overlap, then id."""
         both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("set_id", "other_id")
-        partners = self._search(rows, n).select(both_ways, "shared", "similarity")
-        return top_per_group(partners, ["set_id"], [F.desc("similarity"), F.desc("shared"), "other_id"], n)
+        pairs, ids = self._search(rows, n)
+        # Partners that tie in both figures are of one size, so their places are in the order of their ids.
+        best_first = [F.desc("similarity"), F.desc("shared"), "other_id"]
+        best = top_per_group(pairs.select(both_ways, "shared", "similarity"), ["set_id"], best_first, n)
+        best = best.join(ids.toDF("set_id", "id"), "set_id").withColumn("set_id", F.col("id")).drop("id")
+        return _with_ids(best, ids, "other_id", "set_id")
 
     @property
     def _threshold(self) -> Fraction:
@@ -68,65 +118,86 @@ class OverlapSearch:
         for_similarity = ceil_quotient((F.col("size") + F.col(other_size)) * share.numerator, share.denominator)
         return F.greatest(for_similarity, F.lit(self.min_shared))
 
-    def _search(self, rows: DataFrame, best: int | None = None) -> DataFrame:
-        """The qualifying pairs; with ``best``, at least those among the best of either set."""
-        rows = materialize(rows.select("set_id", "member").distinct())
+    def _search(self, rows: DataFrame, best: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The qualifying pairs, with places for ids, and the id at each place.
+
+        With ``best``, at least the pairs that are among the best of either set.
+        """
+        rows = _distinct_by_set(rows)
         tasks, large_sets = tasks_for(rows), HotKeys(rows, "set_id")
-        frequencies = rows.groupBy("member").agg(F.count("*").alias("frequency"))
-        frequent = frequencies.where(F.col("frequency") > self.max_rare)
-        common_members = number_rows(frequent, "rarity", ["frequency", "member"], start=0)
+        common_members = self._common_members(rows)
+        marks = _Marks(common_members.count(), self.min_shared)
         rows = lookup(rows, common_members, "member", "left", spread_by="set_id")
-        placed = _describe_sets(rows, self.min_shared)
-        sets, others = placed.drop("place"), placed.withColumnsRenamed({**_AS_OTHER, "place": "other_place"})
-        is_rare, kinds = F.isnull("frequency"), sets.where(F.col("set_id") == F.col("kind")).select("set_id", "kind")
+        placed = _describe_sets(rows, self.min_shared, marks)
+        sets, ids = placed.withColumn("set_id", F.col("place")).select(*_SET), placed.select("place", "set_id")
+        is_rare, kinds = F.isnull("frequency"), placed.where(F.col("set_id") == F.col("kind")).select("set_id", "kind")
         common = lookup(rows.where(~is_rare), kinds, "set_id", spread_by="member", hot=large_sets)
         common = materialize(common.select("kind", "rarity"))
 
         rare = lookup(rows.where(is_rare), placed, "set_id", spread_by="member", hot=large_sets)
-        counted = materialize(self._meetings_through_rare(rare, placed, tasks))
-        in_lanes = F.col("size") > self.lane_members
-        summed = counted.where(in_lanes).groupBy(*_SET, "other_place").agg(F.sum("shared_rare").alias("shared_rare"))
-        met = stack([counted.where(~in_lanes), summed])
-        met = lookup(met, others, "other_place", spread_by="set_id", hot=HotKeys(counted, "other_place"))
-        could_qualify = F.col("shared_rare") + F.least("common", "other_common") >= self._needed()
-        pairs = materialize(met.where(could_qualify).drop("other_place"))
+        shared = F.when(F.col("size") <= self.lane_members, F.col("shared_rare") + marks.shared("set_id", "other_id"))
+        counted = self._meetings_through_rare(rare, sets, tasks)
+        counted = materialize(counted.where(shared.isNull() | (shared >= self._needed())), COMPACT)
+        completed = self._complete(counted.where(shared.isNull()), sets, common, best)
+        pairs = stack([counted.withColumn("shared", shared), completed]).where(F.col("shared") >= self._needed())
+        union = F.col("size") + F.col("other_size") - F.col("shared")
+        return pairs.select("set_id", "other_id", "shared", (F.col("shared") / union).alias("similarity")), ids
+
+    def _common_members(self, rows: DataFrame) -> DataFrame:
+        """The common members with their ``frequency``, numbered by it in ``rarity``.
+
+        Only those that stand out in a sample are counted. One that it should miss is paired up like a rare one.
+        """
+        share = SAMPLED_HOLDERS / max(self.max_rare, SAMPLED_HOLDERS)
+        sampled = rows.sample(share, seed=0).groupBy("member").count()
+        likely = materialize(sampled.where(F.col("count") > self.max_rare * share / 2).select("member"))
+        holdings = lookup(rows, likely, "member", "left_semi", spread_by="set_id")
+        frequencies = holdings.groupBy("member").agg(F.count("*").alias("frequency"))
+        frequent = frequencies.where(F.col("frequency") > self.max_rare)
+        return number_rows(frequent, "rarity", ["frequency", "member"], start=0)
+
+    def _complete(self, counted: DataFrame, sets: DataFrame, common: DataFrame, best: int | None) -> DataFrame:
+        """The overlap ``shared`` of the pairs that their places leave open, and of those that share no rare member."""
+        others, in_lanes = sets.withColumnsRenamed(_AS_OTHER), F.col("size") > self.lane_members
+        summed = counted.where(in_lanes).groupBy(*_SET, "other_id").agg(F.sum("shared_rare").alias("shared_rare"))
+        met = stack([counted.where(~in_lanes).drop("other_size"), summed])
+        met = lookup(met, others, "other_id", spread_by="set_id", hot=HotKeys(counted, "other_id"))
+        pairs = materialize(met.where(F.col("shared_rare") + F.least("common", "other_common") >= self._needed()))
 
         if (met := self._meetings_through_common(sets, common, best)) is not None:
             known = pairs.where(F.least("common", "other_common") >= self._needed())
             met = materialize(met.distinct().join(known, ["set_id", "other_id"], "left_anti"))
-            met = lookup(met, others.drop("other_place"), "other_id", spread_by="set_id")
+            met = lookup(met, others, "other_id", spread_by="set_id")
             pairs = stack([pairs, materialize(met.withColumn("shared_rare", F.lit(0)))])
-        union = F.col("size") + F.col("other_size") - F.col("shared")
-        return (
-            lookup(pairs, _count_shared_common(pairs, common), _KINDS, "left", spread_by="set_id")
-            .withColumn("shared", F.col("shared_rare") + or_zero("shared_common"))
-            .where(F.col("shared") >= self._needed())
-            .select("set_id", "other_id", "shared", (F.col("shared") / union).alias("similarity"))
-        )
+        pairs = lookup(pairs, _count_shared_common(pairs, common), _KINDS, "left", spread_by="set_id")
+        return pairs.withColumn("shared", F.col("shared_rare") + or_zero("shared_common"))
 
     def _meetings_through_rare(self, rare: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
-        """Per lane of a set, the number ``shared_rare`` of members that it shares with the set at ``other_place``.
+        """Per lane of a set, the number ``shared_rare`` of members that it shares with ``other_id`` of ``other_size``.
 
         A set gathers the larger holders of its rare members, at about two bytes each, but none that is too large
         to qualify. They are counted where they arrive, so the many chance meetings never become rows.
         """
-        lanes, threshold = ceil_quotient(F.col("size"), self.lane_members), self._threshold
+        lanes = ceil_quotient(F.col("size"), self.lane_members)
         least = F.when(lanes == 1, self._needed(other_size="size") - F.col("common")).otherwise(1)
-        reach = ceil_quotient(F.col("size") * threshold.denominator, threshold.numerator) if threshold else F.lit(2**62)
-        columns = sets.select(*_SET, F.col("place").alias("other_place"), F.col("size").alias("shared_rare")).schema
+        steps = SizeSteps(*np.array(sorted(sets.groupBy("size").min("set_id").collect()), np.int64).reshape(-1, 2).T)
+        listing = partial(list_larger_holders, steps=steps, threshold=self._threshold, lane_members=self.lane_members)
+        sets = sets.withColumnRenamed("set_id", "place")
+        columns = sets.withColumns(dict.fromkeys(["other_place", "other_size", "shared_rare"], F.col("size"))).schema
         return (
-            rare.select("member", "place", "size")
+            rare.select("member", "place")
             .repartition(tasks, "member")
             .groupBy("member")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "size", reach.alias("reach")))).alias("holders"))
+            .agg(F.sort_array(F.collect_list("place")).alias("holders"))
             .select(F.xxhash64("member").alias("draw"), "holders")
-            .mapInArrow(partial(list_larger_holders, lane_members=self.lane_members), _LARGER_HOLDERS)
+            .mapInArrow(listing, _LARGER_HOLDERS)
             .repartition(tasks, "place", "lane")
             .groupBy("place", "lane")
             .agg(F.collect_list("larger").alias("larger"))
             .join(sets.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), ["place", "lane"])
-            .select(*_SET, "place", least.alias("least"), "larger")
-            .mapInArrow(count_meetings, columns)
+            .select(*sets.columns, least.alias("least"), "larger")
+            .mapInArrow(partial(count_meetings, steps=steps), columns)
+            .withColumnsRenamed({"place": "set_id", "other_place": "other_id"})
         )
 
     def _meetings_through_common(self, sets: DataFrame, common: DataFrame, best: int | None) -> DataFrame | None:
@@ -176,23 +247,39 @@ class OverlapSearch:
         return _count_shared_common(stack([met, kinds.select("kind", F.col("kind").alias("other_kind"))]), common)
 
 
-def _describe_sets(rows: DataFrame, min_size: int) -> DataFrame:
+def _distinct_by_set(rows: DataFrame) -> DataFrame:
+    """Each membership once, sorted by set. Such rows compress well, and a set's figures add up before any shuffle."""
+    key = ["set_id", "member"]
+    rows, is_hot = rows.select(*key), HotKeys(rows, key).is_hot(key)
+    thinned = stack([rows.where(~is_hot), rows.where(is_hot).distinct()])
+    return materialize(thinned.repartitionByRange(*key).distinct().sortWithinPartitions(*key), COMPACT)
+
+
+def _with_ids(pairs: DataFrame, ids: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Replace the place in the column ``end`` by the id of the set that is there."""
+    found = lookup(materialize(pairs, COMPACT), ids.toDF(end, "id"), end, spread_by=other_end)
+    return found.withColumn(end, F.col("id")).select(*pairs.columns)
+
+
+def _describe_sets(rows: DataFrame, min_size: int, marks: _Marks) -> DataFrame:
     """Each set's ``size`` and number of ``common`` members, and as its ``kind`` the first set with the same ones.
 
     They are compared by a 128-bit digest, so that no set's members are ever gathered in one place.
-    ``place`` numbers the sets by size.
+    ``place`` numbers the sets by size, then id, and ends in their ``marks``.
     """
     digest = [
         F.bit_xor(F.when(F.isnotnull("frequency"), F.xxhash64(F.lit(half), "member")).otherwise(0)).alias(half)
         for half in ("low", "high")
     ]
+    marked = F.bit_or(marks.of_member()).alias("marks")
     sets = (
         rows.groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.count("frequency").alias("common"), *digest)
+        .agg(F.count("*").alias("size"), F.count("frequency").alias("common"), marked, *digest)
         .where(F.col("size") >= min_size)
     )
     sorted_into_kinds = with_group_figures(sets, ["low", "high"], F.min("set_id").alias("kind"), spread_by="set_id")
-    return number_rows(sorted_into_kinds.select(*_SET), "place", ["size", "set_id"])
+    numbered = number_rows(sorted_into_kinds.select(*_SET, "marks"), "place", ["size", "set_id"])
+    return materialize(numbered.select(*_SET, marks.added_to(F.col("place")).alias("place")), COMPACT)
 
 
 def _count_shared_common(pairs: DataFrame, common: DataFrame) -> DataFrame:

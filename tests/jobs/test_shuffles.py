@@ -3,7 +3,8 @@
 from unittest import mock
 
 from shelfmark import read_library
-from shelfmark.operators import frames
+from shelfmark.mining import affinity
+from shelfmark.operators import frames, overlaps
 from shelfmark.plans import publishing
 from shelfmark.reports import queries, wide
 from shelfmark.sources.store import Store
@@ -57,3 +58,20 @@ def test_a_large_merge_shuffles_the_unchanged_rows_once(shuffling_spark, store):
             tx.upsert("items", shuffling_spark.range(4, 8).selectExpr("id", "'new' AS state"), ["id"])
         assert len(moving("state", write.call_args.args[1])) == 1
         assert sorted(rows(tx.read("items"))) == [(key, "old" if key < 4 else "new") for key in range(8)]
+
+
+def test_co_borrowed_books_are_ranked_in_tasks_of_a_fixed_size(split_spark, awkward, monkeypatch):
+    lib, tasks = read_library(split_spark, awkward), split_spark.sparkContext.defaultParallelism + 3
+    partitions, rank = [], overlaps.top_per_group
+
+    def watching(pairs, *arguments):
+        best = rank(pairs, *arguments)
+        if "similarity" in pairs.columns:
+            partitions.append(shuffles(best)[0][0].outputPartitioning().numPartitions())
+        return best
+
+    monkeypatch.setattr(frames, "TASK_ROWS", lib.loans.count() // tasks)
+    monkeypatch.setattr(overlaps, "top_per_group", watching)
+    assert_as_expected(affinity.co_borrowed_books(lib).toArrow(), "co_borrowed_books", awkward)
+    assert partitions and min(partitions) >= tasks
+    assert split_spark.conf.get("spark.sql.shuffle.partitions") == "4"

@@ -119,3 +119,26 @@ def test_the_search_for_nearest_sets_sends_each_meeting_once_as_one_byte(shuffli
     sets = {key * 2**50: range(4) for key in range(50)}
     assert OverlapSearch(3).nearest(as_rows(shuffling_spark, sets), 2).count() == 100
     assert bytes_sent.value == 4 * (50 * 49 // 2)
+
+
+@pytest.mark.parametrize("popular", [2, 3, 7])
+def test_pairs_that_their_places_settle_are_exact_and_never_joined(shuffling_spark, monkeypatch, popular):
+    """Two popular members settle every pair. Three can be enough on their own, and of seven one is not marked."""
+    random, joined, count_common = Random(popular), [], overlaps._count_shared_common
+    sets = {random.getrandbits(62): set(random.sample(range(90), 6)) for _ in range(90)}
+    for members in sets.values():
+        members.update(member for member in range(-popular, 0) if random.random() < 0.5)
+
+    def counting(pairs, common):
+        joined.append(pairs.count())
+        return count_common(pairs, common)
+
+    monkeypatch.setattr(overlaps, "_count_shared_common", counting)
+    best_first = sorted(all_overlaps(sets), key=lambda pair: (-pair[3], -pair[2], pair[1]))
+    expected = Counter(
+        (*pair, position)
+        for key in sets
+        for position, pair in enumerate([pair for pair in best_first if pair[0] == key][:4], start=1)
+    )
+    assert bag(OverlapSearch(3, max_rare=20).nearest(as_rows(shuffling_spark, sets), 4)) == expected
+    assert joined[-1] < len(best_first) / 2 and (joined[-1] == 0) == (popular == 2)
